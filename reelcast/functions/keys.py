@@ -4,13 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A catalogue key is "tt" plus the title number, zero-padded to at least seven digits.
-TITLE_KEY_FORMAT = "tt%07d"
+TITLE_KEY_PREFIX = "tt"
+TITLE_KEY_DIGITS = 7
 TITLE_KEY_PATTERN = r"\Att[0-9]{7,}\z"
 
 
 def title_key(number: Column) -> Column:
     """The catalogue key of a title number. Long numbers are never cut, and null stays null."""
-    return F.when(number.isNotNull(), F.format_string(TITLE_KEY_FORMAT, number))
+    digits = number.cast("string")
+    width = F.greatest(F.length(digits), F.lit(TITLE_KEY_DIGITS))
+    return F.concat(F.lit(TITLE_KEY_PREFIX), F.lpad(digits, width, "0"))
 
 
 def is_title_key(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""From numbered list entries to one column per place."""
+"""From numbered list entries to one column per place, and back."""
 
 from collections.abc import Sequence
 
@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 MAX_PIVOT_WIDTH = 512
 
 
-def pivot_places(
-    rows: DataFrame, *, key: Sequence[str], place: str, value: str, prefix: str, width: int
-) -> DataFrame:
+def pivot_places(rows: DataFrame, *, key: Sequence[str], place: str, value: str, prefix: str, width: int) -> DataFrame:
     """Spread each key's values over the columns ``prefix1`` to ``prefix<width>``, padded with null.
 
-    ``place`` numbers a key's entries from 1. A list longer than ``width`` continues on further rows,
-    counted from 0 in ``page``, so that no entry is lost and no row grows without bound.
+    ``place`` numbers a key's entries from 1 without gaps, and ``n_places`` counts those of a row. A list
+    longer than ``width`` continues on further rows, counted from 0 in ``page``, so that no entry is lost
+    and no group grows without bound. The padding is added after the shuffle.
     """
-    index = F.col(place) - 1
-    paged = rows.select(*key, F.floor(index / width).alias("page"), (index % width + 1).alias(place), value)
-    places = range(1, width + 1)
-    wide = paged.groupBy(*key, "page").pivot(place, list(places)).agg(F.first(value))
-    return wide.toDF(*key, "page", *(f"{prefix}{number}" for number in places))
+    page = F.expr(f"(`{place}` - 1) DIV {width} AS page")
+    entries = F.sort_array(F.collect_list(F.struct(place, value)))[value]
+    pages = rows.groupBy(*key, page).agg(entries.alias("_entries"))
+    columns = (f"get(_entries, {index}) AS `{prefix}{index + 1}`" for index in range(width))
+    return pages.selectExpr("* EXCEPT (_entries)", "size(_entries) AS n_places", *columns)
+
+
+def places_as_list(wide: DataFrame, name: str, *, paged: bool) -> DataFrame:
+    """The key of :func:`pivot_places` with all its values as one array. ``paged`` says if any list continues."""
+    key, columns = wide.columns[: wide.columns.index("page")], wide.columns[wide.columns.index("n_places") + 1 :]
+    entries = F.slice(F.array(columns), 1, "n_places").alias(name)
+    if not paged:
+        return wide.select(*key, entries)
+    pages = F.sort_array(F.collect_list(F.struct("page", name)))
+    return wide.select(*key, "page", entries).groupBy(key).agg(F.flatten(pages[name]).alias(name))

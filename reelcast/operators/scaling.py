@@ -12,6 +12,7 @@ from reelcast.functions.numbers import varies
 from reelcast.operators.joins import GroupStatistics
 
 _MEAN, _DEVIATION = "_mean", "_deviation"
+_SCALED = "nvl2(`{0}`, coalesce(try_divide(`{0}` - `{0}_mean`, `{0}_deviation`), 0), NULL)"
 
 
 def fit_scaler(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> GroupStatistics:
@@ -26,11 +27,8 @@ def fit_scaler(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def apply_scaler(rows: DataFrame, scaler: GroupStatistics) -> DataFrame:
     """Scale the fitted columns. Nulls stay null; values of a constant or unfitted group become 0."""
-    scaled = {}
-    for column in (name.removesuffix(_MEAN) for name in scaler.value_columns if name.endswith(_MEAN)):
-        value = F.col(column)
-        z_score = F.try_divide(value - F.col(column + _MEAN), column + _DEVIATION)
-        scaled[column] = F.when(value.isNotNull(), F.zeroifnull(z_score))
+    columns = (name.removesuffix(_MEAN) for name in scaler.value_columns if name.endswith(_MEAN))
+    scaled = {column: F.expr(_SCALED.format(column)) for column in columns}
     return scaler.attach(rows).withColumns(scaled).drop(*scaler.value_columns)
 
 

@@ -15,7 +15,7 @@ from reelcast.concurrency import run_together
 from reelcast.operators.encoding import TargetEncoding, category_totals, fit_target_encoding, linked_category_totals
 from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import first_per_key, number_by_sequence
-from reelcast.operators.reshaping import MAX_PIVOT_WIDTH, pivot_places
+from reelcast.operators.reshaping import MAX_PIVOT_WIDTH, pivot_places, places_as_list
 from reelcast.plans.titles import store_by_split, with_row_pos
 from reelcast.sources.catalog import SCORED_SPLITS, TRAIN, Catalog
 from reelcast.sources.csv_exports import read_exports, write_exports
@@ -42,9 +42,17 @@ def fit_director_encoding(titles: DataFrame, directing: DataFrame) -> TargetEnco
     return fit_target_encoding(with_director(titles, directing), ["director"], "num_votes", by=["split"])
 
 
-def encode_directors(titles: DataFrame, directing: DataFrame, encoding: TargetEncoding) -> DataFrame:
-    """Add ``director`` and its encoding ``directors``."""
-    return encoding.encode(with_director(titles, directing), "directors", row_id="tconst")
+def encode_directors(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
+    """Add ``directors`` to the rows of :func:`with_director`."""
+    return encoding.encode(titles, "directors", row_id="tconst")
+
+
+def with_writer(titles: DataFrame, writing: DataFrame) -> DataFrame:
+    """Add ``has_writer`` and, where it is true, ``writer``: the first one listed."""
+    has_writer = F.isnotnull("n_credits")
+    # Uncredited titles get their own key, to no effect, so that they do not pile up on the null writer.
+    added = {"has_writer": has_writer, "writer": F.when(has_writer, F.col("writer")).otherwise(F.col("tconst"))}
+    return with_first_credit(titles, writing).withColumns(added).drop("credit_pos", "n_credits")
 
 
 def fit_writer_encoding(titles: DataFrame, writing: DataFrame) -> TargetEncoding:
@@ -56,23 +64,20 @@ def fit_writer_encoding(titles: DataFrame, writing: DataFrame) -> TargetEncoding
     return TargetEncoding(materialize(totals, "encoding"), ["writer"], by=["split"])
 
 
-def encode_writers(titles: DataFrame, writing: DataFrame, encoding: TargetEncoding) -> DataFrame:
-    """Add ``writers``: the encoding of the first writer, or null for an uncredited title."""
-    credited = F.isnotnull("n_credits")
-    # Uncredited titles look up their own key, to no effect, instead of piling up on the null writer.
-    writer = F.when(credited, F.col("writer")).otherwise(F.col("tconst"))
-    encoded = encoding.encode(with_first_credit(titles, writing).withColumn("writer", writer), "writers", row_id="tconst")
-    return encoded.withColumn("writers", F.when(credited, F.col("writers"))).drop("credit_pos", "writer", "n_credits")
+def encode_writers(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
+    """Add ``writers`` to the rows of :func:`with_writer`. It is null for an uncredited title."""
+    encoded = encoding.encode(titles, "writers", row_id="tconst")
+    return encoded.withColumn("writers", F.when(F.col("has_writer"), F.col("writers")))
 
 
-def directors_of(catalog: Catalog) -> DataFrame:
+def directors_of(titles: DataFrame, directing: DataFrame) -> DataFrame:
     """The titles with their ``directors`` feature."""
-    return encode_directors(catalog.titles, catalog.directing, fit_director_encoding(catalog.titles, catalog.directing))
+    return encode_directors(with_director(titles, directing), fit_director_encoding(titles, directing))
 
 
-def writers_of(catalog: Catalog) -> DataFrame:
+def writers_of(titles: DataFrame, writing: DataFrame) -> DataFrame:
     """The titles with their ``writers`` feature."""
-    return encode_writers(catalog.titles, catalog.writing, fit_writer_encoding(catalog.titles, catalog.writing))
+    return encode_writers(with_writer(titles, writing), fit_writer_encoding(titles, writing))
 
 
 def export_features(spark: SparkSession, features: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
@@ -91,18 +96,22 @@ def _exported(titles: DataFrame, feature: str, output_dir: str | None) -> DataFr
 
 def director_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each title's first director by that director's mean vote count in the split; export as CSV."""
-    return _exported(directors_of(Catalog(spark, data_dir)), "directors", output_dir)
+    catalog = Catalog(spark, data_dir)
+    return _exported(directors_of(catalog.titles, catalog.directing), "directors", output_dir)
 
 
 def writer_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each title's first writer by the mean vote count over all their credits; export as CSV."""
-    return _exported(writers_of(Catalog(spark, data_dir)), "writers", output_dir)
+    catalog = Catalog(spark, data_dir)
+    return _exported(writers_of(catalog.titles, catalog.writing), "writers", output_dir)
 
 
 def feature_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export both credit features as CSV, find the exports by name and load them into a feature store."""
     catalog, output_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
-    directors, writers = run_together(spark, [partial(directors_of, catalog), partial(writers_of, catalog)])
+    directors, writers = run_together(
+        spark, [partial(directors_of, catalog.titles, catalog.directing), partial(writers_of, catalog.titles, catalog.writing)]
+    )
     loaded = export_features(spark, {"directors": directors, "writers": writers}, f"{output_dir}/exports")
     store = FeatureStore.build(loaded, f"{output_dir}/credit_features", key="tconst")
     return store.values.select("table_name", "tconst", F.col("number_value").alias("feature_value"))
@@ -144,19 +153,13 @@ def pivot_writer_encodings(
     longest = places.agg(F.max("slot")).first()[0] or 1
     width = min(longest, max_width)
     wide = pivot_places(places, key=["tconst", "split"], place="slot", value="encoding", prefix="writer", width=width)
-    stored = store_by_split(wide, output_dir, "writer_encodings")
-
-    n_writers = places.groupBy("tconst").agg(F.count("*").alias("n_writers"))
-    padded = stored.select("tconst", "split", "page", F.array(stored.columns[-width:]).alias("writers"))
-    if longest > width:
-        pages = F.sort_array(F.collect_list(F.struct("page", "writers")))
-        padded = padded.groupBy("tconst", "split").agg(F.flatten(pages["writers"]).alias("writers"))
-    return padded.join(n_writers, "tconst").selectExpr(
+    lists = places_as_list(store_by_split(wide, output_dir, "writer_encodings"), "writers", paged=longest > width)
+    return lists.selectExpr(
         "tconst",
         "split",
-        "n_writers",
+        "CAST(size(writers) AS bigint) AS n_writers",
         *(f"get(writers, {place}) AS writer{place + 1}" for place in range(3)),
-        "slice(writers, 4, CAST(greatest(n_writers - 3, 0) AS int)) AS later_writers",
+        "slice(writers, 4, size(writers)) AS later_writers",
     )
 
 

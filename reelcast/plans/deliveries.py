@@ -11,7 +11,7 @@ from reelcast.functions.numbers import nan_to_null
 from reelcast.operators.joins import GroupStatistics
 from reelcast.operators.ordering import first_per_key, last_per_key
 from reelcast.plans.ingest import title_rows
-from reelcast.plans.layouts import TITLE_FIELDS, accepted, parse_titles
+from reelcast.plans.layouts import TITLE_FIELDS, TITLES, accepted
 from reelcast.plans.titles import NUMERIC_COLUMNS, clean_numbers, with_row_pos
 from reelcast.sources import files
 from reelcast.sources.catalog import SCORED_SPLITS, SPLITS, TRAIN, Catalog
@@ -23,14 +23,15 @@ _DELIVERY_ORDER = ("file_name", "line_no")
 
 def delivered_titles(catalog: Catalog) -> DataFrame:
     """The accepted title lines of the archived delivery."""
-    return accepted(parse_titles(catalog.dump_lines))
+    return accepted(TITLES.from_lines(catalog.dump_lines))
 
 
 def append_titles(table: StoredTable, lines: DataFrame) -> None:
     """Append a delivery's titles, repeats included, continuing each split's ``row_pos``."""
     sizes = GroupStatistics(table.read().groupBy("split").agg(F.count("*").alias("n_stored")), by=["split"])
     row_pos = F.col("row_pos") + F.zeroifnull("n_stored")
-    table.append(sizes.attach(title_rows(lines)).select("split", row_pos, *TITLE_FIELDS, "file_name"))
+    delivered = title_rows(TITLES.from_lines(lines))
+    table.append(sizes.attach(delivered).select("split", row_pos, *TITLE_FIELDS, "file_name"))
 
 
 def merge_titles(table: KeyedTable, delivered: DataFrame) -> None:

@@ -11,7 +11,7 @@ from reelcast.functions.text import differs_from
 from reelcast.operators.cleaning import fill_missing, fit_fill_values
 from reelcast.operators.encoding import TargetEncoding
 from reelcast.operators.joins import GroupStatistics
-from reelcast.plans.credits import encode_directors, encode_writers, fit_director_encoding, fit_writer_encoding
+from reelcast.plans import credits
 from reelcast.plans.ratings import with_ratings
 from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, store_by_split, with_row_pos
 from reelcast.sources.catalog import TRAIN, Catalog
@@ -57,36 +57,41 @@ class Lookups:
         titles = catalog.titles
         fits = [
             lambda: fit_fill_values(titles.withColumns(parsed_numbers()), NUMERIC_COLUMNS, by=["split"]),
-            lambda: fit_director_encoding(titles, catalog.directing),
-            lambda: fit_writer_encoding(titles, catalog.writing),
+            lambda: credits.fit_director_encoding(titles, catalog.directing),
+            lambda: credits.fit_writer_encoding(titles, catalog.writing),
         ]
         return cls(*run_together(catalog.spark, fits))
 
-    def encode_credits(self, titles: DataFrame, catalog: Catalog) -> DataFrame:
-        """Add ``directors`` and ``writers``."""
-        return encode_writers(encode_directors(titles, catalog.directing, self.directors), catalog.writing, self.writers)
+    def apply(self, gathered: DataFrame) -> DataFrame:
+        """Fill the numbers and encode the credits of the rows of :func:`gather_titles`."""
+        encoded = credits.encode_writers(credits.encode_directors(gathered, self.directors), self.writers)
+        return fill_missing(encoded, self.fill_values)
 
 
-def clean_titles(titles: DataFrame, fill_values: GroupStatistics) -> DataFrame:
-    """Fill the numbers, fold the names, add ``renamed`` and hide labels outside train. Works on streams too."""
+def own_features(titles: DataFrame) -> DataFrame:
+    """Parse the numbers, fold the names, add ``renamed`` and hide labels outside train. Works on streams too."""
     label = F.when(F.col("split") == TRAIN, F.col("label"))
-    return fill_missing(fold_names(titles).withColumns(parsed_numbers() | {"label": label}), fill_values)
+    return fold_names(titles).withColumns(parsed_numbers() | {"label": label})
 
 
-def title_features(
-    catalog: Catalog, lookups: Lookups | None = None, *, positions: bool = True, ratings: bool = True
-) -> DataFrame:
-    """One wide row per title with every feature. Fill values and encodings come from its own split.
+def gather_titles(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
+    """All that a title has by itself: own columns, ``row_pos``, ratings and first credits.
 
-    Jobs that need no ``row_pos`` or no rating switch them off, which saves a shuffle or the scan of the
-    largest tables. Without ratings, ``rating`` is null throughout.
+    The three joins share one shuffle of the titles. Jobs that need no ``row_pos`` or no ratings switch
+    them off, which saves another shuffle or the scan of the largest tables; ``rating`` is then null.
     """
-    lookups = lookups or Lookups.fit(catalog)
-    rows = clean_titles(catalog.titles, lookups.fill_values)
+    rows = own_features(catalog.titles)
     if positions:
         rows = with_row_pos(rows)
     rows = with_ratings(rows, catalog) if ratings else rows.withColumn("rating", F.lit(None).cast("double"))
-    return lookups.encode_credits(rows, catalog)
+    return credits.with_writer(credits.with_director(rows, catalog.directing), catalog.writing)
+
+
+def title_features(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
+    """One wide row per title with every feature. Fill values and encodings come from its own split."""
+    gather = partial(gather_titles, catalog, positions=positions, ratings=ratings)
+    lookups, gathered = run_together(catalog.spark, [partial(Lookups.fit, catalog), gather])
+    return lookups.apply(gathered)
 
 
 def inputs_of(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:

@@ -4,90 +4,107 @@ The ready-made jobs take their delivery from the archive table ``dump_lines``. T
 unpack it first; :func:`ingest` works on any folder.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
 from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import number_rows
 from reelcast.plans import layouts
-from reelcast.plans.layouts import CREDIT_FIELDS, LAYOUTS, TITLE_FIELDS, Layout, accepted
+from reelcast.plans.layouts import CREDIT_FIELDS, DOCUMENTS, LAYOUTS, SINGLE_TABLES, TITLES, Layout, accepted, rejected
 from reelcast.plans.titles import store_by_split
 from reelcast.sources.catalog import TRAIN, Catalog, table_path
 from reelcast.sources.delimited import infer_column_types
-from reelcast.sources.documents import document_rows, is_complete_json, number_document_rows
-from reelcast.sources.lines import line_block, read_lines, write_lines
+from reelcast.sources.documents import document_rows, number_document_rows
+from reelcast.sources.lines import LINE_FEED, TextFolder, line_block, named_like, write_lines
 from reelcast.sources.scratch import output_folder, scratch_folder
 from reelcast.sources.tables import StoredTable, materialize, write_parquet
 from reelcast.sources.versions import VersionedFolder
 
-# JSON tables besides the credit lists share this table, with one partition for each name.
+# JSON tables besides the credit lists have no declared schema. They share this one, told apart by table_name.
 OTHER_JSON = "other_json"
 QUARANTINE = "quarantine"
 
-
-def unpack_delivery(spark: SparkSession, data_dir: str, wanted: Column | None = None) -> str:
-    """Write the files archived in ``dump_lines``, or the ``wanted`` ones, to a scratch folder."""
-    lines, folder = Catalog(spark, data_dir).dump_lines, f"{scratch_folder(spark, 'delivery')}/files"
-    write_lines(lines if wanted is None else lines.where(wanted), folder)
+# The column by which each table besides the titles joins to others.
+_KEY_COLUMNS = {
+    "directing": "movie",
+    "writing": "movie",
+    "ml_links": "movie_id",
+    "ml_ratings": "movie_id",
+    "mt_ratings": "title_no",
+    "mt_genres": "title_no",
+}
+
+
+def unpack_delivery(catalog: Catalog, patterns: Sequence[str] = ("*",)) -> str:
+    """Write the matching files archived in ``dump_lines`` to a scratch folder."""
+    folder = f"{scratch_folder(catalog.spark, 'delivery')}/files"
+    write_lines(catalog.dump_lines.where(named_like(*patterns)), folder)
     return folder
 
 
-def title_rows(lines: DataFrame) -> DataFrame:
+def title_rows(parsed: DataFrame) -> DataFrame:
     """The accepted title lines; ``row_pos`` numbers each split's by file name and then by line."""
-    titles = accepted(layouts.parse_titles(lines))
-    return number_rows(titles, "row_pos", by=["split"], order=["line_no"], blocks=[line_block()])
-
-
-def credit_rows(json_lines: DataFrame, table: str) -> DataFrame:
-    """The credits in JSON documents; ``credit_pos`` numbers them by file name and then by place."""
-    return number_document_rows(document_rows(json_lines, CREDIT_FIELDS[table]), "credit_pos")
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every line that cannot be loaded, with its place, its table and the reason."""
-    columns = ("file_name", "line_no", "reason", "line_text")
-    bad_json = lines.where(layouts.is_json_file()).where(~is_complete_json(F.col("line_text")))
-    parses = [layouts.parse_titles(lines), *(layout.parse(lines) for layout in LAYOUTS)]
-    rejected = reduce(
-        DataFrame.union,
-        (parsed.where("reason IS NOT NULL").select(*columns) for parsed in parses),
-        bad_json.withColumn("reason", F.lit("bad_json")).select(*columns),
-    )
-    return rejected.select("file_name", "line_no", layouts.table_of_file().alias("table_name"), "reason", "line_text")
-
-
-def ingest(spark: SparkSession, input_dir: str, raw_dir: str, line_separator: str | None = "\n") -> DataFrame:
-    """The whole stage: load a folder, replacing the raw layer in ``raw_dir`` in one step.
-
-    Returns, for each table that the folder has files for, the number of files, stored rows, rejected
-    lines and distinct keys. :func:`raw_catalog` opens the stored tables.
-    """
-    table_name = layouts.table_of_file()
-    lines = read_lines(spark, input_dir, table_name.isNotNull(), line_separator)
-    json_lines = lines.where(layouts.is_json_file())
-
-    def other_json() -> DataFrame:
-        rows = document_rows(json_lines.where(~table_name.isin(*CREDIT_FIELDS)), ["movie"], all_members=True)
-        return rows.withColumn("table_name", table_name)
-
-    builders = {
-        "titles": lambda: title_rows(lines).withColumnRenamed("row_pos", "row_seq"),
-        **{table: partial(credit_rows, json_lines.where(table_name == table), table) for table in CREDIT_FIELDS},
-        QUARANTINE: partial(rejected_lines, lines),
-        **{layout.table: partial(_accepted_rows, layout, lines) for layout in LAYOUTS},
-        OTHER_JSON: other_json,
+    return number_rows(accepted(parsed), "row_pos", by=["split"], order=["line_no"], blocks=[line_block()])
+
+
+def credit_rows(documents: DataFrame, table: str) -> DataFrame:
+    """The credits in checked JSON documents; ``credit_pos`` numbers them by file name and then by place."""
+    return number_document_rows(document_rows(documents, CREDIT_FIELDS[table]), "credit_pos")
+
+
+@dataclass(frozen=True)
+class Load:
+    """A finished ingest: the folder that it read and the tables that it stored, by name."""
+
+    folder: TextFolder
+    tables: dict[str, DataFrame]
+
+    def report(self) -> DataFrame:
+        """For each table that had files: the number of files, stored rows, rejected lines and distinct keys."""
+        keys = [
+            self.tables["titles"].selectExpr("split AS table_name", "tconst AS key"),
+            self.tables[OTHER_JSON].select("table_name", "movie"),
+            *(self.tables[table].select(F.lit(table), F.col(key).cast("string")) for table, key in _KEY_COLUMNS.items()),
+        ]
+        rows = reduce(DataFrame.union, keys).groupBy("table_name")
+        files = self.folder.names().select(layouts.table_of_file().alias("table_name")).dropna().groupBy("table_name")
+        bad_lines = self.tables[QUARANTINE].groupBy("table_name")
+        return (
+            files.agg(F.count("*").alias("n_files"))
+            .join(rows.agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys")), "table_name", "left")
+            .join(bad_lines.agg(F.count("*").alias("n_rejected")), "table_name", "left")
+            .select("table_name", "n_files", "n_rows", "n_rejected", "n_keys")
+            .fillna(0)
+        )
+
+
+def ingest(spark: SparkSession, input_dir: str, raw_dir: str, line_separator: str | None = None) -> Load:
+    """The whole stage: load a folder, replacing the raw layer in ``raw_dir`` in one step."""
+    folder = TextFolder(spark, input_dir, line_separator)
+    parses = run_together(spark, (partial(layout.from_files, folder) for layout in LAYOUTS))
+    titles, documents, *single_tables = parses
+
+    json_table = layouts.json_table_of_file()
+    other_json = document_rows(documents.where(~json_table.isin(*CREDIT_FIELDS)), ["movie"], all_members=True)
+    tables = {
+        "titles": title_rows(titles).withColumnRenamed("row_pos", "row_seq"),
+        **{table: credit_rows(documents.where(json_table == table), table) for table in CREDIT_FIELDS},
+        **{table: accepted(parsed) for table, parsed in zip(SINGLE_TABLES, single_tables)},
+        OTHER_JSON: other_json.withColumn("table_name", json_table),
+        QUARANTINE: rejected(*parses),
     }
-    partition_by = {"titles": ["split"], OTHER_JSON: ["table_name"]}
     with VersionedFolder(spark, raw_dir).publish() as layer:
 
         def write(table: str) -> DataFrame:
-            return write_parquet(builders[table](), table_path(layer.path, table), partition_by.get(table, ()))
+            return write_parquet(tables[table], table_path(layer.path, table), ["split"] if table == "titles" else [])
 
-        stored = dict(zip(builders, run_together(spark, (partial(write, table) for table in builders))))
-    return _load_report(lines, stored)
+        stored = run_together(spark, (partial(write, table) for table in tables))
+    return Load(folder, dict(zip(tables, stored)))
 
 
 def raw_catalog(spark: SparkSession, raw_dir: str) -> Catalog:
@@ -95,49 +112,33 @@ def raw_catalog(spark: SparkSession, raw_dir: str) -> Catalog:
     return Catalog(spark, VersionedFolder(spark, raw_dir).current().path)
 
 
-def _accepted_rows(layout: Layout, lines: DataFrame) -> DataFrame:
-    return accepted(layout.parse(lines))
-
-
-def _load_report(lines: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    key_columns = dict.fromkeys(CREDIT_FIELDS, "movie") | {layout.table: layout.key for layout in LAYOUTS}
-    keys = [
-        stored["titles"].selectExpr("split AS table_name", "tconst AS key"),
-        stored[OTHER_JSON].selectExpr("coalesce(table_name, '')", "movie"),
-        *(stored[table].select(F.lit(table), F.col(key).cast("string")) for table, key in key_columns.items()),
-    ]
-    rows = reduce(DataFrame.union, keys).groupBy("table_name")
-    files = lines.select("file_name").distinct().groupBy(layouts.table_of_file().alias("table_name"))
-    return (
-        files.agg(F.count("*").alias("n_files"))
-        .join(rows.agg(F.count("*").alias("n_rows"), F.count_distinct("key").alias("n_keys")), "table_name", "left")
-        .join(stored[QUARANTINE].groupBy("table_name").agg(F.count("*").alias("n_rejected")), "table_name", "left")
-        .select("table_name", "n_files", "n_rows", "n_rejected", "n_keys")
-        .fillna(0)
-    )
-
-
-def _unpacked_lines(spark: SparkSession, data_dir: str, wanted: Column) -> DataFrame:
-    return read_lines(spark, unpack_delivery(spark, data_dir, wanted))
+def _unpacked(spark: SparkSession, data_dir: str, *kinds: Layout) -> TextFolder:
+    patterns = [pattern for kind in kinds for pattern in kind.patterns]
+    return TextFolder(spark, unpack_delivery(Catalog(spark, data_dir), patterns), LINE_FEED)
 
 
 def _store(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
     return StoredTable(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/{table}").replace(rows)
 
 
-def _load(spark: SparkSession, data_dir: str, output_dir: str | None, layout: Layout) -> DataFrame:
-    lines = _unpacked_lines(spark, data_dir, layout.matches())
-    return _store(_accepted_rows(layout, lines), output_dir, layout.table).select(*layout.fields)
+def _load_tables(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> list[DataFrame]:
+    folder = _unpacked(spark, data_dir, *(SINGLE_TABLES[table] for table in tables))
+
+    def load(table: str) -> DataFrame:
+        return _store(accepted(SINGLE_TABLES[table].from_files(folder)), output_dir, table)
+
+    return run_together(spark, (partial(load, table) for table in tables))
 
 
 def _load_credits(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
-    lines = _unpacked_lines(spark, data_dir, layouts.is_json_file() & F.col("file_name").startswith(table))
-    return _store(credit_rows(lines, table), output_dir, table)
+    layout = replace(DOCUMENTS, patterns=(f"{table}*.json",))
+    return _store(credit_rows(layout.from_files(_unpacked(spark, data_dir, layout)), table), output_dir, table)
 
 
 def ingest_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered folder into the raw tables, setting bad lines aside and replacing the last load."""
-    return ingest(spark, unpack_delivery(spark, data_dir), f"{output_folder(spark, output_dir)}/raw")
+    input_dir = unpack_delivery(Catalog(spark, data_dir))
+    return ingest(spark, input_dir, f"{output_folder(spark, output_dir)}/raw", LINE_FEED).report()
 
 
 def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,18 +152,20 @@ def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_title_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the title CSV shards of all splits into one typed table that remembers the input order."""
-    titles = title_rows(_unpacked_lines(spark, data_dir, layouts.is_title_file()))
-    return store_by_split(titles.select("split", "row_pos", "file_name", *TITLE_FIELDS), output_dir, "titles")
+    titles = title_rows(TITLES.from_files(_unpacked(spark, data_dir, TITLES)))
+    return store_by_split(titles.select("split", "row_pos", "file_name", *layouts.TITLE_FIELDS), output_dir, "titles")
 
 
 def load_delimited_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the ten-point ratings from their headerless ``::`` files."""
-    return _load(spark, data_dir, output_dir, layouts.MT_RATINGS)
+    (ratings,) = _load_tables(spark, data_dir, output_dir, "mt_ratings")
+    return ratings.select(*layouts.MT_RATING_FIELDS)
 
 
 def load_genre_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the movie names and genre lists from their headerless ``::`` files."""
-    return _load(spark, data_dir, output_dir, layouts.MT_GENRES)
+    (genres,) = _load_tables(spark, data_dir, output_dir, "mt_genres")
+    return genres.select(*layouts.MT_GENRE_FIELDS)
 
 
 def load_json_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -178,13 +181,7 @@ def load_json_columns(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def load_linked_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the star ratings and their links, and translate each rating's movie id into a title number."""
-    lines = _unpacked_lines(spark, data_dir, layouts.ML_RATINGS.matches() | layouts.ML_LINKS.matches())
-    output_dir = output_folder(spark, output_dir)
-
-    def load(layout: Layout) -> DataFrame:
-        return _store(_accepted_rows(layout, lines), output_dir, layout.table)
-
-    ratings, links = run_together(spark, [partial(load, layouts.ML_RATINGS), partial(load, layouts.ML_LINKS)])
+    ratings, links = _load_tables(spark, data_dir, output_dir, "ml_ratings", "ml_links")
     links = links.select("movie_id", "title_no")
     linked = join_skewed(ratings, links, ["movie_id"], "inner", spread_by=["file_name", "line_no"])
     return linked.select("user_id", "movie_id", "title_no", "rating", "rated_at")
@@ -192,7 +189,8 @@ def load_linked_ratings(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every delivered line that cannot be loaded, with its place and the reason."""
-    return _store(rejected_lines(Catalog(spark, data_dir).dump_lines), output_dir, QUARANTINE)
+    lines = Catalog(spark, data_dir).dump_lines
+    return _store(rejected(*(layout.from_lines(lines) for layout in LAYOUTS)), output_dir, QUARANTINE)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

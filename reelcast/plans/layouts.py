@@ -1,59 +1,16 @@
 """What a delivery holds: which file feeds which raw table, and which fields its lines have."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.sources.catalog import SPLITS, TRAIN
-from reelcast.sources.delimited import CSV, DAT, Dialect, parse_delimited
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The files ``prefix*suffix`` and the table that they feed. ``key`` links the table to others."""
-
-    table: str
-    prefix: str
-    suffix: str
-    dialect: Dialect
-    fields: Mapping[str, str]
-    key: str
-
-    def matches(self) -> Column:
-        """Whether ``file_name`` is one of these files. Case matters."""
-        name = F.col("file_name")
-        return name.startswith(self.prefix) & name.endswith(self.suffix)
-
-    def parse(self, lines: DataFrame) -> DataFrame:
-        """The data lines of these files, with their typed fields and the ``reason`` of a bad one."""
-        return parse_delimited(lines.where(self.matches()), self.dialect, self.fields)
-
-
-ML_LINKS = Layout("ml_links", "links", ".csv", CSV, {"movie_id": "integer", "title_no": "integer"}, key="movie_id")
-ML_RATINGS = Layout(
-    "ml_ratings",
-    "ratings",
-    ".csv",
-    CSV,
-    {"user_id": "integer", "movie_id": "integer", "rating": "decimal", "rated_at": "time"},
-    key="movie_id",
-)
-MT_RATINGS = Layout(
-    "mt_ratings",
-    "ratings",
-    ".dat",
-    DAT,
-    {"user_id": "integer", "title_no": "integer", "rating": "decimal", "rated_at": "time"},
-    key="title_no",
-)
-MT_GENRES = Layout(
-    "mt_genres", "movies", ".dat", DAT, {"title_no": "integer", "title": "text", "genres": "text"}, key="title_no"
-)
-LAYOUTS = (ML_LINKS, ML_RATINGS, MT_RATINGS, MT_GENRES)
+from reelcast.sources.delimited import data_lines, parse_delimited
+from reelcast.sources.documents import check_documents
+from reelcast.sources.lines import TextFolder, named_like
 
 # Only train shards have the last field.
 TITLE_FIELDS = {
@@ -66,45 +23,85 @@ TITLE_FIELDS = {
     "num_votes": "decimal",
     "label": "boolean",
 }
-
+ML_LINK_FIELDS = {"movie_id": "integer", "title_no": "integer"}
+ML_RATING_FIELDS = {"user_id": "integer", "movie_id": "integer", "rating": "decimal", "rated_at": "time"}
+MT_RATING_FIELDS = {"user_id": "integer", "title_no": "integer", "rating": "decimal", "rated_at": "time"}
+MT_GENRE_FIELDS = {"title_no": "integer", "title": "text", "genres": "text"}
 CREDIT_FIELDS = {"directing": ("movie", "director"), "writing": ("movie", "writer")}
 
 
-def is_title_file() -> Column:
-    """Whether ``file_name`` starts with the name of a split. This rule goes before all others."""
-    name = F.col("file_name")
-    return reduce(or_, (name.startswith(split) for split in SPLITS))
+@dataclass(frozen=True)
+class Layout:
+    """One kind of delivered file: its names, its format, and the parse that gives each line a ``reason``."""
+
+    patterns: tuple[str, ...]
+    file_format: str
+    parse: Callable[[DataFrame], DataFrame]
+    except_patterns: tuple[str, ...] = ()
+
+    def matches(self) -> Column:
+        """Whether ``file_name`` is a file of this kind."""
+        return named_like(*self.patterns) & ~named_like(*self.except_patterns)
+
+    def from_files(self, folder: TextFolder) -> DataFrame:
+        """The parsed data lines of this kind in a folder."""
+        return self._data_lines(folder.lines(self.patterns, self.parse).where(~named_like(*self.except_patterns)))
+
+    def from_lines(self, lines: DataFrame) -> DataFrame:
+        """The parsed data lines of this kind in a table or stream of numbered lines."""
+        return self._data_lines(self.parse(lines.where(self.matches())))
+
+    def _data_lines(self, parsed: DataFrame) -> DataFrame:
+        return data_lines(parsed, has_header=self.file_format == "csv")
 
 
-def split_of_file() -> Column:
-    """The split of a title file."""
+def _split_of_file() -> Column:
     return F.regexp_extract("file_name", "|".join(SPLITS), 0)
 
 
-def is_json_file() -> Column:
-    """Whether ``file_name`` holds JSON documents."""
-    return F.col("file_name").endswith(".json") & ~is_title_file()
+def _parse_titles(lines: DataFrame) -> DataFrame:
+    width = F.when(F.col("split") == TRAIN, len(TITLE_FIELDS)).otherwise(len(TITLE_FIELDS) - 1)
+    return parse_delimited(lines.withColumn("split", _split_of_file()), TITLE_FIELDS, width=width)
+
+
+TITLES = Layout(tuple(f"{split}*" for split in SPLITS), "csv", _parse_titles)
+DOCUMENTS = Layout(("*.json",), "json", check_documents, except_patterns=TITLES.patterns)
+
+# The kinds of file that feed exactly one table, by its name.
+SINGLE_TABLES = {
+    "ml_links": Layout(("links*.csv",), "csv", partial(parse_delimited, fields=ML_LINK_FIELDS)),
+    "ml_ratings": Layout(("ratings*.csv",), "csv", partial(parse_delimited, fields=ML_RATING_FIELDS)),
+    "mt_ratings": Layout(("ratings*.dat",), "dat", partial(parse_delimited, fields=MT_RATING_FIELDS, delimiter="::")),
+    "mt_genres": Layout(("movies*.dat",), "dat", partial(parse_delimited, fields=MT_GENRE_FIELDS, delimiter="::")),
+}
+LAYOUTS = (TITLES, DOCUMENTS, *SINGLE_TABLES.values())
 
 
 def table_of_file() -> Column:
     """The table that ``file_name`` feeds, or null. A JSON file names it before its first hyphen or dot."""
-    table = F.when(is_title_file(), split_of_file()).when(is_json_file(), F.regexp_extract("file_name", "[^-.]*", 0))
-    return reduce(lambda rules, layout: rules.when(layout.matches(), layout.table), LAYOUTS, table)
+    table = F.when(TITLES.matches(), _split_of_file()).when(DOCUMENTS.matches(), json_table_of_file())
+    for name, layout in SINGLE_TABLES.items():
+        table = table.when(layout.matches(), name)
+    return table
 
 
-def format_of_file() -> Column:
-    """The format in which ``file_name`` is read, or null for a file that is skipped."""
-    known = F.when(is_title_file(), CSV.name).when(is_json_file(), "json")
-    return reduce(lambda rules, layout: rules.when(layout.matches(), layout.dialect.name), LAYOUTS, known)
+def json_table_of_file() -> Column:
+    """The table that a JSON file feeds."""
+    return F.regexp_extract("file_name", "[^-.]*", 0)
 
 
-def parse_titles(lines: DataFrame) -> DataFrame:
-    """The data lines of the title files, with ``split``, their fields and the ``reason`` of a bad one."""
-    shards = lines.where(is_title_file()).withColumn("split", split_of_file())
-    width = F.when(F.col("split") == TRAIN, len(TITLE_FIELDS)).otherwise(len(TITLE_FIELDS) - 1)
-    return parse_delimited(shards, CSV, TITLE_FIELDS, width)
+def format_of_file() -> Column:
+    """The format in which ``file_name`` is read, or null for a file that is skipped."""
+    return F.coalesce(*(F.when(layout.matches(), layout.file_format) for layout in LAYOUTS))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The good lines of a parse, as rows that remember their file and line."""
     return parsed.where("reason IS NULL").drop("reason", "line_text")
+
+
+def rejected(*parses: DataFrame) -> DataFrame:
+    """The bad lines of any parses, with their place, their table and the reason."""
+    bad = (parsed.select("file_name", "line_no", "reason", "line_text").where("reason IS NOT NULL") for parsed in parses)
+    table_name = table_of_file().alias("table_name")
+    return reduce(DataFrame.union, bad).select("file_name", "line_no", table_name, "reason", "line_text")

@@ -12,10 +12,11 @@ from reelcast.models.storage import Models
 from reelcast.models.training import NetworkTrainer
 from reelcast.operators.ordering import first_per_key
 from reelcast.plans.features import INPUT_TABLE_COLUMNS, build_features, inputs_of, read_model_inputs, title_features
-from reelcast.plans.ingest import ingest, raw_catalog, unpack_delivery
+from reelcast.plans.ingest import Load, ingest, raw_catalog, unpack_delivery
 from reelcast.plans.scoring import PREDICTION_COLUMNS, imported_networks, read_predictions, score_and_write
 from reelcast.plans.training import Trainer, load_trained_models, train_models
 from reelcast.sources.catalog import SCORED_SPLITS, Catalog
+from reelcast.sources.lines import LINE_FEED
 from reelcast.sources.scratch import output_folder
 from reelcast.sources.tables import StoredTable, materialize
 from reelcast.sources.versions import VersionedFolder
@@ -36,8 +37,8 @@ class Run:
     spark: SparkSession
     folder: str
 
-    def ingest(self, input_dir: str, line_separator: str | None = "\n") -> DataFrame:
-        """Load a delivered folder into ``raw``; returns the load report."""
+    def ingest(self, input_dir: str, line_separator: str | None = None) -> Load:
+        """Load a delivered folder into ``raw``."""
         return ingest(self.spark, input_dir, f"{self.folder}/raw", line_separator)
 
     def build_features(self) -> None:
@@ -59,7 +60,7 @@ class Run:
         return predictions.select(*PREDICTION_COLUMNS, accuracy.alias("holdout_accuracy"))
 
     def all_stages(
-        self, input_dir: str, trainer: Trainer = NetworkTrainer(), line_separator: str | None = "\n"
+        self, input_dir: str, trainer: Trainer = NetworkTrainer(), line_separator: str | None = None
     ) -> DataFrame:
         """Go from a delivered folder to label files; returns the predictions."""
         self.ingest(input_dir, line_separator)
@@ -69,7 +70,7 @@ class Run:
 
 
 def score_delivery(
-    spark: SparkSession, input_dir: str, models: Models, output_dir: str, line_separator: str | None = "\n"
+    spark: SparkSession, input_dir: str, models: Models, output_dir: str, line_separator: str | None = None
 ) -> DataFrame:
     """Label a delivered folder's validation and test titles with models that are already trained."""
     ingest(spark, input_dir, f"{output_dir}/raw", line_separator)
@@ -113,19 +114,21 @@ def stop_at(milestone: str) -> Callable[[str], None]:
 
 def dump_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all four stages on the delivered folder: ingest, build features, train and write the labels."""
-    return Run(spark, output_folder(spark, output_dir)).all_stages(unpack_delivery(spark, data_dir))
+    input_dir = unpack_delivery(Catalog(spark, data_dir))
+    return Run(spark, output_folder(spark, output_dir)).all_stages(input_dir, line_separator=LINE_FEED)
 
 
 def score_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the delivered folder to label files with the saved networks, without training again."""
-    input_dir, models = unpack_delivery(spark, data_dir), imported_networks(spark, data_dir)
-    return score_delivery(spark, input_dir, models, output_folder(spark, output_dir))
+    catalog, output_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
+    return score_delivery(spark, unpack_delivery(catalog), imported_networks(catalog), output_dir, LINE_FEED)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rehearse a recovery: stop a run in the middle of scoring, then finish it from its folder."""
-    run_dir = output_folder(spark, output_dir)
+    catalog, run_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
+    models = imported_networks(catalog)
     with suppress(RunStopped):
-        attempt_run(Catalog(spark, data_dir), imported_networks(spark, data_dir), run_dir, stop_at("predictions written"))
-    predictions = attempt_run(Catalog(spark, data_dir), imported_networks(spark, data_dir), run_dir)
+        attempt_run(catalog, models, run_dir, stop_at("predictions written"))
+    predictions = attempt_run(catalog, models, run_dir)
     return predictions.select("split", "row_pos", "tconst", "prediction", "features_attempt", "scoring_attempt")

@@ -35,9 +35,9 @@ log = logging.getLogger(__name__)
 PREDICTION_COLUMNS = ("split", "row_pos", "tconst", "model_name", "probability", "prediction")
 
 
-def imported_networks(spark: SparkSession, data_dir: str) -> Networks:
-    """The two networks in the ``model_weights`` table of a folder."""
-    return Networks.from_weights(Catalog(spark, data_dir).model_weights, MODEL_INPUTS)
+def imported_networks(catalog: Catalog) -> Networks:
+    """The two networks in the ``model_weights`` table."""
+    return Networks.from_weights(catalog.model_weights, MODEL_INPUTS)
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:
@@ -102,36 +102,41 @@ def _report(predictions: DataFrame) -> list[dict]:
 
 def predict_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label the validation and test titles with the saved networks, and write one label file per split."""
-    inputs = inputs_of(Catalog(spark, data_dir).only_splits(*SCORED_SPLITS))
+    catalog = Catalog(spark, data_dir)
+    inputs = inputs_of(catalog.only_splits(*SCORED_SPLITS))
     scores_dir = f"{output_folder(spark, output_dir)}/scores"
-    return score_and_write(inputs, imported_networks(spark, data_dir), scores_dir).select(*PREDICTION_COLUMNS)
+    return score_and_write(inputs, imported_networks(catalog), scores_dir).select(*PREDICTION_COLUMNS)
 
 
 def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the balance of the predicted labels per split, the more frequent class first."""
-    inputs = inputs_of(Catalog(spark, data_dir).only_splits(*SCORED_SPLITS), positions=False)
-    predictions = predict(inputs, imported_networks(spark, data_dir))
+    catalog = Catalog(spark, data_dir)
+    inputs = inputs_of(catalog.only_splits(*SCORED_SPLITS), positions=False)
+    predictions = predict(inputs, imported_networks(catalog))
     return class_counts(predictions, "prediction", by=["split"], count_as="n_titles")
 
 
 def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure loss, accuracy and confusion counts of both saved networks on all labelled titles."""
-    scored = imported_networks(spark, data_dir).score(vectors_for_training(train_inputs(spark, data_dir)))
+    catalog = Catalog(spark, data_dir)
+    scored = imported_networks(catalog).score(vectors_for_training(train_inputs(catalog)))
     return classification_metrics(scored, by=["model_name"])
 
 
 def model_save_reload(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save both networks to a model folder, and score the training sets with the copies loaded from it."""
+    catalog = Catalog(spark, data_dir)
     model_dir = f"{output_folder(spark, output_dir)}/models"
-    save_models(spark, imported_networks(spark, data_dir), model_dir)
-    scored = load_models(spark, model_dir).score(vectors_for_training(train_inputs(spark, data_dir)))
+    save_models(spark, imported_networks(catalog), model_dir)
+    scored = load_models(spark, model_dir).score(vectors_for_training(train_inputs(catalog)))
     return scored.select("model_name", "tconst", "probability")
 
 
 def rating_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether routing pays: compare both networks on the same labelled titles, by rating source."""
-    rated = vectors_for_training(train_inputs(spark, data_dir)).where(F.isnotnull("source"))
-    scored = with_prediction(imported_networks(spark, data_dir).score(rated))
+    catalog = Catalog(spark, data_dir)
+    rated = vectors_for_training(train_inputs(catalog)).where(F.isnotnull("source"))
+    scored = with_prediction(imported_networks(catalog).score(rated))
     by_model = [F.max(F.when(F.col("model_name") == name, F.col("prediction"))).alias(name) for name in MODEL_INPUTS]
     full, fallback, label = F.col(WITH_RATING), F.col(WITHOUT_RATING), F.col("label")
     return (
@@ -150,8 +155,9 @@ def rating_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaling_label_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which labels depend on scaling by the scored batch instead of by the training statistics."""
-    inputs = inputs_of(Catalog(spark, data_dir).only_splits(*SPLITS), positions=False)
-    probability = imported_networks(spark, data_dir).probability()
+    catalog = Catalog(spark, data_dir)
+    inputs = inputs_of(catalog.only_splits(*SPLITS), positions=False)
+    probability = imported_networks(catalog).probability()
     training_scaler = fit_scaler(training_sets(inputs), INPUTS, by=["model_name"])
 
     # The unscaled inputs ride along, so that both scores are made in one pass, without a join.

@@ -91,12 +91,12 @@ def holdout_split(
 
 def train_model_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save two networks: one for titles with a rating and a fallback without."""
-    return train_models(train_inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/models")
+    return train_models(train_inputs(Catalog(spark, data_dir)), f"{output_folder(spark, output_dir)}/models")
 
 
 def train_boosted_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the pair of models as gradient-boosted trees."""
-    return train_models(train_inputs(spark, data_dir), f"{output_folder(spark, output_dir)}/models", TreeTrainer())
+    return train_models(train_inputs(Catalog(spark, data_dir)), f"{output_folder(spark, output_dir)}/models", TreeTrainer())
 
 
 def predict_with_boosted_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def predict_with_boosted_pair(spark: SparkSession, data_dir: str, output_dir: st
 
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit networks and trees on the same rows, and choose the better family for each model on the holdout."""
-    data = TrainingData.prepare(train_inputs(spark, data_dir))
+    data = TrainingData.prepare(train_inputs(Catalog(spark, data_dir)))
     sizes = data.vectors.groupBy("model_name").agg(F.count("*").alias("n_rows"), F.count_if("is_holdout").alias("n_holdout"))
 
     def evaluate(trainer: Trainer) -> DataFrame:
@@ -127,8 +127,9 @@ def continue_network_training(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 10
 ) -> DataFrame:
     """Train the saved networks further on all labelled titles; report loss and weight norm per step."""
-    vectors = vectors_for_training(train_inputs(spark, data_dir))
-    history = list(descend_full_batch(imported_networks(spark, data_dir), vectors, "tconst", steps))
+    catalog = Catalog(spark, data_dir)
+    vectors = vectors_for_training(train_inputs(catalog))
+    history = list(descend_full_batch(imported_networks(catalog), vectors, "tconst", steps))
     save_models(spark, history[-1].networks, f"{output_folder(spark, output_dir)}/models")
     report = [
         (name, state.step, loss, float(np.linalg.norm(state.networks.by_name[name].parameters)))

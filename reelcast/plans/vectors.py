@@ -70,14 +70,14 @@ def load_training_scaler(spark: SparkSession, path: str) -> GroupStatistics:
     return GroupStatistics(StoredTable(spark, path).read(), by=["model_name"])
 
 
-def train_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model inputs of the train titles in a folder of raw tables."""
-    return inputs_of(Catalog(spark, data_dir).only_splits(TRAIN), positions=False)
+def train_inputs(catalog: Catalog) -> DataFrame:
+    """The model inputs of the train titles."""
+    return inputs_of(catalog.only_splits(TRAIN), positions=False)
 
 
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack both training sets into standardised feature vectors with a 0/1 target."""
-    vectors = vectors_for_training(train_inputs(spark, data_dir))
+    vectors = vectors_for_training(train_inputs(Catalog(spark, data_dir)))
     return vectors.select("model_name", "tconst", "features", F.col("label").cast("int").alias("target"))
 
 

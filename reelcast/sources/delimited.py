@@ -1,7 +1,6 @@
 """Typed rows from the lines of delimited files, with a reason for every line that does not fit."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,36 +9,22 @@ from reelcast.functions.fields import null_if_blank, split_csv, split_plain
 from reelcast.functions.numbers import parse_boolean, parse_decimal, parse_integer
 from reelcast.functions.times import from_epoch_seconds
 
-
-@dataclass(frozen=True)
-class Dialect:
-    """How a kind of file is cut into fields."""
-
-    name: str
-    has_header: bool
-    split: Callable[[Column], Column]
-
-
-CSV = Dialect("csv", has_header=True, split=split_csv)
-DAT = Dialect("dat", has_header=False, split=lambda line: split_plain(line, "::"))
-
 # The types that a field can declare, besides "text". "time" is whole seconds since 1970.
 PARSERS = {"integer": parse_integer, "decimal": parse_decimal, "boolean": parse_boolean, "time": parse_integer}
 
 
 def parse_delimited(
-    lines: DataFrame, dialect: Dialect, fields: Mapping[str, str], width: Column | None = None
+    lines: DataFrame, fields: Mapping[str, str], *, delimiter: str = ",", width: Column | None = None
 ) -> DataFrame:
-    """Add the declared ``fields`` (name to type), taken by position, and ``reason`` to each data line.
+    """Add the declared ``fields`` (name to type), taken by position, and a ``reason`` to every line.
 
-    Headers and empty lines are left out. ``reason`` is null for a good line and else the first of
-    ``field_count``, ``missing_key`` (the first field is null) and ``bad_value`` that applies. ``width``
-    gives the expected field count where some files lack the last fields, which are then null.
+    ``reason`` is null for a good line and else the first of ``field_count``, ``missing_key`` (the first
+    field is null) and ``bad_value`` that applies. Only a bad line keeps its ``line_text``. ``width`` gives
+    the expected field count where some files lack the last fields, which are then null. Only
+    comma-separated lines know quoting.
     """
-    is_data = F.col("line_text") != ""
-    if dialect.has_header:
-        is_data &= F.col("line_no") > 1
-    split = lines.where(is_data).withColumn("_fields", dialect.split(F.col("line_text")))
+    line = F.col("line_text")
+    split = lines.withColumn("_fields", split_csv(line) if delimiter == "," else split_plain(line, delimiter))
     texts = split.withColumns({name: null_if_blank(F.get("_fields", place)) for place, name in enumerate(fields)})
 
     parsed = {name: f"_parsed_{name}" for name, kind in fields.items() if kind != "text"}
@@ -54,7 +39,14 @@ def parse_delimited(
         value = F.col(parsed.get(name, name))
         values.append((from_epoch_seconds(value) if kind == "time" else value).alias(name))
     # Filters cannot pass a generator. Pushed further down, one on `reason` would split the line anew for every field.
-    return typed.select(*lines.columns, F.inline(F.array(F.struct(*values, reason.alias("reason")))))
+    checked = typed.select(*lines.columns, F.inline(F.array(F.struct(*values, reason.alias("reason")))))
+    return checked.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+
+
+def data_lines(lines: DataFrame, *, has_header: bool) -> DataFrame:
+    """Leave out the empty lines and, whatever it says, the header."""
+    filled = lines.where("line_text IS DISTINCT FROM ''")
+    return filled.where("line_no > 1") if has_header else filled
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:

@@ -31,14 +31,18 @@ def is_complete_json(text: Column) -> Column:
     return rest.eqNullSafe(F.array(F.lit("end of document")))
 
 
-def document_rows(lines: DataFrame, fields: Sequence[str], *, all_members: bool = False) -> DataFrame:
-    """The text ``fields`` of every row in the complete documents, whichever layout each has.
+def check_documents(lines: DataFrame) -> DataFrame:
+    """Add a ``reason`` to every line: ``bad_json``, or null for a complete document."""
+    return lines.withColumn("reason", F.when(~is_complete_json(F.col("line_text")), "bad_json"))
+
+
+def document_rows(checked: DataFrame, fields: Sequence[str], *, all_members: bool = False) -> DataFrame:
+    """The text ``fields`` of every row in the documents that passed :func:`check_documents`.
 
     Absent members are null, and ``row_label`` is null in record layout. With ``all_members``, the
     array ``members`` keeps every name and value of the row, for tables without a declared schema.
     """
-    text = F.col("line_text")
-    complete = lines.where(is_complete_json(text))
+    complete, text = checked.where("reason IS NULL"), F.col("line_text")
     records = _record_rows(complete.where(text.rlike(r"\A\s*\[")), fields, all_members)
     columns = _column_rows(complete.where(text.rlike(r"\A\s*\{")), fields, all_members)
     return columns.unionByName(records, allowMissingColumns=True)

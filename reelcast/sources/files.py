@@ -12,10 +12,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its scheme."""
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute URI of a path, spelled as in the metadata column of a file scan."""
     system, location = _resolve(spark, path)
-    return system.makeQualified(location).toString()
+    _, absolute = _resolve(spark, system.makeQualified(location).toString())
+    return absolute.toUri().toString().rstrip("/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

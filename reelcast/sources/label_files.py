@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.functions.labels import label_text, predicted_label
-from reelcast.sources.lines import read_lines
+from reelcast.sources.lines import TextFolder
 from reelcast.sources.ordered import in_file_order, name_partitions_plainly
 from reelcast.sources.versions import VersionedFolder
 
@@ -29,4 +29,4 @@ def replace_labels(rows: DataFrame, output_dir: str, *, score: str, order: str)
 
 def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of a folder's label files: ``output_name``, ``line_no`` from 1, and ``line_text``."""
-    return read_lines(spark, folder).withColumnRenamed("file_name", "output_name")
+    return TextFolder(spark, folder).lines().withColumnRenamed("file_name", "output_name")

@@ -1,9 +1,15 @@
 """Text files as a table of numbered lines: ``file_name``, ``line_no`` from 1, and ``line_text``.
 
 A large file may also be a folder of parts, which count in name order. That is how Spark writes one.
+Files are chosen by name patterns, in which ``*`` stands for any text and case matters.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import re
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.operators.joins import GroupStatistics
@@ -11,8 +17,11 @@ from reelcast.sources import files
 from reelcast.sources.ordered import partition_in_order
 from reelcast.sources.tables import materialize
 
-# One row of 24 bytes per block; at 128 MB a block, this many cover 250 TB.
-MAX_BROADCAST_BLOCKS = 2_000_000
+# What write_lines ends a line with. Read its files with this separator, so that a CR stays text.
+LINE_FEED = "\n"
+
+# At 128 MB a block, this many cover 125 TB of one kind of file.
+MAX_BROADCAST_BLOCKS = 1_000_000
 
 # Lines are numbered in stretches of 2**14.
 LINE_BLOCK_BITS = 14
@@ -23,56 +32,77 @@ _ROW_COUNTER_BITS = 33
 _PARTITION_PREFIX = "file_name="
 
 
-def read_lines(
-    spark: SparkSession, folder: str, wanted: Column | None = None, line_separator: str | None = "\n"
-) -> DataFrame:
-    """The numbered lines of the files in a folder.
-
-    ``wanted`` is a condition on ``file_name``; other files are not opened. A ``line_separator`` of
-    ``None`` accepts LF, CRLF and CR alike.
-
-    Spark reads a large file in blocks, none of which knows its first line number. So the lines are
-    landed once with a counter that runs within the block, and the sizes of the blocks turn that
-    counter into a line number. The lines themselves are never shuffled.
-    """
-    scan = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").alias("line_text")
-    )
-    named = scan.withColumn("file_name", _name_below(files.qualified(spark, folder), F.col("file_path")))
-    if wanted is not None:
-        named = named.where(wanted)
-    landed = materialize(named.withColumn("counter", F.monotonically_increasing_id()), "lines")
-
-    block_key = {
-        "task": F.shiftright("counter", _ROW_COUNTER_BITS),
-        "block": F.xxhash64("file_path", "file_block_start"),
-    }
-    in_file_order = Window.partitionBy("file_name").orderBy("file_path", "file_block_start")
-    first_line_no = F.sum("n_lines").over(in_file_order) - F.col("n_lines") + 1
-    shifts = (
-        landed.groupBy("file_name", "file_path", "file_block_start")
-        .agg(F.min("counter").alias("counter"), F.count("*").alias("n_lines"))
-        .withColumns(block_key)
-        .select(*block_key, (first_line_no - F.col("counter")).alias("shift"))
-    )
-    shifted = GroupStatistics(shifts, list(block_key), MAX_BROADCAST_BLOCKS).attach(landed.withColumns(block_key))
-    return shifted.selectExpr("file_name", "counter + shift AS line_no", "line_text")
-
-
-def _name_below(folder: str, uri: Column) -> Column:
-    """The first name below ``folder`` in a file's URI."""
-    name = F.substring_index(F.substring_index(uri, "/", folder.rstrip("/").count("/") + 2), "/", -1)
-    # Spark escapes a partition value for the folder name, and the URI escapes that name again.
-    partition_value = _unescape(_unescape(F.substr(name, F.lit(len(_PARTITION_PREFIX) + 1))))
-    return F.when(name.startswith(_PARTITION_PREFIX), partition_value).otherwise(_unescape(name))
-
-
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def named_like(*patterns: str) -> Column:
+    """Whether ``file_name`` matches one of the patterns."""
+    name, escaped = F.col("file_name"), (re.sub(r"[%_\\]", r"\\\g<0>", pattern) for pattern in patterns)
+    return reduce(or_, (name.like(pattern.replace("*", "%")) for pattern in escaped), F.lit(False))
+
+
+class TextFolder:
+    """The text files of a folder. Without a ``line_separator``, LF, CRLF and CR all end a line."""
+
+    def __init__(self, spark: SparkSession, folder: str, line_separator: str | None = None):
+        self.spark = spark
+        self.folder = folder
+        # Cutting bytes rather than characters spares every line a walk along the folder's name.
+        start = len(files.uri(spark, folder).encode()) + 2
+        self._path = F.expr(f"string(substr(binary(_metadata.file_path), {start}))")
+        self._scan = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
+            self._path.alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block_start"),
+            F.col("value").alias("line_text"),
+        )
+
+    def names(self) -> DataFrame:
+        """The ``file_name`` of every file that is not empty. No file is opened."""
+        listing = self.spark.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
+        return listing.select(_first_name(self._path).alias("file_name")).distinct()
+
+    def lines(
+        self, patterns: Sequence[str] = ("*",), parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+    ) -> DataFrame:
+        """The numbered lines of the matching files. Each is read once, and other files are not opened.
+
+        Spark reads a large file in blocks, none of which knows its first line number. So the lines land
+        in scratch storage with a counter that runs within the block, and the sizes of the blocks turn
+        that counter into a line number. No line is shuffled. ``parse`` works on ``file_name`` and
+        ``line_text`` before the landing, so that it too runs only once; it must keep one row per line.
+        """
+        names = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+        file_name = _first_name(F.col("_path"))
+        matching = self._scan.where(F.col("_path").rlike(rf"\A({_PARTITION_PREFIX})?+({names})(/|\z)"))
+        counted = matching.withColumns({"file_name": file_name, "_counter": F.monotonically_increasing_id()})
+        landed = materialize(parse(counted).drop("file_name"), "lines")
+
+        block_key = {"_task": F.shiftright("_counter", _ROW_COUNTER_BITS), "_block": F.xxhash64("_path", "_block_start")}
+        lines_so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY _path, _block_start)"
+        blocks = (
+            landed.groupBy("_path", "_block_start")
+            .agg(F.min("_counter").alias("_counter"), F.count("*").alias("n_lines"))
+            .withColumns(block_key | {"file_name": file_name})
+            .selectExpr(*block_key, "file_name", f"{lines_so_far} - n_lines + 1 - _counter AS _shift")
+        )
+        placed = GroupStatistics(blocks, list(block_key), MAX_BROADCAST_BLOCKS).attach(landed.withColumns(block_key))
+        content = "* EXCEPT (file_name, _path, _block_start, _counter, _task, _block, _shift)"
+        return placed.selectExpr("file_name", "_counter + _shift AS line_no", content)
+
+
+def _first_name(path: Column) -> Column:
+    """The first name of a relative URI. Spark escapes a partition value, and the URI escapes it again."""
+    name = F.substring_index(path, "/", 1)
+    is_partition, value = name.startswith(_PARTITION_PREFIX), F.substr(name, F.lit(len(_PARTITION_PREFIX) + 1))
+    return F.when(is_partition, _unescaped(value, times=2)).otherwise(_unescaped(name, times=1))
+
+
+def _unescaped(text: Column, times: int) -> Column:
+    plain = text
+    for _ in range(times):
+        plain = F.url_decode(F.replace(plain, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), plain).otherwise(text)
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
-    """Unpack a table of lines into a new folder of text files that :func:`read_lines` reads back.
+    """Unpack a table of lines into a new folder of text files that :class:`TextFolder` reads back.
 
     Long files are written in parallel, as ordered parts. Ranging over a hash of the name keeps files
     with few but very long lines, such as JSON documents, from all falling to one task.

@@ -90,7 +90,7 @@ class Batch(NamedTuple):
 
 
 class KeyedTable:
-    """A table with a declared schema and one row per key, into which changed rows are merged.
+    """A table with a declared schema and one row per non-null key, into which changed rows are merged.
 
     A merge writes only the changed rows, and reading takes the newest row of each key. The batches
     applied so far are recorded in the same step as the rows, so a replayed batch is always detected.
@@ -107,11 +107,15 @@ class KeyedTable:
         """The current row of every key; no rows before anything is stored."""
         latest = self.versions.latest()
         paths = _part_paths(self.path, latest) if latest else []
-        rows = self._scan(paths)
-        if len(paths) > 1:
+        oldest, later = self._scan(paths[:1]), self._scan(paths[1:])
+        if len(paths) < 2:
+            return oldest.drop(_WRITTEN_IN)
+        # The oldest part is usually most of the table; it is only filtered, never ranked.
+        untouched = oldest.join(later, self.key, "left_anti")
+        if len(paths) > 2:
             newest = F.max(_WRITTEN_IN).over(Window.partitionBy(self.key))
-            rows = rows.withColumn("_newest", newest).where(f"{_WRITTEN_IN} = _newest")
-        return rows.drop(_WRITTEN_IN, "_newest")
+            later = later.withColumn("_newest", newest).where(f"{_WRITTEN_IN} = _newest").drop("_newest")
+        return later.unionByName(untouched).drop(_WRITTEN_IN)
 
     def changes(self) -> DataFrame:
         """The change log: every row that was ever merged in."""

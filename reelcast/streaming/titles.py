@@ -8,12 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcast.concurrency import run_together
 from reelcast.models.storage import Models
+from reelcast.operators.cleaning import fill_missing
 from reelcast.operators.joins import GroupStatistics
 from reelcast.operators.ordering import first_per_key
 from reelcast.operators.scaling import apply_scaler
-from reelcast.plans.credits import encode_directors, fit_director_encoding
-from reelcast.plans.features import INPUTS, Lookups, clean_titles, title_features
-from reelcast.plans.layouts import TITLE_FIELDS, parse_titles
+from reelcast.plans.credits import directors_of
+from reelcast.plans.features import INPUTS, Lookups, gather_titles, own_features
+from reelcast.plans.layouts import TITLE_FIELDS, TITLES
 from reelcast.plans.scoring import imported_networks, with_prediction
 from reelcast.plans.vectors import load_training_scaler, scoring_cohorts, store_training_scaler, to_vectors
 from reelcast.sources.catalog import SCORED_SPLITS, Catalog
@@ -34,9 +35,8 @@ def start_title_ingest(lines: DataFrame, job_dir: str) -> StreamingQuery:
 
     Accepted rows and quarantined lines are two partitions of one sink, so a batch commits both or neither.
     """
-    rejected = F.isnotnull("reason")
-    outcome = F.when(rejected, "quarantined").otherwise("accepted")
-    parsed = parse_titles(lines).withColumns({"outcome": outcome, "line_text": F.when(rejected, F.col("line_text"))})
+    outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+    parsed = TITLES.from_lines(lines).withColumn("outcome", outcome)
     return append_to(parsed, job_dir, f"{job_dir}/title_lines", "outcome")
 
 
@@ -72,14 +72,13 @@ def current_directors(titles: DataFrame, job_dir: str) -> DataFrame:
     It is derived on reading, because one revised credit changes the value of every title in two groups.
     """
     credits = first_directors_table(titles.sparkSession, job_dir).read()
-    encoded = encode_directors(titles, credits, fit_director_encoding(titles, credits))
-    return encoded.select("tconst", "split", "director", "directors")
+    return directors_of(titles, credits).select("tconst", "split", "director", "directors")
 
 
 def store_scoring_lookups(catalog: Catalog, lookup_dir: str) -> None:
     """Store all that scoring needs besides a title's own row: fill values, encodings, ratings and scaler."""
     spark, lookups = catalog.spark, Lookups.fit(catalog)
-    features = title_features(catalog, lookups, positions=False).select("tconst", "split", *INPUTS, "label")
+    features = lookups.apply(gather_titles(catalog, positions=False)).select("tconst", "split", *INPUTS, "label")
     stored = StoredTable(spark, f"{lookup_dir}/known_titles", partition_by=["split"]).replace(features)
     run_together(
         spark,
@@ -95,7 +94,7 @@ def start_title_scoring(titles: DataFrame, models: Models, lookup_dir: str, job_
     spark, is_scored = titles.sparkSession, F.col("split").isin(*SCORED_SPLITS)
     fill_values = GroupStatistics(StoredTable(spark, f"{lookup_dir}/fill_values").read(), by=["split"])
     known = StoredTable(spark, f"{lookup_dir}/known_titles").read().where(is_scored)
-    inputs = clean_titles(titles.where(is_scored), fill_values).join(
+    inputs = fill_missing(own_features(titles.where(is_scored)), fill_values).join(
         known.select("tconst", "split", "directors", "writers", "rating"), ["tconst", "split"], "left"
     )
     scaled = apply_scaler(scoring_cohorts(inputs, models.by_name), load_training_scaler(spark, f"{lookup_dir}/scaler"))
@@ -126,7 +125,7 @@ def stream_director_feature(spark: SparkSession, data_dir: str, output_dir: str
 def stream_score_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the titles through stored lookups, the training scaler and the saved networks."""
     catalog, job_dir = Catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/scoring_stream"
-    models, lookup_dir = imported_networks(spark, data_dir), f"{job_dir}/lookups"
+    models, lookup_dir = imported_networks(catalog), f"{job_dir}/lookups"
     store_scoring_lookups(catalog, lookup_dir)
     backfill(catalog, ["titles"], job_dir, partial(start_title_scoring, models=models, lookup_dir=lookup_dir, job_dir=job_dir))
     return streamed_predictions(spark, job_dir)

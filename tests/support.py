@@ -95,6 +95,16 @@ def settings(spark: SparkSession, values: Mapping[str, object]):
             spark.conf.set(name, value)
 
 
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time it was last changed."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def label_lines(folder: Path, split: str) -> list[str]:
+    parts = sorted(folder.glob(f"{split}_predictions/part-*"))
+    return "".join(part.read_text() for part in parts).splitlines()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
