@@ -10,7 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from reelcast.models.storage import load_models
 from reelcast.models.training import NetworkTrainer
 from reelcast.models.trees import TreeTrainer
-from reelcast.plans import credits, deliveries, features, ingest, quality, ratings, runs, scoring, titles, training, vectors
+from reelcast.plans import (
+    credits,
+    deliveries,
+    features,
+    ingest,
+    quality,
+    ratings,
+    runs,
+    scoring,
+    titles,
+    training,
+    vectors,
+)
 from reelcast.session import build_session
 from reelcast.sources.tables import StoredTable
 from reelcast.streaming import ratings as rating_streams
@@ -50,6 +62,10 @@ def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     delivery = argparse.ArgumentParser(add_help=False)
     delivery.add_argument("--input", required=True, help="the delivered folder of text files")
+    delivery.add_argument("--by-header", action="store_true", help="find CSV fields by header name, not by position")
+    delivery.add_argument("--multiline-json", action="store_true", help="read each JSON file as one document")
+    names = argparse.ArgumentParser(add_help=False)
+    names.add_argument("--romanize", action="store_true", help="transliterate other scripts instead of dropping them")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", required=True, help="the folder in which the stages store their results")
     family = argparse.ArgumentParser(add_help=False)
@@ -57,9 +73,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="reelcast", description="Movie features and label predictions on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("run", parents=[delivery, output, family], help="all four stages")
+    commands.add_parser("run", parents=[delivery, output, names, family], help="all four stages")
     commands.add_parser("ingest", parents=[delivery, output], help="stage 1: files to raw tables")
-    commands.add_parser("features", parents=[output], help="stage 2: raw tables to features")
+    commands.add_parser("features", parents=[output, names], help="stage 2: raw tables to features")
     commands.add_parser("train", parents=[output, family], help="stage 3: features to models")
     commands.add_parser("score", parents=[output], help="stage 4: features and models to label files")
     rescoring = commands.add_parser("score-delivery", parents=[delivery, output], help="label files without training")
@@ -92,20 +108,25 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
     run = runs.Run(spark, options.output)
     match options.command:
         case "run":
-            return run.all_stages(options.input, _TRAINERS[options.family])
+            return run.all_stages(options.input, _TRAINERS[options.family], options.romanize, **_reading(options))
         case "ingest":
-            return run.ingest(options.input).report()
+            return run.ingest(options.input, **_reading(options)).report()
         case "features":
-            run.build_features()
+            run.build_features(options.romanize)
         case "train":
             run.train(_TRAINERS[options.family])
         case "score":
             return run.score()
         case "score-delivery":
-            return runs.score_delivery(spark, options.input, load_models(spark, options.models), options.output)
+            models = load_models(spark, options.models)
+            return runs.score_delivery(spark, options.input, models, options.output, **_reading(options))
     return None
 
 
+def _reading(options: argparse.Namespace) -> dict[str, bool]:
+    return {"by_header": options.by_header, "multiline_json": options.multiline_json}
+
+
 def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
     job = ready_made_jobs()[name]
     stores = "output_dir" in inspect.signature(job).parameters

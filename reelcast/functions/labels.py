@@ -14,6 +14,11 @@ def predicted_label(score: Column, threshold: float = THRESHOLD) -> Column:
     return F.when(score < threshold, False).otherwise(True)
 
 
+def label_as_target(label: Column) -> Column:
+    """A label as 1 or 0; null stays null."""
+    return label.cast("int")
+
+
 def label_text(label: Column) -> Column:
     """A label as the line ``True`` or ``False``."""
     return F.when(label, "True").otherwise("False")

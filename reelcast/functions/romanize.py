@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.functions.text import folding_table, respell
+from reelcast.functions.text import folding_table, is_ascii, respell
 
 # Cyrillic and Greek follow the everyday conventions (zh, th); ICU's defaults serve all other scripts.
 ICU_RULES = "Russian-Latin/BGN; Greek-Latin/UNGEGN; Any-Latin; Latin-ASCII"
@@ -55,4 +55,4 @@ def romanize(text: Column, spellings: Mapping[str, str]) -> Column:
     spelled = respell(F.regexp_replace(text, r"(\p{IsHan})(?=\p{IsHan})", "$1 "), spellings)
     for pattern, replacement in _KANA_RULES:
         spelled = F.regexp_replace(spelled, pattern, replacement)
-    return spelled
+    return F.when(is_ascii(text), text).otherwise(spelled)

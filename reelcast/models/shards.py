@@ -50,7 +50,8 @@ class Shards:
             partition = F.when(is_model, F.col("shard") + n_partitions).otherwise(partition)
             n_partitions += n_shards
         self._packed = (
-            vectors.select("model_name", shard.cast("long").alias("shard"), F.col(key).alias("key"), "features", "label")
+            vectors.withColumn("shard", shard.cast("long"))
+            .select("model_name", "shard", F.col(key).alias("key"), "features", "label")
             .withColumn("partition", partition.cast("int"))
             .repartitionById(max(n_partitions, 1), "partition")
             .groupBy("partition")
@@ -77,8 +78,8 @@ class Shards:
         partial_sums = self._packed.mapInArrow(compute_all, _PARTIAL_SUM)
         remaining = max(self._n_shards.values(), default=0)
         while remaining > FAN_IN:
-            neighbours = partial_sums.withColumn("parent", F.expr(f"shard DIV {FAN_IN}")).groupBy("model_name", "parent")
-            partial_sums = neighbours.applyInArrow(_add_neighbours, _PARTIAL_SUM)
+            parents = partial_sums.withColumn("parent", F.expr(f"shard DIV {FAN_IN}"))
+            partial_sums = parents.groupBy("model_name", "parent").applyInArrow(_add_neighbours, _PARTIAL_SUM)
             remaining = ceil(remaining / FAN_IN)
         last = [row.asDict() for row in partial_sums.collect()]
         return {name: _add_in_order([row for row in last if row["model_name"] == name]) for name in self.n_rows}

@@ -59,7 +59,8 @@ class NetworkTrainer:
         return [_networks(learners) for learners in history]
 
     def _run_epoch(self, shards: Shards, learners: dict[str, Learner], epoch: int) -> dict[str, Learner]:
-        totals = shards.sum(partial(_train_shard, learners, (self.seed, epoch), self.max_batch_rows, self.learning_rate))
+        train = partial(_train_shard, learners, (self.seed, epoch), self.max_batch_rows, self.learning_rate)
+        totals = shards.sum(train)
         return learners | {
             name: Learner.from_vector(learners[name].network, total / shards.n_rows[name])
             for name, total in totals.items()

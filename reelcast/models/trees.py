@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
 
-ROWS_PER_PARTITION = 1_000_000
-MIN_PARTITIONS = 2
+ROWS_PER_PARTITION = 200_000
+MIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)

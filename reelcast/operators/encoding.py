@@ -71,6 +71,8 @@ def _encoded() -> Column:
     return F.expr("CASE WHEN n_values > 0 THEN (total + (n_rows - n_values) * _fill) / n_rows ELSE _fill END")
 
 
-def fit_target_encoding(rows: DataFrame, category: Sequence[str], target: str, by: Sequence[str] = ()) -> TargetEncoding:
+def fit_target_encoding(
+    rows: DataFrame, category: Sequence[str], target: str, by: Sequence[str] = ()
+) -> TargetEncoding:
     """Learn the encoding of a category of one or more columns, separately for each ``by`` group."""
     return TargetEncoding(materialize(category_totals(rows, category, target, by), "encoding"), category, by)

@@ -44,9 +44,9 @@ def pool_totals(totals: DataFrame, bridge: DataFrame, source: str, target: str)
 def add_to_stored_totals(table: KeyedTable, increments: DataFrame, sums: Sequence[str], batch: Batch) -> bool:
     """Add the ``sums`` columns of one batch to the table, writing only the keys that it touches.
 
-    Other columns take the batch's value. Returns false, and does nothing, for a replayed batch.
+    Other columns take the batch's value. ``increments`` is read twice, so it should be materialised.
+    Returns false, and does nothing, for a replayed batch.
     """
-    stored_names = {column: f"_stored_{column}" for column in sums}
-    stored = table.read().select(*table.key, *sums).withColumnsRenamed(stored_names)
-    added = {column: F.col(column) + F.zeroifnull(name) for column, name in stored_names.items()}
-    return table.merge(increments.join(stored, table.key, "left").withColumns(added).drop(*stored_names.values()), batch)
+    stored = table.look_up(increments).select(*table.key, F.struct(*sums).alias("_stored"))
+    added = {column: F.expr(f"`{column}` + coalesce(_stored.`{column}`, 0)") for column in sums}
+    return table.merge(increments.join(stored, table.key, "left").withColumns(added).drop("_stored"), batch)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# The finest block spans 2**12 sequence values, and each coarser one 2**20 blocks of the next level.
-BLOCK_BITS = 12
-LEVEL_BITS = 20
+# A block spans at least 2**10 sequence values, and at most 2**20 values or blocks of the next level.
+MIN_BLOCK_BITS = 10
+MAX_BLOCK_BITS = 20
 
 
 def number_rows(
@@ -56,10 +56,15 @@ def _rows_before(sizes: DataFrame, group: list[str], levels: list[str]) -> DataF
 
 
 def sequence_blocks(rows: DataFrame, sequence: str) -> list[Column]:
-    """Blocks for an integer column that is unique within a group: as many levels as its range needs."""
+    """Blocks for an integer column that is unique within a group.
+
+    A block spans about the square root of the column's range, which keeps both the blocks and their
+    number small. A range beyond 2**40 gets further levels.
+    """
     lowest, highest = rows.agg(F.min(sequence), F.max(sequence)).first()
     range_bits = 0 if lowest is None else (highest - lowest).bit_length()
-    shifts = range(BLOCK_BITS, max(range_bits, BLOCK_BITS + 1), LEVEL_BITS)
+    finest = min(max((range_bits + 1) // 2, MIN_BLOCK_BITS), MAX_BLOCK_BITS)
+    shifts = range(finest, max(range_bits, finest + 1), MAX_BLOCK_BITS)
     return [F.shiftright(sequence, shift) for shift in reversed(shifts)]
 
 

@@ -16,20 +16,20 @@ from reelcast.operators.encoding import TargetEncoding, category_totals, fit_tar
 from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import first_per_key, number_by_sequence
 from reelcast.operators.reshaping import MAX_PIVOT_WIDTH, pivot_places, places_as_list
-from reelcast.plans.titles import store_by_split, with_row_pos
+from reelcast.plans.titles import with_row_pos
 from reelcast.sources.catalog import SCORED_SPLITS, TRAIN, Catalog
 from reelcast.sources.csv_exports import read_exports, write_exports
 from reelcast.sources.feature_store import FeatureStore
 from reelcast.sources.ordered import in_file_order
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable, materialize
+from reelcast.sources.tables import materialize, store, store_by_split
 from reelcast.sources.versions import VersionedFolder
 
 
 def with_first_credit(titles: DataFrame, credits: DataFrame) -> DataFrame:
     """Add the columns of each title's first credit and ``n_credits``; all are null without credits."""
-    first = first_per_key(credits.withColumnRenamed("movie", "tconst"), ["tconst"], ["credit_pos"], count_as="n_credits")
-    return titles.join(first, "tconst", "left")
+    first = first_per_key(credits, ["movie"], ["credit_pos"], count_as="n_credits")
+    return titles.join(first.withColumnRenamed("movie", "tconst"), "tconst", "left")
 
 
 def with_director(titles: DataFrame, directing: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def writers_of(titles: DataFrame, writing: DataFrame) -> DataFrame:
 def export_features(spark: SparkSession, features: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
     """Replace a folder's CSV exports by those of the named features, and load them back."""
     with VersionedFolder(spark, export_dir).publish() as exports:
-        writes = (partial(write_exports, rows, exports.path, key="tconst", feature=name) for name, rows in features.items())
-        run_together(spark, writes)
+        export = partial(write_exports, folder=exports.path, key="tconst")
+        run_together(spark, (partial(export, rows, feature=name) for name, rows in features.items()))
     return read_exports(spark, exports.path, key="tconst", features=list(features))
 
 
@@ -110,11 +110,12 @@ def feature_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str | No
     """Export both credit features as CSV, find the exports by name and load them into a feature store."""
     catalog, output_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
     directors, writers = run_together(
-        spark, [partial(directors_of, catalog.titles, catalog.directing), partial(writers_of, catalog.titles, catalog.writing)]
+        spark,
+        [lambda: directors_of(catalog.titles, catalog.directing), lambda: writers_of(catalog.titles, catalog.writing)],
     )
     loaded = export_features(spark, {"directors": directors, "writers": writers}, f"{output_dir}/exports")
-    store = FeatureStore.build(loaded, f"{output_dir}/credit_features", key="tconst")
-    return store.values.select("table_name", "tconst", F.col("number_value").alias("feature_value"))
+    features = FeatureStore.build(loaded, f"{output_dir}/credit_features", key="tconst")
+    return features.values.select("table_name", "tconst", F.col("number_value").alias("feature_value"))
 
 
 def first_director(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,11 +168,10 @@ def encode_directors_from_train(spark: SparkSession, data_dir: str, output_dir:
     """Learn the director encoding on the train split, store it, and apply the stored copy to the rest."""
     catalog = Catalog(spark, data_dir)
     train = with_director(catalog.only_splits(TRAIN).titles, catalog.directing)
-    stored = StoredTable(spark, f"{output_folder(spark, output_dir)}/director_encoding")
-    stored.replace(category_totals(train, ["director"], "num_votes"))
+    stored = store(category_totals(train, ["director"], "num_votes"), output_dir, "director_encoding")
 
     scored = with_director(catalog.only_splits(*SCORED_SPLITS).titles, catalog.directing)
-    encoded = TargetEncoding(stored.read(), ["director"]).encode_new(scored, "directors", row_id="tconst")
+    encoded = TargetEncoding(stored, ["director"]).encode_new(scored, "directors", row_id="tconst")
     return encoded.select("tconst", "split", "seen", "directors")
 
 

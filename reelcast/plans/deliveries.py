@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from reelcast.plans.ingest import title_rows
 from reelcast.plans.layouts import TITLE_FIELDS, TITLES, accepted
 from reelcast.plans.titles import NUMERIC_COLUMNS, clean_numbers, with_row_pos
 from reelcast.sources import files
-from reelcast.sources.catalog import SCORED_SPLITS, SPLITS, TRAIN, Catalog
+from reelcast.sources.catalog import SCORED_SPLITS, TRAIN, Catalog
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import KeyedTable, StoredTable, union_all
+from reelcast.sources.tables import KeyedTable, StoredTable, materialized, union_all
 
 _DELIVERY_ORDER = ("file_name", "line_no")
 
@@ -36,9 +37,9 @@ def append_titles(table: StoredTable, lines: DataFrame) -> None:
 
 def merge_titles(table: KeyedTable, delivered: DataFrame) -> None:
     """Insert or replace delivered titles by key; of several with one key, the last delivered wins."""
-    winners = last_per_key(delivered, ["tconst"], _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)
-    known = table.read().select("tconst", F.lit("replaced").alias("status"))
-    table.merge(winners.join(known, "tconst", "left").fillna({"status": "inserted"}))
+    with materialized(last_per_key(delivered, ["tconst"], _DELIVERY_ORDER).drop(*_DELIVERY_ORDER)) as winners:
+        known = table.look_up(winners).select("tconst", F.lit("replaced").alias("status"))
+        table.merge(winners.join(known, "tconst", "left").fillna({"status": "inserted"}))
 
 
 def rebuild_numeric_features(titles: DataFrame, folder: str, splits: Sequence[str], build_no: int) -> None:
@@ -46,7 +47,8 @@ def rebuild_numeric_features(titles: DataFrame, folder: str, splits: Sequence[st
     cleaned = clean_numbers(titles.where(F.col("split").isin(*splits))).withColumn("build_no", F.lit(build_no))
 
     def rebuild(split: str) -> None:
-        StoredTable(titles.sparkSession, f"{folder}/{split}").replace(cleaned.where(F.col("split") == split))
+        table = StoredTable(titles.sparkSession, f"{folder}/{quote(split, safe='')}")
+        table.replace(cleaned.where(F.col("split") == split))
 
     run_together(titles.sparkSession, (partial(rebuild, split) for split in splits))
 
@@ -63,7 +65,8 @@ def append_title_delivery(spark: SparkSession, data_dir: str, output_dir: str |
     """Store the titles, then append the delivery's title shards by column position, in input order."""
     catalog = Catalog(spark, data_dir)
     table = StoredTable(spark, f"{output_folder(spark, output_dir)}/appended_titles", partition_by=["split"])
-    table.replace(with_row_pos(catalog.titles).select("split", "row_pos", *TITLE_FIELDS, F.lit("stored").alias("origin")))
+    numbered = with_row_pos(catalog.titles)
+    table.replace(numbered.select("split", "row_pos", *TITLE_FIELDS, F.lit("stored").alias("origin")))
     append_titles(table, catalog.dump_lines)
     rows = table.read().withColumn("num_votes", nan_to_null(F.col("num_votes")))
     return rows.select("split", "row_pos", "tconst", "primary_title", "num_votes", "label", "origin")
@@ -84,7 +87,8 @@ def refresh_one_split(
 ) -> DataFrame:
     """Build the cleaned numbers of all splits, then rebuild only ``splits`` from the delivery."""
     catalog, folder = Catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/numeric_features"
-    rebuild_numeric_features(catalog.titles, folder, SPLITS, build_no=1)
+    all_splits = [split for (split,) in catalog.titles.select("split").distinct().collect()]
+    rebuild_numeric_features(catalog.titles, folder, all_splits, build_no=1)
     delivered = first_per_key(delivered_titles(catalog), ["split", "tconst"], _DELIVERY_ORDER)
     rebuild_numeric_features(delivered, folder, splits, build_no=2)
     return read_numeric_features(spark, folder)

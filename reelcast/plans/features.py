@@ -13,11 +13,11 @@ from reelcast.operators.encoding import TargetEncoding
 from reelcast.operators.joins import GroupStatistics
 from reelcast.plans import credits
 from reelcast.plans.ratings import with_ratings
-from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, store_by_split, with_row_pos
+from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, with_row_pos
 from reelcast.sources.catalog import TRAIN, Catalog
 from reelcast.sources.feature_store import FeatureStore, feature_values
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable, materialize, union_all
+from reelcast.sources.tables import StoredTable, materialize, store_by_split, union_all
 
 # The model inputs, in the order in which the models take them.
 INPUTS = ("directors", "end_year", "rating", "num_votes", "runtime_minutes", "start_year", "writers", "renamed")
@@ -108,7 +108,11 @@ def write_feature_store(features: DataFrame, output_dir: str) -> FeatureStore:
         ids=["split", "tconst", "row_pos"],
         numbers={name: F.col(column) for name, column in NUMBER_FEATURES.items()},
         texts={name: F.col(column) for name, column in TEXT_FEATURES.items()},
-        only_where={"mtRatings": F.isnotnull("n_mt"), "mlRatings": F.isnotnull("n_ml"), "label": F.col("split") == TRAIN},
+        only_where={
+            "mtRatings": F.isnotnull("n_mt"),
+            "mlRatings": F.isnotnull("n_ml"),
+            "label": F.col("split") == TRAIN,
+        },
     )
     common = (NUMBER_FEATURES | TEXT_FEATURES).keys() - {"label"}
     path = f"{output_dir}/feature_store"
@@ -128,7 +132,8 @@ def read_model_inputs(spark: SparkSession, output_dir: str) -> DataFrame:
 def build_features(catalog: Catalog, output_dir: str) -> None:
     """The whole stage: compute the features once, and write both the store and the model inputs."""
     features = materialize(title_features(catalog), "features")
-    run_together(catalog.spark, [partial(write, features, output_dir) for write in (write_feature_store, write_model_inputs)])
+    writers = (write_feature_store, write_model_inputs)
+    run_together(catalog.spark, (partial(write, features, output_dir) for write in writers))
 
 
 def assemble_splits(store: FeatureStore, anchor: str = ANCHOR_FEATURE, *anchor_columns: str) -> list[DataFrame]:

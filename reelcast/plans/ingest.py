@@ -16,19 +16,20 @@ from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import number_rows
 from reelcast.plans import layouts
 from reelcast.plans.layouts import CREDIT_FIELDS, DOCUMENTS, LAYOUTS, SINGLE_TABLES, TITLES, Layout, accepted, rejected
-from reelcast.plans.titles import store_by_split
 from reelcast.sources.catalog import TRAIN, Catalog, table_path
 from reelcast.sources.delimited import infer_column_types
 from reelcast.sources.documents import document_rows, number_document_rows
 from reelcast.sources.lines import LINE_FEED, TextFolder, line_block, named_like, write_lines
 from reelcast.sources.scratch import output_folder, scratch_folder
-from reelcast.sources.tables import StoredTable, materialize, write_parquet
+from reelcast.sources.tables import materialize, store, store_by_split, write_parquet
 from reelcast.sources.versions import VersionedFolder
 
-# JSON tables besides the credit lists have no declared schema. They share this one, told apart by table_name.
+# JSON tables besides the credit lists have no declared schema. Each is a partition of this one.
 OTHER_JSON = "other_json"
 QUARANTINE = "quarantine"
 
+_PARTITION_COLUMNS = {"titles": ["split"], OTHER_JSON: ["table_name"]}
+
 # The column by which each table besides the titles joins to others.
 _KEY_COLUMNS = {
     "directing": "movie",
@@ -66,11 +67,10 @@ class Load:
 
     def report(self) -> DataFrame:
         """For each table that had files: the number of files, stored rows, rejected lines and distinct keys."""
-        keys = [
-            self.tables["titles"].selectExpr("split AS table_name", "tconst AS key"),
-            self.tables[OTHER_JSON].select("table_name", "movie"),
-            *(self.tables[table].select(F.lit(table), F.col(key).cast("string")) for table, key in _KEY_COLUMNS.items()),
-        ]
+        keys = [self.tables["titles"].selectExpr("split AS table_name", "tconst AS key")]
+        keys.append(self.tables[OTHER_JSON].selectExpr("coalesce(table_name, '')", "movie"))
+        for table, key in _KEY_COLUMNS.items():
+            keys.append(self.tables[table].select(F.lit(table), F.col(key).cast("string")))
         rows = reduce(DataFrame.union, keys).groupBy("table_name")
         files = self.folder.names().select(layouts.table_of_file().alias("table_name")).dropna().groupBy("table_name")
         bad_lines = self.tables[QUARANTINE].groupBy("table_name")
@@ -83,30 +83,51 @@ class Load:
         )
 
 
-def ingest(spark: SparkSession, input_dir: str, raw_dir: str, line_separator: str | None = None) -> Load:
-    """The whole stage: load a folder, replacing the raw layer in ``raw_dir`` in one step."""
+def ingest(
+    spark: SparkSession,
+    input_dir: str,
+    raw_dir: str,
+    *,
+    by_header: bool = False,
+    multiline_json: bool = False,
+    line_separator: str | None = None,
+) -> Load:
+    """The whole stage: load a folder, replacing the raw layer in ``raw_dir`` in one step.
+
+    CSV fields go by position, or with ``by_header`` by the names in each table's first file. A JSON
+    document is one line, or with ``multiline_json`` one file.
+    """
     folder = TextFolder(spark, input_dir, line_separator)
-    parses = run_together(spark, (partial(layout.from_files, folder) for layout in LAYOUTS))
-    titles, documents, *single_tables = parses
-
-    json_table = layouts.json_table_of_file()
-    other_json = document_rows(documents.where(~json_table.isin(*CREDIT_FIELDS)), ["movie"], all_members=True)
-    tables = {
-        "titles": title_rows(titles).withColumnRenamed("row_pos", "row_seq"),
-        **{table: credit_rows(documents.where(json_table == table), table) for table in CREDIT_FIELDS},
-        **{table: accepted(parsed) for table, parsed in zip(SINGLE_TABLES, single_tables)},
-        OTHER_JSON: other_json.withColumn("table_name", json_table),
-        QUARANTINE: rejected(*parses),
-    }
+    json_folder = TextFolder(spark, input_dir, whole_files=True) if multiline_json else folder
+    kinds = layouts.layouts_by_header(folder) if by_header else LAYOUTS
+    reads = (partial(kind.from_files, json_folder if kind is DOCUMENTS else folder) for kind in kinds.values())
+    parsed = dict(zip(kinds, run_together(spark, reads)))
+    tables = (QUARANTINE, "titles", *CREDIT_FIELDS, *SINGLE_TABLES, OTHER_JSON)
+
     with VersionedFolder(spark, raw_dir).publish() as layer:
 
         def write(table: str) -> DataFrame:
-            return write_parquet(tables[table], table_path(layer.path, table), ["split"] if table == "titles" else [])
+            path = table_path(layer.path, table)
+            return write_parquet(_raw_table(table, parsed), path, _PARTITION_COLUMNS.get(table, ()))
 
         stored = run_together(spark, (partial(write, table) for table in tables))
     return Load(folder, dict(zip(tables, stored)))
 
 
+def _raw_table(table: str, parsed: dict[str, DataFrame]) -> DataFrame:
+    if table == QUARANTINE:
+        return rejected(*parsed.values())
+    if table == "titles":
+        return title_rows(parsed[table]).withColumnRenamed("row_pos", "row_seq")
+    if table in SINGLE_TABLES:
+        return accepted(parsed[table])
+    documents, table_name = parsed["documents"], layouts.json_table_of_file()
+    if table in CREDIT_FIELDS:
+        return credit_rows(documents.where(table_name == table), table)
+    others = document_rows(documents.where(~table_name.isin(*CREDIT_FIELDS)), ["movie"], all_members=True)
+    return others.withColumn("table_name", table_name)
+
+
 def raw_catalog(spark: SparkSession, raw_dir: str) -> Catalog:
     """The tables of the last complete :func:`ingest` into a folder."""
     return Catalog(spark, VersionedFolder(spark, raw_dir).current().path)
@@ -117,28 +138,24 @@ def _unpacked(spark: SparkSession, data_dir: str, *kinds: Layout) -> TextFolder:
     return TextFolder(spark, unpack_delivery(Catalog(spark, data_dir), patterns), LINE_FEED)
 
 
-def _store(rows: DataFrame, output_dir: str | None, table: str) -> DataFrame:
-    return StoredTable(rows.sparkSession, f"{output_folder(rows.sparkSession, output_dir)}/{table}").replace(rows)
-
-
 def _load_tables(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> list[DataFrame]:
     folder = _unpacked(spark, data_dir, *(SINGLE_TABLES[table] for table in tables))
 
     def load(table: str) -> DataFrame:
-        return _store(accepted(SINGLE_TABLES[table].from_files(folder)), output_dir, table)
+        return store(accepted(SINGLE_TABLES[table].from_files(folder)), output_dir, table)
 
     return run_together(spark, (partial(load, table) for table in tables))
 
 
 def _load_credits(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
     layout = replace(DOCUMENTS, patterns=(f"{table}*.json",))
-    return _store(credit_rows(layout.from_files(_unpacked(spark, data_dir, layout)), table), output_dir, table)
+    return store(credit_rows(layout.from_files(_unpacked(spark, data_dir, layout)), table), output_dir, table)
 
 
 def ingest_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered folder into the raw tables, setting bad lines aside and replacing the last load."""
     input_dir = unpack_delivery(Catalog(spark, data_dir))
-    return ingest(spark, input_dir, f"{output_folder(spark, output_dir)}/raw", LINE_FEED).report()
+    return ingest(spark, input_dir, f"{output_folder(spark, output_dir)}/raw", line_separator=LINE_FEED).report()
 
 
 def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +207,7 @@ def load_linked_ratings(spark: SparkSession, data_dir: str, output_dir: str | No
 def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every delivered line that cannot be loaded, with its place and the reason."""
     lines = Catalog(spark, data_dir).dump_lines
-    return _store(rejected(*(layout.from_lines(lines) for layout in LAYOUTS)), output_dir, QUARANTINE)
+    return store(rejected(*(layout.from_lines(lines) for layout in LAYOUTS.values())), output_dir, QUARANTINE)
 
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

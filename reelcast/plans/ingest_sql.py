@@ -70,7 +70,8 @@ SELECT *, CASE
 END AS reason
 FROM (
     SELECT *, list_transform(
-        if(file_format = 'csv', {_CSV_FIELDS}, string_split(line_text, '::')), lambda field: if({_IS_BLANK}, NULL, field)
+        if(file_format = 'csv', {_CSV_FIELDS}, string_split(line_text, '::')),
+        lambda field: if({_IS_BLANK}, NULL, field)
     ) AS fields
     FROM ({ROUTED_LINES})
     WHERE line_text <> '' AND (file_format <> 'csv' OR line_no > 1) AND table_name IS NOT NULL
@@ -148,7 +149,9 @@ GROUP BY table_name, file_name, line_no, row_label
 
 _CREDIT_POS = "row_number() OVER (ORDER BY file_name, line_no, place) - 1 AS credit_pos"
 
-DELIVERED_WRITING = f"SELECT {_CREDIT_POS}, file_name, movie, writer FROM ({_JSON_ROWS}) WHERE file_name LIKE 'writing%'"
+DELIVERED_WRITING = f"""
+SELECT {_CREDIT_POS}, file_name, movie, writer FROM ({_JSON_ROWS}) WHERE file_name LIKE 'writing%'
+"""
 
 DELIVERED_DIRECTING = f"""
 SELECT {_CREDIT_POS}, file_name, row_label, movie, director FROM ({_JSON_ROWS}) WHERE file_name LIKE 'directing%'

@@ -1,14 +1,14 @@
 """What a delivery holds: which file feeds which raw table, and which fields its lines have."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.sources.catalog import SPLITS, TRAIN
-from reelcast.sources.delimited import data_lines, parse_delimited
+from reelcast.sources.delimited import data_lines, header_of, parse_delimited
 from reelcast.sources.documents import check_documents
 from reelcast.sources.lines import TextFolder, named_like
 
@@ -29,6 +29,21 @@ MT_RATING_FIELDS = {"user_id": "integer", "title_no": "integer", "rating": "deci
 MT_GENRE_FIELDS = {"title_no": "integer", "title": "text", "genres": "text"}
 CREDIT_FIELDS = {"directing": ("movie", "director"), "writing": ("movie", "writer")}
 
+# What headers call the fields. A field's own name is accepted too.
+HEADER_NAMES = {
+    "primaryTitle": "primary_title",
+    "originalTitle": "original_title",
+    "startYear": "start_year",
+    "endYear": "end_year",
+    "runtimeMinutes": "runtime_minutes",
+    "numVotes": "num_votes",
+    "movieId": "movie_id",
+    "imdbId": "title_no",
+    "titleNo": "title_no",
+    "userId": "user_id",
+    "timestamp": "rated_at",
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -59,9 +74,16 @@ def _split_of_file() -> Column:
     return F.regexp_extract("file_name", "|".join(SPLITS), 0)
 
 
-def _parse_titles(lines: DataFrame) -> DataFrame:
-    width = F.when(F.col("split") == TRAIN, len(TITLE_FIELDS)).otherwise(len(TITLE_FIELDS) - 1)
-    return parse_delimited(lines.withColumn("split", _split_of_file()), TITLE_FIELDS, width=width)
+def _title_fields(split: str) -> list[str]:
+    return [field for field in TITLE_FIELDS if field != "label" or split == TRAIN]
+
+
+def _parse_titles(lines: DataFrame, headers: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    columns = F.lit(None)
+    for split in SPLITS:
+        names = headers[split] if headers else _title_fields(split)
+        columns = F.when(F.col("split") == split, F.lit(names)).otherwise(columns)
+    return parse_delimited(lines.withColumn("split", _split_of_file()), TITLE_FIELDS, columns=columns)
 
 
 TITLES = Layout(tuple(f"{split}*" for split in SPLITS), "csv", _parse_titles)
@@ -74,7 +96,31 @@ SINGLE_TABLES = {
     "mt_ratings": Layout(("ratings*.dat",), "dat", partial(parse_delimited, fields=MT_RATING_FIELDS, delimiter="::")),
     "mt_genres": Layout(("movies*.dat",), "dat", partial(parse_delimited, fields=MT_GENRE_FIELDS, delimiter="::")),
 }
-LAYOUTS = (TITLES, DOCUMENTS, *SINGLE_TABLES.values())
+LAYOUTS = {"titles": TITLES, "documents": DOCUMENTS, **SINGLE_TABLES}
+
+
+def layouts_by_header(folder: TextFolder) -> dict[str, Layout]:
+    """``LAYOUTS`` for a delivery whose CSV files have further columns, or another column order.
+
+    The header of each table's first file says where the fields are; its other files follow by position.
+    """
+
+    def columns(pattern: str, fields: Sequence[str]) -> list[str]:
+        names = [HEADER_NAMES.get(name, name) for name in header_of(folder, pattern)] or list(fields)
+        if missing := [field for field in fields if field not in names]:
+            raise ValueError(f"the header of the first file named like {pattern} lacks {missing}")
+        return names
+
+    def arranged(table: str, fields: Mapping[str, str]) -> Layout:
+        layout = LAYOUTS[table]
+        return replace(layout, parse=partial(layout.parse, columns=columns(*layout.patterns, list(fields))))
+
+    headers = {split: columns(f"{split}*", _title_fields(split)) for split in SPLITS}
+    return LAYOUTS | {
+        "titles": replace(TITLES, parse=partial(_parse_titles, headers=headers)),
+        "ml_links": arranged("ml_links", ML_LINK_FIELDS),
+        "ml_ratings": arranged("ml_ratings", ML_RATING_FIELDS),
+    }
 
 
 def table_of_file() -> Column:
@@ -92,7 +138,7 @@ def json_table_of_file() -> Column:
 
 def format_of_file() -> Column:
     """The format in which ``file_name`` is read, or null for a file that is skipped."""
-    return F.coalesce(*(F.when(layout.matches(), layout.file_format) for layout in LAYOUTS))
+    return F.coalesce(*(F.when(layout.matches(), layout.file_format) for layout in LAYOUTS.values()))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -102,6 +148,6 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(*parses: DataFrame) -> DataFrame:
     """The bad lines of any parses, with their place, their table and the reason."""
-    bad = (parsed.select("file_name", "line_no", "reason", "line_text").where("reason IS NOT NULL") for parsed in parses)
+    lines = reduce(DataFrame.union, (parsed.select("file_name", "line_no", "reason", "line_text") for parsed in parses))
     table_name = table_of_file().alias("table_name")
-    return reduce(DataFrame.union, bad).select("file_name", "line_no", table_name, "reason", "line_text")
+    return lines.where("reason IS NOT NULL").select("file_name", "line_no", table_name, "reason", "line_text")

@@ -11,8 +11,7 @@ from reelcast.operators.profiling import audit_foreign_key, frequent_keys
 from reelcast.plans.ratings import keyed_by_title, title_bridge
 from reelcast.plans.titles import INTEGER_TEXT_COLUMNS, parsed_numbers
 from reelcast.sources.catalog import TRAIN, Catalog
-from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable
+from reelcast.sources.tables import store
 
 PERCENTAGES = (1, 25, 50, 75, 99)
 
@@ -45,8 +44,7 @@ def title_problems(titles: DataFrame) -> DataFrame:
 
 def validate_titles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a report of the title values that break what feature building and training assume."""
-    report = StoredTable(spark, f"{output_folder(spark, output_dir)}/title_problems")
-    return report.replace(title_problems(Catalog(spark, data_dir).titles))
+    return store(title_problems(Catalog(spark, data_dir).titles), output_dir, "title_problems")
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,11 +69,11 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many rows each of the five joins loses to null or unknown keys, and its skew."""
     catalog = Catalog(spark, data_dir)
-    titles = catalog.titles.select("tconst")
+    titles, movie_ids = catalog.titles.select("tconst"), catalog.ml_links.select("movie_id")
     audits = {
         "directing.movie": audit_foreign_key(catalog.directing.select("movie"), titles),
         "writing.movie": audit_foreign_key(catalog.writing.select("movie"), titles),
-        "ml_ratings.movie_id": audit_foreign_key(catalog.ml_ratings.select("movie_id"), catalog.ml_links.select("movie_id")),
+        "ml_ratings.movie_id": audit_foreign_key(catalog.ml_ratings.select("movie_id"), movie_ids),
         "ml_links.title_no": audit_foreign_key(catalog.ml_links.select("title_no"), titles, title_key),
         "mt_ratings.title_no": audit_foreign_key(catalog.mt_ratings.select("title_no"), titles, title_key),
     }

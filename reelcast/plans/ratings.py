@@ -5,21 +5,23 @@ ignored, and repeated ones count each time.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.concurrency import run_together
 from reelcast.functions.keys import title_key
 from reelcast.functions.numbers import varies
 from reelcast.functions.times import utc_year
 from reelcast.operators.enrichment import run_sql
 from reelcast.operators.joins import join_features
 from reelcast.operators.means import add_to_stored_totals, mean, pool_totals, totals_per_key, weighted_bridge
-from reelcast.plans.titles import clean_numbers, store_by_split
+from reelcast.plans.titles import clean_numbers
 from reelcast.sources.catalog import Catalog
 from reelcast.sources.ordered import partition_values
 from reelcast.sources.scratch import output_folder, scratch_folder
-from reelcast.sources.tables import Batch, KeyedTable, materialize, write_parquet
+from reelcast.sources.tables import Batch, KeyedTable, materialize, store_by_split, write_parquet
 
 RATERS_PER_TITLE = "SELECT title_no, count(DISTINCT user_id) AS n_raters FROM mt_ratings GROUP BY title_no"
 
@@ -90,11 +92,21 @@ def ml_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/ml_rating_totals", schema, key=["tconst"])
 
 
-def apply_rating_delivery(means: KeyedTable, ml_ratings: DataFrame, bridge: DataFrame, year: int) -> bool:
-    """Merge one year's star ratings into the stored totals. Returns false if the year is already in."""
-    counted = keyed_by_title(ml_totals(ml_ratings, bridge).where("n_values > 0"))
-    increments = counted.withColumns({"delivery_year": F.lit(year), "n_added": F.col("n_values")})
-    return add_to_stored_totals(means, increments, ["n_values", "total"], Batch(f"ratings of {year}"))
+def apply_rating_deliveries(means: KeyedTable, deliveries: Mapping[int, DataFrame], bridge: DataFrame) -> None:
+    """Merge star ratings, given by year, into the stored totals. A year that is already in is not even read.
+
+    The deliveries are summarised side by side and then merged one by one, oldest first.
+    """
+    batches = {year: Batch(f"ratings of {year}") for year in sorted(deliveries)}
+    new_years = [year for year, batch in batches.items() if not means.has_applied(batch)]
+
+    def summarise(year: int) -> DataFrame:
+        counted = keyed_by_title(ml_totals(deliveries[year], bridge).where("n_values > 0"))
+        return materialize(counted.selectExpr("*", f"{year} AS delivery_year", "n_values AS n_added"), "delivery")
+
+    summaries = run_together(means.spark, (partial(summarise, year) for year in new_years))
+    for year, increments in zip(new_years, summaries):
+        add_to_stored_totals(means, increments, ["n_values", "total"], batches[year])
 
 
 def format_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +201,7 @@ def incremental_ml_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     deliveries = write_parquet(dated, deliveries_dir, partition_by=["year"])
 
     means = ml_totals_table(spark, output_folder(spark, output_dir))
-    for year in sorted(map(int, partition_values(spark, deliveries_dir, "year"))):
-        apply_rating_delivery(means, deliveries.where(F.col("year") == year), bridge, year)
+    years = map(int, partition_values(spark, deliveries_dir, "year"))
+    apply_rating_deliveries(means, {year: deliveries.where(F.col("year") == year) for year in years}, bridge)
     n_ratings = F.col("n_values").alias("n_ratings")
     return means.changes().select("delivery_year", "tconst", "n_added", n_ratings, mean().alias("ml_rating"))

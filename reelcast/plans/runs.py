@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from reelcast.operators.ordering import first_per_key
 from reelcast.plans.features import INPUT_TABLE_COLUMNS, build_features, inputs_of, read_model_inputs, title_features
 from reelcast.plans.ingest import Load, ingest, raw_catalog, unpack_delivery
 from reelcast.plans.scoring import PREDICTION_COLUMNS, imported_networks, read_predictions, score_and_write
+from reelcast.plans.titles import romanize_names
 from reelcast.plans.training import Trainer, load_trained_models, train_models
 from reelcast.sources.catalog import SCORED_SPLITS, Catalog
 from reelcast.sources.lines import LINE_FEED
@@ -37,13 +39,17 @@ class Run:
     spark: SparkSession
     folder: str
 
-    def ingest(self, input_dir: str, line_separator: str | None = None) -> Load:
-        """Load a delivered folder into ``raw``."""
-        return ingest(self.spark, input_dir, f"{self.folder}/raw", line_separator)
+    def ingest(self, input_dir: str, **reading: Any) -> Load:
+        """Load a delivered folder into ``raw``. ``reading`` takes the options of :func:`ingest`."""
+        return ingest(self.spark, input_dir, f"{self.folder}/raw", **reading)
 
-    def build_features(self) -> None:
-        """Turn ``raw`` into ``feature_store`` and ``model_inputs``."""
-        build_features(without_repeats(raw_catalog(self.spark, f"{self.folder}/raw")), self.folder)
+    def build_features(self, romanize: bool = False) -> None:
+        """Turn ``raw`` into ``feature_store`` and ``model_inputs``.
+
+        With ``romanize``, names in other scripts are transliterated, and so count for ``renamed``.
+        """
+        catalog = without_repeats(raw_catalog(self.spark, f"{self.folder}/raw"))
+        build_features(catalog.with_titles(romanize_names(catalog.titles)) if romanize else catalog, self.folder)
 
     def train(self, trainer: Trainer = NetworkTrainer()) -> DataFrame:
         """Fit ``models`` on ``model_inputs``; returns the scored training sets."""
@@ -60,20 +66,18 @@ class Run:
         return predictions.select(*PREDICTION_COLUMNS, accuracy.alias("holdout_accuracy"))
 
     def all_stages(
-        self, input_dir: str, trainer: Trainer = NetworkTrainer(), line_separator: str | None = None
+        self, input_dir: str, trainer: Trainer = NetworkTrainer(), romanize: bool = False, **reading: Any
     ) -> DataFrame:
         """Go from a delivered folder to label files; returns the predictions."""
-        self.ingest(input_dir, line_separator)
-        self.build_features()
+        self.ingest(input_dir, **reading)
+        self.build_features(romanize)
         self.train(trainer)
         return self.score()
 
 
-def score_delivery(
-    spark: SparkSession, input_dir: str, models: Models, output_dir: str, line_separator: str | None = None
-) -> DataFrame:
+def score_delivery(spark: SparkSession, input_dir: str, models: Models, output_dir: str, **reading: Any) -> DataFrame:
     """Label a delivered folder's validation and test titles with models that are already trained."""
-    ingest(spark, input_dir, f"{output_dir}/raw", line_separator)
+    ingest(spark, input_dir, f"{output_dir}/raw", **reading)
     catalog = without_repeats(raw_catalog(spark, f"{output_dir}/raw").only_splits(*SCORED_SPLITS))
     return score_and_write(inputs_of(catalog), models, f"{output_dir}/scores").select(*PREDICTION_COLUMNS)
 
@@ -121,7 +125,8 @@ def dump_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
 def score_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the delivered folder to label files with the saved networks, without training again."""
     catalog, output_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
-    return score_delivery(spark, unpack_delivery(catalog), imported_networks(catalog), output_dir, LINE_FEED)
+    input_dir, models = unpack_delivery(catalog), imported_networks(catalog)
+    return score_delivery(spark, input_dir, models, output_dir, line_separator=LINE_FEED)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

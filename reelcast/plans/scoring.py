@@ -164,6 +164,7 @@ def scaling_label_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     cohorts = scoring_cohorts(inputs).withColumn("unscaled", F.struct(*INPUTS))
     by_batch = to_vectors(scale_by_cohort(cohorts)).withColumn("batch_probability", probability)
     by_training = to_vectors(apply_scaler(by_batch.select("*", "unscaled.*"), training_scaler))
-    both = by_training.select("tconst", "split", "model_name", "batch_probability", probability.alias("train_probability"))
+    both = by_training.withColumn("train_probability", probability)
     flipped = predicted_label(F.col("batch_probability")) != predicted_label(F.col("train_probability"))
-    return both.withColumn("flipped", flipped)
+    columns = ("tconst", "split", "model_name", "batch_probability", "train_probability")
+    return both.select(*columns, flipped.alias("flipped"))

@@ -1,8 +1,11 @@
 """Features that come from a title's own row: cleaned numbers, folded names and the label."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.functions.labels import label_as_target
 from reelcast.functions.numbers import parse_integer, parse_integer_strictly, truncate
 from reelcast.functions.romanize import roman_spellings, romanize
 from reelcast.functions.text import differs_from, fold_to_ascii, squeeze_spaces
@@ -11,8 +14,7 @@ from reelcast.operators.encoding import fit_target_encoding
 from reelcast.operators.ordering import number_by_sequence
 from reelcast.operators.profiling import non_ascii_alphabet
 from reelcast.sources.catalog import TRAIN, Catalog
-from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable
+from reelcast.sources.tables import store
 
 NAME_COLUMNS = ("primary_title", "original_title")
 INTEGER_TEXT_COLUMNS = ("start_year", "end_year", "runtime_minutes")
@@ -29,7 +31,7 @@ def parsed_numbers(strict: bool = False) -> dict[str, Column]:
     return numbers | {"num_votes": truncate(F.col("num_votes"))}
 
 
-def clean_numbers(titles: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS, strict: bool = False) -> DataFrame:
+def clean_numbers(titles: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, strict: bool = False) -> DataFrame:
     """``tconst``, ``split`` and the numeric columns, parsed and filled with their split's mean."""
     parsed = titles.withColumns(parsed_numbers(strict)).select("tconst", "split", *columns)
     return impute_means(parsed, columns, by=["split"])
@@ -41,17 +43,17 @@ def fold_names(titles: DataFrame) -> DataFrame:
     return folded.withColumn("renamed", differs_from(F.col("original_title"), F.col("primary_title")))
 
 
+def romanize_names(titles: DataFrame) -> DataFrame:
+    """Spell both names in ASCII, transliterating the scripts whose letters folding would drop."""
+    spellings = roman_spellings(titles.sparkSession, non_ascii_alphabet(titles, NAME_COLUMNS))
+    return titles.withColumns({column: romanize(F.col(column), spellings) for column in NAME_COLUMNS})
+
+
 def with_row_pos(titles: DataFrame) -> DataFrame:
     """Add ``row_pos``: the title's place in its split's input order, from 0."""
     return number_by_sequence(titles, "row_pos", by=["split"], sequence="row_seq")
 
 
-def store_by_split(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
-    """Replace the table ``name`` in a job's output folder and return it as stored."""
-    spark = rows.sparkSession
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", partition_by=["split"]).replace(rows)
-
-
 def impute_years_runtime(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Parse years and runtimes stored as text, and fill the missing ones with their split's mean."""
     return clean_numbers(Catalog(spark, data_dir).titles, INTEGER_TEXT_COLUMNS, strict)
@@ -72,9 +74,7 @@ def fold_titles_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def romanize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spell both names of every title in ASCII, transliterating other scripts instead of dropping them."""
-    titles = Catalog(spark, data_dir).titles
-    spellings = roman_spellings(spark, non_ascii_alphabet(titles, NAME_COLUMNS))
-    return titles.select("tconst", *(romanize(F.col(column), spellings).alias(column) for column in NAME_COLUMNS))
+    return romanize_names(Catalog(spark, data_dir).titles).select("tconst", *NAME_COLUMNS)
 
 
 def renamed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +85,8 @@ def renamed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_train_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the label of each train title apart from the features, as a 0/1 target."""
     titles = Catalog(spark, data_dir).titles
-    targets = clean_column(titles, "label", lambda label: label.cast("int"), key="tconst", splits=[TRAIN], name="target")
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/train_label").replace(targets.drop("split"))
+    targets = clean_column(titles, "label", label_as_target, key="tconst", splits=[TRAIN], name="target")
+    return store(targets.drop("split"), output_dir, "train_label")
 
 
 def tidy_name(name: Column) -> Column:
@@ -101,7 +101,7 @@ def custom_column_cleaner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def target_encode_composite(
-    spark: SparkSession, data_dir: str, category: tuple[str, ...] = ("start_year", "end_year"), target: str = "num_votes"
+    spark: SparkSession, data_dir: str, category: Sequence[str] = ("start_year", "end_year"), target: str = "num_votes"
 ) -> DataFrame:
     """Encode a category of several columns, by default both raw years, by its split's mean target."""
     titles = Catalog(spark, data_dir).titles

@@ -91,12 +91,14 @@ def holdout_split(
 
 def train_model_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save two networks: one for titles with a rating and a fallback without."""
-    return train_models(train_inputs(Catalog(spark, data_dir)), f"{output_folder(spark, output_dir)}/models")
+    model_dir = f"{output_folder(spark, output_dir)}/models"
+    return train_models(train_inputs(Catalog(spark, data_dir)), model_dir, NetworkTrainer())
 
 
 def train_boosted_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the pair of models as gradient-boosted trees."""
-    return train_models(train_inputs(Catalog(spark, data_dir)), f"{output_folder(spark, output_dir)}/models", TreeTrainer())
+    model_dir = f"{output_folder(spark, output_dir)}/models"
+    return train_models(train_inputs(Catalog(spark, data_dir)), model_dir, TreeTrainer())
 
 
 def predict_with_boosted_pair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,7 +112,9 @@ def predict_with_boosted_pair(spark: SparkSession, data_dir: str, output_dir: st
 def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit networks and trees on the same rows, and choose the better family for each model on the holdout."""
     data = TrainingData.prepare(train_inputs(Catalog(spark, data_dir)))
-    sizes = data.vectors.groupBy("model_name").agg(F.count("*").alias("n_rows"), F.count_if("is_holdout").alias("n_holdout"))
+    sizes = data.vectors.groupBy("model_name").agg(
+        F.count("*").alias("n_rows"), F.count_if("is_holdout").alias("n_holdout")
+    )
 
     def evaluate(trainer: Trainer) -> DataFrame:
         models = data.fit(trainer)

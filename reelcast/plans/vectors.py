@@ -5,21 +5,21 @@ Many titles have no rating, and no fill value would be neutral. So there are two
 """
 
 from collections.abc import Collection
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
+from reelcast.functions.labels import label_as_target
 from reelcast.operators.joins import GroupStatistics
 from reelcast.operators.ordering import number_by_sequence
 from reelcast.operators.scaling import apply_scaler, fit_scaler, standardize
 from reelcast.plans.features import INPUTS, inputs_of
 from reelcast.plans.ratings import with_ratings
-from reelcast.plans.titles import store_by_split, with_row_pos
+from reelcast.plans.titles import with_row_pos
 from reelcast.sources.catalog import SCORED_SPLITS, SPLITS, TRAIN, Catalog
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable, materialize
+from reelcast.sources.tables import StoredTable, materialize, store_by_split
 
 WITH_RATING = "with_rating"
 WITHOUT_RATING = "without_rating"
@@ -78,7 +78,7 @@ def train_inputs(catalog: Catalog) -> DataFrame:
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack both training sets into standardised feature vectors with a 0/1 target."""
     vectors = vectors_for_training(train_inputs(Catalog(spark, data_dir)))
-    return vectors.select("model_name", "tconst", "features", F.col("label").cast("int").alias("target"))
+    return vectors.select("model_name", "tconst", "features", label_as_target(F.col("label")).alias("target"))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,12 @@ def route_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     routed = materialize(titles.select("split", "row_pos", "tconst", cohort, "rating"), "cohorts")
     numbered = number_by_sequence(routed, "cohort_pos", by=["split", "cohort"], sequence="row_pos")
 
-    cohorts = {"rated": numbered.where("cohort = 'rated'"), "unrated": numbered.where("cohort = 'unrated'").drop("rating")}
-    rated, unrated = run_together(spark, (partial(store_by_split, rows, output_dir, name) for name, rows in cohorts.items()))
+    rated, unrated = run_together(
+        spark,
+        [
+            lambda: store_by_split(numbered.where("cohort = 'rated'"), output_dir, "rated"),
+            lambda: store_by_split(numbered.where("cohort = 'unrated'").drop("rating"), output_dir, "unrated"),
+        ],
+    )
     reunited = rated.unionByName(unrated, allowMissingColumns=True).orderBy("split", "row_pos")
     return reunited.select("split", "row_pos", "tconst", "cohort", "cohort_pos", "rating")

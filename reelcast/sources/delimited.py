@@ -1,6 +1,6 @@
 """Typed rows from the lines of delimited files, with a reason for every line that does not fit."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +8,34 @@ from pyspark.sql import functions as F
 from reelcast.functions.fields import null_if_blank, split_csv, split_plain
 from reelcast.functions.numbers import parse_boolean, parse_decimal, parse_integer
 from reelcast.functions.times import from_epoch_seconds
+from reelcast.sources.lines import TextFolder
 
 # The types that a field can declare, besides "text". "time" is whole seconds since 1970.
 PARSERS = {"integer": parse_integer, "decimal": parse_decimal, "boolean": parse_boolean, "time": parse_integer}
 
 
 def parse_delimited(
-    lines: DataFrame, fields: Mapping[str, str], *, delimiter: str = ",", width: Column | None = None
+    lines: DataFrame, fields: Mapping[str, str], *, delimiter: str = ",", columns: Sequence[str] | Column | None = None
 ) -> DataFrame:
-    """Add the declared ``fields`` (name to type), taken by position, and a ``reason`` to every line.
+    """Add the declared ``fields`` (name to type) and a ``reason`` to every line.
 
     ``reason`` is null for a good line and else the first of ``field_count``, ``missing_key`` (the first
-    field is null) and ``bad_value`` that applies. Only a bad line keeps its ``line_text``. ``width`` gives
-    the expected field count where some files lack the last fields, which are then null. Only
-    comma-separated lines know quoting.
+    declared field is null) and ``bad_value`` that applies. Only a bad line keeps its ``line_text``, and
+    only comma-separated lines know quoting.
+
+    A line holds exactly the declared fields, in order, unless ``columns`` names what it holds: then
+    undeclared columns are skipped and absent fields are null. An array column may vary by file.
     """
+    if not isinstance(columns, Column):
+        columns = F.lit(list(columns or fields))
     line = F.col("line_text")
     split = lines.withColumn("_fields", split_csv(line) if delimiter == "," else split_plain(line, delimiter))
-    texts = split.withColumns({name: null_if_blank(F.get("_fields", place)) for place, name in enumerate(fields)})
+    places = {name: F.array_position(columns, name).cast("int") - 1 for name in fields}
+    texts = split.withColumns({name: null_if_blank(F.get("_fields", place)) for name, place in places.items()})
 
     parsed = {name: f"_parsed_{name}" for name, kind in fields.items() if kind != "text"}
     typed = texts.withColumns({parsed[name]: PARSERS[fields[name]](F.col(name)) for name in parsed})
-    reason = F.when(F.size("_fields") != (len(fields) if width is None else width), "field_count")
+    reason = F.when(F.size("_fields") != F.size(columns), "field_count")
     reason = reason.when(F.isnull(next(iter(fields))), "missing_key")
     for name in parsed:
         reason = reason.when(F.isnotnull(name) & F.isnull(parsed[name]), "bad_value")
@@ -38,7 +44,7 @@ def parse_delimited(
     for name, kind in fields.items():
         value = F.col(parsed.get(name, name))
         values.append((from_epoch_seconds(value) if kind == "time" else value).alias(name))
-    # Filters cannot pass a generator. Pushed further down, one on `reason` would split the line anew for every field.
+    # A filter cannot pass a generator. Pushed further down, it would split the line anew for every field.
     checked = typed.select(*lines.columns, F.inline(F.array(F.struct(*values, reason.alias("reason")))))
     return checked.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
@@ -81,3 +87,34 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         .fillna({"inferred_type": "empty", "n_nulls": 0})
         .select("file_name", "column_pos", "column_name", "inferred_type", "n_nulls")
     )
+
+
+def read_csv(folder: TextFolder, pattern: str) -> DataFrame:
+    """Load CSV shards that have no declared schema. A line with another field count fails the job.
+
+    The first file by name gives the column names, and the others follow it by position. A column gets
+    the narrowest type that fits its values in all shards.
+    """
+    lines = folder.lines([pattern])
+    names = [name or f"_c{place}" for place, name in enumerate(header_of(folder, pattern))]
+    if not names:
+        raise FileNotFoundError(f"no file named like {pattern} in {folder.folder}")
+    typed = infer_column_types(lines).where("inferred_type <> 'empty'")
+    found = dict(typed.groupBy("column_pos").agg(F.collect_set("inferred_type")).collect())
+    complaint = F.format_string("%s, line %d: not as many fields as the header", "file_name", "line_no")
+    complete = F.when(F.size("fields") == len(names), F.col("fields")).otherwise(F.raise_error(complaint))
+    split = data_lines(lines, has_header=True).withColumn("fields", split_csv(F.col("line_text")))
+    values = (null_if_blank(F.get("fields", at)).cast(_common_type(found.get(at, ()))) for at in range(len(names)))
+    return split.withColumn("fields", complete).select(*values).toDF(*names)
+
+
+def header_of(folder: TextFolder, pattern: str) -> list[str]:
+    """The column names of the first matching CSV file; none if there is no such file."""
+    header = folder.first_line([pattern]).select(split_csv(F.col("line_text"))).first()
+    return header[0] if header else []
+
+
+def _common_type(inferred_types: Sequence[str]) -> str:
+    """The Spark type for a column that the shards found to have these types."""
+    types = {("boolean",): "boolean", ("integer",): "bigint", ("decimal",): "double", ("decimal", "integer"): "double"}
+    return types.get(tuple(sorted(inferred_types)), "string")

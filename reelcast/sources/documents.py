@@ -55,30 +55,29 @@ def number_document_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) ->
 
 
 def _record_rows(documents: DataFrame, fields: Sequence[str], all_members: bool) -> DataFrame:
-    elements = documents.select(*_DOCUMENT, F.posexplode(F.from_json("line_text", "array<string>")).alias("pos", "text"))
-    records = elements.where(F.col("text").startswith("{")).withColumn("record", _members(F.col("text")))
-    values = [F.col("record")[field].alias(field) for field in fields]
-    if all_members:
-        values.append(F.map_entries("record").alias("members"))
-    return records.select(*_DOCUMENT, F.col("pos").cast("long").alias("place"), *values)
+    """Elements are cut apart before they are typed, so that one which is no object spoils no other."""
+    elements = documents.selectExpr(*_DOCUMENT, "posexplode(from_json(line_text, 'array<string>')) AS (pos, text)")
+    record = F.from_json("text", ", ".join(f"`{field}` string" for field in fields))
+    members = [F.map_entries(_members("text")).alias("members")] if all_members else []
+    records = elements.where("startswith(text, '{')").withColumn("record", record)
+    return records.select(*_DOCUMENT, F.expr("CAST(pos AS bigint) AS place"), "record.*", *members)
 
 
 def _column_rows(documents: DataFrame, fields: Sequence[str], all_members: bool) -> DataFrame:
     """Cells are matched by a shuffle on their row label; a row's place is that of its first cell."""
     key = F.col("key")
-    columns = documents.select(*_DOCUMENT, F.posexplode(_members(F.col("line_text"))).alias("column_pos", "key", "text"))
+    columns = documents.select(*_DOCUMENT, F.posexplode(_members("line_text")).alias("column_pos", "key", "text"))
     if not all_members:
         columns = columns.where(key.isin(*fields))
-    cells = columns.select(
-        *_DOCUMENT, "column_pos", "key", F.posexplode(_members(F.col("text"))).alias("pos", "row_label", "value")
-    )
-    place = F.shiftleft(F.col("column_pos").cast("long"), 32) + F.col("pos")
+    each_cell = F.posexplode(_members("text")).alias("pos", "row_label", "value")
+    cells = columns.select(*_DOCUMENT, "column_pos", "key", each_cell)
+    place = F.expr("min(shiftleft(CAST(column_pos AS bigint), 32) + pos) AS place")
     values = [F.max(F.when(key == field, F.col("value"))).alias(field) for field in fields]
     if all_members:
         values.append(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("members"))
-    return cells.groupBy(*_DOCUMENT, "row_label").agg(F.min(place).alias("place"), *values)
+    return cells.groupBy(*_DOCUMENT, "row_label").agg(place, *values)
 
 
-def _members(text: Column) -> Column:
+def _members(column: str) -> Column:
     """The members of a JSON object in document order. Nested values stay JSON text."""
-    return F.from_json(text, "map<string,string>")
+    return F.from_json(column, "map<string,string>")

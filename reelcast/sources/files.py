@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,6 +50,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a new, unique name, and remove that folder at the end of the block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     system, old = _resolve(spark, source)

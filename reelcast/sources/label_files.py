@@ -16,7 +16,8 @@ def write_labels(rows: DataFrame, folder: str, *, score: str, order: str) -> Non
     """
     output = F.concat("split", F.lit("_predictions")).alias("output")
     line = label_text(predicted_label(F.col(score))).alias("line")
-    in_file_order(rows.select(output, order, line), "output", order).drop(order).write.partitionBy("output").text(folder)
+    ordered = in_file_order(rows.select(output, order, line), "output", order)
+    ordered.drop(order).write.partitionBy("output").text(folder)
     name_partitions_plainly(rows.sparkSession, folder, "output", folder)
 
 

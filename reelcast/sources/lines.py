@@ -1,12 +1,12 @@
 """Text files as a table of numbered lines: ``file_name``, ``line_no`` from 1, and ``line_text``.
 
 A large file may also be a folder of parts, which count in name order. That is how Spark writes one.
-Files are chosen by name patterns, in which ``*`` stands for any text and case matters.
+Files are chosen by patterns of letters, digits and ``-_.``, in which ``*`` stands for any text.
 """
 
 import re
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,15 +39,18 @@ def named_like(*patterns: str) -> Column:
 
 
 class TextFolder:
-    """The text files of a folder. Without a ``line_separator``, LF, CRLF and CR all end a line."""
+    """The text files of a folder.
 
-    def __init__(self, spark: SparkSession, folder: str, line_separator: str | None = None):
+    Without a ``line_separator``, LF, CRLF and CR all end a line. With ``whole_files`` nothing does.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, line_separator: str | None = None, whole_files: bool = False):
         self.spark = spark
         self.folder = folder
         # Cutting bytes rather than characters spares every line a walk along the folder's name.
         start = len(files.uri(spark, folder).encode()) + 2
         self._path = F.expr(f"string(substr(binary(_metadata.file_path), {start}))")
-        self._scan = spark.read.text(folder, lineSep=line_separator, recursiveFileLookup=True).select(
+        self._scan = spark.read.text(folder, whole_files, line_separator, recursiveFileLookup=True).select(
             self._path.alias("_path"),
             F.col("_metadata.file_block_start").alias("_block_start"),
             F.col("value").alias("line_text"),
@@ -55,8 +58,18 @@ class TextFolder:
 
     def names(self) -> DataFrame:
         """The ``file_name`` of every file that is not empty. No file is opened."""
+        return self._listing.select(_first_name(F.col("_path")).alias("file_name")).distinct()
+
+    def first_line(self, patterns: Sequence[str]) -> DataFrame:
+        """The ``line_text`` that opens the first matching file by name, if there is one."""
+        path = F.col("_path")
+        (first,) = self._listing.where(_path_like(patterns)).agg(F.min(path)).first()
+        return self._scan.where((path == first) & (F.col("_block_start") == 0)).select("line_text").limit(1)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
         listing = self.spark.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
-        return listing.select(_first_name(self._path).alias("file_name")).distinct()
+        return listing.select(self._path.alias("_path"))
 
     def lines(
         self, patterns: Sequence[str] = ("*",), parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
@@ -68,13 +81,12 @@ class TextFolder:
         that counter into a line number. No line is shuffled. ``parse`` works on ``file_name`` and
         ``line_text`` before the landing, so that it too runs only once; it must keep one row per line.
         """
-        names = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
-        file_name = _first_name(F.col("_path"))
-        matching = self._scan.where(F.col("_path").rlike(rf"\A({_PARTITION_PREFIX})?+({names})(/|\z)"))
+        matching, file_name = self._scan.where(_path_like(patterns)), _first_name(F.col("_path"))
         counted = matching.withColumns({"file_name": file_name, "_counter": F.monotonically_increasing_id()})
         landed = materialize(parse(counted).drop("file_name"), "lines")
 
-        block_key = {"_task": F.shiftright("_counter", _ROW_COUNTER_BITS), "_block": F.xxhash64("_path", "_block_start")}
+        task = F.shiftright("_counter", _ROW_COUNTER_BITS)
+        block_key = {"_task": task, "_block": F.xxhash64("_path", "_block_start")}
         lines_so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY _path, _block_start)"
         blocks = (
             landed.groupBy("_path", "_block_start")
@@ -87,6 +99,12 @@ class TextFolder:
         return placed.selectExpr("file_name", "_counter + _shift AS line_no", content)
 
 
+def _path_like(patterns: Sequence[str]) -> Column:
+    """A condition on file metadata alone, which Spark applies to the listing before it opens a file."""
+    names = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return F.col("_path").rlike(rf"\A({_PARTITION_PREFIX})?+({names})(/|\z)")
+
+
 def _first_name(path: Column) -> Column:
     """The first name of a relative URI. Spark escapes a partition value, and the URI escapes it again."""
     name = F.substring_index(path, "/", 1)

@@ -9,18 +9,21 @@ from reelcast.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir`` that lasts until the application ends.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave the setting unset; it then works in that machine's
     temporary folder.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        shared = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, shared, f"reelcast-{purpose}")
+    if not shared and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return shared or tempfile.gettempdir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one, which lasts until the application ends."""
+    return files.make_temporary_folder(spark, shared_folder(spark), f"reelcast-{purpose}")
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:

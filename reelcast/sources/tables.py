@@ -1,6 +1,7 @@
 """Parquet tables that can be replaced, appended to and merged into without a half-written state."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelcast.sources.scratch import scratch_folder
+from reelcast.sources import files
+from reelcast.sources.scratch import output_folder, scratch_folder, shared_folder
 from reelcast.sources.versions import Version, VersionedFolder
 
 # A keyed table is rewritten as one part once merges have left it with more parts than this.
@@ -34,6 +36,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but only for the length of a block, such as one batch of a stream.
+
+    Spark knows the size of stored rows. So a small batch is broadcast against a large table, which is
+    then scanned but not shuffled.
+    """
+    with files.short_lived_folder(rows.sparkSession, shared_folder(rows.sparkSession), "reelcast-batch") as folder:
+        yield write_parquet(rows, f"{folder}/rows")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).where(F.lit(False))
@@ -82,6 +95,17 @@ class StoredTable:
             return write_parquet(rows, version.path, self.partition_by)
 
 
+def store(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the table ``name`` in a job's output folder and return it as stored."""
+    spark = rows.sparkSession
+    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{name}", partition_by).replace(rows)
+
+
+def store_by_split(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Like :func:`store`, for a table whose splits are read separately."""
+    return store(rows, output_dir, name, partition_by=["split"])
+
+
 class Batch(NamedTuple):
     """Identifies one change to a keyed table: the feed it came from and its place in that feed."""
 
@@ -105,17 +129,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key; no rows before anything is stored."""
-        latest = self.versions.latest()
-        paths = _part_paths(self.path, latest) if latest else []
-        oldest, later = self._scan(paths[:1]), self._scan(paths[1:])
+        paths = self._current_paths()
         if len(paths) < 2:
-            return oldest.drop(_WRITTEN_IN)
+            return self._scan(paths).drop(_WRITTEN_IN)
         # The oldest part is usually most of the table; it is only filtered, never ranked.
-        untouched = oldest.join(later, self.key, "left_anti")
-        if len(paths) > 2:
-            newest = F.max(_WRITTEN_IN).over(Window.partitionBy(self.key))
-            later = later.withColumn("_newest", newest).where(f"{_WRITTEN_IN} = _newest").drop("_newest")
-        return later.unionByName(untouched).drop(_WRITTEN_IN)
+        oldest, later = self._scan(paths[:1]), self._scan(paths[1:])
+        return self._newest(later).unionByName(oldest.join(later, self.key, "left_anti").drop(_WRITTEN_IN))
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows of those keys that ``keys`` holds."""
+        return self._newest(self._scan(self._current_paths()).join(keys, self.key, "left_semi"))
 
     def changes(self) -> DataFrame:
         """The change log: every row that was ever merged in."""
@@ -126,15 +149,16 @@ class KeyedTable:
         """Start afresh with ``rows``, whose keys must be unique."""
         self._add_part(rows, earlier_parts=[], applied={}, is_merge=False)
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> bool:
-        """Insert or replace ``rows``, whose keys must be unique.
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether this batch, or a later one of its feed, is already in the table."""
+        return _is_applied(batch, self.versions.latest())
 
-        Returns false, without computing the rows, if this batch or a later one of its feed is already in.
-        """
+    def merge(self, rows: DataFrame, batch: Batch | None = None) -> bool:
+        """Insert or replace ``rows``, whose keys must be unique. A replayed batch is ignored and gives false."""
         latest = self.versions.latest()
         parts, applied = (latest.notes["parts"], latest.notes["applied"]) if latest else ([], {})
         if batch:
-            if applied.get(batch.feed, -1) >= batch.number:
+            if _is_applied(batch, latest):
                 return False
             applied[batch.feed] = batch.number
         self._add_part(rows, parts, applied=applied, is_merge=True)
@@ -147,13 +171,25 @@ class KeyedTable:
             raise ValueError(f"rows of {rows.schema.simpleString()} do not fit {self.schema.simpleString()}")
         with self.versions.publish(**notes) as version:
             version.notes["parts"] = [*earlier_parts, version.name]
-            rows.withColumn(_WRITTEN_IN, F.lit(version.name)).write.parquet(version.path)
+            rows.withColumn(_WRITTEN_IN, F.lit(version.number)).write.parquet(version.path)
+
+    def _current_paths(self) -> list[str]:
+        latest = self.versions.latest()
+        return _part_paths(self.path, latest) if latest else []
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max(_WRITTEN_IN).over(Window.partitionBy(self.key))
+        return rows.withColumn("_newest", newest).where(f"{_WRITTEN_IN} = _newest").drop(_WRITTEN_IN, "_newest")
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        stamped = StructType([*self.schema]).add(_WRITTEN_IN, "string")
+        stamped = StructType([*self.schema]).add(_WRITTEN_IN, "integer")
         return read_parquet(self.spark, stamped, *paths) if paths else no_rows(self.spark, stamped)
 
 
+def _is_applied(batch: Batch, version: Version | None) -> bool:
+    return version is not None and version.notes["applied"].get(batch.feed, -1) >= batch.number
+
+
 def _schema(version: Version) -> StructType:
     return StructType.fromJson(version.notes["schema"])
 

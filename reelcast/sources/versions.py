@@ -3,7 +3,7 @@
 Overwriting a folder in place destroys the old output before the new one exists. Here every run
 writes a new sub-folder and marks it complete at the very end; readers take the newest complete one.
 A run that stops midway therefore changes nothing, and nothing of an earlier run leaks into a later
-one. One writer per folder is assumed.
+one. Nothing is ever deleted here, and one writer per folder is assumed.
 """
 
 import re
@@ -66,6 +66,13 @@ class VersionedFolder:
             raise FileNotFoundError(f"no complete output in {self.path}")
         return version
 
+    def superseded(self) -> list[str]:
+        """The older versions that the current one does not build on. They are safe to delete once no job reads them."""
+        current = self.current()
+        in_use = current.notes.get("parts", [])
+        older = (name for number, name in self._started() if number < current.number)
+        return [f"{self.path}/{name}" for name in older if name not in in_use]
+
     def _started(self) -> list[tuple[int, str]]:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [(int(match[1]), match[0]) for match in matches if match]

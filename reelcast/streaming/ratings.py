@@ -15,7 +15,7 @@ from reelcast.operators.means import add_to_stored_totals, count_and_total, mean
 from reelcast.plans.ratings import keyed_by_title, ml_totals, mt_totals, title_bridge
 from reelcast.sources.catalog import Catalog
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import Batch, KeyedTable
+from reelcast.sources.tables import Batch, KeyedTable, materialize, materialized
 from reelcast.streaming.feeds import backfill, for_each_batch, merge_into
 
 _SOURCE_TOTALS = ("n_ml", "ml_total", "n_mt", "mt_total")
@@ -45,19 +45,22 @@ def rating_totals_table(spark: SparkSession, job_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{job_dir}/rating_totals", schema, key=["tconst"])
 
 
-def start_merged_ratings(ml_ratings: DataFrame, mt_ratings: DataFrame, catalog: Catalog, job_dir: str) -> StreamingQuery:
+def start_merged_ratings(
+    ml_ratings: DataFrame, mt_ratings: DataFrame, catalog: Catalog, job_dir: str
+) -> StreamingQuery:
     """Maintain the models' rating feature from both feeds; titles and links are read from ``catalog``."""
-    table, bridge = rating_totals_table(catalog.spark, job_dir), title_bridge(catalog.ml_links)
+    table = rating_totals_table(catalog.spark, job_dir)
+    titles, bridge = catalog.titles.select("tconst", "split"), materialize(title_bridge(catalog.ml_links), "bridge")
 
     def apply(ratings: DataFrame, batch: Batch) -> None:
         stars = ml_totals(ratings, bridge).toDF("title_no", "n_ml", "ml_total")
         points = mt_totals(ratings).toDF("title_no", "n_mt", "mt_total")
-        changed = keyed_by_title(stars.join(points, "title_no", "full").fillna(0).where("n_ml + n_mt > 0"))
-        add_to_stored_totals(table, changed.join(catalog.titles.select("tconst", "split"), "tconst"), _SOURCE_TOTALS, batch)
+        both = stars.join(points, "title_no", "full").fillna(0).where("n_ml + n_mt > 0")
+        with materialized(keyed_by_title(both)) as changed, materialized(changed.join(titles, "tconst")) as known:
+            add_to_stored_totals(table, known, _SOURCE_TOTALS, batch)
 
-    # One query serves both feeds, so that the table has one writer. A row has the id column of its own source only.
-    both = ml_ratings.select("movie_id", "rating").unionByName(mt_ratings.select("title_no", "rating"), True)
-    return for_each_batch(both, job_dir, apply)
+    # One query serves both feeds, so that the table has one writer. A row has only its own source's id.
+    return for_each_batch(ml_ratings.unionByName(mt_ratings, True).drop("user_id", "rated_at"), job_dir, apply)
 
 
 def current_ratings(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def monthly_totals_table(spark: SparkSession, job_dir: str) -> KeyedTable:
 def start_monthly_monitor(ml_ratings: DataFrame, ml_links: DataFrame, job_dir: str) -> StreamingQuery:
     """Count the star-rating feed by month of rating; a late row corrects its own month."""
     table = monthly_totals_table(ml_links.sparkSession, job_dir)
-    linked = ml_links.dropna().select("movie_id").distinct().withColumn("is_linked", F.lit(True))
+    linked = materialize(ml_links.dropna().select("movie_id", F.lit(True).alias("is_linked")).distinct(), "links")
 
     def apply(ratings: DataFrame, batch: Batch) -> None:
         month_text = F.coalesce(F.substring_index(F.col("month").cast("string"), "-", 2), F.lit("unknown"))
@@ -96,9 +99,11 @@ def start_monthly_monitor(ml_ratings: DataFrame, ml_links: DataFrame, job_dir: s
             .groupBy(month_text.alias("rated_month"))
             .agg(*(F.sum(column).alias(column) for column in _MONTH_TOTALS))
         )
-        add_to_stored_totals(table, months, _MONTH_TOTALS, batch)
+        with materialized(months) as changed:
+            add_to_stored_totals(table, changed, _MONTH_TOTALS, batch)
 
-    return for_each_batch(ml_ratings.select(utc_month(F.col("rated_at")).alias("month"), "movie_id", "rating"), job_dir, apply)
+    dated = ml_ratings.select(utc_month(F.col("rated_at")).alias("month"), "movie_id", "rating")
+    return for_each_batch(dated, job_dir, apply)
 
 
 def monthly_report(spark: SparkSession, job_dir: str) -> DataFrame:
@@ -118,12 +123,14 @@ def stream_mt_rating_means(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_merged_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream both rating sources into the rating feature; a title switches to star ratings once it has any."""
     catalog, job_dir = Catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/merged_ratings_stream"
-    backfill(catalog, ["ml_ratings", "mt_ratings"], job_dir, partial(start_merged_ratings, catalog=catalog, job_dir=job_dir))
+    start = partial(start_merged_ratings, catalog=catalog, job_dir=job_dir)
+    backfill(catalog, ["ml_ratings", "mt_ratings"], job_dir, start)
     return current_ratings(spark, job_dir)
 
 
 def stream_monthly_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the star ratings into a monthly report of volume, unusable rows, missing links and drift."""
     catalog, job_dir = Catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/monthly_ratings_stream"
-    backfill(catalog, ["ml_ratings"], job_dir, partial(start_monthly_monitor, ml_links=catalog.ml_links, job_dir=job_dir))
+    start = partial(start_monthly_monitor, ml_links=catalog.ml_links, job_dir=job_dir)
+    backfill(catalog, ["ml_ratings"], job_dir, start)
     return monthly_report(spark, job_dir)

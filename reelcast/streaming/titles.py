@@ -127,5 +127,6 @@ def stream_score_titles(spark: SparkSession, data_dir: str, output_dir: str | No
     catalog, job_dir = Catalog(spark, data_dir), f"{output_folder(spark, output_dir)}/scoring_stream"
     models, lookup_dir = imported_networks(catalog), f"{job_dir}/lookups"
     store_scoring_lookups(catalog, lookup_dir)
-    backfill(catalog, ["titles"], job_dir, partial(start_title_scoring, models=models, lookup_dir=lookup_dir, job_dir=job_dir))
+    start = partial(start_title_scoring, models=models, lookup_dir=lookup_dir, job_dir=job_dir)
+    backfill(catalog, ["titles"], job_dir, start)
     return streamed_predictions(spark, job_dir)

@@ -32,7 +32,9 @@ WORKED_EXAMPLE = {
         (4, "tt0000005", "w2"),
         (5, "tt12345678", "w3"),
     ],
-    "mt_ratings": [(1, title, rating, None) for title, rating in [(3, 8), (3, 10), (1, 6), (12345678, 7), (99, 5), (6, 4)]],
+    "mt_ratings": [
+        (1, title, rating, None) for title, rating in [(3, 8), (3, 10), (1, 6), (12345678, 7), (99, 5), (6, 4)]
+    ],
     "ml_links": [(10, 3), (11, 2), (12, 2), (13, 4)],
     "ml_ratings": [
         (1, movie, rating, None) for movie, rating in [(10, 4), (10, 5), (11, 2), (12, 3), (12, 4), (13, 3.5), (77, 1)]
@@ -88,7 +90,8 @@ ODD_FILES = {
     "writing-5.json": [""],
     "writing-6.json": ["[{'movie':'tt0000020'}]"],
     "directing-1.json": [
-        '{"movie":{"10":"tt0000020","2":"tt0000020","0":"tt0000030","5":null},"director":{"0":"d3","7":"d9","10":"d1","2":"d2"}}'
+        '{"movie":{"10":"tt0000020","2":"tt0000020","0":"tt0000030","5":null},'
+        '"director":{"0":"d3","7":"d9","10":"d1","2":"d2"}}'
     ],
     "directing-2.json": ['{"director":{"b":"d1","a":"d2"},"movie":{"c":"tt0000033","a":"tt0000032","b":"tt0000032"}}'],
     "directing-3.json": ['{"movie":{"0":"tt0000020"},"director":{"0":"lost"}'],
@@ -110,8 +113,12 @@ ODD_FILES = {
         "1234567890123456789,1,4,1",
         " ",
     ],
-    "ratings.dat": ["1::0000032::8::1365029107", "1::32::11.5::", "", "2::::6::1", "::1::1::1", "3::1::1", '4::"1"::1::1'],
-    "movies-1.dat": ['0000020::Ærø: "A, B" (1999)::Drama|War', "21::::", "22::ends in colon:::Drama", "x::y::z", "23::cut"],
+    "ratings.dat": [
+        "1::0000032::8::1365029107", "1::32::11.5::", "", "2::::6::1", "::1::1::1", "3::1::1", '4::"1"::1::1'
+    ],
+    "movies-1.dat": [
+        '0000020::Ærø: "A, B" (1999)::Drama|War', "21::::", "22::ends in colon:::Drama", "x::y::z", "23::cut"
+    ],
 }
 
 ODD = {

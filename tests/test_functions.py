@@ -112,12 +112,15 @@ def test_romanizing_keeps_the_letters_of_other_scripts(spark):
         "Film 🎬": "Film ",
         None: "",
     }
-    spellings = roman_spellings(spark, {character for value in cases for character in value or "" if not character.isascii()})
+    spellings = roman_spellings(
+        spark, {character for value in cases for character in value or "" if not character.isascii()}
+    )
     check(spark, lambda value: romanize(value, spellings), cases)
 
 
 def test_romanized_titles_are_ascii_and_lose_no_word(spark, supplied):
-    names = {row[0]: row[1:] for row in tuples(Catalog(spark, supplied).titles.select("tconst", "primary_title", "original_title"))}
+    titles = Catalog(spark, supplied).titles.select("tconst", "primary_title", "original_title")
+    names = {row[0]: row[1:] for row in tuples(titles)}
     folded = {row[0]: row[1:] for row in tuples(fold_titles_ascii(spark, supplied))}
     romanized = {row[0]: row[1:] for row in tuples(romanize_titles(spark, supplied))}
     assert romanized.keys() == names.keys() and romanized != folded

@@ -41,18 +41,24 @@ def numeric_gradient(network, features, targets, step=1e-6):
     def loss_at(shift):
         return mean_loss(network.with_parameters(network.parameters + shift), features, targets)
 
-    return np.array([(loss_at(shift) - loss_at(-shift)) / (2 * step) for shift in np.eye(len(network.parameters)) * step])
+    return np.array(
+        [(loss_at(shift) - loss_at(-shift)) / (2 * step) for shift in np.eye(len(network.parameters)) * step]
+    )
 
 
 def random_network(inputs, units=(16, 32, 16, 1)):
     network = Network.fresh(inputs, seed=4, units=units)
-    return network.with_parameters(network.parameters + np.random.default_rng(5).normal(0, 0.1, len(network.parameters)))
+    return network.with_parameters(
+        network.parameters + np.random.default_rng(5).normal(0, 0.1, len(network.parameters))
+    )
 
 
 def test_gradient_matches_finite_differences():
     random = np.random.default_rng(1)
     features, targets, network = random.normal(size=(20, 3)), random.integers(0, 2, 20), random_network(INPUTS["plane"])
-    assert network.gradient_sum(features, targets) / 20 == pytest.approx(numeric_gradient(network, features, targets), abs=1e-8)
+    assert network.gradient_sum(features, targets) / 20 == pytest.approx(
+        numeric_gradient(network, features, targets), abs=1e-8
+    )
 
 
 def test_extreme_inputs_give_probabilities_without_overflow():
@@ -65,7 +71,9 @@ def test_shards_hold_every_row_once_and_sum_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards_module, "FAN_IN", 3)
     rows = example_rows(200)
     with Shards(frame(spark, rows, VECTORS), "id", max_shard_rows=20) as shards:
-        sums = shards.sum(lambda shard: np.append(shard.features.sum(axis=0), [shard.targets.sum(), len(shard.targets)]))
+        sums = shards.sum(
+            lambda shard: np.append(shard.features.sum(axis=0), [shard.targets.sum(), len(shard.targets)])
+        )
     for name in INPUTS:
         expected = np.sum([[*features, label, 1] for model, _, features, label in rows if model == name], axis=0)
         assert sums[name] == pytest.approx(expected)
@@ -75,7 +83,9 @@ def test_full_batch_descent_equals_adam_on_numeric_gradients(spark):
     rows = [row for row in example_rows(60) if row[0] == "ring"]
     features, targets = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
     network, unused = random_network(INPUTS["ring"], units=(4, 3, 1)), random_network(INPUTS["plane"])
-    history = list(descend_full_batch(Networks({"ring": network, "plane": unused}), frame(spark, rows, VECTORS), "id", 3))
+    history = list(
+        descend_full_batch(Networks({"ring": network, "plane": unused}), frame(spark, rows, VECTORS), "id", 3)
+    )
 
     mean = square = 0
     for step, state in enumerate(history, 1):

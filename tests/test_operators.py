@@ -37,7 +37,9 @@ def test_numbering_spreads_a_single_group_over_tasks(spark):
 
 
 def test_first_and_last_per_key_follow_the_order_and_keep_nulls(spark):
-    rows = frame(spark, [("a", 5, "x"), ("a", 2, None), ("a", 9, "z"), (None, 1, "y")], "key string, pos int, who string")
+    rows = frame(
+        spark, [("a", 5, "x"), ("a", 2, None), ("a", 9, "z"), (None, 1, "y")], "key string, pos int, who string"
+    )
     assert_rows(ordering.first_per_key(rows, ["key"], ["pos"], count_as="n"), [("a", 2, None, 3), (None, 1, "y", 1)])
     assert_rows(ordering.last_per_key(rows, ["key"], ["pos"]), [("a", 9, "z"), (None, 1, "y")])
 
@@ -86,7 +88,9 @@ def test_required_features_drop_keys_and_optional_ones_do_not(spark):
 
 
 def test_cleaners_see_missing_values_in_the_chosen_splits(spark):
-    rows = frame(spark, [("a", "train", "x"), ("b", "train", None), ("c", "test", "z")], "id string, split string, v string")
+    rows = frame(
+        spark, [("a", "train", "x"), ("b", "train", None), ("c", "test", "z")], "id string, split string, v string"
+    )
     shout = cleaning.python_cleaner(lambda value: "NONE" if value is None else value.upper(), "string")
     cleaned = cleaning.clean_column(rows, "v", shout, key="id", splits=["train"])
     assert_rows(cleaned, [("a", "train", "X"), ("b", "train", "NONE")])
@@ -96,7 +100,9 @@ def test_cleaners_see_missing_values_in_the_chosen_splits(spark):
 
 
 def test_imputation_by_group_and_overall(spark):
-    rows = frame(spark, [("a", 1.0), ("a", 2.0), ("a", None), ("b", None), (None, 6.0), (None, None)], "g string, v double")
+    rows = frame(
+        spark, [("a", 1.0), ("a", 2.0), ("a", None), ("b", None), (None, 6.0), (None, None)], "g string, v double"
+    )
     known = [("a", 1.0), ("a", 2.0), (None, 6.0)]
     assert_rows(cleaning.impute_means(rows, ["v"], by=["g"]), [*known, ("a", 1.5), ("b", None), (None, 6.0)])
     assert_rows(cleaning.impute_means(rows, ["v"]), [*known, ("a", 3.0), ("b", 3.0), (None, 3.0)])
@@ -104,7 +110,9 @@ def test_imputation_by_group_and_overall(spark):
 
 def test_pooled_mean_is_no_mean_of_means_and_counts_repeated_links(spark):
     ratings = frame(spark, [(1, 2.0), (2, 3.0), (2, 4.0), (2, NAN), (3, None), (4, 5.0)], "id int, v double")
-    links = frame(spark, [(1, "x"), (2, "x"), (1, "y"), (1, "y"), (2, "y"), (3, "z"), (4, None)], "id int, title string")
+    links = frame(
+        spark, [(1, "x"), (2, "x"), (1, "y"), (1, "y"), (2, "y"), (3, "z"), (4, None)], "id int, title string"
+    )
     bridge = means.weighted_bridge(links, "id", "title")
     pooled = means.pool_totals(means.totals_per_key(ratings, "id", "v"), bridge, "id", "title")
     assert_rows(pooled.select("title", "n_values", means.mean()), [("x", 3, 3.0), ("y", 4, 2.75), ("z", 0, None)])
@@ -124,24 +132,34 @@ def test_target_encoding_equals_filling_and_averaging(spark):
     learned = encoding.fit_target_encoding(table, ["first", "second"], "target")
     assert_rows(learned.encode(table, "code", row_id="id").select("id", "code"), expected)
     unseen = frame(spark, [(0, "new", None)], "id int, first string, second string")
-    assert_rows(learned.encode_new(unseen, "code", row_id="id").select("seen", "code"), [(False, sum(known) / len(known))])
+    assert_rows(
+        learned.encode_new(unseen, "code", row_id="id").select("seen", "code"), [(False, sum(known) / len(known))]
+    )
 
 
 def test_scaling_uses_the_population_deviation(spark):
     values = [100.0, 300.0, 450.0, 800.0, 600.0, None]
     scaled = tuples(scaling.standardize(frame(spark, [(value,) for value in values], "v double"), ["v"]))
-    assert [value for (value,) in scaled] == pytest.approx([-1.453296, -0.622841, 0, 1.453296, 0.622841, None], abs=1e-6)
+    assert [value for (value,) in scaled] == pytest.approx(
+        [-1.453296, -0.622841, 0, 1.453296, 0.622841, None], abs=1e-6
+    )
 
 
 def test_a_column_that_is_constant_up_to_noise_scales_to_zero(spark):
-    rows = frame(spark, [("a", 7.0), ("a", 7.0), ("b", 0.1 + 0.2), ("b", 0.3), ("c", 0.0), ("d", None)], "g string, v double")
+    rows = frame(
+        spark, [("a", 7.0), ("a", 7.0), ("b", 0.1 + 0.2), ("b", 0.3), ("c", 0.0), ("d", None)], "g string, v double"
+    )
     expected = [("a", 0.0), ("a", 0.0), ("b", 0.0), ("b", 0.0), ("c", 0.0), ("d", None)]
     assert_rows(scaling.standardize(rows, ["v"], by=["g"]), expected)
 
 
 def test_classification_metrics(spark):
-    rows = [("m", True, 0.9), ("m", False, 0.2), ("m", True, 0.4), ("m", False, 0.7), ("m", True, 0.6), ("sure", True, 0.0)]
-    metrics = evaluation.classification_metrics(frame(spark, rows, "name string, label boolean, probability double"), ["name"])
+    rows = [
+        ("m", True, 0.9), ("m", False, 0.2), ("m", True, 0.4), ("m", False, 0.7), ("m", True, 0.6), ("sure", True, 0.0)
+    ]
+    metrics = evaluation.classification_metrics(
+        frame(spark, rows, "name string, label boolean, probability double"), ["name"]
+    )
     ordinary, sure = sorted(tuples(metrics))
     assert ordinary == pytest.approx(("m", 5, 0.591919, 0.6, 2, 1, 1, 1), abs=1e-6)
     assert sure == pytest.approx(("sure", 1, 16.118096, 0.0, 0, 0, 0, 1), abs=1e-6)

@@ -31,7 +31,9 @@ def test_ratings_are_reduced_before_their_first_shuffle(spark, supplied):
     scans = [at for at, line in enumerate(lines) if re.search(r"ReadSchema: struct<\w+:bigint,rating:double>", line)]
     assert len(scans) == 2
     for at in scans:
-        assert "partial_sum" in next(line for line in reversed(lines[:at]) if re.search("Exchange|Aggregate|Join", line))
+        assert "partial_sum" in next(
+            line for line in reversed(lines[:at]) if re.search("Exchange|Aggregate|Join", line)
+        )
 
 
 @pytest.mark.usefixtures("like_a_cluster")

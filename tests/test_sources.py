@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcast.sources import documents, files, tables
 from reelcast.sources.csv_exports import read_exports, write_exports
+from reelcast.sources.delimited import read_csv
 from reelcast.sources.feature_store import FeatureStore, feature_values
 from reelcast.sources.label_files import read_labels, replace_labels
 from reelcast.sources.lines import LINE_FEED, TextFolder, write_lines
@@ -40,12 +41,16 @@ def test_only_matching_files_are_opened(spark, tmp_path):
     (tmp_path / "Train-2.csv").write_text("other case")
     # Made up for the test: reading this file would fail, as it is no gzip archive.
     (tmp_path / "backup.gz").write_text("broken")
-    assert_rows(TextFolder(spark, str(tmp_path)).lines(["train*"]), [("train-1.csv", 1, "one"), ("train-1.csv", 2, "two")])
+    assert_rows(
+        TextFolder(spark, str(tmp_path)).lines(["train*"]), [("train-1.csv", 1, "one"), ("train-1.csv", 2, "two")]
+    )
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_lines_survive_being_unpacked_in_parts(spark, tmp_path):
-    content = {"long.csv": [f" {number}\r" for number in range(5000)], "_a:b=c %41+é.json": ["", "{}"], ".hidden": ["x"]}
+    content = {
+        "long.csv": [f" {number}\r" for number in range(5000)], "_a:b=c %41+é.json": ["", "{}"], ".hidden": ["x"]
+    }
     rows = numbered_lines(content)
     random.Random(1).shuffle(rows)
     write_lines(frame(spark, rows, LINES), str(tmp_path / "files"))
@@ -55,6 +60,17 @@ def test_lines_survive_being_unpacked_in_parts(spark, tmp_path):
     assert_rows(folder.names(), [(name,) for name in content])
 
 
+def test_csv_shards_without_a_schema_get_types_that_fit_them_all(spark, tmp_path):
+    (tmp_path / "s-1.csv").write_text(',"release year",avg.votes,seen\n0,1999,5,True\n')
+    (tmp_path / "s-2.csv").write_text("a,b,c,d\n1,\\N,2.5,NA\n,2001,1,False\n")
+    rows = read_csv(TextFolder(spark, str(tmp_path)), "s-*.csv")
+    assert rows.dtypes == [("_c0", "bigint"), ("release year", "string"), ("avg.votes", "double"), ("seen", "boolean")]
+    assert_rows(rows, [(0, "1999", 5.0, True), (1, "\\N", 2.5, None), (None, "2001", 1.0, False)])
+    (tmp_path / "s-3.csv").write_text("a,b,c,d\n1,2\n")
+    with pytest.raises(Exception, match="s-3.csv, line 2"):
+        read_csv(TextFolder(spark, str(tmp_path)), "s-*.csv").collect()
+
+
 def test_json_completeness_agrees_with_python(spark):
     # Made up for the test: every way to cut a document off, and text that trails one.
     whole = '[{"a":"x\\"]","b":[1,{"c":null}]},{}]'
@@ -69,7 +85,9 @@ def test_json_completeness_agrees_with_python(spark):
         return True
 
     rows = frame(spark, [(text,) for text in texts], "text string")
-    assert_rows(rows.select("text", documents.is_complete_json(F.col("text"))), [(text, is_valid(text)) for text in texts])
+    assert_rows(
+        rows.select("text", documents.is_complete_json(F.col("text"))), [(text, is_valid(text)) for text in texts]
+    )
 
 
 def test_both_json_layouts_give_rows_in_document_order(spark):
@@ -99,6 +117,7 @@ def test_replacing_a_table_leaves_nothing_of_the_old_rows(spark, tmp_path):
     assert_rows(table.read(), [("train", 1), ("007", 2)])
     table.replace(frame(spark, [], "split string, w double"))
     assert table.read().dtypes == [("split", "string"), ("w", "double")] and table.read().isEmpty()
+    assert table.versions.superseded() == [str(min(tmp_path.iterdir()))]
 
 
 def test_append_goes_by_position_and_leaves_stored_files_alone(spark, tmp_path):
@@ -107,7 +126,7 @@ def test_append_goes_by_position_and_leaves_stored_files_alone(spark, tmp_path):
     before = snapshot(tmp_path)
     table.append(frame(spark, [(7, "2"), (7, "2")], "value int, key string"))
     assert_rows(table.read(), [("a", 1.5), ("7", 2.0), ("7", 2.0)])
-    assert before.items() <= snapshot(tmp_path).items()
+    assert before.items() <= snapshot(tmp_path).items() and table.versions.superseded() == []
     with pytest.raises(ValueError, match="cannot append 1 columns"):
         table.append(frame(spark, [("a",)], "key string"))
 
@@ -142,7 +161,8 @@ def test_compaction_keeps_rows_change_log_and_applied_batches(spark, tmp_path, m
 
 def test_csv_exports_keep_nulls_and_every_digit(spark, tmp_path):
     rows = [("train", "a", 1 / 3), ("train", ' "b", ', None), ("test", "NA", 1.2345678901234567e300)]
-    write_exports(frame(spark, rows, "split string, id string, score double").coalesce(1), str(tmp_path), key="id", feature="score")
+    table = frame(spark, rows, "split string, id string, score double").coalesce(1)
+    write_exports(table, str(tmp_path), key="id", feature="score")
     (tmp_path / "train_other.csv").write_text("id,other\nx,1\n")
     (part,) = tmp_path.glob("train_score.csv/part-*")
     assert part.read_text().splitlines() == ["id,score", "a,0.3333333333333333", '" ""b"", ",NA']
@@ -164,7 +184,9 @@ def test_feature_store_discovers_its_tables_by_name(spark, tmp_path):
     assert store.assemble("test", anchor="base").isEmpty()
     with pytest.raises(ValueError, match="no feature absent"):
         store.assemble("train", anchor="absent")
-    assert FeatureStore.build(values.where("id = 'c' AND feature = 'base'"), str(tmp_path), key="id").table_names == ["test_base"]
+    assert FeatureStore.build(
+        values.where("id = 'c' AND feature = 'base'"), str(tmp_path), key="id"
+    ).table_names == ["test_base"]
 
 
 @pytest.mark.usefixtures("like_a_cluster")

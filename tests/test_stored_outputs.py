@@ -61,6 +61,34 @@ def test_a_second_ingest_replaces_the_whole_raw_layer(spark, tmp_path):
     assert raw.writing.isEmpty()
 
 
+def test_ingest_by_header_skips_further_columns(spark, tmp_path):
+    files = {
+        "train-1.csv": f",{HEADER},label\n0,tt1,A,,1,2,3,4,True\n",
+        "train-2.csv": "any,header\n1,tt2,B,,1,2,3,5,False\n",
+        "test.csv": "num_votes,tconst,primaryTitle,originalTitle,startYear,endYear,runtimeMinutes\n6,tt3,C,,1,2,3\n",
+        "links.csv": "movieId,imdbId,otherId\n1,0000002,\n",
+    }
+    ingest.ingest(spark, deliver(tmp_path / "in", files), str(tmp_path / "raw"), by_header=True)
+    raw = ingest.raw_catalog(spark, str(tmp_path / "raw"))
+    expected = [("tt1", "A", 4.0, True), ("tt2", "B", 5.0, False), ("tt3", "C", 6.0, None)]
+    assert_rows(raw.titles.select("tconst", "primary_title", "num_votes", "label"), expected)
+    assert_rows(raw.ml_links, [(1, 2)])
+    with pytest.raises(ValueError, match="lacks .'title_no'."):
+        ingest.ingest(spark, deliver(tmp_path / "bad", {"links.csv": "movieId,x"}), str(tmp_path), by_header=True)
+
+
+def test_a_run_can_read_indented_json_and_romanize_names(spark, tmp_path):
+    files = {
+        "test.csv": f"{HEADER}\ntt1,Moscow,Москва,1,2,3,40\n",
+        "writing.json": '[\n  {"movie": "tt1",\n   "writer": "w"}\n]\n',
+    }
+    run = runs.Run(spark, str(tmp_path / "out"))
+    run.ingest(deliver(tmp_path / "in", files), multiline_json=True)
+    run.build_features(romanize=True)
+    assert_rows(features.read_model_inputs(spark, run.folder).select("writers", "renamed"), [(40.0, 1)])
+    assert_rows(FeatureStore(spark, f"{run.folder}/feature_store").table("test", "originalTitle"), [("tt1", "Moskva")])
+
+
 def test_feature_store_has_ten_tables_per_split_and_the_train_label(spark, worked_example, odd, tmp_path):
     for data_dir in (odd, worked_example):
         features.build_feature_store(spark, data_dir, str(tmp_path))
@@ -133,7 +161,9 @@ def test_sql_features_take_any_query_name_and_splits(spark, worked_example):
 
     catalog = Catalog(spark, worked_example)
     computed = {"means": ratings.mt_means(catalog)}
-    halved = ratings.sql_feature("SELECT title_no, mt_rating / 2 AS stars FROM means", "stars", computed, catalog.titles, ["test"])
+    halved = ratings.sql_feature(
+        "SELECT title_no, mt_rating / 2 AS stars FROM means", "stars", computed, catalog.titles, ["test"]
+    )
     assert_rows(halved, [("tt0000006", "test", 2.0)])
 
 

@@ -67,9 +67,13 @@ def test_learning_curve_falls_and_ends_in_the_saved_model(spark, tmp_path):
     assert len(list(tmp_path.glob("training_state/epoch-*.json"))) == 10
 
     fallback = vectors.training_vectors(spark, LEARNABLE).where("model_name = 'without_rating'")
-    scored = load_models(spark, str(tmp_path / "models")).score(fallback.where(is_held_out("tconst", 0.2, 1))).toPandas()
+    scored = load_models(spark, str(tmp_path / "models")).score(
+        fallback.where(is_held_out("tconst", 0.2, 1))
+    ).toPandas()
     assert (last.n_rows, last.n_holdout) == (fallback.count(), len(scored))
-    assert last.holdout_loss == pytest.approx(-np.log(np.where(scored.target, scored.probability, 1 - scored.probability)).mean())
+    assert last.holdout_loss == pytest.approx(
+        -np.log(np.where(scored.target, scored.probability, 1 - scored.probability)).mean()
+    )
 
 
 def test_continued_training_starts_from_the_saved_networks(spark, supplied, tmp_path):
@@ -117,7 +121,9 @@ def test_a_whole_run_labels_every_delivered_title_in_order(spark, request, tmp_p
 
 
 def test_rated_titles_use_the_fallback_if_no_train_title_has_a_rating(spark, worked_example, tmp_path):
-    inputs = vectors.inputs_of(Catalog(spark, worked_example)).withColumn("rating", F.expr("if(split = 'train', NULL, rating)"))
+    inputs = vectors.inputs_of(Catalog(spark, worked_example)).withColumn(
+        "rating", F.expr("if(split = 'train', NULL, rating)")
+    )
     training.train_models(inputs, str(tmp_path / "models"), NetworkTrainer(epochs=1))
     scored = training.score_and_write(inputs, load_models(spark, str(tmp_path / "models")), str(tmp_path / "scores"))
     assert_rows(scored.select("model_name", "is_rated"), [("without_rating", rated) for rated in (True, False, False)])
