@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from reelcast.models.network import feature_matrix
 
 MAX_SHARD_ROWS = 200_000
+
+# A small set is cut finer than its size demands, to keep several cores busy.
 MIN_SHARDS = 4
+SMALL_SHARD_ROWS = 25_000
+MAX_SMALL_SHARDS = 64
 
 # No task, and no caller, adds up more than this many vectors of one model.
 FAN_IN = 64
@@ -41,7 +45,7 @@ class Shards:
 
     def __init__(self, vectors: DataFrame, key: str, max_shard_rows: int = MAX_SHARD_ROWS):
         self.n_rows: dict[str, int] = dict(vectors.groupBy("model_name").count().collect())
-        self._n_shards = {name: max(MIN_SHARDS, ceil(rows / max_shard_rows)) for name, rows in self.n_rows.items()}
+        self._n_shards = {name: _shard_count(rows, max_shard_rows) for name, rows in self.n_rows.items()}
 
         shard, partition, n_partitions = F.lit(0), F.lit(0), 0
         for name, n_shards in sorted(self._n_shards.items()):
@@ -85,6 +89,10 @@ class Shards:
         return {name: _add_in_order([row for row in last if row["model_name"] == name]) for name in self.n_rows}
 
 
+def _shard_count(n_rows: int, max_shard_rows: int) -> int:
+    return max(MIN_SHARDS, min(ceil(n_rows / SMALL_SHARD_ROWS), MAX_SMALL_SHARDS), ceil(n_rows / max_shard_rows))
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("key")
     width = len(rows["features"][0])

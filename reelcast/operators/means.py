@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.numbers import nan_to_null
-from reelcast.sources.tables import Batch, KeyedTable
+from reelcast.sources.tables import KeyedTable
 
 
 def count_and_total(value: str) -> list[Column]:
@@ -27,7 +27,8 @@ def totals_per_key(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 def weighted_bridge(links: DataFrame, source: str, target: str) -> DataFrame:
     """The distinct links from ``source`` to ``target`` ids; ``n_links`` tells how often each is listed."""
-    return links.dropna(subset=[source, target]).groupBy(source, target).agg(F.count("*").alias("n_links"))
+    usable = links.where(F.isnotnull(source) & F.isnotnull(target))
+    return usable.groupBy(source, target).agg(F.count("*").alias("n_links"))
 
 
 def pool_totals(totals: DataFrame, bridge: DataFrame, source: str, target: str) -> DataFrame:
@@ -41,12 +42,11 @@ def pool_totals(totals: DataFrame, bridge: DataFrame, source: str, target: str)
     return totals.join(bridge, source).groupBy(target).agg(*pooled)
 
 
-def add_to_stored_totals(table: KeyedTable, increments: DataFrame, sums: Sequence[str], batch: Batch) -> bool:
-    """Add the ``sums`` columns of one batch to the table, writing only the keys that it touches.
+def plus_stored_totals(increments: DataFrame, table: KeyedTable, sums: Sequence[str]) -> DataFrame:
+    """A batch's rows with the table's current values added to the ``sums`` columns, ready to be merged in.
 
-    Other columns take the batch's value. ``increments`` is read twice, so it should be materialised.
-    Returns false, and does nothing, for a replayed batch.
+    ``increments`` is read twice, so it should be materialised.
     """
     stored = table.look_up(increments).select(*table.key, F.struct(*sums).alias("_stored"))
     added = {column: F.expr(f"`{column}` + coalesce(_stored.`{column}`, 0)") for column in sums}
-    return table.merge(increments.join(stored, table.key, "left").withColumns(added).drop("_stored"), batch)
+    return increments.join(stored, table.key, "left").withColumns(added).drop("_stored")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_WIDTH = 512
+MAX_PIVOT_WIDTH = 256
 
 
 def pivot_places(rows: DataFrame, *, key: Sequence[str], place: str, value: str, prefix: str, width: int) -> DataFrame:

@@ -26,15 +26,24 @@ from reelcast.sources.tables import materialize, store, store_by_split
 from reelcast.sources.versions import VersionedFolder
 
 
-def with_first_credit(titles: DataFrame, credits: DataFrame) -> DataFrame:
-    """Add the columns of each title's first credit and ``n_credits``; all are null without credits."""
-    first = first_per_key(credits, ["movie"], ["credit_pos"], count_as="n_credits")
-    return titles.join(first.withColumnRenamed("movie", "tconst"), "tconst", "left")
+def first_credits(credits: DataFrame) -> DataFrame:
+    """Each movie's first credit and its number of credits, ``n_credits``, keyed by ``tconst``."""
+    return first_per_key(credits, ["movie"], ["credit_pos"], count_as="n_credits").withColumnRenamed("movie", "tconst")
+
+
+def first_directors(directing: DataFrame) -> DataFrame:
+    """Each movie's first ``director``. Uncredited titles will share the null director."""
+    return first_credits(directing).select("tconst", "director")
+
+
+def first_writers(writing: DataFrame) -> DataFrame:
+    """Each movie's first ``writer``, and ``n_writers``, which tells a null writer from no credit."""
+    return first_credits(writing).selectExpr("tconst", "writer", "n_credits AS n_writers")
 
 
 def with_director(titles: DataFrame, directing: DataFrame) -> DataFrame:
-    """Add ``director``, the first one listed. Uncredited titles share the null director."""
-    return with_first_credit(titles, directing).drop("credit_pos", "n_credits")
+    """Add the column of :func:`first_directors`."""
+    return titles.join(first_directors(directing), "tconst", "left")
 
 
 def fit_director_encoding(titles: DataFrame, directing: DataFrame) -> TargetEncoding:
@@ -43,18 +52,10 @@ def fit_director_encoding(titles: DataFrame, directing: DataFrame) -> TargetEnco
 
 
 def encode_directors(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
-    """Add ``directors`` to the rows of :func:`with_director`."""
+    """Add ``directors`` to titles that have their first director."""
     return encoding.encode(titles, "directors", row_id="tconst")
 
 
-def with_writer(titles: DataFrame, writing: DataFrame) -> DataFrame:
-    """Add ``has_writer`` and, where it is true, ``writer``: the first one listed."""
-    has_writer = F.isnotnull("n_credits")
-    # Uncredited titles get their own key, to no effect, so that they do not pile up on the null writer.
-    added = {"has_writer": has_writer, "writer": F.when(has_writer, F.col("writer")).otherwise(F.col("tconst"))}
-    return with_first_credit(titles, writing).withColumns(added).drop("credit_pos", "n_credits")
-
-
 def fit_writer_encoding(titles: DataFrame, writing: DataFrame) -> TargetEncoding:
     """Learn, for each split, the mean vote count over each writer's credits."""
     credits = writing.withColumnRenamed("movie", "tconst")
@@ -65,9 +66,11 @@ def fit_writer_encoding(titles: DataFrame, writing: DataFrame) -> TargetEncoding
 
 
 def encode_writers(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
-    """Add ``writers`` to the rows of :func:`with_writer`. It is null for an uncredited title."""
-    encoded = encoding.encode(titles, "writers", row_id="tconst")
-    return encoded.withColumn("writers", F.when(F.col("has_writer"), F.col("writers")))
+    """Add ``writers`` to titles that have the columns of :func:`first_writers`; null if uncredited."""
+    credited = F.isnotnull("n_writers")
+    # Uncredited titles look up their own key, to no effect, so that they do not pile up on the null writer.
+    keyed = titles.withColumn("writer", F.when(credited, F.col("writer")).otherwise(F.col("tconst")))
+    return encoding.encode(keyed, "writers", row_id="tconst").withColumn("writers", F.when(credited, F.col("writers")))
 
 
 def directors_of(titles: DataFrame, directing: DataFrame) -> DataFrame:
@@ -77,7 +80,7 @@ def directors_of(titles: DataFrame, directing: DataFrame) -> DataFrame:
 
 def writers_of(titles: DataFrame, writing: DataFrame) -> DataFrame:
     """The titles with their ``writers`` feature."""
-    return encode_writers(with_writer(titles, writing), fit_writer_encoding(titles, writing))
+    return encode_writers(titles.join(first_writers(writing), "tconst", "left"), fit_writer_encoding(titles, writing))
 
 
 def export_features(spark: SparkSession, features: Mapping[str, DataFrame], export_dir: str) -> DataFrame:
@@ -121,7 +124,8 @@ def feature_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str | No
 def first_director(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each title's first-listed director and count its credits, keeping titles that have none."""
     catalog = Catalog(spark, data_dir)
-    return with_first_credit(catalog.titles.select("tconst"), catalog.directing).fillna({"n_credits": 0})
+    first = catalog.titles.select("tconst").join(first_credits(catalog.directing), "tconst", "left")
+    return first.fillna({"n_credits": 0})
 
 
 def with_slot(credits: DataFrame) -> DataFrame:

@@ -10,14 +10,14 @@ from reelcast.concurrency import run_together
 from reelcast.functions.text import differs_from
 from reelcast.operators.cleaning import fill_missing, fit_fill_values
 from reelcast.operators.encoding import TargetEncoding
-from reelcast.operators.joins import GroupStatistics
+from reelcast.operators.joins import GroupStatistics, join_features
 from reelcast.plans import credits
 from reelcast.plans.ratings import with_ratings
 from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, with_row_pos
 from reelcast.sources.catalog import TRAIN, Catalog
 from reelcast.sources.feature_store import FeatureStore, feature_values
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable, materialize, store_by_split, union_all
+from reelcast.sources.tables import StoredTable, materialize, store, store_by_split, union_all
 
 # The model inputs, in the order in which the models take them.
 INPUTS = ("directors", "end_year", "rating", "num_votes", "runtime_minutes", "start_year", "writers", "renamed")
@@ -62,6 +62,21 @@ class Lookups:
         ]
         return cls(*run_together(catalog.spark, fits))
 
+    def save(self, folder: str) -> None:
+        """Store the lookups as three tables."""
+        tables = {"fills": self.fill_values.rows, "directors": self.directors.totals, "writers": self.writers.totals}
+        run_together(tables["fills"].sparkSession, (partial(store, tables[name], folder, name) for name in tables))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Lookups":
+        """Read what :meth:`save` stored."""
+        loads = [
+            lambda: GroupStatistics(StoredTable(spark, f"{folder}/fills").read(), by=["split"]),
+            lambda: TargetEncoding(StoredTable(spark, f"{folder}/directors").read(), ["director"], by=["split"]),
+            lambda: TargetEncoding(StoredTable(spark, f"{folder}/writers").read(), ["writer"], by=["split"]),
+        ]
+        return cls(*run_together(spark, loads))
+
     def apply(self, gathered: DataFrame) -> DataFrame:
         """Fill the numbers and encode the credits of the rows of :func:`gather_titles`."""
         encoded = credits.encode_writers(credits.encode_directors(gathered, self.directors), self.writers)
@@ -77,14 +92,15 @@ def own_features(titles: DataFrame) -> DataFrame:
 def gather_titles(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
     """All that a title has by itself: own columns, ``row_pos``, ratings and first credits.
 
-    The three joins share one shuffle of the titles. Jobs that need no ``row_pos`` or no ratings switch
+    All joins share one shuffle of the titles. Jobs that need no ``row_pos`` or no ratings switch
     them off, which saves another shuffle or the scan of the largest tables; ``rating`` is then null.
     """
     rows = own_features(catalog.titles)
     if positions:
         rows = with_row_pos(rows)
     rows = with_ratings(rows, catalog) if ratings else rows.withColumn("rating", F.lit(None).cast("double"))
-    return credits.with_writer(credits.with_director(rows, catalog.directing), catalog.writing)
+    first_credits = [credits.first_directors(catalog.directing), credits.first_writers(catalog.writing)]
+    return join_features(rows, "tconst", optional=first_credits)
 
 
 def title_features(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.keys import is_title_key, title_key
 from reelcast.functions.numbers import INTEGER_TEXT, MISSING_MARKER
 from reelcast.operators.profiling import audit_foreign_key, frequent_keys
-from reelcast.plans.ratings import keyed_by_title, title_bridge
+from reelcast.plans.ratings import title_bridge
 from reelcast.plans.titles import INTEGER_TEXT_COLUMNS, parsed_numbers
 from reelcast.sources.catalog import TRAIN, Catalog
 from reelcast.sources.tables import store
@@ -18,6 +18,9 @@ PERCENTAGES = (1, 25, 50, 75, 99)
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the values.
 QUANTILE_ACCURACY = 4_000
 
+# One task merges a split's quantile summaries, so no more than this many are made.
+MAX_SUMMARIES = 4_096
+
 # 2**12 registers count distinct values with a standard error of 1.6%.
 SKETCH_BITS = 12
 
@@ -109,7 +112,8 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for column, number in parsed_numbers().items()
     ]
-    per_split = Catalog(spark, data_dir).titles.groupBy("split").agg(F.array(summaries).alias("summaries"))
+    titles = Catalog(spark, data_dir).titles.coalesce(MAX_SUMMARIES)
+    per_split = titles.groupBy("split").agg(F.array(summaries).alias("summaries"))
     quantiles = F.explode(F.map_from_arrays(F.lit(list(PERCENTAGES)), "estimates")).alias("pct", "estimate")
     per_column = per_split.select("split", F.inline("summaries"))
     return per_column.select("*", quantiles).select("split", "column_name", "pct", "n_values", "estimate")
@@ -126,12 +130,11 @@ def approx_raters_per_title(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("movie_id")
         .agg(F.count("*").alias("n_ratings"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("raters"))
     )
-    per_title = (
+    return (
         per_movie.join(title_bridge(catalog.ml_links), "movie_id")
-        .groupBy("title_no")
+        .groupBy("tconst")
         .agg(
             F.sum(F.col("n_ratings") * F.col("n_links")).alias("n_ratings"),
             F.hll_sketch_estimate(F.hll_union_agg("raters")).alias("approx_raters"),
         )
     )
-    return keyed_by_title(per_title)

@@ -16,7 +16,7 @@ from reelcast.functions.numbers import varies
 from reelcast.functions.times import utc_year
 from reelcast.operators.enrichment import run_sql
 from reelcast.operators.joins import join_features
-from reelcast.operators.means import add_to_stored_totals, mean, pool_totals, totals_per_key, weighted_bridge
+from reelcast.operators.means import mean, plus_stored_totals, pool_totals, totals_per_key, weighted_bridge
 from reelcast.plans.titles import clean_numbers
 from reelcast.sources.catalog import Catalog
 from reelcast.sources.ordered import partition_values
@@ -27,63 +27,70 @@ RATERS_PER_TITLE = "SELECT title_no, count(DISTINCT user_id) AS n_raters FROM mt
 
 
 def keyed_by_title(rows: DataFrame) -> DataFrame:
-    """Replace the numeric ``title_no`` by the catalogue key ``tconst``."""
-    return rows.select(title_key(F.col("title_no")).alias("tconst"), "*").drop("title_no")
+    """Replace the numeric ``title_no`` by the catalogue key ``tconst``; rows without a number drop out."""
+    # A key that Spark knows is never null keeps joins from pushing its formatting into the scan as a filter.
+    key = title_key(F.zeroifnull("title_no")).alias("tconst")
+    return rows.where(F.isnotnull("title_no")).select(key, "*").drop("title_no")
 
 
 def title_bridge(ml_links: DataFrame) -> DataFrame:
-    """The usable links from the star-rating site's movie ids to title numbers."""
-    return weighted_bridge(ml_links, "movie_id", "title_no")
+    """The usable links from the star-rating site's movie ids to catalogue keys."""
+    return weighted_bridge(keyed_by_title(ml_links), "movie_id", "tconst")
 
 
 def ml_totals(ml_ratings: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Count and total of the star ratings per title number, pooled over the title's movie ids."""
-    return pool_totals(totals_per_key(ml_ratings, "movie_id", "rating"), bridge, "movie_id", "title_no")
+    """Count and total of the star ratings per ``tconst``, pooled over the title's movie ids."""
+    return pool_totals(totals_per_key(ml_ratings, "movie_id", "rating"), bridge, "movie_id", "tconst")
 
 
 def mt_totals(mt_ratings: DataFrame) -> DataFrame:
-    """Count and total of the ten-point ratings per title number."""
-    return totals_per_key(mt_ratings, "title_no", "rating")
+    """Count and total of the ten-point ratings per ``tconst``."""
+    return keyed_by_title(totals_per_key(mt_ratings, "title_no", "rating"))
 
 
 def ml_means(catalog: Catalog) -> DataFrame:
-    """``ml_rating`` and the count ``n_ml`` for each title number that a star rating reaches."""
+    """``ml_rating`` and the count ``n_ml`` for each title that a star rating reaches."""
     totals = ml_totals(catalog.ml_ratings, title_bridge(catalog.ml_links))
-    return totals.select("title_no", mean().alias("ml_rating"), F.col("n_values").alias("n_ml"))
+    return totals.select("tconst", mean().alias("ml_rating"), F.col("n_values").alias("n_ml"))
 
 
 def mt_means(catalog: Catalog) -> DataFrame:
-    """``mt_rating`` and the count ``n_mt`` for each title number with a ten-point rating."""
-    return mt_totals(catalog.mt_ratings).select("title_no", mean().alias("mt_rating"), F.col("n_values").alias("n_mt"))
+    """``mt_rating`` and the count ``n_mt`` for each title with a ten-point rating."""
+    return mt_totals(catalog.mt_ratings).select("tconst", mean().alias("mt_rating"), F.col("n_values").alias("n_mt"))
 
 
-def merged_ratings(catalog: Catalog) -> DataFrame:
-    """Both sources' means per ``tconst``, with the ``rating`` that the models use and its ``source``.
+def choose_rating(rows: DataFrame) -> DataFrame:
+    """Add the ``rating`` that the models use, and its ``source``, to rows with both sources' means.
 
     Star ratings win. The scales differ and are not aligned; see :func:`rating_source_agreement`.
     """
-    both = join_features(mt_means(catalog), "title_no", optional=[ml_means(catalog)], keep_orphans=True)
     source = F.when(F.isnotnull("ml_rating"), "ml").when(F.isnotnull("mt_rating"), "mt")
-    return keyed_by_title(both).withColumns({"rating": F.coalesce("ml_rating", "mt_rating"), "source": source})
+    return rows.withColumns({"rating": F.coalesce("ml_rating", "mt_rating"), "source": source})
 
 
 def with_ratings(titles: DataFrame, catalog: Catalog) -> DataFrame:
-    """Add the columns of :func:`merged_ratings`, which are null for an unrated title."""
-    return join_features(titles, "tconst", optional=[merged_ratings(catalog)])
+    """Add both sources' means and the chosen rating, all of which are null for an unrated title."""
+    return choose_rating(join_features(titles, "tconst", optional=[mt_means(catalog), ml_means(catalog)]))
+
+
+def rated_movies(catalog: Catalog) -> DataFrame:
+    """The same columns for every movie that either source has rows for, in the catalogue or not."""
+    return choose_rating(join_features(mt_means(catalog), "tconst", optional=[ml_means(catalog)], keep_orphans=True))
 
 
 def title_feature(values: DataFrame, feature: str, titles: DataFrame, splits: Sequence[str] | None = None) -> DataFrame:
-    """Turn values per ``title_no`` into rows of ``tconst``, ``split`` and ``feature`` for known titles."""
+    """``tconst``, ``split`` and ``feature`` for those of the keyed values that belong to a title."""
     if splits is not None:
         titles = titles.where(F.col("split").isin(list(splits)))
-    return titles.select("tconst", "split").join(keyed_by_title(values.select("title_no", feature)), "tconst")
+    return titles.select("tconst", "split").join(values.select("tconst", feature), "tconst")
 
 
 def sql_feature(
     sql: str, feature: str, tables: Mapping[str, DataFrame], titles: DataFrame, splits: Sequence[str] | None = None
 ) -> DataFrame:
     """A feature defined by SQL over ``tables`` that returns ``title_no`` and the column ``feature``."""
-    return title_feature(run_sql(titles.sparkSession, sql, tables, ["title_no", feature]), feature, titles, splits)
+    values = run_sql(titles.sparkSession, sql, tables, ["title_no", feature])
+    return title_feature(keyed_by_title(values), feature, titles, splits)
 
 
 def ml_totals_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -101,12 +108,12 @@ def apply_rating_deliveries(means: KeyedTable, deliveries: Mapping[int, DataFram
     new_years = [year for year, batch in batches.items() if not means.has_applied(batch)]
 
     def summarise(year: int) -> DataFrame:
-        counted = keyed_by_title(ml_totals(deliveries[year], bridge).where("n_values > 0"))
+        counted = ml_totals(deliveries[year], bridge).where("n_values > 0")
         return materialize(counted.selectExpr("*", f"{year} AS delivery_year", "n_values AS n_added"), "delivery")
 
     summaries = run_together(means.spark, (partial(summarise, year) for year in new_years))
     for year, increments in zip(new_years, summaries):
-        add_to_stored_totals(means, increments, ["n_values", "total"], batches[year])
+        means.merge(plus_stored_totals(increments, means, ["n_values", "total"]), batches[year])
 
 
 def format_title_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,14 +151,14 @@ def sql_enrichment(
 
 def merge_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every rated movie one rating, preferring star ratings, whether or not the catalogue lists it."""
-    return merged_ratings(Catalog(spark, data_dir)).select("tconst", "mt_rating", "ml_rating", "rating", "source")
+    return rated_movies(Catalog(spark, data_dir)).select("tconst", "mt_rating", "ml_rating", "rating", "source")
 
 
 def title_runtime_votes_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every title its cleaned runtime, its cleaned vote count and its mean star rating."""
     catalog = Catalog(spark, data_dir)
     titles = clean_numbers(catalog.titles, ("runtime_minutes", "num_votes"))
-    return join_features(titles, "tconst", optional=[keyed_by_title(ml_means(catalog)).drop("n_ml")])
+    return join_features(titles, "tconst", optional=[ml_means(catalog).drop("n_ml")])
 
 
 def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +180,7 @@ def cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per split how far the two sources' means agree on the titles that both have rated."""
     catalog, mt, ml = Catalog(spark, data_dir), F.col("mt_rating"), F.col("ml_rating")
-    both = keyed_by_title(mt_means(catalog).join(ml_means(catalog), "title_no").dropna())
+    both = mt_means(catalog).join(ml_means(catalog), "tconst").dropna()
     comparable, covariance = varies(mt) & varies(ml), F.covar_pop(mt, ml)
     return (
         catalog.titles.join(both, "tconst")

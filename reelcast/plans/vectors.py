@@ -29,9 +29,10 @@ MODEL_INPUTS = {WITH_RATING: INPUTS, WITHOUT_RATING: tuple(column for column in
 def training_sets(inputs: DataFrame) -> DataFrame:
     """The labelled train rows, once for each model that can learn from them, named in ``model_name``."""
     labelled = inputs.where((F.col("split") == TRAIN) & F.isnotnull("label"))
-    complete = labelled.dropna(subset=INPUTS).withColumn("model_name", F.lit(WITH_RATING))
-    fallback = labelled.withColumns({"rating": F.lit(None).cast("double"), "model_name": F.lit(WITHOUT_RATING)})
-    return complete.unionByName(fallback)
+    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in INPUTS))
+    names = F.when(is_complete, F.lit([WITH_RATING, WITHOUT_RATING])).otherwise(F.lit([WITHOUT_RATING]))
+    rating = F.when(F.col("model_name") == WITH_RATING, F.col("rating"))
+    return labelled.withColumn("model_name", F.explode(names)).withColumn("rating", rating)
 
 
 def scoring_cohorts(inputs: DataFrame, models: Collection[str] = tuple(MODEL_INPUTS)) -> DataFrame:

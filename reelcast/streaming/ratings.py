@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelcast.functions.times import utc_month
-from reelcast.operators.means import add_to_stored_totals, count_and_total, mean
+from reelcast.operators.means import count_and_total, mean, plus_stored_totals
 from reelcast.plans.ratings import keyed_by_title, ml_totals, mt_totals, title_bridge
 from reelcast.sources.catalog import Catalog
 from reelcast.sources.scratch import output_folder
@@ -53,11 +53,11 @@ def start_merged_ratings(
     titles, bridge = catalog.titles.select("tconst", "split"), materialize(title_bridge(catalog.ml_links), "bridge")
 
     def apply(ratings: DataFrame, batch: Batch) -> None:
-        stars = ml_totals(ratings, bridge).toDF("title_no", "n_ml", "ml_total")
-        points = mt_totals(ratings).toDF("title_no", "n_mt", "mt_total")
-        both = stars.join(points, "title_no", "full").fillna(0).where("n_ml + n_mt > 0")
-        with materialized(keyed_by_title(both)) as changed, materialized(changed.join(titles, "tconst")) as known:
-            add_to_stored_totals(table, known, _SOURCE_TOTALS, batch)
+        stars = ml_totals(ratings, bridge).toDF("tconst", "n_ml", "ml_total")
+        points = mt_totals(ratings).toDF("tconst", "n_mt", "mt_total")
+        with materialized(stars.join(points, "tconst", "full").fillna(0).where("n_ml + n_mt > 0")) as changed:
+            splits = titles.join(changed, "tconst", "left_semi")
+            table.merge(plus_stored_totals(changed, table, _SOURCE_TOTALS).join(splits, "tconst"), batch)
 
     # One query serves both feeds, so that the table has one writer. A row has only its own source's id.
     return for_each_batch(ml_ratings.unionByName(mt_ratings, True).drop("user_id", "rated_at"), job_dir, apply)
@@ -100,7 +100,7 @@ def start_monthly_monitor(ml_ratings: DataFrame, ml_links: DataFrame, job_dir: s
             .agg(*(F.sum(column).alias(column) for column in _MONTH_TOTALS))
         )
         with materialized(months) as changed:
-            add_to_stored_totals(table, changed, _MONTH_TOTALS, batch)
+            table.merge(plus_stored_totals(changed, table, _MONTH_TOTALS), batch)
 
     dated = ml_ratings.select(utc_month(F.col("rated_at")).alias("month"), "movie_id", "rating")
     return for_each_batch(dated, job_dir, apply)

@@ -8,18 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcast.concurrency import run_together
 from reelcast.models.storage import Models
-from reelcast.operators.cleaning import fill_missing
-from reelcast.operators.joins import GroupStatistics
+from reelcast.operators.joins import join_features
 from reelcast.operators.ordering import first_per_key
 from reelcast.operators.scaling import apply_scaler
-from reelcast.plans.credits import directors_of
-from reelcast.plans.features import INPUTS, Lookups, gather_titles, own_features
+from reelcast.plans.credits import directors_of, first_directors, first_writers
+from reelcast.plans.features import Lookups, own_features
 from reelcast.plans.layouts import TITLE_FIELDS, TITLES
+from reelcast.plans.ratings import rated_movies
 from reelcast.plans.scoring import imported_networks, with_prediction
 from reelcast.plans.vectors import load_training_scaler, scoring_cohorts, store_training_scaler, to_vectors
-from reelcast.sources.catalog import SCORED_SPLITS, Catalog
+from reelcast.sources.catalog import SCORED_SPLITS, TRAIN, Catalog
 from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import KeyedTable, StoredTable
+from reelcast.sources.tables import KeyedTable, StoredTable, store
 from reelcast.streaming.feeds import append_to, backfill, merge_into
 
 _TITLE_LINES = (
@@ -76,27 +76,30 @@ def current_directors(titles: DataFrame, job_dir: str) -> DataFrame:
 
 
 def store_scoring_lookups(catalog: Catalog, lookup_dir: str) -> None:
-    """Store all that scoring needs besides a title's own row: fill values, encodings, ratings and scaler."""
-    spark, lookups = catalog.spark, Lookups.fit(catalog)
-    features = lookups.apply(gather_titles(catalog, positions=False)).select("tconst", "split", *INPUTS, "label")
-    stored = StoredTable(spark, f"{lookup_dir}/known_titles", partition_by=["split"]).replace(features)
-    run_together(
-        spark,
-        [
-            partial(StoredTable(spark, f"{lookup_dir}/fill_values").replace, lookups.fill_values.rows),
-            partial(store_training_scaler, stored, f"{lookup_dir}/scaler"),
-        ],
-    )
+    """Store all that scoring needs besides a title's own row.
+
+    That is each movie's rating and first credits, whether or not the catalogue lists it yet, the fill
+    values and encodings of each split, and the statistics of the training sets.
+    """
+    credits = [first_directors(catalog.directing), first_writers(catalog.writing)]
+    ratings = rated_movies(catalog).select("tconst", "rating")
+    facts = join_features(ratings, "tconst", optional=credits, keep_orphans=True)
+    actions = [partial(Lookups.fit, catalog), partial(store, facts, lookup_dir, "movies")]
+    lookups, movies = run_together(catalog.spark, actions)
+    train_inputs = _looked_up(catalog.only_splits(TRAIN).titles, movies, lookups)
+    actions = [partial(lookups.save, lookup_dir), partial(store_training_scaler, train_inputs, f"{lookup_dir}/scaler")]
+    run_together(catalog.spark, actions)
+
+
+def _looked_up(titles: DataFrame, movies: DataFrame, lookups: Lookups) -> DataFrame:
+    return lookups.apply(own_features(titles).join(movies, "tconst", "left"))
 
 
 def start_title_scoring(titles: DataFrame, models: Models, lookup_dir: str, job_dir: str) -> StreamingQuery:
     """Label validation and test titles as they arrive. Nothing is refitted, so batches do not matter."""
-    spark, is_scored = titles.sparkSession, F.col("split").isin(*SCORED_SPLITS)
-    fill_values = GroupStatistics(StoredTable(spark, f"{lookup_dir}/fill_values").read(), by=["split"])
-    known = StoredTable(spark, f"{lookup_dir}/known_titles").read().where(is_scored)
-    inputs = fill_missing(own_features(titles.where(is_scored)), fill_values).join(
-        known.select("tconst", "split", "directors", "writers", "rating"), ["tconst", "split"], "left"
-    )
+    spark = titles.sparkSession
+    movies, lookups = StoredTable(spark, f"{lookup_dir}/movies").read(), Lookups.load(spark, lookup_dir)
+    inputs = _looked_up(titles.where(F.col("split").isin(*SCORED_SPLITS)), movies, lookups)
     scaled = apply_scaler(scoring_cohorts(inputs, models.by_name), load_training_scaler(spark, f"{lookup_dir}/scaler"))
     predictions = with_prediction(models.score(to_vectors(scaled)))
     columns = ("tconst", "split", "model_name", "probability", "prediction")

@@ -103,6 +103,7 @@ JOBS_WITH_SALTED_JOINS = (
     credits.pivot_writer_encodings,
     credits.encode_directors_from_train,
     features.model_inputs,
+    title_streams.stream_score_titles,
 )
 
 

@@ -160,7 +160,7 @@ def test_sql_features_take_any_query_name_and_splits(spark, worked_example):
     assert_rows(best, [("tt0000003", "train", 5.0), ("tt0000002", "train", 4.0), ("tt0000004", "train", 3.5)])
 
     catalog = Catalog(spark, worked_example)
-    computed = {"means": ratings.mt_means(catalog)}
+    computed = {"means": catalog.mt_ratings.groupBy("title_no").agg(F.avg("rating").alias("mt_rating"))}
     halved = ratings.sql_feature(
         "SELECT title_no, mt_rating / 2 AS stars FROM means", "stars", computed, catalog.titles, ["test"]
     )

@@ -6,6 +6,7 @@ from itertools import count
 
 import pyarrow.parquet as pq
 
+from reelcast.plans.scoring import imported_networks
 from reelcast.sources.catalog import SCHEMAS, Catalog
 from reelcast.streaming import ratings, titles
 from reelcast.streaming.feeds import read_feed
@@ -106,6 +107,21 @@ def test_title_lines_are_taken_exactly_once(spark, tmp_path):
     assert_rows(titles.quarantined_title_lines(spark, str(job_dir)), [("test.csv", 3, "field_count", bad)])
 
 
+def test_a_title_that_was_unknown_to_the_lookups_is_scored_with_its_rating(spark, worked_example, tmp_path):
+    catalog, lookup_dir, job_dir = Catalog(spark, worked_example), str(tmp_path / "lookups"), tmp_path / "job"
+    titles.store_scoring_lookups(catalog, lookup_dir)
+    feed = Feed(spark, tmp_path, "titles")
+    arguments = (feed.stream, imported_networks(catalog), lookup_dir, str(job_dir))
+    details = (0, "New", None, "2020", None, "90", 5.0, None)
+    with running(titles.start_title_scoring(*arguments)) as query:
+        feed.send(query, ("tt0000099", "test", *details), ("tt0000098", "train", *details))
+    forget_last_commit(job_dir)
+    with running(titles.start_title_scoring(*arguments)) as query:
+        feed.send(query, ("tt0000097", "test", *details))
+    predictions = titles.streamed_predictions(spark, str(job_dir)).select("tconst", "model_name")
+    assert_rows(predictions, [("tt0000099", "with_rating"), ("tt0000097", "without_rating")])
+
+
 def test_a_backfill_runs_several_batches_and_can_be_repeated(spark, supplied, tmp_path):
     first = tuples(ratings.stream_mt_rating_means(spark, supplied, str(tmp_path)))
     assert_rows(ratings.stream_mt_rating_means(spark, supplied, str(tmp_path)), first)
