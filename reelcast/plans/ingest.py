@@ -55,7 +55,8 @@ def title_rows(parsed: DataFrame) -> DataFrame:
 
 def credit_rows(documents: DataFrame, table: str) -> DataFrame:
     """The credits in checked JSON documents; ``credit_pos`` numbers them by file name and then by place."""
-    return number_document_rows(document_rows(documents, CREDIT_FIELDS[table]), "credit_pos")
+    credits = document_rows(documents, CREDIT_FIELDS[table]).withColumn("table_name", F.lit(table))
+    return number_document_rows(credits, "credit_pos", by=["table_name"]).drop("table_name")
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,10 @@ def ingest_dump(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which raw table each delivered file feeds, in which format and in which order."""
+    """Show which raw table each delivered file feeds, in which format and in which order.
+
+    Only the names are ranked, and there are no more of them than one folder listing holds.
+    """
     files = Catalog(spark, data_dir).dump_lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
     routed = files.withColumns({"table_name": layouts.table_of_file(), "file_format": layouts.format_of_file()})
     place = F.row_number().over(Window.partitionBy("table_name").orderBy("file_name")).cast("long") - 1

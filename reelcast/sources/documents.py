@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.operators.ordering import number_rows
+from reelcast.sources.lines import line_block
+from reelcast.sources.tables import materialize
 
 # Rows of one document are numbered in stretches of 2**14.
 PLACE_BLOCK_BITS = 14
@@ -49,9 +51,11 @@ def document_rows(checked: DataFrame, fields: Sequence[str], *, all_members: boo
 
 
 def number_document_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 0 by file name and then by their place in the file."""
-    block = F.struct(*_DOCUMENT, F.shiftright("place", PLACE_BLOCK_BITS))
-    return number_rows(rows, name, by=by, order=["place"], blocks=[block]).drop("place")
+    """Number each group's rows from 0 by file name and then by their place in the file."""
+    # Numbering reads its input twice, and parsing is the dear part.
+    parsed = materialize(rows, "records")
+    blocks = [line_block(), F.struct("line_no", F.shiftright("place", PLACE_BLOCK_BITS))]
+    return number_rows(parsed, name, by=by, order=["place"], blocks=blocks).drop("place")
 
 
 def _record_rows(documents: DataFrame, fields: Sequence[str], all_members: bool) -> DataFrame:

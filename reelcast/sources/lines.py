@@ -29,6 +29,9 @@ LINE_BLOCK_BITS = 14
 # The bits of monotonically_increasing_id() that count the rows of one task.
 _ROW_COUNTER_BITS = 33
 
+# A line can be a whole JSON document. Small row groups keep a writer or reader from holding thousands.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
+
 _PARTITION_PREFIX = "file_name="
 
 
@@ -45,6 +48,8 @@ class TextFolder:
     """
 
     def __init__(self, spark: SparkSession, folder: str, line_separator: str | None = None, whole_files: bool = False):
+        if not files.is_folder(spark, folder):
+            raise NotADirectoryError(f"{folder} is not a folder")
         self.spark = spark
         self.folder = folder
         # Cutting bytes rather than characters spares every line a walk along the folder's name.
@@ -83,7 +88,7 @@ class TextFolder:
         """
         matching, file_name = self._scan.where(_path_like(patterns)), _first_name(F.col("_path"))
         counted = matching.withColumns({"file_name": file_name, "_counter": F.monotonically_increasing_id()})
-        landed = materialize(parse(counted).drop("file_name"), "lines")
+        landed = materialize(parse(counted).drop("file_name"), "lines", **_SMALL_ROW_GROUPS)
 
         task = F.shiftright("_counter", _ROW_COUNTER_BITS)
         block_key = {"_task": task, "_block": F.xxhash64("_path", "_block_start")}

@@ -19,9 +19,9 @@ MAX_PARTS = 16
 _WRITTEN_IN = "_written_in"
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: Any) -> DataFrame:
     """Write the rows to a new folder and return a scan of it."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 
@@ -31,9 +31,9 @@ def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFr
     return scan if scan.columns == schema.names else scan.select(schema.names)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, **options: Any) -> DataFrame:
     """Compute the rows once, into shared scratch storage, for a plan that reads them several times."""
-    return write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows")
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", **options)
 
 
 @contextmanager

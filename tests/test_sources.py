@@ -46,6 +46,13 @@ def test_only_matching_files_are_opened(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("name", ["train.csv", "absent"])
+def test_anything_but_a_folder_is_refused(spark, tmp_path, name):
+    (tmp_path / "train.csv").write_text("line")
+    with pytest.raises(NotADirectoryError):
+        TextFolder(spark, str(tmp_path / name))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_lines_survive_being_unpacked_in_parts(spark, tmp_path):
     content = {
