@@ -47,6 +47,11 @@ def worked_example(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("example"), **small_tables.WORKED_EXAMPLE)
 
 
+@pytest.fixture(scope="session")
+def learnable(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("learnable"), **small_tables.learnable())
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -1,5 +1,6 @@
 """Small raw tables. Every row is made up for the tests, and much of the text is corrupted on purpose."""
 
+import random
 from datetime import UTC, datetime
 
 from tests.support import NAN, numbered_lines
@@ -200,3 +201,18 @@ ODD = {
     ],
     "dump_lines": numbered_lines(ODD_FILES)[::-1],
 }
+
+
+def learnable(n_titles: int = 1500) -> dict:
+    """The odd tables plus titles whose label, but for one in twenty, says whether they run over 100 minutes."""
+    draw, tables = random.Random(7), {name: list(rows) for name, rows in ODD.items()}
+    for number in range(10_000, 10_000 + n_titles):
+        key, runtime = f"tt{number:07d}", draw.randint(60, 140)
+        split = draw.choice(["train"] * 8 + ["validation", "test"])
+        label = (runtime > 100) != (draw.random() < 0.05) if split == "train" else None
+        year, votes = draw.choice(["1990", "2005", N, None]), draw.choice([5.0, 800.0, NAN])
+        tables["titles"].append((key, split, number, "Name", None, year, N, str(runtime), votes, label))
+        tables["writing"].append((number, key, draw.choice(["w1", "w2", None])))
+        if draw.random() < 0.7:
+            tables["mt_ratings"].append((1, number, draw.randint(0, 10), None))
+    return tables

@@ -1,5 +1,7 @@
 """Every job with one right answer gives the rows that its SQL gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reelcast.plans import (
@@ -107,11 +109,23 @@ JOBS_WITH_SALTED_JOINS = (
 )
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request, supplied, odd):
+    """The selected comparisons, run four at a time, since a job on small tables leaves most cores idle."""
+    folders = {"supplied": supplied, "odd": odd}
+
+    def compare(job, tables):
+        assert_matches_sql(job(spark, folders[tables]), folders[tables], SPECIFICATIONS[job])
+
+    cases = (test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames)
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["job"], case["tables"]): pool.submit(compare, **case) for case in cases}
+
+
 @pytest.mark.parametrize("tables", ["supplied", "odd"])
 @pytest.mark.parametrize("job", SPECIFICATIONS)
-def test_job_matches_its_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), data_dir, SPECIFICATIONS[job])
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()
 
 
 @pytest.mark.usefixtures("like_a_cluster")

@@ -17,17 +17,22 @@ from reelcast.sources.catalog import Catalog
 from reelcast.sources.versions import VersionedFolder
 from tests.support import assert_rows, label_lines, run_duckdb, supplied_tables, tuples
 
-LEARNABLE = supplied_tables("sf0.01")
+SUPPLIED = supplied_tables("sf0.01")
 ROUTING = ["split", "row_pos", "tconst", "model_name"]
 
 
+@pytest.fixture(params=["built", "supplied"])
+def data_dir(request, learnable):
+    return learnable if request.param == "built" else SUPPLIED
+
+
 def is_about_a_fifth(n_holdout, n_rows):
     return abs(n_holdout - n_rows / 5) <= 2 * math.sqrt(n_rows)
 
 
-def test_holdout_is_a_fifth_of_every_slice(spark):
-    titles = Catalog(spark, LEARNABLE).titles.where("split = 'train' AND label IS NOT NULL")
-    split = training.holdout_split(spark, LEARNABLE)
+def test_holdout_is_a_fifth_of_every_slice(spark, data_dir):
+    titles = Catalog(spark, data_dir).titles.where("split = 'train' AND label IS NOT NULL")
+    split = training.holdout_split(spark, data_dir)
     assert_rows(split.select("tconst", "label"), tuples(titles.select("tconst", "label")))
     rows = split.join(titles.select("tconst", "row_seq"), "tconst").toPandas()
     halves = [rows[column].rank() <= len(rows) / 2 for column in ("tconst", "row_seq")]
@@ -36,9 +41,9 @@ def test_holdout_is_a_fifth_of_every_slice(spark):
 
 
 @pytest.mark.parametrize("job", [training.train_model_pair, training.train_boosted_pair])
-def test_trained_pair_covers_its_sets_and_is_accurate_on_the_holdout(spark, tmp_path, job):
-    result = job(spark, LEARNABLE, str(tmp_path)).toArrow()
-    sets = run_duckdb(LEARNABLE, f"SELECT model_name, tconst, label FROM ({vectors_sql.SCALED_TRAINING_SETS})")
+def test_trained_pair_covers_its_sets_and_is_accurate_on_the_holdout(spark, data_dir, tmp_path, job):
+    result = job(spark, data_dir, str(tmp_path)).toArrow()
+    sets = run_duckdb(data_dir, f"SELECT model_name, tconst, label FROM ({vectors_sql.SCALED_TRAINING_SETS})")
     assert_rows(result.select(sets.column_names), tuples(sets))
 
     report = VersionedFolder(spark, str(tmp_path / "models")).current().notes["holdout"]
@@ -59,14 +64,14 @@ def test_held_out_labels_do_not_influence_the_models(spark, supplied, tmp_path,
     assert_rows(first, tuples(second))
 
 
-def test_learning_curve_falls_and_ends_in_the_saved_model(spark, tmp_path):
-    curve = training.network_learning_curve(spark, LEARNABLE, str(tmp_path)).orderBy("epoch").collect()
+def test_learning_curve_falls_and_ends_in_the_saved_model(spark, data_dir, tmp_path):
+    curve = training.network_learning_curve(spark, data_dir, str(tmp_path)).orderBy("epoch").collect()
     first, last = curve[0], curve[-1]
     assert [row.epoch for row in curve] == list(range(1, 11))
     assert last.fit_loss < first.fit_loss and last.holdout_accuracy >= 0.65
     assert len(list(tmp_path.glob("training_state/epoch-*.json"))) == 10
 
-    fallback = vectors.training_vectors(spark, LEARNABLE).where("model_name = 'without_rating'")
+    fallback = vectors.training_vectors(spark, data_dir).where("model_name = 'without_rating'")
     scored = load_models(spark, str(tmp_path / "models")).score(
         fallback.where(is_held_out("tconst", 0.2, 1))
     ).toPandas()
@@ -89,8 +94,50 @@ def test_continued_training_starts_from_the_saved_networks(spark, supplied, tmp_
         assert steps.weight_norm.iloc[-1] == pytest.approx(np.linalg.norm(network.parameters))
 
 
-def test_the_more_accurate_family_is_chosen(spark):
-    comparison = training.compare_model_families(spark, LEARNABLE).toPandas()
+def adam_row_by_row(weights, rows):
+    """Loss and weight norm of ten full-batch steps, with each row's gradient worked out by itself."""
+    layers = [layer.pivot(index="unit_no", columns="input_no", values="weight").to_numpy() for _, layer in weights]
+    means, squares = [0] * 4, [0] * 4
+    for step in range(11):
+        loss, gradients = 0, [0] * 4
+        for values, target in zip(rows.features, rows.target):
+            inputs = []
+            for layer in layers:
+                inputs.append(np.append(1, values))
+                sums = layer @ inputs[-1]
+                values = np.maximum(sums, 0)
+            output = 1 / (1 + np.exp(-sums))
+            loss -= np.log(np.clip(output[0] if target else 1 - output[0], 1e-7, 1 - 1e-7)) / len(rows)
+            error = output - target
+            for at in (3, 2, 1, 0):
+                gradients[at] += np.outer(error, inputs[at]) / len(rows)
+                error = (layers[at].T @ error * (inputs[at] > 0))[1:]
+        yield step, float(loss), math.sqrt(sum((layer**2).sum() for layer in layers))
+        for at, gradient in enumerate(gradients):
+            means[at], squares[at] = 0.9 * means[at] + 0.1 * gradient, 0.999 * squares[at] + 0.001 * gradient**2
+            scale = np.sqrt(squares[at] / (1 - 0.999 ** (step + 1))) + 1e-7
+            layers[at] = layers[at] - 0.001 * means[at] / (1 - 0.9 ** (step + 1)) / scale
+
+
+def test_continued_training_equals_a_row_by_row_computation(spark, odd):
+    weights = run_duckdb(odd, "FROM model_weights").to_pandas()
+    expected = [
+        (name, *progress)
+        for name, rows in run_duckdb(odd, vectors_sql.TRAINING_VECTORS).to_pandas().groupby("model_name")
+        for progress in adam_row_by_row(weights[weights.model_name == name].groupby("layer_no"), rows)
+    ]
+    assert len(expected) == 22
+    assert_rows(training.continue_network_training(spark, odd), expected)
+
+
+def test_boosted_predictions_follow_the_rule_behind_the_labels(spark, learnable):
+    titles = Catalog(spark, learnable).titles.where("primary_title = 'Name'")
+    scored = training.predict_with_boosted_pair(spark, learnable).join(titles, "tconst")
+    assert scored.selectExpr("avg(int(prediction = (int(runtime_minutes) > 100)))").first()[0] >= 0.95
+
+
+def test_the_more_accurate_family_is_chosen(spark, data_dir):
+    comparison = training.compare_model_families(spark, data_dir).toPandas()
     assert len(comparison) == 4 and (comparison.accuracy >= 0.65).all()
     for _, pair in comparison.groupby("model_name"):
         best, other = pair.sort_values(["accuracy", "loss", "family"], ascending=[False, True, True]).itertuples()
@@ -100,8 +147,8 @@ def test_the_more_accurate_family_is_chosen(spark):
 
 
 def test_boosted_predictions_agree_broadly_with_the_saved_networks(spark, tmp_path):
-    result = training.predict_with_boosted_pair(spark, LEARNABLE, str(tmp_path)).toArrow()
-    expected = run_duckdb(LEARNABLE, scoring_sql.PREDICTIONS)
+    result = training.predict_with_boosted_pair(spark, SUPPLIED, str(tmp_path)).toArrow()
+    expected = run_duckdb(SUPPLIED, scoring_sql.PREDICTIONS)
     assert_rows(result.select(ROUTING), tuples(expected.select(ROUTING)))
     for _, rows in result.to_pandas().merge(expected.to_pandas(), on=ROUTING).groupby("model_name"):
         assert rows.probability_x.corr(rows.probability_y) >= 0.4
