@@ -4,6 +4,7 @@ The spellings come from ICU, which ships with Spark. ICU is asked once about eac
 alphabet; the text itself is rewritten by ordinary Spark expressions.
 """
 
+import unicodedata
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, SparkSession
@@ -21,8 +22,11 @@ DOUBLING_KANA = "っッ"
 
 _MERGE, _DOUBLE = "\x01", "\x02"
 
-# Applied in order to the spelled text: shi + ya gives sha, ki + ya gives kya, small tsu + to gives tto.
-_KANA_RULES = (
+# Spaces keep the syllables of Chinese characters apart, and the Greek pair omicron upsilon reads "ou".
+_BEFORE_SPELLING = ((r"(\p{IsHan})(?=\p{IsHan})", "$1 "), ("(?<=[οΟ])[υύ]", "u"), ("(?<=Ο)Υ", "U"))
+
+# Applied in order: shi + ya gives sha, ki + ya gives kya, small tsu + to gives tto.
+_AFTER_SPELLING = (
     (f"(?<=sh|ch|j)i{_MERGE}y|(?<=[a-z])[aiueo]{_MERGE}", ""),
     (f"{_DOUBLE}(?=ch)", "t"),
     (f"{_DOUBLE}([b-df-hj-np-tv-z])", "$1$1"),
@@ -46,13 +50,19 @@ def _tidy(character: str, answer: str) -> str:
     spelling = answer.encode("ascii", "ignore").decode()
     if character.isalpha():
         spelling = "".join(filter(str.isalnum, spelling))
+    # In Indian scripts a consonant carries an "a", which a vowel sign replaces and a virama silences.
+    if any(kind in unicodedata.name(character, "") for kind in ("VOWEL SIGN", "SIGN VIRAMA")):
+        return _MERGE + spelling
     return spelling.capitalize() if character.isupper() else spelling
 
 
 def romanize(text: Column, spellings: Mapping[str, str]) -> Column:
     """Rewrite text with :func:`roman_spellings`. Characters without a reading, such as emoji, are dropped."""
-    # Each Chinese character is a syllable of its own; spaces keep them apart.
-    spelled = respell(F.regexp_replace(text, r"(\p{IsHan})(?=\p{IsHan})", "$1 "), spellings)
-    for pattern, replacement in _KANA_RULES:
-        spelled = F.regexp_replace(spelled, pattern, replacement)
+    spelled = _rewrite(respell(_rewrite(text, _BEFORE_SPELLING), spellings), _AFTER_SPELLING)
     return F.when(is_ascii(text), text).otherwise(spelled)
+
+
+def _rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
+    for pattern, replacement in rules:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text

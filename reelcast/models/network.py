@@ -49,6 +49,11 @@ class Network:
             start = end
         return layers
 
+    @property
+    def norm(self) -> float:
+        """The Euclidean norm of all weights and biases."""
+        return float(np.linalg.norm(self.parameters))
+
     def with_parameters(self, parameters: np.ndarray) -> "Network":
         """A network of the same shape with other weights."""
         return Network(self.inputs, self.units, parameters)

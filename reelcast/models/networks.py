@@ -24,6 +24,11 @@ class Networks:
 
     family = "network"
 
+    @property
+    def inputs(self) -> dict[str, tuple[str, ...]]:
+        """The names of each model's inputs, in order."""
+        return {name: network.inputs for name, network in self.by_name.items()}
+
     def probability(self) -> Column:
         """The output of each row's network, chosen by ``model_name``, for its ``features``."""
         by_name = dict(self.by_name)
@@ -52,9 +57,9 @@ class Networks:
             files.write_json(spark, f"{folder}/{name}.json", {"inputs": network.inputs, "layers": layers})
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> "Networks":
-        """Read what :meth:`save` wrote."""
-        saved = {name: files.read_json(spark, f"{folder}/{name}.json") for name in names}
+    def load(cls, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]]) -> "Networks":
+        """Read what :meth:`save` wrote for the models of ``inputs``."""
+        saved = {name: files.read_json(spark, f"{folder}/{name}.json") for name in inputs}
         return cls({name: _from_layers(model["inputs"], model["layers"]) for name, model in saved.items()})
 
     @classmethod

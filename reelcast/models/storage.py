@@ -15,11 +15,11 @@ _FAMILIES = {family.family: family for family in (Networks, BoostedTrees)}
 
 def save_models(spark: SparkSession, models: Models, model_dir: str, **notes: Any) -> None:
     """Replace the models in a folder, all at once, so that a reader never mixes two trainings."""
-    with VersionedFolder(spark, model_dir).publish(family=models.family, names=list(models.by_name), **notes) as saved:
+    with VersionedFolder(spark, model_dir).publish(family=models.family, inputs=models.inputs, **notes) as saved:
         models.save(spark, saved.path)
 
 
 def load_models(spark: SparkSession, model_dir: str) -> Models:
     """The models last saved in a folder, of whichever family."""
     saved = VersionedFolder(spark, model_dir).current()
-    return _FAMILIES[saved.notes["family"]].load(spark, saved.path, saved.notes["names"])
+    return _FAMILIES[saved.notes["family"]].load(spark, saved.path, saved.notes["inputs"])

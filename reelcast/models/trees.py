@@ -18,9 +18,10 @@ MIN_PARTITIONS = 4
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """One ensemble of trees for each model name."""
+    """One ensemble of trees for each model name, and the names of its inputs."""
 
     by_name: Mapping[str, GBTClassificationModel]
+    inputs: Mapping[str, Sequence[str]]
 
     family = "trees"
 
@@ -38,10 +39,10 @@ class BoostedTrees:
         run_together(spark, (partial(model.save, f"{folder}/{name}") for name, model in self.by_name.items()))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> "BoostedTrees":
-        """Read what :meth:`save` wrote."""
-        models = run_together(spark, (partial(GBTClassificationModel.load, f"{folder}/{name}") for name in names))
-        return cls(dict(zip(names, models)))
+    def load(cls, spark: SparkSession, folder: str, inputs: Mapping[str, Sequence[str]]) -> "BoostedTrees":
+        """Read what :meth:`save` wrote for the models of ``inputs``."""
+        models = run_together(spark, (partial(GBTClassificationModel.load, f"{folder}/{name}") for name in inputs))
+        return cls(dict(zip(inputs, models)), inputs)
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class TreeTrainer:
             partial(self._fit_one, vectors.where(F.col("model_name") == name), key, len(columns))
             for name, columns in inputs.items()
         ]
-        return BoostedTrees(dict(zip(inputs, run_together(vectors.sparkSession, fits))))
+        return BoostedTrees(dict(zip(inputs, run_together(vectors.sparkSession, fits))), inputs)
 
     def _fit_one(self, vectors: DataFrame, key: str, width: int) -> GBTClassificationModel:
         n_rows = vectors.count()

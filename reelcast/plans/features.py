@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
-from reelcast.functions.text import differs_from
 from reelcast.operators.cleaning import fill_missing, fit_fill_values
 from reelcast.operators.encoding import TargetEncoding
 from reelcast.operators.joins import GroupStatistics, join_features
 from reelcast.plans import credits
-from reelcast.plans.ratings import with_ratings
-from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, with_row_pos
+from reelcast.plans.ratings import choose_rating, with_ratings
+from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, with_renamed, with_row_pos
 from reelcast.sources.catalog import TRAIN, Catalog
 from reelcast.sources.feature_store import FeatureStore, feature_values
 from reelcast.sources.scratch import output_folder
@@ -86,7 +85,7 @@ class Lookups:
 def own_features(titles: DataFrame) -> DataFrame:
     """Parse the numbers, fold the names, add ``renamed`` and hide labels outside train. Works on streams too."""
     label = F.when(F.col("split") == TRAIN, F.col("label"))
-    return fold_names(titles).withColumns(parsed_numbers() | {"label": label})
+    return with_renamed(fold_names(titles)).withColumns(parsed_numbers() | {"label": label})
 
 
 def gather_titles(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
@@ -152,29 +151,24 @@ def build_features(catalog: Catalog, output_dir: str) -> None:
     run_together(catalog.spark, (partial(write, features, output_dir) for write in writers))
 
 
-def assemble_splits(store: FeatureStore, anchor: str = ANCHOR_FEATURE, *anchor_columns: str) -> list[DataFrame]:
+def assemble_splits(stored: FeatureStore, anchor: str = ANCHOR_FEATURE, *anchor_columns: str) -> list[DataFrame]:
     """One wide table for each split of a store, under the column names that the jobs use.
 
     A standard feature for which a split has no table comes out as a column of nulls.
     """
     assembled = []
-    for split in store.splits():
-        wide = store.assemble(split, anchor, *anchor_columns).withColumnsRenamed(NUMBER_FEATURES | TEXT_FEATURES)
+    for split in stored.splits():
+        wide = stored.assemble(split, anchor, *anchor_columns).withColumnsRenamed(NUMBER_FEATURES | TEXT_FEATURES)
         absent = [column for column in NUMBER_FEATURES.values() if column not in wide.columns]
         assembled.append(wide.withColumns(dict.fromkeys(absent, F.lit(None).cast("double"))))
     return assembled
 
 
-def inputs_from_store(store: FeatureStore) -> DataFrame:
+def inputs_from_store(stored: FeatureStore) -> DataFrame:
     """The model inputs of all splits, joined together from the stored feature tables alone."""
-    derived = {
-        "rating": F.coalesce("ml_rating", "mt_rating"),
-        "renamed": differs_from(F.col("original_title"), F.col("primary_title")),
-        "label": F.col("label") == 1,
-    }
-    splits = assemble_splits(store, ANCHOR_FEATURE, "row_pos")
-    inputs = (wide.withColumns(derived).select(*INPUT_TABLE_COLUMNS) for wide in splits)
-    return union_all(store.values.sparkSession, INPUT_TABLE_SCHEMA, inputs)
+    splits = (with_renamed(choose_rating(wide)) for wide in assemble_splits(stored, ANCHOR_FEATURE, "row_pos"))
+    inputs = (wide.withColumn("label", F.col("label") == 1).select(*INPUT_TABLE_COLUMNS) for wide in splits)
+    return union_all(stored.values.sparkSession, INPUT_TABLE_SCHEMA, inputs)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -184,14 +178,14 @@ def model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def build_feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one keyed table for each split and feature, and return every stored value."""
-    store = write_feature_store(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
-    return store.values.select("split", "feature", "tconst", "number_value", "text_value")
+    stored = write_feature_store(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
+    return stored.values.select("split", "feature", "tconst", "number_value", "text_value")
 
 
 def inputs_from_feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature store, then find its tables by name and join them back into the model inputs."""
-    store = write_feature_store(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
-    return inputs_from_store(store)
+    stored = write_feature_store(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
+    return inputs_from_store(stored)
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

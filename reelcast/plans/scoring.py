@@ -51,7 +51,7 @@ def predict(inputs: DataFrame, models: Models) -> DataFrame:
     Rows are standardised within their own cohort, so a score depends on the rest of its batch;
     :func:`scaling_label_flips` shows how much. ``is_rated`` replaces the input columns.
     """
-    cohorts = scoring_cohorts(inputs, models.by_name).withColumn("is_rated", F.isnotnull("rating"))
+    cohorts = scoring_cohorts(inputs, models.inputs).withColumn("is_rated", F.isnotnull("rating"))
     return with_prediction(models.score(to_vectors(scale_by_cohort(cohorts))))
 
 

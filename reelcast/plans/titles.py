@@ -38,8 +38,12 @@ def clean_numbers(titles: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, s
 
 
 def fold_names(titles: DataFrame) -> DataFrame:
-    """Fold both names to ASCII and add ``renamed``: 1 if an original name differs by more than accents."""
-    folded = titles.withColumns({column: fold_to_ascii(F.col(column)) for column in NAME_COLUMNS})
+    """Fold both names to ASCII."""
+    return titles.withColumns({column: fold_to_ascii(F.col(column)) for column in NAME_COLUMNS})
+
+
+def with_renamed(folded: DataFrame) -> DataFrame:
+    """Add ``renamed`` to folded names: 1 if there is an original name and it is not the primary one."""
     return folded.withColumn("renamed", differs_from(F.col("original_title"), F.col("primary_title")))
 
 
@@ -79,7 +83,7 @@ def romanize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def renamed_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the titles whose original name differs from their primary name by more than accents."""
-    return fold_names(Catalog(spark, data_dir).titles).select("tconst", "split", "renamed")
+    return with_renamed(fold_names(Catalog(spark, data_dir).titles)).select("tconst", "split", "renamed")
 
 
 def extract_train_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

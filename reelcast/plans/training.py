@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass, replace
 from functools import partial
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ Trainer = NetworkTrainer | TreeTrainer
 HOLDOUT_SHARE = 0.2
 HOLDOUT_SEED = 1
 
+_STEP_REPORT = pa.schema({"model_name": "string", "step": "int32", "loss": "double", "weight_norm": "double"})
+
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -136,11 +138,11 @@ def continue_network_training(
     history = list(descend_full_batch(imported_networks(catalog), vectors, "tconst", steps))
     save_models(spark, history[-1].networks, f"{output_folder(spark, output_dir)}/models")
     report = [
-        (name, state.step, loss, float(np.linalg.norm(state.networks.by_name[name].parameters)))
+        {"model_name": name, "step": state.step, "loss": loss, "weight_norm": state.networks.by_name[name].norm}
         for state in history
         for name, loss in state.loss.items()
     ]
-    return spark.createDataFrame(report, "model_name string, step int, loss double, weight_norm double")
+    return spark.createDataFrame(pa.Table.from_pylist(report, _STEP_REPORT))
 
 
 def network_learning_curve(

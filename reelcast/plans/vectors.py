@@ -4,7 +4,7 @@ Many titles have no rating, and no fill value would be neutral. So there are two
 ``with_rating`` learns from complete rows only, and the fallback ``without_rating`` from all rows.
 """
 
-from collections.abc import Collection
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelcast.concurrency import run_together
 from reelcast.functions.labels import label_as_target
 from reelcast.operators.joins import GroupStatistics
-from reelcast.operators.ordering import number_by_sequence
+from reelcast.operators.ordering import number_rows, sequence_blocks
 from reelcast.operators.scaling import apply_scaler, fit_scaler, standardize
 from reelcast.plans.features import INPUTS, inputs_of
 from reelcast.plans.ratings import with_ratings
@@ -35,8 +35,14 @@ def training_sets(inputs: DataFrame) -> DataFrame:
     return labelled.withColumn("model_name", F.explode(names)).withColumn("rating", rating)
 
 
-def scoring_cohorts(inputs: DataFrame, models: Collection[str] = tuple(MODEL_INPUTS)) -> DataFrame:
-    """The validation and test rows, each with the ``model_name`` that suits it among ``models``."""
+def scoring_cohorts(inputs: DataFrame, models: Mapping[str, Sequence[str]] = MODEL_INPUTS) -> DataFrame:
+    """The validation and test rows, each with the ``model_name`` that suits it.
+
+    ``models`` gives the inputs of the models at hand. One that expects other inputs, or another order, is refused.
+    """
+    for name, columns in models.items():
+        if tuple(columns) != MODEL_INPUTS.get(name):
+            raise ValueError(f"model {name} takes {list(columns)}, which is not what the features provide")
     rated = F.isnotnull("rating") if WITH_RATING in models else F.lit(False)
     model_name = F.when(rated, WITH_RATING).otherwise(WITHOUT_RATING)
     return inputs.where(F.col("split").isin(*SCORED_SPLITS)).withColumn("model_name", model_name)
@@ -103,14 +109,13 @@ def route_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     cohort = F.when(F.isnotnull("rating"), "rated").otherwise("unrated").alias("cohort")
     titles = with_ratings(with_row_pos(catalog.titles), catalog)
     routed = materialize(titles.select("split", "row_pos", "tconst", cohort, "rating"), "cohorts")
-    numbered = number_by_sequence(routed, "cohort_pos", by=["split", "cohort"], sequence="row_pos")
-
-    rated, unrated = run_together(
-        spark,
-        [
-            lambda: store_by_split(numbered.where("cohort = 'rated'"), output_dir, "rated"),
-            lambda: store_by_split(numbered.where("cohort = 'unrated'").drop("rating"), output_dir, "unrated"),
-        ],
-    )
+    blocks = sequence_blocks(routed, "row_pos")
+
+    def deliver(name: str, *without: str) -> DataFrame:
+        rows = routed.where(F.col("cohort") == name).drop(*without)
+        numbered = number_rows(rows, "cohort_pos", by=["split"], order=["row_pos"], blocks=blocks)
+        return store_by_split(numbered, output_dir, name)
+
+    rated, unrated = run_together(spark, [lambda: deliver("rated"), lambda: deliver("unrated", "rating")])
     reunited = rated.unionByName(unrated, allowMissingColumns=True).orderBy("split", "row_pos")
     return reunited.select("split", "row_pos", "tconst", "cohort", "cohort_pos", "rating")

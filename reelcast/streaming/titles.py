@@ -100,7 +100,7 @@ def start_title_scoring(titles: DataFrame, models: Models, lookup_dir: str, job_
     spark = titles.sparkSession
     movies, lookups = StoredTable(spark, f"{lookup_dir}/movies").read(), Lookups.load(spark, lookup_dir)
     inputs = _looked_up(titles.where(F.col("split").isin(*SCORED_SPLITS)), movies, lookups)
-    scaled = apply_scaler(scoring_cohorts(inputs, models.by_name), load_training_scaler(spark, f"{lookup_dir}/scaler"))
+    scaled = apply_scaler(scoring_cohorts(inputs, models.inputs), load_training_scaler(spark, f"{lookup_dir}/scaler"))
     predictions = with_prediction(models.score(to_vectors(scaled)))
     columns = ("tconst", "split", "model_name", "probability", "prediction")
     return append_to(predictions.select(*columns), job_dir, f"{job_dir}/predictions")

@@ -103,6 +103,8 @@ def test_romanizing_keeps_the_letters_of_other_scripts(spark):
     cases = {
         "Жуков и Щукин": "Zhukov i Shchukin",
         "Θάλασσα": "Thalassa",
+        "Μουσείο": "Mouseio",
+        "नमस्ते": "namaste",
         "チケット": "chiketto",
         "きょう しゃしん": "kyou shashin",
         "マッチ ファン": "matchi fan",

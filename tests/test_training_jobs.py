@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelcast.models.network import Network
+from reelcast.models.networks import Networks
 from reelcast.models.storage import load_models
 from reelcast.models.training import NetworkTrainer
 from reelcast.models.trees import TreeTrainer
 from reelcast.operators.evaluation import is_held_out
 from reelcast.plans import runs, runs_sql, scoring_sql, training, vectors, vectors_sql
-from reelcast.plans.scoring import labels_folder
+from reelcast.plans.features import INPUTS, inputs_of
+from reelcast.plans.scoring import labels_folder, predict, score_and_write
 from reelcast.sources.catalog import Catalog
 from reelcast.sources.versions import VersionedFolder
 from tests.support import assert_rows, label_lines, run_duckdb, supplied_tables, tuples
@@ -168,14 +171,20 @@ def test_a_whole_run_labels_every_delivered_title_in_order(spark, request, tmp_p
 
 
 def test_rated_titles_use_the_fallback_if_no_train_title_has_a_rating(spark, worked_example, tmp_path):
-    inputs = vectors.inputs_of(Catalog(spark, worked_example)).withColumn(
+    inputs = inputs_of(Catalog(spark, worked_example)).withColumn(
         "rating", F.expr("if(split = 'train', NULL, rating)")
     )
     training.train_models(inputs, str(tmp_path / "models"), NetworkTrainer(epochs=1))
-    scored = training.score_and_write(inputs, load_models(spark, str(tmp_path / "models")), str(tmp_path / "scores"))
+    scored = score_and_write(inputs, load_models(spark, str(tmp_path / "models")), str(tmp_path / "scores"))
     assert_rows(scored.select("model_name", "is_rated"), [("without_rating", rated) for rated in (True, False, False)])
 
 
+def test_a_model_with_another_input_order_is_refused(spark, worked_example):
+    models = Networks({"with_rating": Network.fresh(INPUTS[::-1], seed=1)})
+    with pytest.raises(ValueError, match="not what the features provide"):
+        predict(inputs_of(Catalog(spark, worked_example)), models)
+
+
 def test_scoring_fails_without_labelled_titles(spark, empty):
     with pytest.raises(ValueError, match="no labelled train titles"):
         training.predict_with_boosted_pair(spark, empty)
