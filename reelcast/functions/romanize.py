@@ -15,6 +15,9 @@ from reelcast.functions.text import folding_table, is_ascii, respell
 # Cyrillic and Greek follow the everyday conventions (zh, th); ICU's defaults serve all other scripts.
 ICU_RULES = "Russian-Latin/BGN; Greek-Latin/UNGEGN; Any-Latin; Latin-ASCII"
 
+# Cyrillic letters that ICU, seeing them alone, would spell as at the start of a word ("ye").
+PLAIN_VOWELS = {"е": "e", "Е": "E", "ё": "yo", "Ё": "Yo"}
+
 # Kana that depend on their neighbours: small vowels and small ya, yu and yo merge with the syllable
 # before them, and small tsu doubles the consonant after it.
 MERGING_KANA = {"a": "ぁァ", "i": "ぃィ", "u": "ぅゥ", "e": "ぇェ", "o": "ぉォ", "ya": "ゃャ", "yu": "ゅュ", "yo": "ょョ"}
@@ -36,14 +39,13 @@ _AFTER_SPELLING = (
 
 def roman_spellings(spark: SparkSession, alphabet: Iterable[str]) -> dict[str, str]:
     """The ASCII spelling of each character. Latin letters are spelled as in ``fold_to_ascii``."""
-    known = folding_table() | dict.fromkeys(DOUBLING_KANA, _DOUBLE)
+    known = folding_table() | PLAIN_VOWELS | dict.fromkeys(DOUBLING_KANA, _DOUBLE)
     known |= {kana: _MERGE + sound for sound, forms in MERGING_KANA.items() for kana in forms}
     characters = sorted(alphabet)
     transliterator = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(ICU_RULES)
     answers = transliterator.transliterate("\n".join(characters)).split("\n")
-    return {
-        character: known.get(character) or _tidy(character, answer) for character, answer in zip(characters, answers)
-    }
+    pairs = zip(characters, answers, strict=bool(characters))
+    return {character: known.get(character) or _tidy(character, answer) for character, answer in pairs}
 
 
 def _tidy(character: str, answer: str) -> str:

@@ -112,8 +112,8 @@ def join_features(
     """Widen ``anchor`` by feature tables that hold each key at most once.
 
     A key that is absent from a required table is dropped; one that is absent from an optional table
-    gets null. With ``keep_orphans``, keys that only an optional table has are kept too. All joins use
-    the same key, so each table is shuffled once.
+    gets null. With ``keep_orphans``, keys that only an optional table has are kept too. Without it,
+    the joins share one partitioning, so each table is shuffled once.
     """
     for table in optional:
         anchor = anchor.join(table, key, "full" if keep_orphans else "left")

@@ -102,6 +102,7 @@ def test_folding_examples(spark):
 def test_romanizing_keeps_the_letters_of_other_scripts(spark):
     cases = {
         "Жуков и Щукин": "Zhukov i Shchukin",
+        "Привет": "Privet",
         "Θάλασσα": "Thalassa",
         "Μουσείο": "Mouseio",
         "नमस्ते": "namaste",
@@ -120,6 +121,13 @@ def test_romanizing_keeps_the_letters_of_other_scripts(spark):
     check(spark, lambda value: romanize(value, spellings), cases)
 
 
+def test_romanizing_an_alphabet_of_all_characters_keeps_each_spelling_in_place(spark):
+    characters = [chr(point) for point in range(0x80, 0x30000) if unicodedata.category(chr(point)) not in ("Cs", "Cn")]
+    spellings = roman_spellings(spark, characters)
+    assert all(spelling.isascii() for spelling in spellings.values())
+    check(spark, lambda value: romanize(value, spellings), {"жθカ 京 힣": "zhthka jing hih"})
+
+
 def test_romanized_titles_are_ascii_and_lose_no_word(spark, supplied):
     titles = Catalog(spark, supplied).titles.select("tconst", "primary_title", "original_title")
     names = {row[0]: row[1:] for row in tuples(titles)}

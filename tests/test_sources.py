@@ -26,7 +26,9 @@ def failing(rows, column):
     return rows.repartition(2).withColumn(column, F.when(F.rand() < 2, F.raise_error("lost")).otherwise(F.col(column)))
 
 
-def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_path):
+@pytest.mark.parametrize("max_blocks", [1000, 2], ids=["broadcast", "shuffled"])
+def test_lines_keep_their_numbers_when_files_are_read_in_many_blocks(spark, tmp_path, monkeypatch, max_blocks):
+    monkeypatch.setattr("reelcast.sources.lines.MAX_BROADCAST_BLOCKS", max_blocks)
     content = {"a b%20+.txt": [f"línea {number}" if number % 7 else "" for number in range(3000)], "b.txt": ["only"]}
     folder = tmp_path / "delivery ü 50%"
     folder.mkdir()
