@@ -141,7 +141,7 @@ class KeyedTable:
         return self._newest(self._scan(self._current_paths()).join(keys, self.key, "left_semi"))
 
     def changes(self) -> DataFrame:
-        """The change log: every row that was ever merged in."""
+        """The change log: every row that was merged in, as far back as the versions are kept."""
         merges = [version.path for version in self.versions.history() if version.notes["is_merge"]]
         return self._scan(merges).drop(_WRITTEN_IN)
 
