@@ -78,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("features", parents=[output, names], help="stage 2: raw tables to features")
     commands.add_parser("train", parents=[output, family], help="stage 3: features to models")
     commands.add_parser("score", parents=[output], help="stage 4: features and models to label files")
-    rescoring = commands.add_parser("score-delivery", parents=[delivery, output], help="label files without training")
+    rescoring = commands.add_parser("score-delivery", parents=[delivery, output, names], help="label without training")
     rescoring.add_argument("--models", required=True, help="the models folder of an earlier run")
     job = commands.add_parser("job", help="one ready-made job on a folder of Parquet tables")
     job.add_argument("name", choices=ready_made_jobs(), metavar="name", help="see the command 'jobs'")
@@ -118,8 +118,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
         case "score":
             return run.score()
         case "score-delivery":
-            models = load_models(spark, options.models)
-            return runs.score_delivery(spark, options.input, models, options.output, **_reading(options))
+            models, reading = load_models(spark, options.models), _reading(options)
+            return runs.score_delivery(spark, options.input, models, options.output, options.romanize, **reading)
     return None
 
 

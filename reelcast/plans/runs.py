@@ -26,10 +26,13 @@ from reelcast.sources.versions import VersionedFolder
 log = logging.getLogger(__name__)
 
 
-def without_repeats(catalog: Catalog) -> Catalog:
-    """Keep the first row of each key that a split repeats, so that no join multiplies it."""
-    titles = first_per_key(catalog.titles, ["split", "tconst"], ["row_seq"])
-    return catalog.with_titles(materialize(titles, "titles"))
+def prepared(catalog: Catalog, romanize: bool) -> Catalog:
+    """Keep the first row of each key that a split repeats, so that no join multiplies it.
+
+    With ``romanize``, names in other scripts are transliterated, and so count for ``renamed``.
+    """
+    titles = materialize(first_per_key(catalog.titles, ["split", "tconst"], ["row_seq"]), "titles")
+    return catalog.with_titles(romanize_names(titles) if romanize else titles)
 
 
 @dataclass(frozen=True)
@@ -44,12 +47,8 @@ class Run:
         return ingest(self.spark, input_dir, f"{self.folder}/raw", **reading)
 
     def build_features(self, romanize: bool = False) -> None:
-        """Turn ``raw`` into ``feature_store`` and ``model_inputs``.
-
-        With ``romanize``, names in other scripts are transliterated, and so count for ``renamed``.
-        """
-        catalog = without_repeats(raw_catalog(self.spark, f"{self.folder}/raw"))
-        build_features(catalog.with_titles(romanize_names(catalog.titles)) if romanize else catalog, self.folder)
+        """Turn ``raw`` into ``feature_store`` and ``model_inputs``."""
+        build_features(prepared(raw_catalog(self.spark, f"{self.folder}/raw"), romanize), self.folder)
 
     def train(self, trainer: Trainer = NetworkTrainer()) -> DataFrame:
         """Fit ``models`` on ``model_inputs``; returns the scored training sets."""
@@ -75,10 +74,15 @@ class Run:
         return self.score()
 
 
-def score_delivery(spark: SparkSession, input_dir: str, models: Models, output_dir: str, **reading: Any) -> DataFrame:
-    """Label a delivered folder's validation and test titles with models that are already trained."""
+def score_delivery(
+    spark: SparkSession, input_dir: str, models: Models, output_dir: str, romanize: bool = False, **reading: Any
+) -> DataFrame:
+    """Label a delivered folder's validation and test titles with models that are already trained.
+
+    ``romanize`` should be as it was when the models' features were built.
+    """
     ingest(spark, input_dir, f"{output_dir}/raw", **reading)
-    catalog = without_repeats(raw_catalog(spark, f"{output_dir}/raw").only_splits(*SCORED_SPLITS))
+    catalog = prepared(raw_catalog(spark, f"{output_dir}/raw").only_splits(*SCORED_SPLITS), romanize)
     return score_and_write(inputs_of(catalog), models, f"{output_dir}/scores").select(*PREDICTION_COLUMNS)
 
 

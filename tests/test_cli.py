@@ -31,10 +31,13 @@ def test_stages_run_one_by_one_on_plain_files(spark, supplied, tmp_path):
     for name, _, line in sorted(tuples(Catalog(spark, supplied).dump_lines)):
         with (delivery / name).open("a", encoding="utf-8") as file:
             print(line, file=file)
+    # Made up for the test: a title that counts as renamed only if its original name is transliterated.
+    (delivery / "test-extra.csv").write_text("header\ntt1,Moscow,Москва,1990,,90,40\n", encoding="utf-8")
 
-    for command in (["ingest", "--input", str(delivery)], ["features"], ["train"], ["score"]):
+    for command in (["ingest", "--input", str(delivery)], ["features", "--romanize"], ["train"], ["score"]):
         cli.main([*command, "--output", output])
-    cli.main(["score-delivery", "--input", str(delivery), "--models", f"{output}/models", "--output", again])
+    rescoring = ["score-delivery", "--input", str(delivery), "--models", f"{output}/models", "--romanize"]
+    cli.main([*rescoring, "--output", again])
 
     columns = ("split", "row_pos", "tconst", "probability")
     first, second = (read_predictions(spark, f"{folder}/scores").select(*columns) for folder in (output, again))
