@@ -78,18 +78,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Create a small JSON file. It appears under its name only once it is complete."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It appears under its name only once it is complete."""
     draft = f"{path}.{uuid.uuid4().hex}.tmp"
     system, location = _resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     rename(spark, draft, path)
 
 
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    """Create a small JSON file in one step."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The content of a small JSON file."""
     system, location = _resolve(spark, path)
