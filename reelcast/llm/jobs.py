@@ -1,18 +1,26 @@
 """Ready-made jobs: each applies one operator, with its production settings, to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.corpus import read_table
+from reelcast.llm.decontamination import find_overlaps
+from reelcast.llm.language_model import LanguageModel
+from reelcast.llm.mentions import FORMATS
 from reelcast.llm.packing import cut_pieces, pack_pieces
+from reelcast.llm.personal_data import PersonalData
 from reelcast.llm.quality import Cascade
 from reelcast.llm.sharding import shuffle_into_shards
+from reelcast.llm.simhash import near_duplicate_groups
+from reelcast.llm.token_counts import count_prefixes, longest_prefix_within
 from reelcast.llm.token_store import TokenStore
 from reelcast.llm.tokens import tokenizer_file
 from reelcast.sources.scratch import output_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 4_096
+TOKEN_LIMIT = 1_024
 N_SHARDS = 8
 
 
@@ -55,3 +63,48 @@ def packing_plan(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place where a document holds a passage of the benchmark. Clean documents have no row."""
+    return find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that were recognised by format."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(recognised, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    recognised = F.filter("spans", lambda span: ~span.is_discovered)
+    digest = F.sha2(listed(recognised), 256).alias("base_sha256")
+    found = PersonalData.find(docs).per_document(docs)
+    return found.select("doc_id", *map(count, FORMATS), digest, listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model that is learned from four fifths of them. A null id is not held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and tokens, whether it exceeds 1,024 tokens, and how many characters fit."""
+    counts = count_prefixes(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    fitting = longest_prefix_within("prefix_counts", TOKEN_LIMIT).alias("chars_within_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), fitting)
