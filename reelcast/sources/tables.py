@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelcast.functions.names import quoted
 from reelcast.sources import files
 from reelcast.sources.scratch import output_folder, scratch_folder, shared_folder
 from reelcast.sources.versions import Version, VersionedFolder
@@ -28,7 +29,7 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Scan folders under a known schema, with partition columns in their declared place."""
     scan = spark.read.schema(schema).parquet(*paths)
-    return scan if scan.columns == schema.names else scan.select(schema.names)
+    return scan if scan.columns == schema.names else scan.select([quoted(name) for name in schema.names])
 
 
 def materialize(rows: DataFrame, purpose: str, **options: Any) -> DataFrame:
