@@ -41,17 +41,41 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def list_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the plain files in a folder, empty and hidden ones included."""
+    system, location = _resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isFile())
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a name that is not yet taken."""
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*_resolve(spark, source), *_resolve(spark, target), False, False, spark._jsc.hadoopConfiguration())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, folder)
     system.mkdirs(location)
 
 
+def make_unique_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a new, unique name."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    return folder
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a new, unique name. It is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    folder = make_unique_folder(spark, parent, prefix)
     system, location = _resolve(spark, folder)
-    system.mkdirs(location)
     system.deleteOnExit(location)
     return folder
 

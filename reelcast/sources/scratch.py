@@ -1,6 +1,9 @@
 """Working folders on the storage that the whole cluster shares."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +11,8 @@ from reelcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
@@ -16,16 +21,34 @@ def shared_folder(spark: SparkSession) -> str:
     temporary folder.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext.master.startswith("local"):
+    if not shared and spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return shared or tempfile.gettempdir()
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders that a block takes as soon as it ends. The block must store its results."""
+    with files.short_lived_folder(spark, shared_folder(spark), "reelcast-work") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared one. It lasts as long as the :func:`scratch_scope`, or the application."""
+    if scope := _scope.get():
+        return files.make_unique_folder(spark, scope, purpose)
+    return lasting_folder(spark, purpose)
+
+
+def lasting_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared one, which lasts until the application ends."""
     return files.make_temporary_folder(spark, shared_folder(spark), f"reelcast-{purpose}")
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
-    """The folder that the caller chose for a job's output, or else a scratch folder."""
-    return chosen or scratch_folder(spark, "output")
+    """The folder that the caller chose for a job's output, or else one that lasts until the application ends."""
+    return chosen or lasting_folder(spark, "output")

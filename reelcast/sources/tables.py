@@ -14,9 +14,12 @@ from reelcast.sources import files
 from reelcast.sources.scratch import output_folder, scratch_folder, shared_folder
 from reelcast.sources.versions import Version, VersionedFolder
 
-# A keyed table is rewritten as one part once merges have left it with more parts than this.
+# Once a table has more parts than this, its newer parts are rewritten as one.
 MAX_PARTS = 16
 
+# Jobs whose columns come from the data fail beyond this width, where Spark's planner would give out.
+MAX_COLUMNS = 10_000
+
 _WRITTEN_IN = "_written_in"
 
 
@@ -74,12 +77,11 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The rows as of now; later changes do not affect the returned DataFrame."""
         current = self.versions.current()
-        parts = [read_parquet(self.spark, _schema(current), path) for path in _part_paths(self.path, current)]
-        return reduce(DataFrame.union, parts)
+        return self._scan(_schema(current), _part_paths(self.path, current))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        return self._add_part(rows, earlier_parts=[])
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make ``rows`` the whole table and return them as stored. ``notes`` are kept with this version."""
+        return self._add_part(rows, earlier_parts=[], **notes)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows by column position, converted to the table's types. Repeats are kept."""
@@ -89,9 +91,15 @@ class StoredTable:
             raise ValueError(f"cannot append {len(rows.columns)} columns to a table of {len(schema)}")
         typed = rows.toDF(*schema.names).select([F.col(field.name).cast(field.dataType) for field in schema])
         self._add_part(typed, current.notes["parts"])
+        if len(current.notes["parts"]) >= MAX_PARTS:
+            kept, newer_paths = _parts_to_compact(self.versions)
+            self._add_part(self._scan(schema, newer_paths), kept)
+
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
+        return reduce(DataFrame.union, (read_parquet(self.spark, schema, path) for path in paths))
 
-    def _add_part(self, rows: DataFrame, earlier_parts: list[str]) -> DataFrame:
-        with self.versions.publish(schema=rows.schema.jsonValue()) as version:
+    def _add_part(self, rows: DataFrame, earlier_parts: list[str], **notes: Any) -> DataFrame:
+        with self.versions.publish(schema=rows.schema.jsonValue(), **notes) as version:
             version.notes["parts"] = [*earlier_parts, version.name]
             return write_parquet(rows, version.path, self.partition_by)
 
@@ -164,7 +172,8 @@ class KeyedTable:
             applied[batch.feed] = batch.number
         self._add_part(rows, parts, applied=applied, is_merge=True)
         if len(parts) >= MAX_PARTS:
-            self._add_part(self.read(), earlier_parts=[], applied=applied, is_merge=False)
+            kept, newer_paths = _parts_to_compact(self.versions)
+            self._add_part(self._newest(self._scan(newer_paths)), kept, applied=applied, is_merge=False)
         return True
 
     def _add_part(self, rows: DataFrame, earlier_parts: list[str], **notes: Any) -> None:
@@ -187,6 +196,15 @@ class KeyedTable:
         return read_parquet(self.spark, stamped, *paths) if paths else no_rows(self.spark, stamped)
 
 
+def _parts_to_compact(versions: VersionedFolder) -> tuple[list[str], list[str]]:
+    """The names of the parts that stay, and the paths of the rest. A part stays while it outweighs all later ones."""
+    current = versions.current()
+    paths = _part_paths(versions.path, current)
+    sizes = [files.size(versions.spark, path) for path in paths]
+    n_kept = next(at for at, size in enumerate(sizes) if at == MAX_PARTS // 2 or size <= sum(sizes[at + 1 :]))
+    return current.notes["parts"][:n_kept], paths[n_kept:]
+
+
 def _is_applied(batch: Batch, version: Version | None) -> bool:
     return version is not None and version.notes["applied"].get(batch.feed, -1) >= batch.number
 

@@ -66,10 +66,15 @@ class VersionedFolder:
             raise FileNotFoundError(f"no complete output in {self.path}")
         return version
 
-    def superseded(self) -> list[str]:
-        """The older versions that the current one does not build on. They are safe to delete once no job reads them."""
+    def superseded(self, keep_change_log: bool = True) -> list[str]:
+        """The older versions that nothing builds on any more. They are safe to delete once no job reads them.
+
+        The merges into a keyed table are its change log, and are listed only if that need not be kept.
+        """
         current = self.current()
-        in_use = current.notes.get("parts", [])
+        in_use = set(current.notes.get("parts", []))
+        if keep_change_log:
+            in_use.update(version.name for version in self.history() if version.notes.get("is_merge"))
         older = (name for number, name in self._started() if number < current.number)
         return [f"{self.path}/{name}" for name in older if name not in in_use]
 
