@@ -64,8 +64,8 @@ def join_skewed(
 
     The rows of a frequent key are spread over salts, in proportion to their number and by the hash of
     ``spread_by``, and its partners in ``other`` are repeated once per salt. Rare keys pay nothing.
-    Only the hashes of at most ``HOT_KEYS`` keys are broadcast. ``key_counts`` (``on`` and ``n_rows``)
-    saves the counting pass; it steers the balance, never the result.
+    The hashes of at most ``HOT_KEYS`` keys are found once, during this call, and broadcast.
+    ``key_counts`` (``on`` and ``n_rows``) saves the counting pass; it steers the balance, never the result.
 
     A side below Spark's broadcast threshold cannot overload a task, so then the join is a plain one.
     """
@@ -79,14 +79,19 @@ def join_skewed(
         key_counts = rows.groupBy(*on).agg(F.count("*").alias("n_rows"))
     key_hash = F.xxhash64(*on)
     salts = F.least(F.ceil(F.max("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
+    hot_keys = (
         key_counts.where(F.col("n_rows") > ROWS_PER_SALT)
         .groupBy(key_hash.alias("_hot_key"))
         .agg(F.max("n_rows").alias("n_rows"), salts.alias("_salts"))
         .orderBy(F.desc("n_rows"), "_hot_key")
         .limit(HOT_KEYS)
-        .drop("n_rows")
+        .collect()
     )
+    if not hot_keys:
+        return join(rows, other, list(on), how)
+
+    listed = ", ".join(f"({key}L, {n_salts})" for key, _, n_salts in hot_keys)
+    hot = F.broadcast(rows.sparkSession.sql(f"VALUES {listed} AS hot(_hot_key, _salts)"))
     is_hot, salts_of_key = key_hash == F.col("_hot_key"), F.coalesce("_salts", F.lit(1))
     spread = rows.join(hot, is_hot, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts_of_key))
     repeated = other.join(hot, is_hot, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of_key - 1)))
