@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 
 from reelcast.models.network import feature_matrix
 
-MAX_SHARD_ROWS = 200_000
-
-# A small set is cut finer than its size demands, to keep several cores busy.
-MIN_SHARDS = 4
-SMALL_SHARD_ROWS = 25_000
-MAX_SMALL_SHARDS = 64
+SHARD_ROWS = 8_192
 
 # No task, and no caller, adds up more than this many vectors of one model.
 FAN_IN = 64
@@ -36,16 +31,16 @@ class Shard:
 
 
 class Shards:
-    """The vectors of one or more models, shuffled once into shards. Use it as a context manager.
+    """The vectors of one or more models, shuffled once into shards of about ``shard_rows``; a context manager.
 
     A row's shard and its place there depend only on its key and the number of rows. So results do not
     change with the layout of the input or the size of the cluster, and a shard that is lost with its
     executor is rebuilt exactly.
     """
 
-    def __init__(self, vectors: DataFrame, key: str, max_shard_rows: int = MAX_SHARD_ROWS):
+    def __init__(self, vectors: DataFrame, key: str, shard_rows: int = SHARD_ROWS):
         self.n_rows: dict[str, int] = dict(vectors.groupBy("model_name").count().collect())
-        self._n_shards = {name: _shard_count(rows, max_shard_rows) for name, rows in self.n_rows.items()}
+        self._n_shards = {name: ceil(n_rows / shard_rows) for name, n_rows in self.n_rows.items()}
 
         shard, partition, n_partitions = F.lit(0), F.lit(0), 0
         for name, n_shards in sorted(self._n_shards.items()):
@@ -89,10 +84,6 @@ class Shards:
         return {name: _add_in_order([row for row in last if row["model_name"] == name]) for name in self.n_rows}
 
 
-def _shard_count(n_rows: int, max_shard_rows: int) -> int:
-    return max(MIN_SHARDS, min(ceil(n_rows / SMALL_SHARD_ROWS), MAX_SMALL_SHARDS), ceil(n_rows / max_shard_rows))
-
-
 def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("key")
     width = len(rows["features"][0])

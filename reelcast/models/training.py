@@ -11,26 +11,24 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelcast.functions.labels import PROBABILITY_MARGIN
 from reelcast.models.network import LEARNING_RATE, Learner, Network
 from reelcast.models.networks import Networks
-from reelcast.models.shards import MAX_SHARD_ROWS, Shard, Shards
+from reelcast.models.shards import SHARD_ROWS, Shard, Shards
 from reelcast.sources import files
 
-# Batches shrink, down to single rows, until a shard takes this many steps in an epoch.
-MIN_STEPS_PER_EPOCH = 200
-
 
 @dataclass(frozen=True)
 class NetworkTrainer:
-    """Settings for training fresh networks by Adam on binary cross-entropy."""
+    """Settings for training fresh networks by Adam on binary cross-entropy. They hold at every size."""
 
     epochs: int = 10
     seed: int = 1
     learning_rate: float = LEARNING_RATE
-    max_batch_rows: int = 256
-    max_shard_rows: int = MAX_SHARD_ROWS
+    batch_rows: int = 16
+    shard_rows: int = SHARD_ROWS
 
     def fit(self, vectors: DataFrame, key: str, inputs: Mapping[str, Sequence[str]]) -> Networks:
         """Train one network for each model of ``inputs``. One without rows keeps its starting weights."""
@@ -42,12 +40,12 @@ class NetworkTrainer:
         """The networks before training and after each epoch. An epoch uses every row once.
 
         With ``state_dir``, the state is stored after each epoch, and epochs found there are not run
-        again. The result is bit for bit that of an uninterrupted run.
+        again. The result is bit for bit that of an uninterrupted run. State from other rows is refused.
         """
         fresh = {name: Learner.start(Network.fresh(tuple(columns), self.seed)) for name, columns in inputs.items()}
-        with Shards(vectors, key, self.max_shard_rows) as shards:
+        with Shards(vectors, key, self.shard_rows) as shards:
             run = asdict(self) | {"epochs": None, "n_rows": shards.n_rows}
-            states = _EpochStates(vectors.sparkSession, state_dir, run) if state_dir else None
+            states = _EpochStates.of(vectors, key, state_dir, run) if state_dir else None
             history = [fresh]
             for epoch in range(1, self.epochs + 1):
                 learners = states.load(epoch, fresh) if states else None
@@ -59,7 +57,7 @@ class NetworkTrainer:
         return [_networks(learners) for learners in history]
 
     def _run_epoch(self, shards: Shards, learners: dict[str, Learner], epoch: int) -> dict[str, Learner]:
-        train = partial(_train_shard, learners, (self.seed, epoch), self.max_batch_rows, self.learning_rate)
+        train = partial(_train_shard, learners, (self.seed, epoch), self.batch_rows, self.learning_rate)
         totals = shards.sum(train)
         return learners | {
             name: Learner.from_vector(learners[name].network, total / shards.n_rows[name])
@@ -68,13 +66,12 @@ class NetworkTrainer:
 
 
 def _train_shard(
-    learners: dict[str, Learner], seed: tuple[int, int], max_batch_rows: int, learning_rate: float, shard: Shard
+    learners: dict[str, Learner], seed: tuple[int, int], batch_rows: int, learning_rate: float, shard: Shard
 ) -> np.ndarray:
     """The state after one pass over the shard in random order, weighted by its number of rows."""
     learner, n_rows = learners[shard.model_name], len(shard.targets)
     order = np.random.default_rng([*seed, shard.number]).permutation(n_rows)
-    batch_rows = min(max(n_rows // MIN_STEPS_PER_EPOCH, 1), max_batch_rows)
-    for batch in np.array_split(order, n_rows // batch_rows):
+    for batch in np.split(order, range(batch_rows, n_rows, batch_rows)):
         gradient = learner.network.gradient_sum(shard.features[batch], shard.targets[batch]) / len(batch)
         learner = learner.step(gradient, learning_rate)
     return learner.to_vector() * n_rows
@@ -82,21 +79,34 @@ def _train_shard(
 
 @dataclass(frozen=True)
 class _EpochStates:
-    """One small file per finished epoch. ``run`` guards against resuming with other settings or rows."""
+    """One small file per finished epoch, with what guards against resuming on other settings or rows.
+
+    ``run`` holds the settings and a hash of the keys and labels. ``projection`` is a randomly weighted sum of all
+    features, because recomputed features may differ in their last bits, which would change any hash.
+    """
 
     spark: SparkSession
     folder: str
     run: dict
+    projection: float
+
+    @classmethod
+    def of(cls, vectors: DataFrame, key: str, folder: str, settings: dict) -> "_EpochStates":
+        weighted = F.transform("features", lambda value, place: value * F.xxhash64("model_name", key, place) / 2.0**63)
+        row_sum = F.aggregate(weighted, F.lit(0.0), lambda total, value: total + value)
+        labels, projection = vectors.agg(F.bit_xor(F.xxhash64("model_name", key, "label")), F.sum(row_sum)).first()
+        return cls(vectors.sparkSession, folder, settings | {"labels": labels}, projection or 0.0)
 
     def save(self, epoch: int, learners: dict[str, Learner]) -> None:
         vectors = {name: learner.to_vector().tolist() for name, learner in learners.items()}
-        files.write_json(self.spark, self._path(epoch), {"run": self.run, "learners": vectors})
+        state = {"run": self.run, "projection": self.projection, "learners": vectors}
+        files.write_json(self.spark, self._path(epoch), state)
 
     def load(self, epoch: int, like: dict[str, Learner]) -> dict[str, Learner] | None:
         if not files.exists(self.spark, self._path(epoch)):
             return None
         state = files.read_json(self.spark, self._path(epoch))
-        if state["run"] != self.run:
+        if state["run"] != self.run or not np.isclose(state["projection"], self.projection, rtol=1e-9):
             raise ValueError(f"{self.folder} holds the state of another training run: {state['run']}")
         return {name: Learner.from_vector(like[name].network, np.array(state["learners"][name])) for name in like}
 

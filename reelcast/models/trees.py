@@ -26,8 +26,11 @@ class BoostedTrees:
     family = "trees"
 
     def score(self, vectors: DataFrame) -> DataFrame:
-        """Add ``probability``, taken for each row from the ensemble that ``model_name`` names."""
-        scored = [vectors.where(F.lit(False)).withColumn("probability", F.lit(None).cast("double"))]
+        """Add ``probability``, taken for each row from the ensemble that ``model_name`` names, which must exist."""
+        is_known = F.coalesce(F.col("model_name").isin(*self.by_name), F.lit(False))
+        complaint = F.raise_error(F.format_string("there are no trees named %s", "model_name"))
+        refused = vectors.where(F.when(is_known, False).otherwise(complaint))
+        scored = [refused.withColumn("probability", F.lit(None).cast("double"))]
         for name, model in self.by_name.items():
             rows = vectors.where(F.col("model_name") == name).withColumn("_vector", array_to_vector("features"))
             probability = vector_to_array("_probabilities")[1].alias("probability")

@@ -70,7 +70,7 @@ def test_extreme_inputs_give_probabilities_without_overflow():
 def test_shards_hold_every_row_once_and_sum_as_a_tree(spark, monkeypatch):
     monkeypatch.setattr(shards_module, "FAN_IN", 3)
     rows = example_rows(200)
-    with Shards(frame(spark, rows, VECTORS), "id", max_shard_rows=20) as shards:
+    with Shards(frame(spark, rows, VECTORS), "id", shard_rows=20) as shards:
         sums = shards.sum(
             lambda shard: np.append(shard.features.sum(axis=0), [shard.targets.sum(), len(shard.targets)])
         )
@@ -132,6 +132,23 @@ def test_resumed_training_repeats_no_epoch_and_ends_in_the_same_weights(spark, t
     assert len(passes) == 1 and before.items() < snapshot(tmp_path).items()
     with pytest.raises(ValueError, match="another training run"):
         replace(trainer, seed=2).fit_by_epoch(vectors, "id", INPUTS, str(tmp_path))
+    for change in ("features, label != (id = 7) AS label", "if(id = 7, reverse(features), features) AS features, label"):
+        changed = spark.sql(f"SELECT model_name, id, {change} FROM {{vectors}}", vectors=vectors)
+        with pytest.raises(ValueError, match="another training run"):
+            trainer.fit_by_epoch(changed, "id", INPUTS, str(tmp_path))
+
+
+def test_averaging_over_many_shards_still_learns(spark):
+    planes, unseen = ([row for row in example_rows(n, seed) if row[0] == "plane"] for n, seed in ((42_000, 0), (500, 9)))
+    trainer = NetworkTrainer(epochs=2, shard_rows=640)
+    scored = trainer.fit(frame(spark, planes, VECTORS), "id", INPUTS).score(frame(spark, unseen, VECTORS))
+    assert scored.selectExpr("avg(int(label = (probability >= 0.5)))").first()[0] > 0.8
+
+
+def test_trees_refuse_a_row_for_an_unknown_model(spark):
+    rows = frame(spark, example_rows(2), VECTORS)
+    with pytest.raises(Exception, match="no trees named plane"):
+        TreeTrainer(trees=1).fit(rows, "id", {"ring": INPUTS["ring"]}).score(rows).collect()
 
 
 @pytest.mark.parametrize("trainer", [NetworkTrainer(epochs=1), TreeTrainer(trees=2)], ids=["network", "trees"])
