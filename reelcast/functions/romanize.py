@@ -6,6 +6,7 @@ alphabet; the text itself is rewritten by ordinary Spark expressions.
 
 import unicodedata
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,17 @@ PLAIN_VOWELS = {"е": "e", "Е": "E", "ё": "yo", "Ё": "Yo"}
 MERGING_KANA = {"a": "ぁァ", "i": "ぃィ", "u": "ぅゥ", "e": "ぇェ", "o": "ぉォ", "ya": "ゃャ", "yu": "ゅュ", "yo": "ょョ"}
 DOUBLING_KANA = "っッ"
 
-_MERGE, _DOUBLE = "\x01", "\x02"
+_MERGE, _DOUBLE, _CAPITALS = "\x01", "\x02", "\x03"
 
 # Spaces keep the syllables of Chinese characters apart, and the Greek pair omicron upsilon reads "ou".
-_BEFORE_SPELLING = ((r"(\p{IsHan})(?=\p{IsHan})", "$1 "), ("(?<=[οΟ])[υύ]", "u"), ("(?<=Ο)Υ", "U"))
+# Runs of capitals are marked at both ends, so that "Zh" in them can become "ZH".
+_BEFORE_SPELLING = (
+    (r"(\p{IsHan})(?=\p{IsHan})", "$1 "),
+    (_CAPITALS, ""),
+    (r"[\p{Lu}&&\P{IsLatin}](?:\p{M}*+[\p{Lu}&&\P{IsLatin}](?!\p{Ll}))++", f"{_CAPITALS}$0{_CAPITALS}"),
+    ("(?<=[οΟ])[υύ]", "u"),
+    ("(?<=Ο)[ΥΎ]", "U"),
+)
 
 # Applied in order: shi + ya gives sha, ki + ya gives kya, small tsu + to gives tto.
 _AFTER_SPELLING = (
@@ -38,16 +46,32 @@ _AFTER_SPELLING = (
 
 
 def roman_spellings(spark: SparkSession, alphabet: Iterable[str]) -> dict[str, str]:
-    """The ASCII spelling of each character. Latin letters are spelled as in ``fold_to_ascii``."""
+    """The ASCII spelling of each character and of those they compose to. Latin letters are just folded."""
     known = folding_table() | PLAIN_VOWELS | dict.fromkeys(DOUBLING_KANA, _DOUBLE)
     known |= {kana: _MERGE + sound for sound, forms in MERGING_KANA.items() for kana in forms}
-    characters = sorted(alphabet)
+    characters = sorted(_with_compositions(set(alphabet)))
     transliterator = getattr(spark._jvm, "com.ibm.icu.text.Transliterator").getInstance(ICU_RULES)
     answers = transliterator.transliterate("\n".join(characters)).split("\n")
     pairs = zip(characters, answers, strict=bool(characters))
     return {character: known.get(character) or _tidy(character, answer) for character, answer in pairs}
 
 
+@cache
+def _compositions() -> dict[str, str]:
+    """The character that Unicode has for a letter and a mark. Latin letters lose their marks in either form."""
+    decompositions = ((chr(point), unicodedata.decomposition(chr(point)).split()) for point in range(0x370, 0x20000))
+    return {
+        "".join(chr(int(part, 16)) for part in parts): character
+        for character, parts in decompositions
+        if len(parts) == 2 and not parts[0].startswith("<") and not unicodedata.name(character).startswith("LATIN")
+    }
+
+
+def _with_compositions(characters: set[str]) -> set[str]:
+    composed = {character for pair, character in _compositions().items() if characters.issuperset(pair)}
+    return characters if composed <= characters else _with_compositions(characters | composed)
+
+
 def _tidy(character: str, answer: str) -> str:
     spelling = answer.encode("ascii", "ignore").decode()
     if character.isalpha():
@@ -60,10 +84,30 @@ def _tidy(character: str, answer: str) -> str:
 
 def romanize(text: Column, spellings: Mapping[str, str]) -> Column:
     """Rewrite text with :func:`roman_spellings`. Characters without a reading, such as emoji, are dropped."""
-    spelled = _rewrite(respell(_rewrite(text, _BEFORE_SPELLING), spellings), _AFTER_SPELLING)
+    prepared = _rewrite(_compose(text, set(spellings)), _BEFORE_SPELLING)
+    runs = F.split(_rewrite(respell(prepared, spellings), _AFTER_SPELLING), _CAPITALS)
+    spelled = F.array_join(F.transform(runs, lambda run, place: F.when(place % 2 == 1, F.upper(run)).otherwise(run)), "")
     return F.when(is_ascii(text), text).otherwise(spelled)
 
 
+def _compose(text: Column, alphabet: set[str]) -> Column:
+    """Join letters with their marks, which can change the sound: "ha" with a small ring is "pa"."""
+    pairs = {pair: character for pair, character in _compositions().items() if alphabet.issuperset(pair)}
+    if not pairs:
+        return text
+    composed = F.str_to_map(F.lit(",".join(f"{pair}:{character}" for pair, character in pairs.items())))
+
+    def append(letter: Column, mark: Column) -> Column:
+        joined = F.try_element_at(composed, F.concat(F.right(letter, F.lit(1)), mark))
+        return F.coalesce(F.concat(F.left(letter, F.length(letter) - 1), joined), F.concat(letter, mark))
+
+    def compose(piece: Column) -> Column:
+        return F.when(piece.rlike(r"\p{M}"), F.aggregate(F.split(piece, ""), F.lit(""), append)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(text, F.lit(r"\P{M}?\p{M}++|(?:\P{M}(?!\p{M}))++"), 0)
+    return F.array_join(F.transform(pieces, compose), "")
+
+
 def _rewrite(text: Column, rules: Iterable[tuple[str, str]]) -> Column:
     for pattern, replacement in rules:
         text = F.regexp_replace(text, pattern, replacement)

@@ -64,7 +64,7 @@ def test_calendar_fields_are_in_utc(spark):
     assert apply(spark, times.utc_month, moments, "timestamp") == [date(2019, 12, 1), date(1969, 12, 1), None]
 
 
-def test_seconds_beyond_the_calendar_give_no_time(spark):
+def test_seconds_beyond_any_timestamp_give_no_time(spark):
     check(spark, times.from_epoch_seconds, {60: datetime(1970, 1, 1, 0, 1, tzinfo=UTC), 10**17: None}, "bigint")
 
 
@@ -103,6 +103,12 @@ def test_romanizing_keeps_the_letters_of_other_scripts(spark):
     cases = {
         "Жуков и Щукин": "Zhukov i Shchukin",
         "Привет": "Privet",
+        "ЖУКОВ, Ж. и ЁЖ": "ZHUKOV, Zh. i YOZH",
+        **{
+            unicodedata.normalize(form, word): spelled
+            for word, spelled in {"パン": "pan", "Война": "Voyna", "ΘΆΛΑΣΣΑ": "THALASSA", "한국": "hangug"}.items()
+            for form in ("NFC", "NFD")
+        },
         "Θάλασσα": "Thalassa",
         "Μουσείο": "Mouseio",
         "नमस्ते": "namaste",
