@@ -7,12 +7,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelcast.models.storage import load_models
 from reelcast.models.training import NetworkTrainer
 from reelcast.models.trees import TreeTrainer
 from reelcast.plans import (
     credits,
     deliveries,
+    discovery,
+    extensions,
     features,
     ingest,
     quality,
@@ -30,6 +31,7 @@ from reelcast.streaming import titles as title_streams
 
 _JOB_MODULES = (
     ingest,
+    discovery,
     deliveries,
     quality,
     titles,
@@ -39,6 +41,7 @@ _JOB_MODULES = (
     vectors,
     training,
     scoring,
+    extensions,
     runs,
     rating_streams,
     title_streams,
@@ -78,8 +81,10 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("features", parents=[output, names], help="stage 2: raw tables to features")
     commands.add_parser("train", parents=[output, family], help="stage 3: features to models")
     commands.add_parser("score", parents=[output], help="stage 4: features and models to label files")
-    rescoring = commands.add_parser("score-delivery", parents=[delivery, output, names], help="label without training")
+    rescoring = commands.add_parser("score-delivery", parents=[delivery, output], help="label without training")
     rescoring.add_argument("--models", required=True, help="the models folder of an earlier run")
+    query = commands.add_parser("sql", parents=[output], help="query the raw tables of an ingest by name")
+    query.add_argument("query", help="the text of the query")
     job = commands.add_parser("job", help="one ready-made job on a folder of Parquet tables")
     job.add_argument("name", choices=ready_made_jobs(), metavar="name", help="see the command 'jobs'")
     job.add_argument("--tables", required=True, help="the folder of raw tables")
@@ -118,8 +123,9 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | No
         case "score":
             return run.score()
         case "score-delivery":
-            models, reading = load_models(spark, options.models), _reading(options)
-            return runs.score_delivery(spark, options.input, models, options.output, options.romanize, **reading)
+            return runs.score_delivery(spark, options.input, options.models, options.output, **_reading(options))
+        case "sql":
+            return discovery.query_layer(spark, f"{options.output}/raw", options.query)
     return None
 
 

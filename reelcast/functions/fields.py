@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "null")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_PART = r'"((?:[^"]++|"")*+)"?'
-_CSV_FIELD = rf",((?:{_QUOTED_PART})?+[^,]*+)"
-_QUOTED_FIELD = rf"(?s)\A{_QUOTED_PART}(.*)"
+_CSV_FIELD = r',(?:"((?:[^"]++|"")*+)"?)?+([^,]*+)'
 
 
 def split_csv(line: Column) -> Column:
@@ -24,14 +22,11 @@ def split_csv(line: Column) -> Column:
     Double quotes protect commas, a doubled quote inside them is one quote, and an unclosed quote
     ends with the line. Backslashes and white space are ordinary characters.
     """
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
-    return F.when(line.contains('"'), F.transform(with_quotes, _unquote)).otherwise(F.split(line, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    # No line holds a line feed, so one can mark where the quoted (Q) and plain (P) part of each field start.
+    # Unlike an array function, these replacements stay inside Spark's generated code.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), _CSV_FIELD, "\nQ$1\nP$2")
+    unquoted = F.regexp_replace(marked, r'\A\nQ|\nP([^\n]*+)|(")"', "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\nQ")).otherwise(F.split(line, ","))
 
 
 def split_plain(line: Column, delimiter: str) -> Column:

@@ -1,6 +1,22 @@
 """Column and table names that come from data or from callers."""
 
+from collections.abc import Iterable
+from itertools import chain, count
+
+# The entry of a stored column's metadata that says what the delivered files call it.
+DELIVERED_NAME = "delivered_name"
+
 
 def quoted(name: str) -> str:
     """The name as an identifier, in which dots and other punctuation mean nothing."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Names that a table can have side by side. One that is empty, or taken in any case, gains a number."""
+    used, distinct = {name.lower() for name in taken} | {""}, []
+    for name in names:
+        variants = chain([name], (f"{name}_{number}" for number in count(2)))
+        distinct.append(next(variant for variant in variants if variant.lower() not in used))
+        used.add(distinct[-1].lower())
+    return distinct

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-# Seconds since 1970 at the start of year 1 and the end of year 9999.
-FIRST_SECOND = -62_135_596_800
-LAST_SECOND = 253_402_300_799
+# A timestamp is a 64-bit count of microseconds since 1970.
+MAX_SECONDS = 2**63 // 10**6
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The timestamp of a count of seconds since 1970; null outside the years 1 to 9999."""
-    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
+    """The timestamp of a count of seconds since 1970; null only if no timestamp can hold it."""
+    return F.when(seconds.between(-MAX_SECONDS, MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
 def utc_date(moment: Column) -> Column:

@@ -13,12 +13,21 @@ Models = Networks | BoostedTrees
 _FAMILIES = {family.family: family for family in (Networks, BoostedTrees)}
 
 
-def save_models(spark: SparkSession, models: Models, model_dir: str, **notes: Any) -> None:
-    """Replace the models in a folder, all at once, so that a reader never mixes two trainings."""
-    with VersionedFolder(spark, model_dir).publish(family=models.family, inputs=models.inputs, **notes) as saved:
+def save_models(spark: SparkSession, models: Models, model_dir: str, cleaning: str = "fold", **notes: Any) -> None:
+    """Replace the models in a folder, all at once, so that a reader never mixes two trainings.
+
+    ``cleaning`` names how the titles behind their inputs were cleaned, so that scoring can do the same.
+    """
+    notes |= {"family": models.family, "inputs": models.inputs, "cleaning": cleaning}
+    with VersionedFolder(spark, model_dir).publish(**notes) as saved:
         models.save(spark, saved.path)
 
 
+def saved_cleaning(spark: SparkSession, model_dir: str) -> str:
+    """The cleaning of titles that the models last saved in a folder expect."""
+    return VersionedFolder(spark, model_dir).current().notes["cleaning"]
+
+
 def load_models(spark: SparkSession, model_dir: str) -> Models:
     """The models last saved in a folder, of whichever family."""
     saved = VersionedFolder(spark, model_dir).current()

@@ -42,7 +42,8 @@ def python_cleaner(function: Callable[[Any], Any], result_type: str) -> Cleaner:
 
 def fit_fill_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> GroupStatistics:
     """The mean of each column's present values per group, all in one pass."""
-    means = [F.avg(column).alias(column + _FILL_SUFFIX) for column in columns]
+    # Rounding must not put the mean of equal values beside them, or a constant column would come to vary.
+    means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)).alias(name + _FILL_SUFFIX) for name in columns]
     return GroupStatistics(rows.groupBy(*by).agg(*means), by)
 
 

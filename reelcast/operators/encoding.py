@@ -5,6 +5,7 @@ own category, and null is a category like any other.
 """
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,14 @@ def category_totals(rows: DataFrame, category: Sequence[str], target: str, by: S
 
 
 def linked_category_totals(
-    links: DataFrame, entities: DataFrame, *, key: str, category: str, target: str, by: Sequence[str], link_id: str
+    links: DataFrame, linked: DataFrame, *, category: str, target: str, by: Sequence[str]
 ) -> DataFrame:
-    """Totals for a many-to-many category, such as the writers of titles.
+    """Totals for a many-to-many category, such as the writers of titles. ``linked`` joins links to entities.
 
     Each group sees every link. A link's target is known if it leads to an entity of that group whose
     target is known; all others, also those to other groups or to nothing, count as missing. So the
     links are counted once and joined once, instead of being copied for each group.
     """
-    linked = join_skewed(links, entities.select(key, *by, target), [key], "inner", spread_by=[link_id])
     known = linked.groupBy(*by, category).agg(*count_and_total(target))
     all_links = links.groupBy(category).agg(F.count("*").alias("n_rows"))
     return join_null_safe(known, all_links, [category], "inner")
@@ -46,6 +46,12 @@ class TargetEncoding:
         overall_mean = F.try_divide(F.sum("total"), F.sum("n_values"))
         self.fill_values = GroupStatistics(totals.groupBy(*by).agg(overall_mean.alias("_fill")), by)
 
+    def limited_to(self, totals: DataFrame) -> "TargetEncoding":
+        """The same encoding, overall means included, for rows whose categories are among some of its totals."""
+        limited = copy(self)
+        limited.totals = totals
+        return limited
+
     def encode(self, rows: DataFrame, name: str, *, row_id: str) -> DataFrame:
         """Add the encoding as ``name`` to the rows that it was learned from."""
         return self._look_up(rows, row_id, self.totals).withColumn(name, _encoded()).drop(*_HELPER_COLUMNS)

@@ -4,15 +4,17 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcast.functions.names import quoted
 
-def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of a query in which each of ``tables`` can be used under its name.
+
+def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], columns: Sequence[str] = ()) -> DataFrame:
+    """The ``columns``, by default all, of a query in which each of ``tables`` can be used under its name.
 
     The names exist for this one query, so they neither disturb nor depend on the session's views.
     """
     text = sql.strip().removesuffix(";")
     if tables:
-        definitions = ", ".join(f"`{name}` AS (SELECT * FROM {{table_{place}}})" for place, name in enumerate(tables))
+        definitions = ", ".join(f"{quoted(name)} AS (FROM {{table_{place}}})" for place, name in enumerate(tables))
         escaped = text.replace("{", "{{").replace("}", "}}")
         text = f"WITH {definitions} SELECT * FROM (\n{escaped}\n)"
     result = spark.sql(text, **{f"table_{place}": rows for place, rows in enumerate(tables.values())})
@@ -21,4 +23,4 @@ def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame], colu
     missing = [column for column in columns if column.lower() not in returned]
     if missing:
         raise ValueError(f"the query must return {missing}, but it returns {result.columns}")
-    return result.select(*columns)
+    return result.select(*columns) if columns else result

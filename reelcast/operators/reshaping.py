@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_PIVOT_WIDTH = 256
-
 
 def pivot_places(rows: DataFrame, *, key: Sequence[str], place: str, value: str, prefix: str, width: int) -> DataFrame:
     """Spread each key's values over the columns ``prefix1`` to ``prefix<width>``, padded with null.

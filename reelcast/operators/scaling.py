@@ -15,13 +15,19 @@ _MEAN, _DEVIATION = "_mean", "_deviation"
 _SCALED = "nvl2(`{0}`, coalesce(try_divide(`{0}` - `{0}_mean`, `{0}_deviation`), 0), NULL)"
 
 
-def fit_scaler(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> GroupStatistics:
-    """Mean and population deviation of each column's non-null values; no deviation for a constant one."""
+def fit_scaler(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), computed_means: Sequence[str] = ()
+) -> GroupStatistics:
+    """Mean and population deviation of each column's non-null values; no deviation if they are all equal.
+
+    Values compare exactly, except in ``computed_means``, whose last bits depend on the order of summation.
+    """
     statistics = []
     for column in columns:
         value = F.col(column)
         statistics.append(F.avg(value).alias(column + _MEAN))
-        statistics.append(F.when(varies(value), F.stddev_pop(value)).alias(column + _DEVIATION))
+        is_varying = varies(value) if column in computed_means else F.min(value) < F.max(value)
+        statistics.append(F.when(is_varying, F.stddev_pop(value)).alias(column + _DEVIATION))
     return GroupStatistics(rows.groupBy(*by).agg(*statistics), by)
 
 
@@ -32,6 +38,8 @@ def apply_scaler(rows: DataFrame, scaler: GroupStatistics) -> DataFrame:
     return scaler.attach(rows).withColumns(scaled).drop(*scaler.value_columns)
 
 
-def standardize(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def standardize(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str] = (), computed_means: Sequence[str] = ()
+) -> DataFrame:
     """Scale the columns with the statistics of each row's own group."""
-    return apply_scaler(rows, fit_scaler(rows, columns, by))
+    return apply_scaler(rows, fit_scaler(rows, columns, by, computed_means))

@@ -15,14 +15,14 @@ from reelcast.concurrency import run_together
 from reelcast.operators.encoding import TargetEncoding, category_totals, fit_target_encoding, linked_category_totals
 from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import first_per_key, number_by_sequence
-from reelcast.operators.reshaping import MAX_PIVOT_WIDTH, pivot_places, places_as_list
+from reelcast.operators.reshaping import pivot_places
 from reelcast.plans.titles import with_row_pos
 from reelcast.sources.catalog import SCORED_SPLITS, TRAIN, Catalog
 from reelcast.sources.csv_exports import read_exports, write_exports
 from reelcast.sources.feature_store import FeatureStore
 from reelcast.sources.ordered import in_file_order
-from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import materialize, store, store_by_split
+from reelcast.sources.scratch import output_folder, scratch_scope
+from reelcast.sources.tables import MAX_COLUMNS, materialize, store, store_by_split
 from reelcast.sources.versions import VersionedFolder
 
 
@@ -46,9 +46,9 @@ def with_director(titles: DataFrame, directing: DataFrame) -> DataFrame:
     return titles.join(first_directors(directing), "tconst", "left")
 
 
-def fit_director_encoding(titles: DataFrame, directing: DataFrame) -> TargetEncoding:
-    """Learn the mean vote count of each split's titles per first director."""
-    return fit_target_encoding(with_director(titles, directing), ["director"], "num_votes", by=["split"])
+def fit_director_encoding(titles: DataFrame, votes: str = "num_votes") -> TargetEncoding:
+    """Learn the mean vote count per split and first director, from titles that have theirs."""
+    return fit_target_encoding(titles, ["director"], votes, by=["split"])
 
 
 def encode_directors(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
@@ -56,12 +56,16 @@ def encode_directors(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
     return encoding.encode(titles, "directors", row_id="tconst")
 
 
-def fit_writer_encoding(titles: DataFrame, writing: DataFrame) -> TargetEncoding:
-    """Learn, for each split, the mean vote count over each writer's credits."""
+def fit_writer_encoding(titles: DataFrame, writing: DataFrame, votes: str = "num_votes") -> TargetEncoding:
+    """Learn, for each split, the mean vote count over each writer's credits.
+
+    Titles that already have their ``n_writers`` spare the search for long lists a scan of the credits.
+    """
     credits = writing.withColumnRenamed("movie", "tconst")
-    totals = linked_category_totals(
-        credits, titles, key="tconst", category="writer", target="num_votes", by=["split"], link_id="credit_pos"
-    )
+    counts = titles.selectExpr("tconst", "n_writers AS n_rows") if "n_writers" in titles.columns else None
+    entities = titles.select("tconst", "split", votes)
+    linked = join_skewed(credits, entities, ["tconst"], "inner", spread_by=["credit_pos"], key_counts=counts)
+    totals = linked_category_totals(credits, linked, category="writer", target=votes, by=["split"])
     return TargetEncoding(materialize(totals, "encoding"), ["writer"], by=["split"])
 
 
@@ -74,8 +78,9 @@ def encode_writers(titles: DataFrame, encoding: TargetEncoding) -> DataFrame:
 
 
 def directors_of(titles: DataFrame, directing: DataFrame) -> DataFrame:
-    """The titles with their ``directors`` feature."""
-    return encode_directors(with_director(titles, directing), fit_director_encoding(titles, directing))
+    """The titles' keys and splits with their first ``director`` and the ``directors`` feature."""
+    directed = materialize(with_director(titles.select("tconst", "split", "num_votes"), directing), "directed")
+    return encode_directors(directed, fit_director_encoding(directed))
 
 
 def writers_of(titles: DataFrame, writing: DataFrame) -> DataFrame:
@@ -100,13 +105,15 @@ def _exported(titles: DataFrame, feature: str, output_dir: str | None) -> DataFr
 def director_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each title's first director by that director's mean vote count in the split; export as CSV."""
     catalog = Catalog(spark, data_dir)
-    return _exported(directors_of(catalog.titles, catalog.directing), "directors", output_dir)
+    with scratch_scope(spark):
+        return _exported(directors_of(catalog.titles, catalog.directing), "directors", output_dir)
 
 
 def writer_feature(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode each title's first writer by the mean vote count over all their credits; export as CSV."""
     catalog = Catalog(spark, data_dir)
-    return _exported(writers_of(catalog.titles, catalog.writing), "writers", output_dir)
+    with scratch_scope(spark):
+        return _exported(writers_of(catalog.titles, catalog.writing), "writers", output_dir)
 
 
 def feature_csv_handoff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,12 +146,12 @@ def number_writer_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_writer_encodings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_width: int = MAX_PIVOT_WIDTH
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_width: int | None = None
 ) -> DataFrame:
     """Store the encodings of all of a title's writers, in one column for each place in its list.
 
-    The table is as wide as the longest list; past ``max_width`` columns a list continues on further
-    rows. The result shows the first three places and all later ones as an array.
+    The table is as wide as the longest list. Only if the caller gives a ``max_width`` does a longer list
+    continue on further rows. The result shows the first three places and all later ones as an array.
     """
     catalog = Catalog(spark, data_dir)
     encoding, slotted = run_together(
@@ -156,9 +163,13 @@ def pivot_writer_encodings(
     places = materialize(encoded.select("tconst", "split", "slot", "encoding"), "places")
 
     longest = places.agg(F.max("slot")).first()[0] or 1
-    width = min(longest, max_width)
+    width = min(longest, max_width or longest)
+    if width > MAX_COLUMNS:
+        raise ValueError(f"Spark cannot plan {width} columns; pass max_width to continue long lists on further rows")
     wide = pivot_places(places, key=["tconst", "split"], place="slot", value="encoding", prefix="writer", width=width)
-    lists = places_as_list(store_by_split(wide, output_dir, "writer_encodings"), "writers", paged=longest > width)
+    store_by_split(wide, output_dir, "writer_encodings")
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "encoding")))["encoding"]
+    lists = places.groupBy("tconst", "split").agg(in_order.alias("writers"))
     return lists.selectExpr(
         "tconst",
         "split",

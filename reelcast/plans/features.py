@@ -1,5 +1,6 @@
 """The feature stage: from the raw tables to the feature store and the table of model inputs."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -7,24 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
+from reelcast.functions.numbers import nan_to_null
 from reelcast.operators.cleaning import fill_missing, fit_fill_values
 from reelcast.operators.encoding import TargetEncoding
 from reelcast.operators.joins import GroupStatistics, join_features
 from reelcast.plans import credits
 from reelcast.plans.ratings import choose_rating, with_ratings
-from reelcast.plans.titles import NUMERIC_COLUMNS, fold_names, parsed_numbers, with_renamed, with_row_pos
+from reelcast.plans.titles import (
+    FOLD,
+    NAME_COLUMNS,
+    NUMERIC_COLUMNS,
+    fold_names,
+    for_cleaning,
+    parsed_numbers,
+    with_renamed,
+    with_row_pos,
+)
 from reelcast.sources.catalog import TRAIN, Catalog
 from reelcast.sources.feature_store import FeatureStore, feature_values
-from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import StoredTable, materialize, store, store_by_split, union_all
+from reelcast.sources.scratch import output_folder, scratch_scope
+from reelcast.sources.tables import StoredTable, materialize
 
 # The model inputs, in the order in which the models take them.
 INPUTS = ("directors", "end_year", "rating", "num_votes", "runtime_minutes", "start_year", "writers", "renamed")
 INPUT_TABLE_COLUMNS = ("tconst", "split", "row_pos", *INPUTS, "label")
-INPUT_TABLE_SCHEMA = (
-    "tconst string, split string, row_pos bigint, directors double, end_year double, rating double, "
-    "num_votes double, runtime_minutes double, start_year double, writers double, renamed int, label boolean"
-)
+# The inputs that are means, and so exact only up to the order of summation.
+MEAN_INPUTS = ("directors", "rating", "writers")
 
 # The names of the features in the store, with the columns that they hold.
 NUMBER_FEATURES = {
@@ -51,30 +60,14 @@ class Lookups:
     writers: TargetEncoding
 
     @classmethod
-    def fit(cls, catalog: Catalog) -> "Lookups":
-        """Learn the three lookups side by side."""
-        titles = catalog.titles
+    def fit(cls, gathered: DataFrame, writing: DataFrame) -> "Lookups":
+        """Learn the three lookups side by side, from stored rows like those of :func:`gather_titles`."""
         fits = [
-            lambda: fit_fill_values(titles.withColumns(parsed_numbers()), NUMERIC_COLUMNS, by=["split"]),
-            lambda: credits.fit_director_encoding(titles, catalog.directing),
-            lambda: credits.fit_writer_encoding(titles, catalog.writing),
-        ]
-        return cls(*run_together(catalog.spark, fits))
-
-    def save(self, folder: str) -> None:
-        """Store the lookups as three tables."""
-        tables = {"fills": self.fill_values.rows, "directors": self.directors.totals, "writers": self.writers.totals}
-        run_together(tables["fills"].sparkSession, (partial(store, tables[name], folder, name) for name in tables))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Lookups":
-        """Read what :meth:`save` stored."""
-        loads = [
-            lambda: GroupStatistics(StoredTable(spark, f"{folder}/fills").read(), by=["split"]),
-            lambda: TargetEncoding(StoredTable(spark, f"{folder}/directors").read(), ["director"], by=["split"]),
-            lambda: TargetEncoding(StoredTable(spark, f"{folder}/writers").read(), ["writer"], by=["split"]),
+            lambda: fit_fill_values(gathered, NUMERIC_COLUMNS, by=["split"]),
+            lambda: credits.fit_director_encoding(gathered, "exact_votes"),
+            lambda: credits.fit_writer_encoding(gathered, writing, "exact_votes"),
         ]
-        return cls(*run_together(spark, loads))
+        return cls(*run_together(gathered.sparkSession, fits))
 
     def apply(self, gathered: DataFrame) -> DataFrame:
         """Fill the numbers and encode the credits of the rows of :func:`gather_titles`."""
@@ -83,30 +76,39 @@ class Lookups:
 
 
 def own_features(titles: DataFrame) -> DataFrame:
-    """Parse the numbers, fold the names, add ``renamed`` and hide labels outside train. Works on streams too."""
-    label = F.when(F.col("split") == TRAIN, F.col("label"))
-    return with_renamed(fold_names(titles)).withColumns(parsed_numbers() | {"label": label})
+    """Parse the numbers, fold the names, add ``renamed`` and hide labels outside train.
+
+    The encodings average the votes as they were before truncation, which stay in ``exact_votes``.
+    """
+    kept = {"label": F.when(F.col("split") == TRAIN, F.col("label")), "exact_votes": F.col("num_votes")}
+    return with_renamed(fold_names(titles)).withColumns(parsed_numbers() | kept)
 
 
-def gather_titles(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
-    """All that a title has by itself: own columns, ``row_pos``, ratings and first credits.
+def gather_titles(catalog: Catalog, *, positions: bool = True, ratings: bool = True, names: bool = False) -> DataFrame:
+    """All that a title has by itself, stored once: own columns, ``row_pos``, ratings and first credits.
 
     All joins share one shuffle of the titles. Jobs that need no ``row_pos`` or no ratings switch
     them off, which saves another shuffle or the scan of the largest tables; ``rating`` is then null.
+    The folded names, which are most of a row, come along only on request.
     """
     rows = own_features(catalog.titles)
+    if not names:
+        rows = rows.drop(*NAME_COLUMNS)
     if positions:
         rows = with_row_pos(rows)
     rows = with_ratings(rows, catalog) if ratings else rows.withColumn("rating", F.lit(None).cast("double"))
     first_credits = [credits.first_directors(catalog.directing), credits.first_writers(catalog.writing)]
-    return join_features(rows, "tconst", optional=first_credits)
+    return materialize(join_features(rows, "tconst", optional=first_credits), "titles")
+
+
+def with_lookups(gathered: DataFrame, catalog: Catalog) -> DataFrame:
+    """Every feature but the names. Fill values and encodings come from each title's own split."""
+    return Lookups.fit(gathered, catalog.writing).apply(gathered.drop(*NAME_COLUMNS))
 
 
 def title_features(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
-    """One wide row per title with every feature. Fill values and encodings come from its own split."""
-    gather = partial(gather_titles, catalog, positions=positions, ratings=ratings)
-    lookups, gathered = run_together(catalog.spark, [partial(Lookups.fit, catalog), gather])
-    return lookups.apply(gathered)
+    """One row per title with all its numeric features."""
+    return with_lookups(gather_titles(catalog, positions=positions, ratings=ratings), catalog)
 
 
 def inputs_of(catalog: Catalog, *, positions: bool = True, ratings: bool = True) -> DataFrame:
@@ -116,76 +118,96 @@ def inputs_of(catalog: Catalog, *, positions: bool = True, ratings: bool = True)
     return materialize(features.select(columns), "inputs")
 
 
-def write_feature_store(features: DataFrame, output_dir: str) -> FeatureStore:
+def write_feature_store(numbers: DataFrame, names: DataFrame, output_dir: str, cleaning: str = FOLD) -> FeatureStore:
     """Replace the feature store by one table per split and feature; every row keeps its ``row_pos``."""
-    values = feature_values(
-        features,
-        ids=["split", "tconst", "row_pos"],
-        numbers={name: F.col(column) for name, column in NUMBER_FEATURES.items()},
-        texts={name: F.col(column) for name, column in TEXT_FEATURES.items()},
-        only_where={
-            "mtRatings": F.isnotnull("n_mt"),
-            "mlRatings": F.isnotnull("n_ml"),
-            "label": F.col("split") == TRAIN,
-        },
+    ids = ["split", "tconst", "row_pos"]
+    only_where = {"mtRatings": F.isnotnull("n_mt"), "mlRatings": F.isnotnull("n_ml"), "label": F.col("split") == TRAIN}
+    number_columns = {name: F.col(column) for name, column in NUMBER_FEATURES.items()}
+    text_columns = {name: F.col(column) for name, column in TEXT_FEATURES.items()}
+    return FeatureStore.build(
+        feature_values(numbers, ids, number_columns, {}, only_where).union(feature_values(names, ids, {}, text_columns)),
+        f"{output_dir}/feature_store",
+        key="tconst",
+        text_features=TEXT_FEATURES,
+        in_every_split=(NUMBER_FEATURES | TEXT_FEATURES).keys() - {"label"},
+        cleaning=cleaning,
     )
-    common = (NUMBER_FEATURES | TEXT_FEATURES).keys() - {"label"}
-    path = f"{output_dir}/feature_store"
-    return FeatureStore.build(values, path, key="tconst", text_features=TEXT_FEATURES, in_every_split=common)
 
 
-def write_model_inputs(features: DataFrame, output_dir: str | None) -> DataFrame:
+def model_inputs_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    """The table of model inputs in a folder. Its notes say by which ``cleaning`` it was built."""
+    return StoredTable(spark, f"{output_dir}/model_inputs", partition_by=["split"])
+
+
+def write_model_inputs(features: DataFrame, output_dir: str, cleaning: str = FOLD) -> DataFrame:
     """Replace the table of model inputs and return it as stored."""
-    return store_by_split(features.select(*INPUT_TABLE_COLUMNS), output_dir, "model_inputs")
+    table = model_inputs_table(features.sparkSession, output_dir)
+    return table.replace(features.select(*INPUT_TABLE_COLUMNS), cleaning=cleaning)
 
 
 def read_model_inputs(spark: SparkSession, output_dir: str) -> DataFrame:
     """The table that :func:`write_model_inputs` last wrote to a folder."""
-    return StoredTable(spark, f"{output_dir}/model_inputs").read()
+    return model_inputs_table(spark, output_dir).read()
 
 
-def build_features(catalog: Catalog, output_dir: str) -> None:
+def build_features(catalog: Catalog, output_dir: str, cleaning: str = FOLD) -> None:
     """The whole stage: compute the features once, and write both the store and the model inputs."""
-    features = materialize(title_features(catalog), "features")
-    writers = (write_feature_store, write_model_inputs)
-    run_together(catalog.spark, (partial(write, features, output_dir) for write in writers))
+    with scratch_scope(catalog.spark):
+        gathered = gather_titles(for_cleaning(catalog, cleaning), names=True)
+        numbers = materialize(with_lookups(gathered, catalog), "features")
+        writers = (partial(write_feature_store, numbers, gathered), partial(write_model_inputs, numbers))
+        run_together(catalog.spark, (partial(write, output_dir, cleaning) for write in writers))
 
 
-def assemble_splits(stored: FeatureStore, anchor: str = ANCHOR_FEATURE, *anchor_columns: str) -> list[DataFrame]:
-    """One wide table for each split of a store, under the column names that the jobs use.
+def build_store(catalog: Catalog, output_dir: str) -> FeatureStore:
+    """Compute the features and write only the store."""
+    with scratch_scope(catalog.spark):
+        gathered = gather_titles(catalog, names=True)
+        return write_feature_store(with_lookups(gathered, catalog), gathered, output_dir)
 
-    A standard feature for which a split has no table comes out as a column of nulls.
+
+def assemble_features(
+    stored: FeatureStore, *anchor_columns: str, anchor: str = ANCHOR_FEATURE, splits: Sequence[str] | None = None
+) -> DataFrame:
+    """One wide table of those splits, by default all, that have the anchor, under the column names that the jobs use.
+
+    A standard feature that the store has no table for comes out as a column of nulls.
     """
-    assembled = []
-    for split in stored.splits():
-        wide = stored.assemble(split, anchor, *anchor_columns).withColumnsRenamed(NUMBER_FEATURES | TEXT_FEATURES)
-        absent = [column for column in NUMBER_FEATURES.values() if column not in wide.columns]
-        assembled.append(wide.withColumns(dict.fromkeys(absent, F.lit(None).cast("double"))))
-    return assembled
+    anchored = [split for split in splits or stored.splits() if anchor in stored.features(split)]
+    wide = stored.assemble(anchored, anchor, *anchor_columns).withColumnsRenamed(NUMBER_FEATURES | TEXT_FEATURES)
+    absent = [column for column in NUMBER_FEATURES.values() if column not in wide.columns]
+    return wide.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+
+
+def input_names(stored: FeatureStore, splits: Sequence[str]) -> tuple[str, ...]:
+    """``INPUTS``, followed by the added numeric features that none of these splits lacks."""
+    added = stored.types.keys() - NUMBER_FEATURES.keys() - set(stored.text_features)
+    return (*INPUTS, *sorted(added.intersection(*filter(None, map(stored.features, splits)))))
 
 
-def inputs_from_store(stored: FeatureStore) -> DataFrame:
-    """The model inputs of all splits, joined together from the stored feature tables alone."""
-    splits = (with_renamed(choose_rating(wide)) for wide in assemble_splits(stored, ANCHOR_FEATURE, "row_pos"))
-    inputs = (wide.withColumn("label", F.col("label") == 1).select(*INPUT_TABLE_COLUMNS) for wide in splits)
-    return union_all(stored.values.sparkSession, INPUT_TABLE_SCHEMA, inputs)
+def inputs_from_store(stored: FeatureStore, splits: Sequence[str] | None = None) -> DataFrame:
+    """The model inputs of some splits or all, added ones included, from the stored feature tables alone."""
+    wide = with_renamed(choose_rating(assemble_features(stored, "row_pos", splits=splits)))
+    added = input_names(stored, splits or stored.splits())[len(INPUTS) :]
+    numbers = (nan_to_null(F.col(name).cast("double")).alias(name) for name in added)
+    return wide.withColumn("label", F.col("label").cast("boolean")).select(*INPUT_TABLE_COLUMNS, *numbers)
 
 
 def model_inputs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the eight model inputs of every title, the table that training and scoring share."""
-    return write_model_inputs(title_features(Catalog(spark, data_dir)), output_dir)
+    with scratch_scope(spark):
+        return write_model_inputs(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
 
 
 def build_feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one keyed table for each split and feature, and return every stored value."""
-    stored = write_feature_store(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
+    stored = build_store(Catalog(spark, data_dir), output_folder(spark, output_dir))
     return stored.values.select("split", "feature", "tconst", "number_value", "text_value")
 
 
 def inputs_from_feature_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the feature store, then find its tables by name and join them back into the model inputs."""
-    stored = write_feature_store(title_features(Catalog(spark, data_dir)), output_folder(spark, output_dir))
-    return inputs_from_store(stored)
+    return inputs_from_store(build_store(Catalog(spark, data_dir), output_folder(spark, output_dir)))
 
 
 def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:

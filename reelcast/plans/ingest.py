@@ -12,24 +12,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
+from reelcast.functions.names import DELIVERED_NAME, quoted
 from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import number_rows
 from reelcast.plans import layouts
 from reelcast.plans.layouts import CREDIT_FIELDS, DOCUMENTS, LAYOUTS, SINGLE_TABLES, TITLES, Layout, accepted, rejected
-from reelcast.sources.catalog import TRAIN, Catalog, table_path
+from reelcast.sources.catalog import SCHEMAS, TRAIN, Catalog, table_path
 from reelcast.sources.delimited import infer_column_types
-from reelcast.sources.documents import document_rows, number_document_rows
+from reelcast.sources.documents import document_rows, infer_member_types, member, typed_members
 from reelcast.sources.lines import LINE_FEED, TextFolder, line_block, named_like, write_lines
-from reelcast.sources.scratch import output_folder, scratch_folder
+from reelcast.sources.scratch import output_folder, scratch_folder, scratch_scope
 from reelcast.sources.tables import materialize, store, store_by_split, write_parquet
 from reelcast.sources.versions import VersionedFolder
 
-# JSON tables besides the credit lists have no declared schema. Each is a partition of this one.
-OTHER_JSON = "other_json"
 QUARANTINE = "quarantine"
 
-_PARTITION_COLUMNS = {"titles": ["split"], OTHER_JSON: ["table_name"]}
-
 # The column by which each table besides the titles joins to others.
 _KEY_COLUMNS = {
     "directing": "movie",
@@ -41,10 +38,10 @@ _KEY_COLUMNS = {
 }
 
 
-def unpack_delivery(catalog: Catalog, patterns: Sequence[str] = ("*",)) -> str:
+def unpack_delivery(catalog: Catalog, patterns: Sequence[str] = ("*",), in_parts: bool = True) -> str:
     """Write the matching files archived in ``dump_lines`` to a scratch folder."""
     folder = f"{scratch_folder(catalog.spark, 'delivery')}/files"
-    write_lines(catalog.dump_lines.where(named_like(*patterns)), folder)
+    write_lines(catalog.dump_lines.where(named_like(*patterns)), folder, in_parts)
     return folder
 
 
@@ -55,25 +52,47 @@ def title_rows(parsed: DataFrame) -> DataFrame:
 
 def credit_rows(documents: DataFrame, table: str) -> DataFrame:
     """The credits in checked JSON documents; ``credit_pos`` numbers them by file name and then by place."""
-    credits = document_rows(documents, CREDIT_FIELDS[table]).withColumn("table_name", F.lit(table))
-    return number_document_rows(credits, "credit_pos", by=["table_name"]).drop("table_name")
+    rows = document_rows(documents.withColumn("table_name", F.lit(table)), "credit_pos", by=["table_name"])
+    return rows.select("credit_pos", "file_name", "line_no", "row_label", *map(member, CREDIT_FIELDS[table]))
+
+
+def write_json_tables(documents: DataFrame, layer_dir: str) -> dict[str, DataFrame]:
+    """Write checked JSON documents as one table per name, with ``row_pos`` and a typed column per member.
+
+    A name that belongs to another kind of table, as that of ``titles.json`` does, is stored with ``-json`` added.
+    """
+    named = documents.where("reason IS NULL").withColumn("table_name", layouts.json_table_of_file())
+    names = [name for (name,) in named.select("table_name").distinct().collect()]
+    if not names:
+        return {}
+    rows = materialize(document_rows(named, "row_pos", by=["table_name"]).sortWithinPartitions("table_name"), "records")
+    types, reserved = infer_member_types(named, rows, "table_name"), {QUARANTINE, *SCHEMAS} - CREDIT_FIELDS.keys()
+
+    def write(name: str) -> DataFrame:
+        table = rows.where(F.col("table_name") == name).select("row_pos", *typed_members(types.get(name, {}), ["row_pos"]))
+        return write_parquet(table, table_path(layer_dir, f"{name}-json" if name in reserved else name))
+
+    return dict(zip(names, run_together(documents.sparkSession, (partial(write, name) for name in names))))
 
 
 @dataclass(frozen=True)
 class Load:
-    """A finished ingest: the folder that it read and the tables that it stored, by name."""
+    """A finished ingest: the names of the delivered files, and the declared and further JSON tables that it stored."""
 
-    folder: TextFolder
+    file_names: DataFrame
     tables: dict[str, DataFrame]
+    json_tables: dict[str, DataFrame]
 
     def report(self) -> DataFrame:
         """For each table that had files: the number of files, stored rows, rejected lines and distinct keys."""
         keys = [self.tables["titles"].selectExpr("split AS table_name", "tconst AS key")]
-        keys.append(self.tables[OTHER_JSON].selectExpr("coalesce(table_name, '')", "movie"))
         for table, key in _KEY_COLUMNS.items():
             keys.append(self.tables[table].select(F.lit(table), F.col(key).cast("string")))
+        for table, rows in self.json_tables.items():
+            movies = (F.col(quoted(field.name)) for field in rows.schema if field.metadata.get(DELIVERED_NAME) == "movie")
+            keys.append(rows.select(F.lit(table), next(movies, F.lit(None)).cast("string")))
         rows = reduce(DataFrame.union, keys).groupBy("table_name")
-        files = self.folder.names().select(layouts.table_of_file().alias("table_name")).dropna().groupBy("table_name")
+        files = self.file_names.select(layouts.table_of_file().alias("table_name")).dropna().groupBy("table_name")
         bad_lines = self.tables[QUARANTINE].groupBy("table_name")
         return (
             files.agg(F.count("*").alias("n_files"))
@@ -96,37 +115,47 @@ def ingest(
     """The whole stage: load a folder, replacing the raw layer in ``raw_dir`` in one step.
 
     CSV fields go by position, or with ``by_header`` by the names in each table's first file. A JSON
-    document is one line, or with ``multiline_json`` one file.
+    document is one line, or with ``multiline_json`` one file. JSON files besides the credit lists get
+    tables of their own, with the columns that their documents name.
     """
     folder = TextFolder(spark, input_dir, line_separator)
     json_folder = TextFolder(spark, input_dir, whole_files=True) if multiline_json else folder
     kinds = layouts.layouts_by_header(folder) if by_header else LAYOUTS
-    reads = (partial(kind.from_files, json_folder if kind is DOCUMENTS else folder) for kind in kinds.values())
-    parsed = dict(zip(kinds, run_together(spark, reads)))
-    tables = (QUARANTINE, "titles", *CREDIT_FIELDS, *SINGLE_TABLES, OTHER_JSON)
+    tables, json_tables = {}, {}
 
-    with VersionedFolder(spark, raw_dir).publish() as layer:
+    with scratch_scope(spark), VersionedFolder(spark, raw_dir).publish() as layer:
 
-        def write(table: str) -> DataFrame:
-            path = table_path(layer.path, table)
-            return write_parquet(_raw_table(table, parsed), path, _PARTITION_COLUMNS.get(table, ()))
+        def write(table: str, rows: DataFrame, *partition_by: str) -> None:
+            tables[table] = write_parquet(rows, table_path(layer.path, table), partition_by)
 
-        stored = run_together(spark, (partial(write, table) for table in tables))
-    return Load(folder, dict(zip(tables, stored)))
+        def load_titles() -> DataFrame:
+            parsed = kinds["titles"].from_files(folder)
+            write("titles", title_rows(parsed).withColumnRenamed("row_pos", "row_seq"), "split")
+            return parsed
 
+        def load_documents() -> DataFrame:
+            checked, name = DOCUMENTS.from_files(json_folder), layouts.json_table_of_file()
 
-def _raw_table(table: str, parsed: dict[str, DataFrame]) -> DataFrame:
-    if table == QUARANTINE:
-        return rejected(*parsed.values())
-    if table == "titles":
-        return title_rows(parsed[table]).withColumnRenamed("row_pos", "row_seq")
-    if table in SINGLE_TABLES:
-        return accepted(parsed[table])
-    documents, table_name = parsed["documents"], layouts.json_table_of_file()
-    if table in CREDIT_FIELDS:
-        return credit_rows(documents.where(table_name == table), table)
-    others = document_rows(documents.where(~table_name.isin(*CREDIT_FIELDS)), ["movie"], all_members=True)
-    return others.withColumn("table_name", table_name)
+            def write_credits(table: str) -> None:
+                write(table, credit_rows(checked.where(name == table), table))
+
+            def write_others() -> None:
+                json_tables.update(write_json_tables(checked.where(~name.isin(*CREDIT_FIELDS)), layer.path))
+
+            run_together(spark, [write_others, *(partial(write_credits, table) for table in CREDIT_FIELDS)])
+            return checked
+
+        def load_single(table: str) -> DataFrame:
+            tables[table], bad_lines = kinds[table].load(folder, table_path(layer.path, table))
+            return bad_lines
+
+        def list_files() -> DataFrame:
+            return write_parquet(folder.names(), f"{layer.path}/file_names")
+
+        loads = [load_titles, load_documents, *(partial(load_single, table) for table in SINGLE_TABLES)]
+        file_names, *checked_lines = run_together(spark, [list_files, *loads])
+        write(QUARANTINE, rejected(*checked_lines))
+    return Load(file_names, tables, json_tables)
 
 
 def raw_catalog(spark: SparkSession, raw_dir: str) -> Catalog:
@@ -139,24 +168,26 @@ def _unpacked(spark: SparkSession, data_dir: str, *kinds: Layout) -> TextFolder:
     return TextFolder(spark, unpack_delivery(Catalog(spark, data_dir), patterns), LINE_FEED)
 
 
-def _load_tables(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: str) -> list[DataFrame]:
-    folder = _unpacked(spark, data_dir, *(SINGLE_TABLES[table] for table in tables))
-
-    def load(table: str) -> DataFrame:
-        return store(accepted(SINGLE_TABLES[table].from_files(folder)), output_dir, table)
-
-    return run_together(spark, (partial(load, table) for table in tables))
+def _load_tables(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, *tables: str) -> list[DataFrame]:
+    """Load some kinds of file into a layer of their own, which :func:`raw_catalog` can open."""
+    layers = VersionedFolder(spark, f"{output_folder(spark, output_dir)}/{name}")
+    with scratch_scope(spark), layers.publish() as layer:
+        folder = _unpacked(spark, data_dir, *(SINGLE_TABLES[table] for table in tables))
+        loads = (partial(SINGLE_TABLES[table].load, folder, table_path(layer.path, table)) for table in tables)
+        return [rows for rows, _ in run_together(spark, loads)]
 
 
 def _load_credits(spark: SparkSession, data_dir: str, output_dir: str | None, table: str) -> DataFrame:
     layout = replace(DOCUMENTS, patterns=(f"{table}*.json",))
-    return store(credit_rows(layout.from_files(_unpacked(spark, data_dir, layout)), table), output_dir, table)
+    with scratch_scope(spark):
+        return store(credit_rows(layout.from_files(_unpacked(spark, data_dir, layout)), table), output_dir, table)
 
 
 def ingest_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered folder into the raw tables, setting bad lines aside and replacing the last load."""
-    input_dir = unpack_delivery(Catalog(spark, data_dir))
-    return ingest(spark, input_dir, f"{output_folder(spark, output_dir)}/raw", line_separator=LINE_FEED).report()
+    with scratch_scope(spark):
+        input_dir = unpack_delivery(Catalog(spark, data_dir))
+        return ingest(spark, input_dir, f"{output_folder(spark, output_dir)}/raw", line_separator=LINE_FEED).report()
 
 
 def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,19 +204,20 @@ def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_title_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the title CSV shards of all splits into one typed table that remembers the input order."""
-    titles = title_rows(TITLES.from_files(_unpacked(spark, data_dir, TITLES)))
-    return store_by_split(titles.select("split", "row_pos", "file_name", *layouts.TITLE_FIELDS), output_dir, "titles")
+    with scratch_scope(spark):
+        rows = title_rows(TITLES.from_files(_unpacked(spark, data_dir, TITLES)))
+        return store_by_split(rows.select("split", "row_pos", "file_name", *layouts.TITLE_FIELDS), output_dir, "titles")
 
 
 def load_delimited_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the ten-point ratings from their headerless ``::`` files."""
-    (ratings,) = _load_tables(spark, data_dir, output_dir, "mt_ratings")
+    (ratings,) = _load_tables(spark, data_dir, output_dir, "delimited_ratings", "mt_ratings")
     return ratings.select(*layouts.MT_RATING_FIELDS)
 
 
 def load_genre_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the movie names and genre lists from their headerless ``::`` files."""
-    (genres,) = _load_tables(spark, data_dir, output_dir, "mt_genres")
+    (genres,) = _load_tables(spark, data_dir, output_dir, "genre_lists", "mt_genres")
     return genres.select(*layouts.MT_GENRE_FIELDS)
 
 
@@ -202,9 +234,9 @@ def load_json_columns(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def load_linked_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the star ratings and their links, and translate each rating's movie id into a title number."""
-    ratings, links = _load_tables(spark, data_dir, output_dir, "ml_ratings", "ml_links")
+    ratings, links = _load_tables(spark, data_dir, output_dir, "linked_ratings", "ml_ratings", "ml_links")
     links = links.select("movie_id", "title_no")
-    linked = join_skewed(ratings, links, ["movie_id"], "inner", spread_by=["file_name", "line_no"])
+    linked = join_skewed(ratings, links, ["movie_id"], "inner", spread_by=["user_id", "rated_at"])
     return linked.select("user_id", "movie_id", "title_no", "rating", "rated_at")
 
 

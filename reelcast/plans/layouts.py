@@ -64,7 +64,14 @@ class Layout:
 
     def from_lines(self, lines: DataFrame) -> DataFrame:
         """The parsed data lines of this kind in a table or stream of numbered lines."""
-        return self._data_lines(self.parse(lines.where(self.matches())))
+        # A byte order mark is no part of the first line; reading a file drops it too.
+        text = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", "\\A\ufeff", "")).otherwise(F.col("line_text"))
+        return self._data_lines(self.parse(lines.where(self.matches()).withColumn("line_text", text)))
+
+    def load(self, folder: TextFolder, path: str) -> tuple[DataFrame, DataFrame]:
+        """Write the good rows once, unnumbered, to the new table ``path``. Returns it and the bad lines."""
+        rows, others = folder.load(self.patterns, self.parse, path, has_header=self.file_format == "csv")
+        return rows, self._data_lines(others)
 
     def _data_lines(self, parsed: DataFrame) -> DataFrame:
         return data_lines(parsed, has_header=self.file_format == "csv")
@@ -97,6 +104,9 @@ SINGLE_TABLES = {
     "mt_genres": Layout(("movies*.dat",), "dat", partial(parse_delimited, fields=MT_GENRE_FIELDS, delimiter="::")),
 }
 LAYOUTS = {"titles": TITLES, "documents": DOCUMENTS, **SINGLE_TABLES}
+CSV_TABLES = dict(zip(SPLITS, TITLES.patterns)) | {
+    name: layout.patterns[0] for name, layout in SINGLE_TABLES.items() if layout.file_format == "csv"
+}
 
 
 def layouts_by_header(folder: TextFolder) -> dict[str, Layout]:

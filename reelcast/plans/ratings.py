@@ -146,7 +146,7 @@ def sql_enrichment(
 ) -> DataFrame:
     """Store a feature defined by the caller's SQL over the raw tables; by default, raters per title."""
     catalog = Catalog(spark, data_dir)
-    return store_by_split(sql_feature(sql, feature, catalog.available(), catalog.titles, splits), output_dir, feature)
+    return store_by_split(sql_feature(sql, feature, catalog.named_in(sql), catalog.titles, splits), output_dir, feature)
 
 
 def merge_rating_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,30 +9,32 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.models.storage import Models
+from reelcast.models.storage import Models, save_models
 from reelcast.models.training import NetworkTrainer
 from reelcast.operators.ordering import first_per_key
-from reelcast.plans.features import INPUT_TABLE_COLUMNS, build_features, inputs_of, read_model_inputs, title_features
+from reelcast.plans.features import INPUT_TABLE_COLUMNS, build_features, model_inputs_table, title_features
 from reelcast.plans.ingest import Load, ingest, raw_catalog, unpack_delivery
-from reelcast.plans.scoring import PREDICTION_COLUMNS, imported_networks, read_predictions, score_and_write
-from reelcast.plans.titles import romanize_names
-from reelcast.plans.training import Trainer, load_trained_models, train_models
+from reelcast.plans.scoring import (
+    PREDICTION_COLUMNS,
+    imported_networks,
+    read_predictions,
+    score_and_write,
+    score_tables,
+)
+from reelcast.plans.titles import FOLD, ROMANIZE
+from reelcast.plans.training import Trainer, holdout_accuracy, load_trained_models, train_models
 from reelcast.sources.catalog import SCORED_SPLITS, Catalog
 from reelcast.sources.lines import LINE_FEED
-from reelcast.sources.scratch import output_folder
+from reelcast.sources.scratch import output_folder, scratch_folder, scratch_scope
 from reelcast.sources.tables import StoredTable, materialize
 from reelcast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 
-def prepared(catalog: Catalog, romanize: bool) -> Catalog:
-    """Keep the first row of each key that a split repeats, so that no join multiplies it.
-
-    With ``romanize``, names in other scripts are transliterated, and so count for ``renamed``.
-    """
-    titles = materialize(first_per_key(catalog.titles, ["split", "tconst"], ["row_seq"]), "titles")
-    return catalog.with_titles(romanize_names(titles) if romanize else titles)
+def prepared(catalog: Catalog) -> Catalog:
+    """Keep the first row of each key that a split repeats, so that no join multiplies it."""
+    return catalog.with_titles(materialize(first_per_key(catalog.titles, ["split", "tconst"], ["row_seq"]), "titles"))
 
 
 @dataclass(frozen=True)
@@ -47,22 +49,26 @@ class Run:
         return ingest(self.spark, input_dir, f"{self.folder}/raw", **reading)
 
     def build_features(self, romanize: bool = False) -> None:
-        """Turn ``raw`` into ``feature_store`` and ``model_inputs``."""
-        build_features(prepared(raw_catalog(self.spark, f"{self.folder}/raw"), romanize), self.folder)
+        """Turn ``raw`` into ``feature_store`` and ``model_inputs``.
+
+        With ``romanize``, names in other scripts are transliterated, and so count for ``renamed``. The choice
+        is stored with the features and then with the models, and scoring follows it.
+        """
+        with scratch_scope(self.spark):
+            catalog = prepared(raw_catalog(self.spark, f"{self.folder}/raw"))
+            build_features(catalog, self.folder, ROMANIZE if romanize else FOLD)
 
     def train(self, trainer: Trainer = NetworkTrainer()) -> DataFrame:
         """Fit ``models`` on ``model_inputs``; returns the scored training sets."""
-        return train_models(read_model_inputs(self.spark, self.folder), f"{self.folder}/models", trainer)
+        inputs, cleaning = self._inputs()
+        return train_models(inputs, f"{self.folder}/models", trainer, cleaning=cleaning)
 
     def score(self) -> DataFrame:
         """Write ``scores`` from ``model_inputs`` and ``models``; returns the predictions."""
-        model_dir = f"{self.folder}/models"
-        models = load_trained_models(self.spark, model_dir)
-        predictions = score_and_write(read_model_inputs(self.spark, self.folder), models, f"{self.folder}/scores")
-        accuracy = F.lit(None).cast("double")
-        for name, metrics in VersionedFolder(self.spark, model_dir).current().notes["holdout"].items():
-            accuracy = F.when(F.col("model_name") == name, metrics["accuracy"]).otherwise(accuracy)
-        return predictions.select(*PREDICTION_COLUMNS, accuracy.alias("holdout_accuracy"))
+        model_dir, (inputs, cleaning) = f"{self.folder}/models", self._inputs()
+        models = load_trained_models(self.spark, model_dir, cleaning)
+        predictions = score_and_write(inputs, models, f"{self.folder}/scores")
+        return predictions.select(*PREDICTION_COLUMNS, holdout_accuracy(self.spark, model_dir))
 
     def all_stages(
         self, input_dir: str, trainer: Trainer = NetworkTrainer(), romanize: bool = False, **reading: Any
@@ -73,17 +79,17 @@ class Run:
         self.train(trainer)
         return self.score()
 
+    def _inputs(self) -> tuple[DataFrame, str]:
+        table = model_inputs_table(self.spark, self.folder)
+        return table.read(), table.versions.current().notes["cleaning"]
 
-def score_delivery(
-    spark: SparkSession, input_dir: str, models: Models, output_dir: str, romanize: bool = False, **reading: Any
-) -> DataFrame:
-    """Label a delivered folder's validation and test titles with models that are already trained.
 
-    ``romanize`` should be as it was when the models' features were built.
-    """
+def score_delivery(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str, **reading: Any) -> DataFrame:
+    """Label a delivered folder's validation and test titles with saved models, cleaning names as these expect."""
     ingest(spark, input_dir, f"{output_dir}/raw", **reading)
-    catalog = prepared(raw_catalog(spark, f"{output_dir}/raw").only_splits(*SCORED_SPLITS), romanize)
-    return score_and_write(inputs_of(catalog), models, f"{output_dir}/scores").select(*PREDICTION_COLUMNS)
+    with scratch_scope(spark):
+        catalog = prepared(raw_catalog(spark, f"{output_dir}/raw").only_splits(*SCORED_SPLITS))
+        return score_tables(catalog, model_dir, f"{output_dir}/scores").select(*PREDICTION_COLUMNS)
 
 
 class RunStopped(Exception):
@@ -104,7 +110,8 @@ def attempt_run(
         with VersionedFolder(spark, f"{run_dir}/attempts").publish() as attempt:
             stamp = F.lit(attempt.number)
         if features.versions.latest() is None:
-            features.replace(title_features(catalog).select(*INPUT_TABLE_COLUMNS, stamp.alias("features_attempt")))
+            with scratch_scope(spark):
+                features.replace(title_features(catalog).select(*INPUT_TABLE_COLUMNS, stamp.alias("features_attempt")))
             on_progress("features written")
         score_and_write(features.read().withColumn("scoring_attempt", stamp), models, scores_dir, on_progress)
     return read_predictions(spark, scores_dir)
@@ -122,15 +129,18 @@ def stop_at(milestone: str) -> Callable[[str], None]:
 
 def dump_to_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all four stages on the delivered folder: ingest, build features, train and write the labels."""
-    input_dir = unpack_delivery(Catalog(spark, data_dir))
-    return Run(spark, output_folder(spark, output_dir)).all_stages(input_dir, line_separator=LINE_FEED)
+    with scratch_scope(spark):
+        input_dir = unpack_delivery(Catalog(spark, data_dir))
+        return Run(spark, output_folder(spark, output_dir)).all_stages(input_dir, line_separator=LINE_FEED)
 
 
 def score_new_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from the delivered folder to label files with the saved networks, without training again."""
     catalog, output_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
-    input_dir, models = unpack_delivery(catalog), imported_networks(catalog)
-    return score_delivery(spark, input_dir, models, output_dir, line_separator=LINE_FEED)
+    with scratch_scope(spark):
+        model_dir = scratch_folder(spark, "models")
+        save_models(spark, imported_networks(catalog), model_dir)
+        return score_delivery(spark, unpack_delivery(catalog), model_dir, output_dir, line_separator=LINE_FEED)
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,26 @@
 """The scoring stage: label each title with the model that suits it, and write the labels in input order."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
 from reelcast.functions.labels import predicted_label
 from reelcast.models.networks import Networks
-from reelcast.models.storage import Models, load_models, save_models
+from reelcast.models.storage import Models, load_models, save_models, saved_cleaning
 from reelcast.operators.evaluation import class_counts, classification_metrics
-from reelcast.operators.scaling import apply_scaler, fit_scaler
+from reelcast.operators.scaling import apply_scaler
 from reelcast.plans.features import INPUTS, inputs_of
+from reelcast.plans.titles import CLEANINGS, for_cleaning
 from reelcast.plans.vectors import (
     MODEL_INPUTS,
     WITH_RATING,
     WITHOUT_RATING,
+    columns_of,
+    fit_training_scaler,
     scale_by_cohort,
     scoring_cohorts,
     to_vectors,
@@ -26,7 +30,7 @@ from reelcast.plans.vectors import (
 )
 from reelcast.sources.catalog import SCORED_SPLITS, SPLITS, Catalog
 from reelcast.sources.label_files import write_labels
-from reelcast.sources.scratch import output_folder
+from reelcast.sources.scratch import output_folder, scratch_scope
 from reelcast.sources.tables import write_parquet
 from reelcast.sources.versions import VersionedFolder
 
@@ -40,6 +44,11 @@ def imported_networks(catalog: Catalog) -> Networks:
     return Networks.from_weights(catalog.model_weights, MODEL_INPUTS)
 
 
+def by_name(column: str, values: Mapping[str, object]) -> Column:
+    """The value that goes with the name in ``column``; null for any other name."""
+    return F.coalesce(*(F.when(F.col(column) == name, value) for name, value in values.items()), F.lit(None))
+
+
 def with_prediction(scored: DataFrame) -> DataFrame:
     """Add ``prediction``, the label that ``probability`` stands for."""
     return scored.withColumn("prediction", predicted_label(F.col("probability")))
@@ -52,7 +61,8 @@ def predict(inputs: DataFrame, models: Models) -> DataFrame:
     :func:`scaling_label_flips` shows how much. ``is_rated`` replaces the input columns.
     """
     cohorts = scoring_cohorts(inputs, models.inputs).withColumn("is_rated", F.isnotnull("rating"))
-    return with_prediction(models.score(to_vectors(scale_by_cohort(cohorts))))
+    scaled = scale_by_cohort(cohorts, columns_of(models.inputs))
+    return with_prediction(models.score(to_vectors(scaled, models.inputs)))
 
 
 def score_and_write(
@@ -79,6 +89,19 @@ def score_and_write(
     return predictions
 
 
+def score_tables(catalog: Catalog, model_dir: str, output_dir: str) -> DataFrame:
+    """Label the validation and test titles of raw tables with saved models, cleaning names as these expect.
+
+    The stored predictions also tell the ``cleaning`` and whether the title ``is_renamed`` under it.
+    """
+    spark = catalog.spark
+    models, cleaning = load_models(spark, model_dir), saved_cleaning(spark, model_dir)
+    with scratch_scope(spark):
+        inputs = inputs_of(for_cleaning(catalog.only_splits(*SCORED_SPLITS), cleaning))
+        told = inputs.withColumns({"cleaning": F.lit(cleaning), "is_renamed": F.col("renamed") == 1})
+        return score_and_write(told, models, output_dir)
+
+
 def read_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The predictions of the last complete :func:`score_and_write` into a folder."""
     return spark.read.parquet(f"{VersionedFolder(spark, output_dir).current().path}/predictions")
@@ -103,9 +126,22 @@ def _report(predictions: DataFrame) -> list[dict]:
 def predict_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Label the validation and test titles with the saved networks, and write one label file per split."""
     catalog = Catalog(spark, data_dir)
-    inputs = inputs_of(catalog.only_splits(*SCORED_SPLITS))
     scores_dir = f"{output_folder(spark, output_dir)}/scores"
-    return score_and_write(inputs, imported_networks(catalog), scores_dir).select(*PREDICTION_COLUMNS)
+    with scratch_scope(spark):
+        inputs = inputs_of(catalog.only_splits(*SCORED_SPLITS))
+        return score_and_write(inputs, imported_networks(catalog), scores_dir).select(*PREDICTION_COLUMNS)
+
+
+def score_with_saved_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the networks once per way of cleaning titles, and score from each folder without naming the way again."""
+    catalog, output_dir = Catalog(spark, data_dir), output_folder(spark, output_dir)
+    networks, folders = imported_networks(catalog), [f"{output_dir}/{cleaning}" for cleaning in CLEANINGS]
+    for cleaning, folder in zip(CLEANINGS, folders):
+        save_models(spark, networks, f"{folder}/models", cleaning)
+    scorings = (partial(score_tables, catalog, f"{folder}/models", f"{folder}/scores") for folder in folders)
+    scored = reduce(DataFrame.union, run_together(spark, scorings))
+    renamed = F.col("is_renamed").cast("int").alias("renamed")
+    return scored.select("cleaning", "split", "row_pos", "tconst", renamed, "model_name", "probability", "prediction")
 
 
 def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +194,7 @@ def scaling_label_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, data_dir)
     inputs = inputs_of(catalog.only_splits(*SPLITS), positions=False)
     probability = imported_networks(catalog).probability()
-    training_scaler = fit_scaler(training_sets(inputs), INPUTS, by=["model_name"])
+    training_scaler = fit_training_scaler(training_sets(inputs))
 
     # The unscaled inputs ride along, so that both scores are made in one pass, without a join.
     cohorts = scoring_cohorts(inputs).withColumn("unscaled", F.struct(*INPUTS))

@@ -9,7 +9,7 @@ from reelcast.functions.labels import label_as_target
 from reelcast.functions.numbers import parse_integer, parse_integer_strictly, truncate
 from reelcast.functions.romanize import roman_spellings, romanize
 from reelcast.functions.text import differs_from, fold_to_ascii, squeeze_spaces
-from reelcast.operators.cleaning import clean_column, impute_means
+from reelcast.operators.cleaning import Cleaner, clean_column, impute_means
 from reelcast.operators.encoding import fit_target_encoding
 from reelcast.operators.ordering import number_by_sequence
 from reelcast.operators.profiling import non_ascii_alphabet
@@ -20,6 +20,9 @@ NAME_COLUMNS = ("primary_title", "original_title")
 INTEGER_TEXT_COLUMNS = ("start_year", "end_year", "runtime_minutes")
 NUMERIC_COLUMNS = (*INTEGER_TEXT_COLUMNS, "num_votes")
 
+# Folding drops the letters of other scripts, and romanizing transliterates them. That can decide "renamed".
+FOLD, ROMANIZE = CLEANINGS = ("fold", "romanize")
+
 
 def parsed_numbers(strict: bool = False) -> dict[str, Column]:
     """Each numeric column as a double, null where missing. Votes are truncated to whole numbers.
@@ -53,6 +56,13 @@ def romanize_names(titles: DataFrame) -> DataFrame:
     return titles.withColumns({column: romanize(F.col(column), spellings) for column in NAME_COLUMNS})
 
 
+def for_cleaning(catalog: Catalog, cleaning: str) -> Catalog:
+    """The tables from which features come out with names cleaned in one of the ``CLEANINGS``."""
+    if cleaning not in CLEANINGS:
+        raise ValueError(f"names are cleaned by one of {CLEANINGS}, not by {cleaning}")
+    return catalog.with_titles(romanize_names(catalog.titles)) if cleaning == ROMANIZE else catalog
+
+
 def with_row_pos(titles: DataFrame) -> DataFrame:
     """Add ``row_pos``: the title's place in its split's input order, from 0."""
     return number_by_sequence(titles, "row_pos", by=["split"], sequence="row_seq")
@@ -98,10 +108,15 @@ def tidy_name(name: Column) -> Column:
     return F.coalesce(squeeze_spaces(name), F.lit("(none)"))
 
 
-def custom_column_cleaner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy the original names of the train and validation titles with a cleaner of the caller's own."""
-    titles = Catalog(spark, data_dir).titles
-    return clean_column(titles, "original_title", tidy_name, key="tconst", splits=[TRAIN, "validation"], name="cleaned")
+def custom_column_cleaner(
+    spark: SparkSession,
+    data_dir: str,
+    column: str = "original_title",
+    splits: Sequence[str] = (TRAIN, "validation"),
+    cleaner: Cleaner | None = tidy_name,
+) -> DataFrame:
+    """Clean one column in some splits with a cleaner of the caller's own; by default, tidy the original names."""
+    return clean_column(Catalog(spark, data_dir).titles, column, cleaner, key="tconst", splits=splits, name="cleaned")
 
 
 def target_encode_composite(

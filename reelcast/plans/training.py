@@ -1,24 +1,34 @@
 """The training stage: fit, evaluate and save the pair of models, as networks or as boosted trees."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.concurrency import run_together
-from reelcast.models.storage import Models, load_models, save_models
+from reelcast.models.storage import Models, load_models, save_models, saved_cleaning
 from reelcast.models.training import NetworkTrainer, descend_full_batch
 from reelcast.models.trees import TreeTrainer
 from reelcast.operators.evaluation import classification_metrics, is_held_out
-from reelcast.operators.scaling import apply_scaler, fit_scaler
+from reelcast.operators.scaling import apply_scaler
 from reelcast.plans.features import INPUTS, inputs_of
-from reelcast.plans.scoring import PREDICTION_COLUMNS, imported_networks, score_and_write, with_prediction
-from reelcast.plans.vectors import MODEL_INPUTS, to_vectors, train_inputs, training_sets, vectors_for_training
+from reelcast.plans.scoring import PREDICTION_COLUMNS, by_name, imported_networks, score_and_write, with_prediction
+from reelcast.plans.titles import FOLD
+from reelcast.plans.vectors import (
+    fit_training_scaler,
+    inputs_by_model,
+    to_vectors,
+    train_inputs,
+    training_sets,
+    vectors_for_training,
+)
 from reelcast.sources.catalog import SPLITS, TRAIN, Catalog
 from reelcast.sources.scratch import output_folder
+from reelcast.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +48,17 @@ class TrainingData:
     inputs: dict[str, tuple[str, ...]]
 
     @classmethod
-    def prepare(cls, inputs: DataFrame, share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED) -> "TrainingData":
+    def prepare(
+        cls, inputs: DataFrame, columns: Sequence[str] = INPUTS, share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED
+    ) -> "TrainingData":
         """Form both training sets from the model inputs, standardise them and draw the holdout."""
-        sets = training_sets(inputs)
-        scaler = fit_scaler(sets, INPUTS, by=["model_name"])
+        sets, models = training_sets(inputs, columns), inputs_by_model(columns)
+        scaler = fit_training_scaler(sets, columns)
         names = sorted(name for (name,) in scaler.rows.select("model_name").collect())
-        vectors = to_vectors(apply_scaler(sets, scaler)).withColumn("is_holdout", is_held_out("tconst", share, seed))
-        narrow = vectors.select("model_name", "tconst", "label", "is_holdout", "features")
-        return cls(narrow, {name: MODEL_INPUTS[name] for name in names})
+        is_holdout = is_held_out("tconst", share, seed).alias("is_holdout")
+        vectors = to_vectors(apply_scaler(sets, scaler), models)
+        narrow = vectors.select("model_name", "tconst", "label", is_holdout, "features")
+        return cls(narrow, {name: models[name] for name in names})
 
     @property
     def fitting_rows(self) -> DataFrame:
@@ -61,28 +74,43 @@ class TrainingData:
         return classification_metrics(models.score(self.vectors.where("is_holdout")), by=["model_name"])
 
 
-def train_models(inputs: DataFrame, model_dir: str, trainer: Trainer = NetworkTrainer()) -> DataFrame:
-    """The whole stage: fit the pair, and save it with each model's holdout metrics.
+def train_models(
+    inputs: DataFrame,
+    model_dir: str,
+    trainer: Trainer = NetworkTrainer(),
+    columns: Sequence[str] = INPUTS,
+    cleaning: str = FOLD,
+) -> DataFrame:
+    """The whole stage: fit the pair on ``columns``, and save it with its holdout metrics and the titles' cleaning.
 
     Returns every row of the training sets with ``is_holdout``, ``probability`` and ``prediction``.
     """
-    data = TrainingData.prepare(inputs)
+    data = TrainingData.prepare(inputs, columns)
     models = data.fit(trainer)
     holdout = {row["model_name"]: row.asDict() for row in data.holdout_metrics(models).collect()}
     for name, metrics in holdout.items():
         log.info("%s %s: holdout loss %.4f, accuracy %.4f", models.family, name, metrics["loss"], metrics["accuracy"])
-    save_models(inputs.sparkSession, models, model_dir, holdout=holdout)
+    save_models(inputs.sparkSession, models, model_dir, cleaning, holdout=holdout)
     return with_prediction(models.score(data.vectors)).drop("features")
 
 
-def load_trained_models(spark: SparkSession, model_dir: str) -> Models:
-    """The models that :func:`train_models` saved, provided that it had anything to learn from."""
+def load_trained_models(spark: SparkSession, model_dir: str, cleaning: str = FOLD) -> Models:
+    """The models that :func:`train_models` saved, if it had anything to learn from and they suit this cleaning."""
     models = load_models(spark, model_dir)
     if not models.by_name:
         raise ValueError(f"no model in {model_dir}: there were no labelled train titles")
+    if (expected := saved_cleaning(spark, model_dir)) != cleaning:
+        raise ValueError(f"the models in {model_dir} expect titles cleaned by {expected}, not by {cleaning}")
     return models
 
 
+def holdout_accuracy(spark: SparkSession, model_dir: str) -> Column:
+    """The accuracy that :func:`train_models` measured for each row's ``model_name``."""
+    holdout = VersionedFolder(spark, model_dir).current().notes["holdout"]
+    accuracies = {name: metrics["accuracy"] for name, metrics in holdout.items()}
+    return by_name("model_name", accuracies).cast("double").alias("holdout_accuracy")
+
+
 def holdout_split(
     spark: SparkSession, data_dir: str, share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED
 ) -> DataFrame:

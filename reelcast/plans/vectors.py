@@ -14,7 +14,7 @@ from reelcast.functions.labels import label_as_target
 from reelcast.operators.joins import GroupStatistics
 from reelcast.operators.ordering import number_rows, sequence_blocks
 from reelcast.operators.scaling import apply_scaler, fit_scaler, standardize
-from reelcast.plans.features import INPUTS, inputs_of
+from reelcast.plans.features import INPUTS, MEAN_INPUTS, inputs_of
 from reelcast.plans.ratings import with_ratings
 from reelcast.plans.titles import with_row_pos
 from reelcast.sources.catalog import SCORED_SPLITS, SPLITS, TRAIN, Catalog
@@ -23,13 +23,25 @@ from reelcast.sources.tables import StoredTable, materialize, store_by_split
 
 WITH_RATING = "with_rating"
 WITHOUT_RATING = "without_rating"
-MODEL_INPUTS = {WITH_RATING: INPUTS, WITHOUT_RATING: tuple(column for column in INPUTS if column != "rating")}
 
 
-def training_sets(inputs: DataFrame) -> DataFrame:
+def inputs_by_model(columns: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The inputs of both models, given those of the one that takes the rating."""
+    return {WITH_RATING: tuple(columns), WITHOUT_RATING: tuple(column for column in columns if column != "rating")}
+
+
+MODEL_INPUTS = inputs_by_model(INPUTS)
+
+
+def columns_of(models: Mapping[str, Sequence[str]]) -> list[str]:
+    """The standard inputs and whatever else any of the models takes."""
+    return list(dict.fromkeys([*INPUTS, *(column for columns in models.values() for column in columns)]))
+
+
+def training_sets(inputs: DataFrame, columns: Sequence[str] = INPUTS) -> DataFrame:
     """The labelled train rows, once for each model that can learn from them, named in ``model_name``."""
     labelled = inputs.where((F.col("split") == TRAIN) & F.isnotnull("label"))
-    is_complete = F.expr(" AND ".join(f"{column} IS NOT NULL" for column in INPUTS))
+    is_complete = F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
     names = F.when(is_complete, F.lit([WITH_RATING, WITHOUT_RATING])).otherwise(F.lit([WITHOUT_RATING]))
     rating = F.when(F.col("model_name") == WITH_RATING, F.col("rating"))
     return labelled.withColumn("model_name", F.explode(names)).withColumn("rating", rating)
@@ -38,38 +50,45 @@ def training_sets(inputs: DataFrame) -> DataFrame:
 def scoring_cohorts(inputs: DataFrame, models: Mapping[str, Sequence[str]] = MODEL_INPUTS) -> DataFrame:
     """The validation and test rows, each with the ``model_name`` that suits it.
 
-    ``models`` gives the inputs of the models at hand. One that expects other inputs, or another order, is refused.
+    ``models`` gives the inputs of the models at hand: the standard ones in their order, then any that the rows
+    have besides. A model that expects anything else is refused.
     """
     for name, columns in models.items():
-        if tuple(columns) != MODEL_INPUTS.get(name):
+        added = [column for column in columns if column in inputs.columns and column not in INPUTS]
+        if tuple(columns) != inputs_by_model([*INPUTS, *added]).get(name):
             raise ValueError(f"model {name} takes {list(columns)}, which is not what the features provide")
     rated = F.isnotnull("rating") if WITH_RATING in models else F.lit(False)
     model_name = F.when(rated, WITH_RATING).otherwise(WITHOUT_RATING)
     return inputs.where(F.col("split").isin(*SCORED_SPLITS)).withColumn("model_name", model_name)
 
 
-def to_vectors(scaled: DataFrame) -> DataFrame:
-    """Pack each row's standardised inputs into ``features``. A missing one becomes 0, the mean."""
-    filled = {column: F.zeroifnull(column) for column in INPUTS}
-    arrays = {name: F.array([filled[column] for column in columns]) for name, columns in MODEL_INPUTS.items()}
-    features = F.when(F.col("model_name") == WITH_RATING, arrays[WITH_RATING]).otherwise(arrays[WITHOUT_RATING])
-    return scaled.withColumn("features", features).drop(*INPUTS)
+def to_vectors(scaled: DataFrame, models: Mapping[str, Sequence[str]] = MODEL_INPUTS) -> DataFrame:
+    """Pack the standardised inputs of each row's model into ``features``. A missing one becomes 0, the mean."""
+    features = F.lit(None).cast("array<double>")
+    for name, columns in models.items():
+        features = F.when(F.col("model_name") == name, F.array(*map(F.zeroifnull, columns))).otherwise(features)
+    return scaled.withColumn("features", features).drop(*columns_of(models))
+
+
+def fit_training_scaler(sets: DataFrame, columns: Sequence[str] = INPUTS) -> GroupStatistics:
+    """The means and deviations of each of the :func:`training_sets`, over all of its rows."""
+    return fit_scaler(sets, columns, ["model_name"], MEAN_INPUTS)
 
 
 def vectors_for_training(inputs: DataFrame) -> DataFrame:
     """Both training sets as vectors, each standardised over all of its rows."""
-    return to_vectors(standardize(training_sets(inputs), INPUTS, by=["model_name"]))
+    sets = training_sets(inputs)
+    return to_vectors(apply_scaler(sets, fit_training_scaler(sets)))
 
 
-def scale_by_cohort(cohorts: DataFrame) -> DataFrame:
+def scale_by_cohort(cohorts: DataFrame, columns: Sequence[str] = INPUTS) -> DataFrame:
     """Standardise the rows to be scored among those of the same split and model."""
-    return standardize(cohorts, INPUTS, by=["split", "model_name"])
+    return standardize(cohorts, columns, ["split", "model_name"], MEAN_INPUTS)
 
 
 def store_training_scaler(inputs: DataFrame, path: str) -> None:
     """Fit the means and deviations of both training sets and store them."""
-    scaler = fit_scaler(training_sets(inputs), INPUTS, by=["model_name"])
-    StoredTable(inputs.sparkSession, path).replace(scaler.rows)
+    StoredTable(inputs.sparkSession, path).replace(fit_training_scaler(training_sets(inputs)).rows)
 
 
 def load_training_scaler(spark: SparkSession, path: str) -> GroupStatistics:

@@ -5,16 +5,18 @@ from reelcast.plans.features_sql import MODEL_INPUT_TABLE
 from reelcast.plans.ratings_sql import MERGED_RATINGS
 
 _INPUTS = ("directors", "end_year", "rating", "num_votes", "runtime_minutes", "start_year", "writers", "renamed")
+_MEANS = ("directors", "rating", "writers")
 
 
 def _for_each_input(template: str) -> str:
-    return ", ".join(template.format(column) for column in _INPUTS)
+    return ", ".join(template.format(column, noise=1e-12 if column in _MEANS else 0) for column in _INPUTS)
 
 
 def _scaled(rows: str, fitted_on: str, by: str) -> str:
     """SQL for one named set of rows, standardised with the statistics of another."""
     statistics = (
-        "avg({0}) AS {0}_mean, CASE WHEN max({0}) - min({0}) > 1e-12 * abs(max({0})) THEN stddev_pop({0}) END AS {0}_sd"
+        "avg({0}) AS {0}_mean, "
+        "CASE WHEN max({0}) - min({0}) > {noise} * abs(max({0})) THEN stddev_pop({0}) END AS {0}_sd"
     )
     z_score = "CASE WHEN {0} IS NOT NULL THEN coalesce(({0} - {0}_mean) / {0}_sd, 0) END AS {0}"
     return f"""

@@ -1,10 +1,13 @@
 """The raw movie tables, with their declared schemas."""
 
+import re
 from functools import cached_property
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.sources import files
+from reelcast.sources.lines import LANDING_COLUMNS
 
 SCHEMAS = {
     "titles": (
@@ -16,6 +19,7 @@ SCHEMAS = {
     "ml_links": "movie_id bigint, title_no bigint",
     "ml_ratings": "user_id bigint, movie_id bigint, rating double, rated_at timestamp",
     "mt_ratings": "user_id bigint, title_no bigint, rating double, rated_at timestamp",
+    "mt_genres": "title_no bigint, title string, genres string",
     "dump_lines": "file_name string, line_no bigint, line_text string",
     "model_weights": "model_name string, layer_no int, unit_no int, input_no int, weight double",
 }
@@ -26,8 +30,9 @@ SPLITS = (TRAIN, *SCORED_SPLITS)
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a folder of raw tables keeps the table ``name``."""
-    return f"{folder}/{name}.parquet"
+    """Where a folder of raw tables keeps the table ``name``. A name that Spark would hide gets a leading ``+``."""
+    visible = "" if name[:1].isalnum() else "+"
+    return f"{folder}/{visible}{quote(name, safe='')}.parquet"
 
 
 def _table(name: str) -> cached_property:
@@ -54,9 +59,26 @@ class Catalog:
         """Scan one table under its declared schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.folder, name))
 
-    def available(self) -> dict[str, DataFrame]:
-        """Every table that the folder holds, by name."""
-        return {name: self.read(name) for name in SCHEMAS if files.exists(self.spark, table_path(self.folder, name))}
+    def table_names(self) -> list[str]:
+        """Every table that the folder holds, declared or not."""
+        stored = (name for name in files.list_names(self.spark, self.folder) if name.endswith(".parquet"))
+        return sorted(unquote(name.removeprefix("+").removesuffix(".parquet")) for name in stored)
+
+    def named_in(self, sql: str) -> dict[str, DataFrame]:
+        """The stored tables that a query mentions, with all their columns. Each split of the titles is a table too."""
+
+        def mentioned(name: str, flags: int = 0) -> bool:
+            return bool(name and re.search(rf"(?<!\w){re.escape(name)}(?!\w)", sql, flags))
+
+        # SQL ignores case, so of names that differ only in case, the one that is spelled as in the query wins.
+        stored = self.table_names()
+        known = [*(SPLITS if "titles" in stored else ()), *stored]
+        chosen = {name.lower(): name for name in sorted(known, key=mentioned) if mentioned(name, re.IGNORECASE)}
+        return {name: self._whole(name) if name in stored else self.only_splits(name).titles for name in chosen.values()}
+
+    def _whole(self, name: str) -> DataFrame:
+        rows = self.spark.read.parquet(table_path(self.folder, name))
+        return rows.drop(*LANDING_COLUMNS) if set(LANDING_COLUMNS) < set(rows.columns) else rows
 
     def with_titles(self, titles: DataFrame) -> "Catalog":
         """The same credits and ratings, for other titles."""

@@ -1,17 +1,25 @@
 """Typed rows from the lines of delimited files, with a reason for every line that does not fit."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelcast.functions.fields import null_if_blank, split_csv, split_plain
-from reelcast.functions.numbers import parse_boolean, parse_decimal, parse_integer
+from reelcast.functions.names import DELIVERED_NAME, distinct_names
+from reelcast.functions.numbers import INTEGER_TEXT, parse_boolean, parse_decimal, parse_integer
 from reelcast.functions.times import from_epoch_seconds
-from reelcast.sources.lines import TextFolder
+from reelcast.operators.ordering import number_rows
+from reelcast.sources.lines import TextFolder, line_block
+from reelcast.sources.tables import MAX_COLUMNS, materialize
 
 # The types that a field can declare, besides "text". "time" is whole seconds since 1970.
 PARSERS = {"integer": parse_integer, "decimal": parse_decimal, "boolean": parse_boolean, "time": parse_integer}
+# The types that a column can be found to have, and how each is stored.
+INFERRED_TYPES = {"boolean": "boolean", "integer": "bigint", "decimal": "double", "text": "string"}
+
+_ANY_DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
 def parse_delimited(
@@ -21,7 +29,7 @@ def parse_delimited(
 
     ``reason`` is null for a good line and else the first of ``field_count``, ``missing_key`` (the first
     declared field is null) and ``bad_value`` that applies. Only a bad line keeps its ``line_text``, and
-    only comma-separated lines know quoting.
+    only comma-separated lines know quoting. A time that no timestamp can hold is kept in ``NAME_seconds``.
 
     A line holds exactly the declared fields, in order, unless ``columns`` names what it holds: then
     undeclared columns are skipped and absent fields are null. An array column may vary by file.
@@ -43,7 +51,11 @@ def parse_delimited(
     values = []
     for name, kind in fields.items():
         value = F.col(parsed.get(name, name))
-        values.append((from_epoch_seconds(value) if kind == "time" else value).alias(name))
+        if kind == "time":
+            moment = from_epoch_seconds(value)
+            values += [moment.alias(name), F.when(moment.isNull(), value).alias(f"{name}_seconds")]
+        else:
+            values.append(value.alias(name))
     # A filter cannot pass a generator. Pushed further down, it would split the line anew for every field.
     checked = typed.select(*lines.columns, F.inline(F.array(F.struct(*values, reason.alias("reason")))))
     return checked.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
@@ -55,7 +67,7 @@ def data_lines(lines: DataFrame, *, has_header: bool) -> DataFrame:
     return filled.where("line_no > 1") if has_header else filled
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: DataFrame, integer_text: str = r"\A *[+-]?[0-9]+ *\z") -> DataFrame:
     """The narrowest type of every column of CSV files, judged on all lines as wide as the header.
 
     Returns ``file_name``, ``column_pos``, ``column_name``, ``inferred_type`` (``empty``, ``boolean``,
@@ -75,8 +87,8 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
             F.count_if(value.isNull()).alias("n_nulls"),
             F.when(F.count(value) == 0, "empty")
             .when(F.every(F.lower(value).isin("true", "false")), "boolean")
-            .when(F.every(value.rlike(r"\A *[+-]?[0-9]+ *\z")), "integer")
-            .when(F.every(value.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z")), "decimal")
+            .when(F.every(value.rlike(integer_text)), "integer")
+            .when(F.every(value.rlike(_ANY_DECIMAL)), "decimal")
             .otherwise("text")
             .alias("inferred_type"),
         )
@@ -89,6 +101,49 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class InferredShards:
+    """The data lines of CSV shards, parsed under the column ``names`` and types of the first shard."""
+
+    names: list[str]
+    parsed: DataFrame
+
+    @classmethod
+    def read(cls, folder: TextFolder, pattern: str) -> "InferredShards | None":
+        """Parse the matching files, which follow the first by position; nothing if they hold no line."""
+        lines = folder.lines([pattern])
+        (first_name,) = lines.agg(F.min("file_name")).first()
+        if first_name is None:
+            return None
+        inferred = infer_column_types(lines.where(F.col("file_name") == first_name), INTEGER_TEXT)
+        columns = inferred.orderBy("column_pos").limit(MAX_COLUMNS + 1).collect()
+        if len(columns) > MAX_COLUMNS:
+            raise ValueError(f"{first_name} has more than {MAX_COLUMNS} columns")
+
+        parsers = PARSERS | {"decimal": lambda text: F.when(text.rlike(_ANY_DECIMAL), text.try_cast("double"))}
+        reason, values = F.when(F.size("fields") != len(columns), "field_count"), []
+        for place, column in enumerate(columns):
+            text = null_if_blank(F.get("fields", place))
+            value = parsers[column.inferred_type](text) if column.inferred_type in parsers else text
+            reason = reason.when(text.isNotNull() & value.isNull(), "bad_value")
+            values.append(value.alias(f"column_{place}"))
+        split = data_lines(lines, has_header=True).withColumn("fields", split_csv(F.col("line_text")))
+        parsed = split.select("file_name", "line_no", "line_text", reason.alias("reason"), *values)
+        parsed = parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
+        return cls([column.column_name for column in columns], materialize(parsed, "typed-lines"))
+
+    def rows(self, position: str) -> DataFrame:
+        """The lines that fit, numbered in ``position``. Each column's metadata keeps its name from the header."""
+        good = number_rows(self.parsed.where("reason IS NULL"), position, by=[], order=["line_no"], blocks=[line_block()])
+        named = enumerate(zip(self.names, distinct_names(self.names, [position])))
+        columns = (F.col(f"column_{at}").alias(stored, metadata={DELIVERED_NAME: name}) for at, (name, stored) in named)
+        return good.select(position, *columns)
+
+    def rejected(self) -> DataFrame:
+        """The lines with another field count, or with a value that does not fit its column."""
+        return self.parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
+
+
 def read_csv(folder: TextFolder, pattern: str) -> DataFrame:
     """Load CSV shards that have no declared schema. A line with another field count fails the job.
 

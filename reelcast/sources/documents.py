@@ -3,85 +3,139 @@
 * Record layout: ``[{"movie": "a", "writer": "b"}, ...]``
 * Column layout: ``{"movie": {"0": "a"}, "writer": {"0": "b"}}``, where ``"0"`` is a row label
 
-Rows carry ``file_name``, ``line_no`` and ``place``, which together give their input order.
+The task that holds a document only checks it and cuts it into records or columns, in one parse. These parts
+are spread over the cluster before they are read any further.
+
+Asked for text, Spark's parser decodes a JSON string and gives any other value as JSON, so that ``"1"`` and
+``1`` would look alike. Every string is therefore marked with a leading letter before it is parsed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.operators.ordering import number_rows
+from reelcast.functions.names import DELIVERED_NAME, distinct_names
+from reelcast.operators.ordering import last_per_key, number_rows
 from reelcast.sources.lines import line_block
-from reelcast.sources.tables import materialize
+from reelcast.sources.tables import MAX_COLUMNS, materialize
 
-# Rows of one document are numbered in stretches of 2**14.
+# Rows of one document are numbered and typed in stretches of 2**14.
 PLACE_BLOCK_BITS = 14
 
-_STRICT = {"allowSingleQuotes": "false"}
-_DOCUMENT = ("file_name", "line_no")
-
-
-def is_complete_json(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON document.
-
-    Spark's reader stops after the first value and can return part of a broken one. So the text is
-    put in an array before a marker, which comes out in second place only if all before it is sound.
-    """
-    wrapped = F.concat(F.lit("["), text, F.lit(',"end of document"]'))
-    rest = F.slice(F.from_json(wrapped, "array<string>", _STRICT), 2, 2)
-    return rest.eqNullSafe(F.array(F.lit("end of document")))
+# The types that a column is tried as, before it stays text.
+VALUE_TYPES = ("boolean", "bigint", "double")
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DOCUMENT = ("file_name", "line_no")
+_MARK = "s"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
-def check_documents(lines: DataFrame) -> DataFrame:
-    """Add a ``reason`` to every line: ``bad_json``, or null for a complete document."""
-    return lines.withColumn("reason", F.when(~is_complete_json(F.col("line_text")), "bad_json"))
 
+def check_documents(lines: DataFrame, tables_only: bool = False) -> DataFrame:
+    """Add each document's ``records`` or ``columns``, and a ``reason``. Only a bad line keeps its ``line_text``.
 
-def document_rows(checked: DataFrame, fields: Sequence[str], *, all_members: bool = False) -> DataFrame:
-    """The text ``fields`` of every row in the documents that passed :func:`check_documents`.
+    The reason is ``bad_json`` unless the line is exactly one complete document. With ``tables_only`` it is
+    ``bad_layout`` for anything but an array or object of objects; otherwise what is no object gives no row.
 
-    Absent members are null, and ``row_label`` is null in record layout. With ``all_members``, the
-    array ``members`` keeps every name and value of the row, for tables without a declared schema.
+    Spark's parser stops after the first value and can return part of a broken one. So the text is put in an
+    array before an unmarked value, which comes out in second place only if all before it is sound.
     """
-    complete, text = checked.where("reason IS NULL"), F.col("line_text")
-    records = _record_rows(complete.where(text.rlike(r"\A\s*\[")), fields, all_members)
-    columns = _column_rows(complete.where(text.rlike(r"\A\s*\{")), fields, all_members)
-    return columns.unionByName(records, allowMissingColumns=True)
-
-
-def number_document_rows(rows: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number each group's rows from 0 by file name and then by their place in the file."""
-    # Numbering reads its input twice, and parsing is the dear part.
-    parsed = materialize(rows, "records")
+    text = F.col("line_text")
+
+    def parsed(last: str, kind: str) -> Column:
+        marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
+        return F.from_json(F.concat(F.lit("["), marked, F.lit(f",{last}]")), f"array<{kind}>", _STRICT)
+
+    is_array, is_object = text.rlike(r"\A\s*\["), text.rlike(r"\A\s*\{")
+    parses = F.struct(
+        F.when(is_array, parsed('["end"]', "array<string>")).alias("_array"),
+        F.when(is_object, parsed('{"end":"end"}', "map<string, string>")).alias("_object"),
+        F.when(~is_array & ~is_object, parsed('"end"', "string")).alias("_scalar"),
+    )
+    last = F.expr("coalesce(get(get(_array, 1), 0), try_element_at(get(_object, 1), 'end'), get(_scalar, 1))")
+    records, columns = F.get("_array", 0), F.get("_object", 0)
+    reason = F.when(~last.eqNullSafe("end"), "bad_json")
+    if tables_only:
+        all_objects = F.forall(F.coalesce(records, F.map_values(columns)), lambda part: part.startswith("{"))
+        reason = reason.when(~all_objects.eqNullSafe(True), "bad_layout")
+    # A filter cannot pass a generator. Pushed further down, it would parse the document again.
+    return (
+        lines.select("*", F.inline(F.array(parses)))
+        .select(*lines.columns, records.alias("records"), F.map_entries(columns).alias("columns"), reason.alias("reason"))
+        .withColumn("line_text", F.when(F.isnotnull("reason"), text))
+    )
+
+
+def document_rows(checked: DataFrame, position: str, by: Sequence[str] = ()) -> DataFrame:
+    """Every row of the documents that passed :func:`check_documents`, with ``members`` for :func:`member`.
+
+    ``position`` numbers each group's rows from 0 by file name and then by place. ``row_label`` is null in
+    record layout.
+    """
+    complete, document = checked.where("reason IS NULL"), [*by, *_DOCUMENT]
+    records = complete.select(*document, F.posexplode("records").alias("place", "record"))
+    rows = _column_rows(complete, document).unionByName(records.where("startswith(record, '{')"), True)
     blocks = [line_block(), F.struct("line_no", F.shiftright("place", PLACE_BLOCK_BITS))]
-    return number_rows(parsed, name, by=by, order=["place"], blocks=blocks).drop("place")
+    numbered = number_rows(rows, position, by=by, order=["place"], blocks=blocks)
+    members = F.coalesce("cells", F.map_entries(_members(F.col("record")))).alias("members")
+    return numbered.select(*document, position, _decoded(F.col("row_label")).alias("row_label"), members)
+
 
+def member(name: str) -> Column:
+    """A row's last value of this name: a string decoded, another value as JSON, and null if there is none."""
+    named = F.filter("members", lambda entry: entry["key"] == _MARK + name)
+    return F.aggregate(named, F.lit(None).cast("string"), lambda _, entry: entry["value"], _decoded).alias(name)
 
-def _record_rows(documents: DataFrame, fields: Sequence[str], all_members: bool) -> DataFrame:
-    """Elements are cut apart before they are typed, so that one which is no object spoils no other."""
-    elements = documents.selectExpr(*_DOCUMENT, "posexplode(from_json(line_text, 'array<string>')) AS (pos, text)")
-    record = F.from_json("text", ", ".join(f"`{field}` string" for field in fields))
-    members = [F.map_entries(_members("text")).alias("members")] if all_members else []
-    records = elements.where("startswith(text, '{')").withColumn("record", record)
-    return records.select(*_DOCUMENT, F.expr("CAST(pos AS bigint) AS place"), "record.*", *members)
 
+def infer_member_types(checked: DataFrame, rows: DataFrame, table: str) -> dict[str, dict[str, str]]:
+    """For each value of the column ``table``: every member that its documents name, with its type.
 
-def _column_rows(documents: DataFrame, fields: Sequence[str], all_members: bool) -> DataFrame:
+    A type is taken only if every value reads back from it as the same JSON, so typing never loses anything.
+    """
+    value = F.col("value")
+    named = checked.where("reason IS NULL").select(table, F.explode("columns.key").alias("key"))
+    values = rows.select(table, F.inline("members")).unionByName(named, allowMissingColumns=True)
+    fitting = (F.when(F.every(F.nvl(value.try_cast(kind).cast("string"), F.lit("")) == value), kind) for kind in VALUE_TYPES)
+    typed = values.groupBy(table, "key").agg(F.coalesce(*fitting, F.lit("string")))
+    found = typed.orderBy(table, "key").limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the JSON documents name more than {MAX_COLUMNS} columns")
+    types: dict[str, dict[str, str]] = {}
+    for table_name, key, kind in found:
+        types.setdefault(table_name, {})[key.removeprefix(_MARK)] = kind
+    return types
+
+
+def typed_members(types: Mapping[str, str], taken: Sequence[str]) -> list[Column]:
+    """A column for each member. Its metadata keeps the member's name, in case that collides with another."""
+    return [
+        member(name).try_cast(kind).alias(stored, metadata={DELIVERED_NAME: name})
+        for (name, kind), stored in zip(types.items(), distinct_names(types, taken))
+    ]
+
+
+def _column_rows(documents: DataFrame, document: Sequence[str]) -> DataFrame:
     """Cells are matched by a shuffle on their row label; a row's place is that of its first cell."""
-    key = F.col("key")
-    columns = documents.select(*_DOCUMENT, F.posexplode(_members("line_text")).alias("column_pos", "key", "text"))
-    if not all_members:
-        columns = columns.where(key.isin(*fields))
-    each_cell = F.posexplode(_members("text")).alias("pos", "row_label", "value")
-    cells = columns.select(*_DOCUMENT, "column_pos", "key", each_cell)
-    place = F.expr("min(shiftleft(CAST(column_pos AS bigint), 32) + pos) AS place")
-    values = [F.max(F.when(key == field, F.col("value"))).alias(field) for field in fields]
-    if all_members:
-        values.append(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("members"))
-    return cells.groupBy(*_DOCUMENT, "row_label").agg(place, *values)
-
-
-def _members(column: str) -> Column:
+    listed = documents.select(*document, F.posexplode("columns").alias("column_pos", "column"))
+    columns = last_per_key(listed.select(*document, "column_pos", "column.*"), [*document, "key"], ["column_pos"])
+    each_cell = F.posexplode(_members(F.col("value"))).alias("pos", "row_label", "value")
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.struct("key", "value").alias("cell"))))
+    rows = (
+        columns.select(*document, "column_pos", "key", each_cell)
+        .withColumn("place", F.expr("shiftleft(CAST(column_pos AS bigint), 32) + pos"))
+        .groupBy(*document, "row_label")
+        .agg(F.min("place").alias("place"), in_order["cell"].alias("cells"))
+    )
+    # Numbering reads its input twice, and matching the cells is the dear part.
+    return materialize(rows, "matched-cells")
+
+
+def _members(json_object: Column) -> Column:
     """The members of a JSON object in document order. Nested values stay JSON text."""
-    return F.from_json(column, "map<string,string>")
+    return F.from_json(json_object, "map<string,string>")
+
+
+def _decoded(value: Column) -> Column:
+    unmarked = F.regexp_replace(value, f'"{_MARK}{_REST_OF_STRING}', '"$1')
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))).otherwise(unmarked)

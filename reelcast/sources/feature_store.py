@@ -1,17 +1,19 @@
 """The feature layer: one keyed table named ``SPLIT_FEATURE`` for each split and feature."""
 
+import re
 from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from reelcast.operators.joins import join_features
 from reelcast.sources import files
 from reelcast.sources.ordered import partition_values
-from reelcast.sources.tables import read_parquet
-from reelcast.sources.versions import VersionedFolder
+from reelcast.sources.tables import no_rows, read_parquet, write_parquet
+from reelcast.sources.versions import Version, VersionedFolder
 
 # Features whose names end like this need not cover every key.
 OPTIONAL_SUFFIX = "Ratings"
@@ -39,14 +41,19 @@ def feature_values(
 
 
 class FeatureStore:
-    """The feature tables of the newest complete build in a folder."""
+    """The feature tables in a folder as of now: those of the last build, and those added since.
+
+    ``types`` gives the type of each feature, and ``text_features`` names those that are not numbers.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        build = VersionedFolder(spark, path).current()
-        self.key: str = build.notes["key"]
-        self.table_names = list(partition_values(spark, build.path, "table_name"))
-        self.values = read_parquet(spark, StructType.fromJson(build.notes["schema"]), build.path)
-        self._text_features = build.notes["text_features"]
+        self.spark = spark
+        self.path = path
+        self.notes = VersionedFolder(spark, path).current().notes
+        self.key: str = self.notes["key"]
+        self.types: dict[str, str] = self.notes["types"]
+        self.text_features: list[str] = self.notes["text_features"]
+        self.table_names = sorted(self.notes["tables"])
 
     @classmethod
     def build(
@@ -57,22 +64,49 @@ class FeatureStore:
         key: str,
         text_features: Collection[str] = (),
         in_every_split: Collection[str] = (),
+        **notes: Any,
     ) -> "FeatureStore":
         """Replace the whole layer by the rows of :func:`feature_values`, in one write.
 
-        The features ``in_every_split`` get a table even where they have no rows.
+        The features ``in_every_split`` get a table even where they have no rows. ``notes`` stay with the store.
         """
-        spark = values.sparkSession
-        named = values.withColumn("table_name", F.concat_ws("_", "split", "feature"))
-        notes = {"key": key, "text_features": list(text_features), "schema": named.schema.jsonValue()}
+        spark, named = values.sparkSession, _with_table_name(values)
+        notes |= {"key": key, "text_features": list(text_features), "schema": named.schema.jsonValue(), "tables": {}}
         with VersionedFolder(spark, path).publish(**notes) as build:
             named.write.partitionBy("table_name").parquet(build.path)
             written = partition_values(spark, build.path, "table_name")
-            expected = {f"{_split_of(name)}_{feature}" for name in written for feature in in_every_split}
-            for name in expected.difference(written):
-                files.make_folder(spark, f"{build.path}/table_name={quote(name, safe='')}")
+            names = {*written, *(f"{_split_of(name)}_{feature}" for name in written for feature in in_every_split)}
+            features = {*in_every_split, *(name.partition("_")[2] for name in names)}
+            build.notes["types"] = {feature: "string" if feature in text_features else "double" for feature in features}
+            _enter_tables(spark, build, names)
         return cls(spark, path)
 
+    def add(self, rows: DataFrame, feature: str, splits: Sequence[str]) -> "FeatureStore":
+        """Add or replace one feature's tables in some splits, and return the store as it then is.
+
+        ``rows`` hold the key, ``split`` and a column named ``feature``. No other table is read or written.
+        """
+        current, kind = FeatureStore(self.spark, self.path), rows.select(feature).schema[0].dataType
+        current._check_addition(feature, kind.simpleString(), splits)
+        is_text = not isinstance(kind, NumericType | BooleanType)
+        notes = current.notes | {
+            "types": current.types | {feature: kind.simpleString()},
+            "text_features": sorted({*current.text_features} - {feature} | ({feature} if is_text else set())),
+        }
+        numbers, texts = ({}, {feature: F.col(feature).cast("string")}) if is_text else ({feature: F.col(feature)}, {})
+        values = feature_values(rows.where(F.col("split").isin(list(splits))), ["split", self.key], numbers, texts)
+        with VersionedFolder(self.spark, self.path).publish(**notes) as addition:
+            stored = write_parquet(_with_table_name(values), addition.path, ["table_name"])
+            if repeated := stored.groupBy("table_name", self.key).count().where("count > 1").first():
+                raise ValueError(f"{repeated[0]} would hold the key {repeated[1]} more than once")
+            _enter_tables(self.spark, addition, {f"{split}_{feature}" for split in splits})
+        return FeatureStore(self.spark, self.path)
+
+    @property
+    def values(self) -> DataFrame:
+        """The rows of all tables."""
+        return self._scan(self.table_names)
+
     def splits(self) -> list[str]:
         """The splits that have tables."""
         return sorted(set(map(_split_of, self.table_names)))
@@ -83,26 +117,74 @@ class FeatureStore:
 
     def table(self, split: str, feature: str, *extra_columns: str) -> DataFrame:
         """The key and the value of one feature in one split. No other table's files are read."""
-        value = F.col("text_value" if feature in self._text_features else "number_value")
-        rows = self.values.where(F.col("table_name") == f"{split}_{feature}")
-        return rows.select(self.key, *extra_columns, value.alias(feature))
+        rows = self._scan([f"{split}_{feature}"])
+        return rows.select(self.key, *extra_columns, self._value(feature).alias(feature))
 
-    def assemble(self, split: str, anchor: str, *anchor_columns: str) -> DataFrame:
-        """Join all features found for a split to the ``anchor`` feature, one column each.
+    def assemble(self, splits: str | Sequence[str], anchor: str, *anchor_columns: str) -> DataFrame:
+        """One row per split and key with a column for each of the store's features, in a single shuffle.
 
-        A key must be in every table except those whose feature ends in ``Ratings``.
+        A key must be in the ``anchor`` and in every other table of its split, except those whose feature ends
+        in ``Ratings``. A feature that a split has no table for is null there.
         """
-        features = self.features(split)
-        if anchor not in features:
-            raise ValueError(f"split {split} has no feature {anchor}, only {features}")
-        others = {feature: self.table(split, feature) for feature in features if feature != anchor}
-        return join_features(
-            self.table(split, anchor, "split", *anchor_columns),
-            self.key,
-            required=[table for feature, table in others.items() if not feature.endswith(OPTIONAL_SUFFIX)],
-            optional=[table for feature, table in others.items() if feature.endswith(OPTIONAL_SUFFIX)],
+        found = {split: self.features(split) for split in ([splits] if isinstance(splits, str) else splits)}
+        n_required = F.lit(0)
+        for split, features in found.items():
+            if anchor not in features:
+                raise ValueError(f"split {split} has no feature {anchor}, only {features}")
+            required = {anchor, *(feature for feature in features if not feature.endswith(OPTIONAL_SUFFIX))}
+            n_required = F.when(F.col("split") == split, len(required)).otherwise(n_required)
+
+        def of(feature: str, value: Column, name: str) -> Column:
+            return F.max(F.when(F.col("feature") == feature, value)).alias(name)
+
+        is_required = (F.col("feature") == anchor) | ~F.col("feature").endswith(OPTIONAL_SUFFIX)
+        return (
+            self._scan([f"{split}_{feature}" for split, features in found.items() for feature in features])
+            # A task holds one table at a time, so aggregating before the shuffle would only widen its rows.
+            .repartition(self.key, "split")
+            .groupBy(self.key, "split")
+            .agg(
+                F.count_if(is_required).alias("_n_required"),
+                *(of(anchor, F.col(column), column) for column in anchor_columns),
+                *(of(feature, self._value(feature), feature) for feature in sorted(self.types)),
+            )
+            .where(F.col("_n_required") == n_required)
+            .drop("_n_required")
         )
 
+    def _check_addition(self, feature: str, kind: str, splits: Sequence[str]) -> None:
+        others = {name.lower() for name in (self.key, "split", *self.types.keys() - {feature})}
+        if not re.fullmatch(r"[A-Za-z]\w*", feature) or feature.lower() in others:
+            raise ValueError(f"{feature} is no plain name, or is taken")
+        if "<" in kind:
+            raise ValueError(f"a feature holds single values, not {kind}")
+        staying = [split for split in self.splits() if split not in splits and feature in self.features(split)]
+        if staying and self.types[feature] != kind:
+            raise ValueError(f"{feature} is stored as {self.types[feature]} in {staying}, not as {kind}")
+
+    def _value(self, feature: str) -> Column:
+        return F.col("text_value" if feature in self.text_features else "number_value").cast(self.types[feature])
+
+    def _scan(self, table_names: Collection[str]) -> DataFrame:
+        """Each table from the version that wrote it last."""
+        schema, scans = StructType.fromJson(self.notes["schema"]), []
+        for part in self.notes["parts"]:
+            if own := [name for name in table_names if self.notes["tables"].get(name) == part]:
+                scans.append(read_parquet(self.spark, schema, f"{self.path}/{part}").where(F.col("table_name").isin(own)))
+        return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, schema)
+
+
+def _with_table_name(values: DataFrame) -> DataFrame:
+    return values.withColumn("table_name", F.concat_ws("_", "split", "feature"))
+
+
+def _enter_tables(spark: SparkSession, version: Version, names: set[str]) -> None:
+    """Record that a version holds these tables, and give those without rows an empty folder."""
+    for name in names.difference(partition_values(spark, version.path, "table_name")):
+        files.make_folder(spark, f"{version.path}/table_name={quote(name, safe='')}")
+    version.notes["tables"] = version.notes["tables"] | dict.fromkeys(names, version.name)
+    version.notes["parts"] = sorted(set(version.notes["tables"].values()))
+
 
 def _split_of(table_name: str) -> str:
     """A name is cut at its first underscore, so a feature may have one in its own name."""

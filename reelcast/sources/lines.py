@@ -1,21 +1,27 @@
 """Text files as a table of numbered lines: ``file_name``, ``line_no`` from 1, and ``line_text``.
 
-A large file may also be a folder of parts, which count in name order. That is how Spark writes one.
+A large file may also be a folder of ``part-*`` files, which count in name order. That is how Spark writes one.
 Files are chosen by patterns of letters, digits and ``-_.``, in which ``*`` stands for any text.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from fnmatch import fnmatchcase
 from functools import cached_property, reduce
 from operator import or_
+from pathlib import PurePosixPath
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.operators.joins import GroupStatistics
 from reelcast.sources import files
 from reelcast.sources.ordered import partition_in_order
-from reelcast.sources.tables import materialize
+from reelcast.sources.scratch import scratch_folder
+from reelcast.sources.tables import materialize, read_parquet, write_parquet
+from reelcast.sources.versions import COMPLETION_MARKER
 
 # What write_lines ends a line with. Read its files with this separator, so that a CR stays text.
 LINE_FEED = "\n"
@@ -26,6 +32,9 @@ MAX_BROADCAST_BLOCKS = 1_000_000
 # Lines are numbered in stretches of 2**14.
 LINE_BLOCK_BITS = 14
 
+# What the files of a table that TextFolder.load wrote hold besides its columns.
+LANDING_COLUMNS = ("_path", "_block_start", "_counter", "line_text", "reason")
+
 # The bits of monotonically_increasing_id() that count the rows of one task.
 _ROW_COUNTER_BITS = 33
 
@@ -33,6 +42,10 @@ _ROW_COUNTER_BITS = 33
 _SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20, "parquet.page.size.row.check.min": 1}
 
 _PARTITION_PREFIX = "file_name="
+# What writers leave in a folder to say that it is complete.
+_MARKERS = ("_SUCCESS", COMPLETION_MARKER)
+
+Parse = Callable[[DataFrame], DataFrame]
 
 
 def named_like(*patterns: str) -> Column:
@@ -52,33 +65,27 @@ class TextFolder:
             raise NotADirectoryError(f"{folder} is not a folder")
         self.spark = spark
         self.folder = folder
-        # Cutting bytes rather than characters spares every line a walk along the folder's name.
-        start = len(files.uri(spark, folder).encode()) + 2
-        self._path = F.expr(f"string(substr(binary(_metadata.file_path), {start}))")
-        self._scan = spark.read.text(folder, whole_files, line_separator, recursiveFileLookup=True).select(
-            self._path.alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block_start"),
-            F.col("value").alias("line_text"),
-        )
+        self._options = {"wholetext": whole_files, "lineSep": line_separator, "recursiveFileLookup": True}
+        self._plain_names = [name for name in files.list_file_names(spark, folder) if name not in _MARKERS]
+        self._visible = self._open(folder)
 
     def names(self) -> DataFrame:
-        """The ``file_name`` of every file that is not empty. No file is opened."""
-        return self._listing.select(_first_name(F.col("_path")).alias("file_name")).distinct()
+        """The ``file_name`` of every file, also an empty or hidden one. No file is opened."""
+        plain = self.spark.createDataFrame(pa.table({"file_name": pa.array(self._plain_names, pa.string())}))
+        return plain.union(self._listing.where(_path_like(["*"])).select(_first_name(F.col("_path")))).distinct()
 
     def first_line(self, patterns: Sequence[str]) -> DataFrame:
         """The ``line_text`` that opens the first matching file by name, if there is one."""
         path = F.col("_path")
         (first,) = self._listing.where(_path_like(patterns)).agg(F.min(path)).first()
-        return self._scan.where((path == first) & (F.col("_block_start") == 0)).select("line_text").limit(1)
+        return self._visible.where((path == first) & (F.col("_block_start") == 0)).select("line_text").limit(1)
 
     @cached_property
     def _listing(self) -> DataFrame:
         listing = self.spark.read.load(self.folder, format="binaryFile", recursiveFileLookup=True)
-        return listing.select(self._path.alias("_path"))
+        return listing.select(self._relative_path(self.folder))
 
-    def lines(
-        self, patterns: Sequence[str] = ("*",), parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
-    ) -> DataFrame:
+    def lines(self, patterns: Sequence[str] = ("*",), parse: Parse = lambda lines: lines) -> DataFrame:
         """The numbered lines of the matching files. Each is read once, and other files are not opened.
 
         Spark reads a large file in blocks, none of which knows its first line number. So the lines land
@@ -86,28 +93,76 @@ class TextFolder:
         that counter into a line number. No line is shuffled. ``parse`` works on ``file_name`` and
         ``line_text`` before the landing, so that it too runs only once; it must keep one row per line.
         """
-        matching, file_name = self._scan.where(_path_like(patterns)), _first_name(F.col("_path"))
-        counted = matching.withColumns({"file_name": file_name, "_counter": F.monotonically_increasing_id()})
-        landed = materialize(parse(counted).drop("file_name"), "lines", **_SMALL_ROW_GROUPS)
-
-        task = F.shiftright("_counter", _ROW_COUNTER_BITS)
-        block_key = {"_task": task, "_block": F.xxhash64("_path", "_block_start")}
-        lines_so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY _path, _block_start)"
-        blocks = (
-            landed.groupBy("_path", "_block_start")
-            .agg(F.min("_counter").alias("_counter"), F.count("*").alias("n_lines"))
-            .withColumns(block_key | {"file_name": file_name})
-            .selectExpr(*block_key, "file_name", f"{lines_so_far} - n_lines + 1 - _counter AS _shift")
+        return _numbered(materialize(self._counted(patterns, parse), "lines", **_SMALL_ROW_GROUPS))
+
+    def load(self, patterns: Sequence[str], parse: Parse, path: str, has_header: bool) -> tuple[DataFrame, DataFrame]:
+        """Write the lines that ``parse`` finds no ``reason`` against to the new table ``path``, in a single pass.
+
+        Returns that table and, numbered, the other lines. Both land side by side in one write, and the good
+        rows stay where they land. Only if a header passes for a good row must they be written again without it.
+        """
+        with files.short_lived_folder(self.spark, path.rpartition("/")[0], "_landing") as landing:
+            counted = self._counted(patterns, parse).withColumn("outcome", F.nvl2("reason", F.lit("bad"), F.lit("good")))
+            lines = _numbered(write_parquet(counted, f"{landing}/lines", ["outcome"]))
+            others = materialize(lines.where("outcome = 'bad'"), "bad-lines")
+            good = lines.where("outcome = 'good'")
+            columns = good.drop("file_name", "line_no", "outcome", *LANDING_COLUMNS).schema
+            if has_header and good.where("line_no = 1").count():
+                return write_parquet(good.where("line_no > 1").select(columns.names), path), others
+            if not files.exists(self.spark, landed := f"{landing}/lines/outcome=good"):
+                return write_parquet(good.select(columns.names), path), others
+            files.rename(self.spark, landed, path)
+            return read_parquet(self.spark, columns, path), others
+
+    def _counted(self, patterns: Sequence[str], parse: Parse) -> DataFrame:
+        matching = self._visible.where(_path_like(patterns))
+        names = (name for name in self._plain_names if name.startswith(("_", ".")))
+        if hidden := [name for name in names if any(fnmatchcase(name, pattern) for pattern in patterns)]:
+            matching = matching.union(self._open(self._visible_copies(hidden)))
+        added = {"file_name": _first_name(F.col("_path")), "_counter": F.monotonically_increasing_id()}
+        return parse(matching.withColumns(added)).drop("file_name")
+
+    def _visible_copies(self, hidden: Sequence[str]) -> str:
+        """Spark's readers skip names that start with ``_`` or ``.``, so such files are read from copies."""
+        copies = scratch_folder(self.spark, "hidden-files")
+        for name in hidden:
+            part = f"{copies}/{_PARTITION_PREFIX}{quote(name, safe='')}/part-0{PurePosixPath(name).suffix}"
+            files.copy(self.spark, f"{self.folder}/{name}", part)
+        return copies
+
+    def _open(self, folder: str) -> DataFrame:
+        return self.spark.read.text(folder, **self._options).select(
+            self._relative_path(folder),
+            F.col("_metadata.file_block_start").alias("_block_start"),
+            F.col("value").alias("line_text"),
         )
-        placed = GroupStatistics(blocks, list(block_key), MAX_BROADCAST_BLOCKS).attach(landed.withColumns(block_key))
-        content = "* EXCEPT (file_name, _path, _block_start, _counter, _task, _block, _shift)"
-        return placed.selectExpr("file_name", "_counter + _shift AS line_no", content)
+
+    def _relative_path(self, folder: str) -> Column:
+        # Cutting bytes rather than characters spares every line a walk along the folder's name.
+        start = len(files.uri(self.spark, folder).encode()) + 2
+        return F.expr(f"string(substr(binary(_metadata.file_path), {start}))").alias("_path")
+
+
+def _numbered(landed: DataFrame) -> DataFrame:
+    """Give stored lines their ``file_name`` and ``line_no`` in place of their block and counter."""
+    task = F.shiftright("_counter", _ROW_COUNTER_BITS)
+    block_key = {"_task": task, "_block": F.xxhash64("_path", "_block_start")}
+    lines_so_far = "sum(n_lines) OVER (PARTITION BY file_name ORDER BY _path, _block_start)"
+    blocks = (
+        landed.groupBy("_path", "_block_start")
+        .agg(F.min("_counter").alias("_counter"), F.count("*").alias("n_lines"))
+        .withColumns(block_key | {"file_name": _first_name(F.col("_path"))})
+        .selectExpr(*block_key, "file_name", f"{lines_so_far} - n_lines + 1 - _counter AS _shift")
+    )
+    placed = GroupStatistics(blocks, list(block_key), MAX_BROADCAST_BLOCKS).attach(landed.withColumns(block_key))
+    content = "* EXCEPT (file_name, _path, _block_start, _counter, _task, _block, _shift)"
+    return placed.selectExpr("file_name", "_counter + _shift AS line_no", content)
 
 
 def _path_like(patterns: Sequence[str]) -> Column:
     """A condition on file metadata alone, which Spark applies to the listing before it opens a file."""
     names = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
-    return F.col("_path").rlike(rf"\A({_PARTITION_PREFIX})?+({names})(/|\z)")
+    return F.col("_path").rlike(rf"\A({_PARTITION_PREFIX})?+({names})(/part-[^/]*)?\z")
 
 
 def _first_name(path: Column) -> Column:
@@ -124,14 +179,15 @@ def _unescaped(text: Column, times: int) -> Column:
     return F.when(text.contains("%"), plain).otherwise(text)
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, in_parts: bool = True) -> None:
     """Unpack a table of lines into a new folder of text files that :class:`TextFolder` reads back.
 
-    Long files are written in parallel, as ordered parts. Ranging over a hash of the name keeps files
+    With ``in_parts``, long files are written in parallel. Ranging over a hash of the name keeps files
     with few but very long lines, such as JSON documents, from all falling to one task.
     """
-    ranged = partition_in_order(lines, F.xxhash64("file_name"), "line_no").sortWithinPartitions("file_name", "line_no")
-    ranged.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
+    dealt = partition_in_order(lines, F.xxhash64("file_name"), "line_no") if in_parts else lines.repartition("file_name")
+    ordered = dealt.sortWithinPartitions("file_name", "line_no")
+    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 
 
 def line_block() -> Column:

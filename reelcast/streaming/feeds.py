@@ -10,42 +10,64 @@ from pyspark.sql.streaming import StreamingQuery
 from reelcast.concurrency import run_together
 from reelcast.sources import files
 from reelcast.sources.catalog import SCHEMAS, Catalog
+from reelcast.sources.scratch import scratch_scope
 from reelcast.sources.tables import Batch, KeyedTable
 from reelcast.sources.versions import VersionedFolder
 
 # A backfill arrives in three batches, and the query is restarted before the last one.
 BACKFILL_SITTINGS = ((0, 1), (2,))
+# A backlog is worked off in batches of this size.
+BATCH_BYTES = 2**30
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: str | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, max_bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """The files arriving in a folder, at any depth, as a stream with the schema of a raw table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    if max_bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
+    return reader.option("recursiveFileLookup", True).parquet(folder)
 
 
 def for_each_batch(stream: DataFrame, job_dir: str, apply: Callable[[DataFrame, Batch], object]) -> StreamingQuery:
-    """Start a query that hands the new or changed rows of each batch to ``apply``."""
+    """Start a query that hands the new or changed rows of each batch to ``apply``, and then frees its scratch."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        apply(rows, Batch("stream", number))
+        with scratch_scope(stream.sparkSession):
+            apply(rows, Batch("stream", number))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{job_dir}/progress")
     return writer.foreachBatch(on_batch).start()
 
 
-def merge_into(aggregates: DataFrame, job_dir: str, table: KeyedTable) -> StreamingQuery:
-    """Start a query that keeps a table equal to a streaming aggregate, merging in only the changed keys."""
+def merge_into(
+    aggregates: DataFrame, job_dir: str, table: KeyedTable, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> StreamingQuery:
+    """Start a query that merges the changed keys of a streaming aggregate into a table, as ``prepare`` shapes them."""
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        if not table.merge(rows, batch):
+        if table.has_applied(batch):
             # Spark stores the state of a replayed batch only if the batch is computed to its end.
             rows.write.format("noop").mode("append").save()
+        else:
+            table.merge(prepare(rows), batch)
 
     return for_each_batch(aggregates, job_dir, merge)
 
 
+def append_batches(
+    stream: DataFrame, job_dir: str, path: str, prepare: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    """Start a query that appends what ``prepare`` makes of each batch to a Parquet table, exactly once."""
+    spark = stream.sparkSession
+
+    def append(rows: DataFrame, batch: Batch) -> None:
+        if not files.exists(spark, target := f"{path}/batch={batch.number}"):
+            with files.short_lived_folder(spark, path, "_draft") as draft:
+                prepare(rows).write.parquet(f"{draft}/rows")
+                files.rename(spark, f"{draft}/rows", target)
+
+    files.make_folder(spark, path)
+    return for_each_batch(stream, job_dir, append)
+
+
 def append_to(stream: DataFrame, job_dir: str, path: str, *partition_by: str) -> StreamingQuery:
     """Start a query that appends each row of a stream to a Parquet table exactly once."""
     writer = stream.writeStream.option("checkpointLocation", f"{job_dir}/progress")

@@ -1,24 +1,25 @@
 """Rating features and a feed monitor, kept current while ratings arrive.
 
-Late rows count however late they are, so there are no watermarks: what is kept is one row per title or
+Late rows count however late they are, so there are no watermarks: what is kept is one row per id or
 month. Ratings are reduced per id within each batch before they meet any other table.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelcast.functions.keys import title_key
 from reelcast.functions.times import utc_month
 from reelcast.operators.means import count_and_total, mean, plus_stored_totals
-from reelcast.plans.ratings import keyed_by_title, ml_totals, mt_totals, title_bridge
+from reelcast.plans.ratings import keyed_by_title, title_bridge
 from reelcast.sources.catalog import Catalog
+from reelcast.sources.lookups import LookupTable
 from reelcast.sources.scratch import output_folder
 from reelcast.sources.tables import Batch, KeyedTable, materialize, materialized
 from reelcast.streaming.feeds import backfill, for_each_batch, merge_into
 
-_SOURCE_TOTALS = ("n_ml", "ml_total", "n_mt", "mt_total")
 _MONTH_TOTALS = ("n_rows", "n_unlinked", "n_values", "total")
 
 
@@ -40,42 +41,49 @@ def start_mt_means(mt_ratings: DataFrame, job_dir: str) -> StreamingQuery:
 
 
 def rating_totals_table(spark: SparkSession, job_dir: str) -> KeyedTable:
-    """The table that :func:`start_merged_ratings` maintains: both sources' count and total per title."""
-    schema = "tconst string, split string, n_ml bigint, ml_total double, n_mt bigint, mt_total double"
-    return KeyedTable(spark, f"{job_dir}/rating_totals", schema, key=["tconst"])
+    """The table that :func:`start_merged_ratings` maintains: a title's count and total under each of its ids."""
+    schema = "tconst string, split string, source string, id string, n_values bigint, total double"
+    return KeyedTable(spark, f"{job_dir}/rating_totals", schema, key=["tconst", "source", "id"])
 
 
 def start_merged_ratings(
     ml_ratings: DataFrame, mt_ratings: DataFrame, catalog: Catalog, job_dir: str
 ) -> StreamingQuery:
-    """Maintain the models' rating feature from both feeds; titles and links are read from ``catalog``."""
-    table = rating_totals_table(catalog.spark, job_dir)
-    titles, bridge = catalog.titles.select("tconst", "split"), materialize(title_bridge(catalog.ml_links), "bridge")
+    """Maintain the models' rating feature from both feeds; titles and links are read from ``catalog``.
+
+    The running totals live in Spark's state store, by source and id. A batch looks up the titles of the ids
+    that it has changed and overwrites their rows, so it never reads what is stored.
+    """
+    titles, key = catalog.titles.select("tconst", "split"), ["source", "id"]
+    linked = titles.join(title_bridge(catalog.ml_links), "tconst")
+    routes = titles.selectExpr("*", "'mt' AS source", "tconst AS id", "1L AS n_links").union(
+        linked.selectExpr("tconst", "split", "'ml'", "string(movie_id)", "n_links")
+    )
+    titles_by_id = LookupTable.write(routes, f"{job_dir}/titles_by_id", key)
 
-    def apply(ratings: DataFrame, batch: Batch) -> None:
-        stars = ml_totals(ratings, bridge).toDF("tconst", "n_ml", "ml_total")
-        points = mt_totals(ratings).toDF("tconst", "n_mt", "mt_total")
-        with materialized(stars.join(points, "tconst", "full").fillna(0).where("n_ml + n_mt > 0")) as changed:
-            splits = titles.join(changed, "tconst", "left_semi")
-            table.merge(plus_stored_totals(changed, table, _SOURCE_TOTALS).join(splits, "tconst"), batch)
+    def of_titles(changed: DataFrame) -> DataFrame:
+        text_id = F.when(F.col("source") == "mt", title_key(F.col("id"))).otherwise(F.col("id").cast("string"))
+        changed = materialize(changed.where("n_values > 0").withColumn("id", text_id), "changed")
+        weighted = ("n_values * n_links AS n_values", "total * n_links AS total")
+        return titles_by_id.rows_for(changed).join(changed, key).selectExpr("tconst", "split", *key, *weighted)
 
-    # One query serves both feeds, so that the table has one writer. A row has only its own source's id.
-    return for_each_batch(ml_ratings.unionByName(mt_ratings, True).drop("user_id", "rated_at"), job_dir, apply)
+    # One query serves both feeds, so that the table has one writer.
+    stars = ml_ratings.selectExpr("'ml' AS source", "movie_id AS id", "rating")
+    points = mt_ratings.where("title_no IS NOT NULL").selectExpr("'mt' AS source", "title_no AS id", "rating")
+    totals = stars.union(points).groupBy(key).agg(*count_and_total("rating"))
+    return merge_into(totals, job_dir, rating_totals_table(catalog.spark, job_dir), of_titles)
 
 
 def current_ratings(spark: SparkSession, job_dir: str) -> DataFrame:
     """The rating feature as of now: star ratings where a title has any, else ten-point ratings."""
-    return (
-        rating_totals_table(spark, job_dir)
-        .read()
-        .selectExpr(
-            "tconst",
-            "split",
-            "if(n_ml > 0, 'ml', 'mt') AS source",
-            "if(n_ml > 0, n_ml, n_mt) AS n_ratings",
-            "coalesce(try_divide(ml_total, n_ml), try_divide(mt_total, n_mt)) AS rating",
-        )
-    )
+
+    def preferred(column: str) -> Column:
+        return F.expr(f"coalesce(sum({column}) FILTER (WHERE source = 'ml'), sum({column}))").alias(column)
+
+    source = F.expr("if(bool_or(source = 'ml'), 'ml', 'mt')").alias("source")
+    titles = rating_totals_table(spark, job_dir).read().groupBy("tconst", "split")
+    pooled = titles.agg(source, preferred("n_values"), preferred("total"))
+    return pooled.select("tconst", "split", "source", F.col("n_values").alias("n_ratings"), mean().alias("rating"))
 
 
 def monthly_totals_table(spark: SparkSession, job_dir: str) -> KeyedTable:

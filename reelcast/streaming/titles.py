@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcast.concurrency import run_together
 from reelcast.models.storage import Models
-from reelcast.operators.joins import join_features
+from reelcast.operators.encoding import TargetEncoding
+from reelcast.operators.joins import GroupStatistics, join_features
 from reelcast.operators.ordering import first_per_key
 from reelcast.operators.scaling import apply_scaler
 from reelcast.plans.credits import directors_of, first_directors, first_writers
@@ -16,11 +17,13 @@ from reelcast.plans.features import Lookups, own_features
 from reelcast.plans.layouts import TITLE_FIELDS, TITLES
 from reelcast.plans.ratings import rated_movies
 from reelcast.plans.scoring import imported_networks, with_prediction
+from reelcast.plans.titles import NAME_COLUMNS
 from reelcast.plans.vectors import load_training_scaler, scoring_cohorts, store_training_scaler, to_vectors
 from reelcast.sources.catalog import SCORED_SPLITS, TRAIN, Catalog
-from reelcast.sources.scratch import output_folder
-from reelcast.sources.tables import KeyedTable, StoredTable, store
-from reelcast.streaming.feeds import append_to, backfill, merge_into
+from reelcast.sources.lookups import LookupTable
+from reelcast.sources.scratch import output_folder, scratch_scope
+from reelcast.sources.tables import KeyedTable, StoredTable, materialize, store
+from reelcast.streaming.feeds import append_batches, append_to, backfill, merge_into
 
 _TITLE_LINES = (
     "split string, file_name string, line_no bigint, tconst string, primary_title string, original_title string, "
@@ -84,31 +87,51 @@ def store_scoring_lookups(catalog: Catalog, lookup_dir: str) -> None:
     credits = [first_directors(catalog.directing), first_writers(catalog.writing)]
     ratings = rated_movies(catalog).select("tconst", "rating")
     facts = join_features(ratings, "tconst", optional=credits, keep_orphans=True)
-    actions = [partial(Lookups.fit, catalog), partial(store, facts, lookup_dir, "movies")]
-    lookups, movies = run_together(catalog.spark, actions)
-    train_inputs = _looked_up(catalog.only_splits(TRAIN).titles, movies, lookups)
-    actions = [partial(lookups.save, lookup_dir), partial(store_training_scaler, train_inputs, f"{lookup_dir}/scaler")]
-    run_together(catalog.spark, actions)
+    movies = LookupTable.write(facts, f"{lookup_dir}/movies", ["tconst"])
+    with scratch_scope(catalog.spark):
+        gathered = _gathered(catalog.titles, movies.read())
+        lookups = Lookups.fit(gathered, catalog.writing)
+        train_inputs = lookups.apply(gathered.where(F.col("split") == TRAIN))
+        writes = [
+            partial(store, lookups.fill_values.rows, lookup_dir, "fills"),
+            partial(LookupTable.write, lookups.directors.totals, f"{lookup_dir}/director", lookups.directors.key),
+            partial(LookupTable.write, lookups.writers.totals, f"{lookup_dir}/writer", lookups.writers.key),
+            partial(store_training_scaler, train_inputs, f"{lookup_dir}/scaler"),
+        ]
+        run_together(catalog.spark, writes)
 
 
-def _looked_up(titles: DataFrame, movies: DataFrame, lookups: Lookups) -> DataFrame:
-    return lookups.apply(own_features(titles).join(movies, "tconst", "left"))
+def _gathered(titles: DataFrame, movies: DataFrame) -> DataFrame:
+    return materialize(own_features(titles).drop(*NAME_COLUMNS).join(movies, "tconst", "left"), "titles")
 
 
 def start_title_scoring(titles: DataFrame, models: Models, lookup_dir: str, job_dir: str) -> StreamingQuery:
-    """Label validation and test titles as they arrive. Nothing is refitted, so batches do not matter."""
+    """Label validation and test titles as they arrive. Nothing is refitted, so batches do not matter.
+
+    A batch fetches just its own movies and persons from the lookups, which are never shuffled.
+    """
     spark = titles.sparkSession
-    movies, lookups = StoredTable(spark, f"{lookup_dir}/movies").read(), Lookups.load(spark, lookup_dir)
-    inputs = _looked_up(titles.where(F.col("split").isin(*SCORED_SPLITS)), movies, lookups)
-    scaled = apply_scaler(scoring_cohorts(inputs, models.inputs), load_training_scaler(spark, f"{lookup_dir}/scaler"))
-    predictions = with_prediction(models.score(to_vectors(scaled)))
-    columns = ("tconst", "split", "model_name", "probability", "prediction")
-    return append_to(predictions.select(*columns), job_dir, f"{job_dir}/predictions")
+    tables = {name: LookupTable(spark, f"{lookup_dir}/{name}") for name in ("movies", "director", "writer")}
+    encodings = {name: TargetEncoding(tables[name].read(), [name], by=["split"]) for name in ("director", "writer")}
+    fill_values = GroupStatistics(StoredTable(spark, f"{lookup_dir}/fills").read(), by=["split"])
+    scaler = load_training_scaler(spark, f"{lookup_dir}/scaler")
+
+    def fetch(name: str, gathered: DataFrame) -> TargetEncoding:
+        return encodings[name].limited_to(materialize(tables[name].rows_for(gathered), name))
+
+    def score(batch: DataFrame) -> DataFrame:
+        gathered = _gathered(batch, tables["movies"].rows_for(batch))
+        lookups = Lookups(fill_values, *run_together(spark, (partial(fetch, name, gathered) for name in encodings)))
+        scaled = apply_scaler(scoring_cohorts(lookups.apply(gathered), models.inputs), scaler)
+        predictions = with_prediction(models.score(to_vectors(scaled)))
+        return predictions.select("tconst", "split", "model_name", "probability", "prediction")
+
+    return append_batches(titles.where(F.col("split").isin(*SCORED_SPLITS)), job_dir, f"{job_dir}/predictions", score)
 
 
 def streamed_predictions(spark: SparkSession, job_dir: str) -> DataFrame:
     """The predictions that :func:`start_title_scoring` has made so far."""
-    return spark.read.schema(_PREDICTIONS).parquet(f"{job_dir}/predictions")
+    return spark.read.schema(_PREDICTIONS).parquet(f"{job_dir}/predictions").drop("batch")
 
 
 def stream_title_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -109,6 +109,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession):
+    """After the block, the yielded list holds the operators of every query that ran in it, as (name, description)."""
+    store, operators = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    first = last_id() + 1
+    yield operators
+    for execution in range(first, last_id() + 1):
+        nodes = store.planGraph(execution).allNodes()
+        operators += [(nodes.apply(at).name().strip(), nodes.apply(at).desc()) for at in range(nodes.size())]
+
+
 def _signature(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

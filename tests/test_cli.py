@@ -36,7 +36,7 @@ def test_stages_run_one_by_one_on_plain_files(spark, supplied, tmp_path):
 
     for command in (["ingest", "--input", str(delivery)], ["features", "--romanize"], ["train"], ["score"]):
         cli.main([*command, "--output", output])
-    rescoring = ["score-delivery", "--input", str(delivery), "--models", f"{output}/models", "--romanize"]
+    rescoring = ["score-delivery", "--input", str(delivery), "--models", f"{output}/models"]
     cli.main([*rescoring, "--output", again])
 
     columns = ("split", "row_pos", "tconst", "probability")

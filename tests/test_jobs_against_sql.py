@@ -9,6 +9,10 @@ from reelcast.plans import (
     credits_sql,
     deliveries,
     deliveries_sql,
+    discovery,
+    discovery_sql,
+    extensions,
+    extensions_sql,
     features,
     features_sql,
     ingest,
@@ -43,6 +47,7 @@ SPECIFICATIONS = {
     ingest.load_linked_ratings: ingest_sql.LINKED_RATINGS,
     ingest.infer_csv_schemas: ingest_sql.CSV_COLUMN_TYPES,
     ingest.quarantine_bad_lines: ingest_sql.BAD_LINES,
+    discovery.query_raw_layer: discovery_sql.GENRES_BY_SPLIT,
     deliveries.append_title_delivery: deliveries_sql.APPENDED_TITLES,
     deliveries.upsert_title_delivery: deliveries_sql.MERGED_TITLES,
     deliveries.refresh_one_split: deliveries_sql.NUMBERS_WITH_NEW_TEST_SPLIT,
@@ -79,6 +84,7 @@ SPECIFICATIONS = {
     features.build_feature_store: features_sql.STORED_FEATURE_VALUES,
     features.inputs_from_feature_store: features_sql.MODEL_INPUT_TABLE,
     features.complete_cases: features_sql.COMPLETE_TRAIN_ROWS,
+    extensions.extend_feature_store: extensions_sql.EXTENDED_FEATURES,
     vectors.route_cohorts: vectors_sql.ROUTED_COHORTS,
     vectors.standardize_features: vectors_sql.STANDARDIZED_COHORTS,
     vectors.training_vectors: vectors_sql.TRAINING_VECTORS,

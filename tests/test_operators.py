@@ -145,12 +145,17 @@ def test_scaling_uses_the_population_deviation(spark):
     )
 
 
-def test_a_column_that_is_constant_up_to_noise_scales_to_zero(spark):
+def test_a_mean_that_is_constant_up_to_noise_scales_to_zero(spark):
     rows = frame(
         spark, [("a", 7.0), ("a", 7.0), ("b", 0.1 + 0.2), ("b", 0.3), ("c", 0.0), ("d", None)], "g string, v double"
     )
     expected = [("a", 0.0), ("a", 0.0), ("b", 0.0), ("b", 0.0), ("c", 0.0), ("d", None)]
-    assert_rows(scaling.standardize(rows, ["v"], by=["g"]), expected)
+    assert_rows(scaling.standardize(rows, ["v"], by=["g"], computed_means=["v"]), expected)
+
+
+def test_large_values_that_differ_a_little_are_scaled(spark):
+    rows = frame(spark, [(1e13,), (1e13 + 2,)], "v double")
+    assert_rows(scaling.standardize(rows, ["v"]), [(-1.0,), (1.0,)])
 
 
 def test_classification_metrics(spark):

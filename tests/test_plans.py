@@ -7,8 +7,9 @@ import pytest
 from reelcast.plans import credits, features, ingest, quality, ratings, scoring, titles, training
 from reelcast.plans.layouts import TITLES, accepted
 from reelcast.sources.catalog import Catalog
+from reelcast.sources.lookups import LookupTable
 from reelcast.streaming import ratings as rating_streams
-from tests.support import physical_plan
+from tests.support import executed_plans, frame, physical_plan
 
 
 @pytest.mark.usefixtures("like_a_cluster")
@@ -42,6 +43,31 @@ def test_numbering_shuffles_the_rows_once(spark, supplied):
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_all_jobs_of_the_feature_stage_share_their_scans(spark, supplied):
+    with executed_plans(spark) as operators:
+        features.model_inputs(spark, supplied)
+    scans = " ".join(description for name, description in operators if name == "Scan parquet")
+    assert [scans.count(f"/{table}.parquet") for table in ("directing", "writing", "ml_ratings")] == [1, 3, 1]
+    assert not any(re.search("Python|CartesianProduct|NestedLoopJoin", name) for name, _ in operators)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_assembly_shuffles_once_and_joins_nothing(spark, worked_example):
+    plan = physical_plan(features.inputs_from_feature_store(spark, worked_example))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_lookup_reads_only_the_buckets_of_its_keys_and_shuffles_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelcast.sources.lookups.ROWS_PER_BUCKET", 10)
+    table = LookupTable.write(spark.range(100).selectExpr("nullif(id, 7) AS key", "id"), str(tmp_path), ["key"])
+    found = table.rows_for(frame(spark, [(3,), (None,), (None,)], "key bigint"))
+    plan = physical_plan(found)
+    assert "Exchange hashpartitioning" not in plan and re.search(r"PartitionFilters: \[key_bucket#\d+ IN \(\d,\d\)", plan)
+    assert sorted(row.id for row in found.collect()) == [3, 7]
+
+
 def test_choice_of_splits_reaches_the_scan(spark, supplied):
     plan = physical_plan(Catalog(spark, supplied).only_splits("validation", "test").titles)
     assert "PushedFilters: [In(split, [test,validation])]" in plan

@@ -84,29 +84,28 @@ def test_json_completeness_agrees_with_python(spark):
     # Made up for the test: every way to cut a document off, and text that trails one.
     whole = '[{"a":"x\\"]","b":[1,{"c":null}]},{}]'
     texts = [whole[:end] for end in range(len(whole) + 1)] + [whole + tail for tail in (" ", "]", ",1", " x", whole)]
-    texts += ["null", "12", '"text"', "{'a':1}", "[1,]", '{"a":1,"a":2}']
+    texts += ["null", "12", '"text"', "{'a':1}", "[1,]", '{"a":1,"a":2}', '[{"a":NaN}]', '[],["end"]']
+    texts += [f'{{"k":{whole}}}'[:end] for end in range(len(whole) + 7)]
 
     def is_valid(text):
         try:
-            json.loads(text)
+            json.loads(text, parse_constant=int)
         except ValueError:
             return False
         return True
 
-    rows = frame(spark, [(text,) for text in texts], "text string")
-    assert_rows(
-        rows.select("text", documents.is_complete_json(F.col("text"))), [(text, is_valid(text)) for text in texts]
-    )
+    checked = documents.check_documents(frame(spark, [(text, text) for text in texts], "text string, line_text string"))
+    assert_rows(checked.select("text", F.isnull("reason")), [(text, is_valid(text)) for text in texts])
 
 
 def test_both_json_layouts_give_rows_in_document_order(spark):
     content = {
         "1.json": ['{"k":{"10":"x","2":"y","0":"z"},"note":"n","v":{"0":3,"10":1,"9":4}}'],
-        "2.json": ['[{"v":"\\u00e9","k":"p"},7,null,{"other":[]}]'],
+        "2.json": ['[{"v":"\\u00e9","k":"p"},7,"{}",null,{"other":[]}]'],
     }
-    rows = documents.document_rows(documents.check_documents(frame(spark, numbered_lines(content), LINES)), ["k", "v"])
+    rows = documents.document_rows(documents.check_documents(frame(spark, numbered_lines(content), LINES)), "pos")
     expected = [(0, "x", "1"), (1, "y", None), (2, "z", "3"), (3, None, "4"), (4, "p", "é"), (5, None, None)]
-    assert_rows(documents.number_document_rows(rows, "pos").select("pos", "k", "v"), expected)
+    assert_rows(rows.select("pos", documents.member("k"), documents.member("v")), expected)
 
 
 def test_a_version_counts_only_once_it_is_complete(spark, tmp_path):
@@ -140,6 +139,17 @@ def test_append_goes_by_position_and_leaves_stored_files_alone(spark, tmp_path):
         table.append(frame(spark, [("a",)], "key string"))
 
 
+def test_many_appends_leave_few_parts_and_the_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(50_000))
+    (large,) = table.versions.current().notes["parts"]
+    for _ in range(5):
+        table.append(frame(spark, [(-1,)], "id bigint"))
+    parts = table.versions.current().notes["parts"]
+    assert len(parts) <= 3 and parts[0] == large and table.read().count() == 50_005
+
+
 def test_keyed_table_skips_replays_and_survives_a_failed_merge(spark, tmp_path):
     schema = "key string, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"])
@@ -165,6 +175,8 @@ def test_compaction_keeps_rows_change_log_and_applied_batches(spark, tmp_path, m
     assert len(table.versions.current().notes["parts"]) <= 3
     assert_rows(table.read(), changes[-3:])
     assert_rows(table.changes(), changes)
+    log = {version.path for version in table.versions.history() if version.notes["is_merge"]}
+    assert log.isdisjoint(table.versions.superseded()) and log & set(table.versions.superseded(keep_change_log=False))
     assert not table.merge(frame(spark, [(0, 0)], schema), Batch("feed", 2))
 
 

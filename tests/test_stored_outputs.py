@@ -11,7 +11,7 @@ from reelcast.sources.catalog import SPLITS, Catalog
 from reelcast.sources.feature_store import FeatureStore
 from reelcast.sources.tables import KeyedTable, StoredTable
 from reelcast.sources.versions import VersionedFolder
-from tests.support import assert_rows, label_lines, snapshot, tuples
+from tests.support import assert_rows, label_lines, snapshot, tuples, write_tables
 
 HEADER = "tconst,primaryTitle,originalTitle,startYear,endYear,runtimeMinutes,numVotes"
 
@@ -112,6 +112,21 @@ def test_wide_writer_table_takes_its_width_from_the_data(spark, odd, tmp_path):
     assert_rows(credits.pivot_writer_encodings(spark, odd, max_width=2), tuples(whole))
 
 
+def test_a_long_writer_list_is_one_row_or_an_error_that_names_the_remedy(spark, tmp_path, monkeypatch):
+    title = ("tt1", "train", 0, "A", None, None, None, None, 5.0, True)
+    data_dir = write_tables(tmp_path, titles=[title], writing=[(place, "tt1", "w") for place in range(300)])
+    credits.pivot_writer_encodings(spark, data_dir, str(tmp_path))
+    assert_rows(StoredTable(spark, str(tmp_path / "writer_encodings")).read().select("writer300"), [(5.0,)])
+    monkeypatch.setattr(credits, "MAX_COLUMNS", 299)
+    with pytest.raises(ValueError, match="pass max_width"):
+        credits.pivot_writer_encodings(spark, data_dir)
+
+
+def test_any_column_can_be_cleaned_in_any_splits(spark, worked_example):
+    cleaned = titles.custom_column_cleaner(spark, worked_example, "start_year", ["test"], F.length)
+    assert_rows(cleaned, [("tt0000006", "test", 4), ("tt0000007", "test", 2)])
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_each_split_is_written_in_input_order(spark, supplied, tmp_path):
     credits.restore_input_order(spark, supplied, str(tmp_path))

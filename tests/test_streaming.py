@@ -10,7 +10,7 @@ from reelcast.plans.scoring import imported_networks
 from reelcast.sources.catalog import SCHEMAS, Catalog
 from reelcast.streaming import ratings, titles
 from reelcast.streaming.feeds import read_feed
-from tests.support import NAN, arrow_table, assert_rows, tuples
+from tests.support import NAN, arrow_table, assert_rows, executed_plans, tuples
 
 JANUARY, MARCH = datetime(2020, 1, 31, 23, tzinfo=UTC), datetime(2020, 3, 1, tzinfo=UTC)
 
@@ -66,8 +66,9 @@ def test_a_title_switches_to_star_ratings_once_it_has_one(spark, worked_example,
         assert ("tt0000002", "train", "mt", 1, 9.0) in tuples(ratings.current_ratings(spark, str(job_dir)))
         stars.send(query, (1, 11, 2.0, None))
     forget_last_commit(job_dir)
-    with running(ratings.start_merged_ratings(*arguments)) as query:
+    with running(ratings.start_merged_ratings(*arguments)) as query, executed_plans(spark) as operators:
         stars.send(query, (1, 12, 3.0, None))
+    assert not any(name == "Scan parquet" and "_written_in" in description for name, description in operators)
     expected = [("tt0000002", "train", "ml", 2, 2.5), ("tt0000001", "train", "mt", 1, 6.0)]
     assert_rows(ratings.current_ratings(spark, str(job_dir)), expected)
     assert ratings.rating_totals_table(spark, str(job_dir)).changes().where("tconst = 'tt0000001'").count() == 1

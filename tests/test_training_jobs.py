@@ -18,7 +18,7 @@ from reelcast.plans.features import INPUTS, inputs_of
 from reelcast.plans.scoring import labels_folder, predict, score_and_write
 from reelcast.sources.catalog import Catalog
 from reelcast.sources.versions import VersionedFolder
-from tests.support import assert_rows, label_lines, run_duckdb, supplied_tables, tuples
+from tests.support import assert_rows, label_lines, numbered_lines, run_duckdb, supplied_tables, tuples, write_tables
 
 SUPPLIED = supplied_tables("sf0.01")
 ROUTING = ["split", "row_pos", "tconst", "model_name"]
@@ -170,6 +170,19 @@ def test_a_whole_run_labels_every_delivered_title_in_order(spark, request, tmp_p
     assert_rows(runs.Run(spark, str(tmp_path)).score(), tuples(result))
 
 
+def test_a_whole_run_is_accurate_and_leaves_no_scratch_behind(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reelcast.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    result = runs.dump_to_predictions(spark, supplied_tables("sf0.1"), str(tmp_path / "output"))
+    assert list((tmp_path / "shared").iterdir()) == []
+    assert result.agg(F.min("holdout_accuracy")).first()[0] >= 0.65
+
+
+def test_a_whole_run_fails_without_labelled_titles(spark, tmp_path):
+    lines = numbered_lines({"train.csv": ["header", "tt1,A,,1,2,3,4,"], "test.csv": ["header", "tt2,B,,1,2,3,4"]})
+    with pytest.raises(ValueError, match="no labelled train titles"):
+        runs.dump_to_predictions(spark, write_tables(tmp_path, dump_lines=lines))
+
+
 def test_rated_titles_use_the_fallback_if_no_train_title_has_a_rating(spark, worked_example, tmp_path):
     inputs = inputs_of(Catalog(spark, worked_example)).withColumn(
         "rating", F.expr("if(split = 'train', NULL, rating)")
