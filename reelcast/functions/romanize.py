@@ -86,8 +86,8 @@ def romanize(text: Column, spellings: Mapping[str, str]) -> Column:
     """Rewrite text with :func:`roman_spellings`. Characters without a reading, such as emoji, are dropped."""
     prepared = _rewrite(_compose(text, set(spellings)), _BEFORE_SPELLING)
     runs = F.split(_rewrite(respell(prepared, spellings), _AFTER_SPELLING), _CAPITALS)
-    spelled = F.array_join(F.transform(runs, lambda run, place: F.when(place % 2 == 1, F.upper(run)).otherwise(run)), "")
-    return F.when(is_ascii(text), text).otherwise(spelled)
+    cased = F.transform(runs, lambda run, place: F.when(place % 2 == 1, F.upper(run)).otherwise(run))
+    return F.when(is_ascii(text), text).otherwise(F.array_join(cased, ""))
 
 
 def _compose(text: Column, alphabet: set[str]) -> Column:

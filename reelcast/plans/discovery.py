@@ -29,9 +29,11 @@ WITH title_genres AS (
         ON tconst = format_string('tt%07d', title_no)
     WHERE genre <> ''
 ), rated AS (
-    SELECT split, genre, count(*) AS n_titles, coalesce(sum(n), 0) AS n_ratings, try_divide(sum(total), sum(n)) AS mean_rating
+    SELECT split, genre, count(*) AS n_titles, coalesce(sum(n), 0) AS n_ratings,
+           try_divide(sum(total), sum(n)) AS mean_rating
     FROM title_genres
-    LEFT JOIN (SELECT title_no, count(rating) AS n, sum(rating) AS total FROM mt_ratings GROUP BY title_no) USING (title_no)
+    LEFT JOIN (SELECT title_no, count(rating) AS n, sum(rating) AS total FROM mt_ratings GROUP BY title_no)
+        USING (title_no)
     GROUP BY split, genre
 ), directed AS (
     SELECT split, genre, count(DISTINCT director) AS n_directors
@@ -52,7 +54,8 @@ def load_json_folder(spark: SparkSession, input_dir: str, layer_dir: str) -> dic
     """Replace a layer by one typed table per name of JSON file, and a quarantine. Each file is one document."""
     with scratch_scope(spark), VersionedFolder(spark, layer_dir).publish() as layer:
         folder = TextFolder(spark, input_dir, whole_files=True)
-        checked = folder.lines(DOCUMENTS.patterns, partial(check_documents, tables_only=True)).where(DOCUMENTS.matches())
+        check = partial(check_documents, tables_only=True)
+        checked = folder.lines(DOCUMENTS.patterns, check).where(DOCUMENTS.matches())
         write_parquet(rejected(checked), table_path(layer.path, QUARANTINE))
         return write_json_tables(checked, layer.path)
 
@@ -80,7 +83,7 @@ def load_csv_folder(
         return {name: rows for name, rows, _ in loads}
 
 
-def _cells(tables: Mapping[str, DataFrame], describe: Callable[[int, StructField], list[Column]]) -> Iterator[DataFrame]:
+def _cells(tables: Mapping[str, DataFrame], describe: Callable[[int, StructField], list]) -> Iterator[DataFrame]:
     """For each table, a row per stored row and delivered column: the table's name, ``row_pos`` and the description."""
     for name, rows in tables.items():
         if fields := [field for field in rows.schema if DELIVERED_NAME in field.metadata]:

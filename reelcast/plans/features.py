@@ -123,9 +123,9 @@ def write_feature_store(numbers: DataFrame, names: DataFrame, output_dir: str, c
     ids = ["split", "tconst", "row_pos"]
     only_where = {"mtRatings": F.isnotnull("n_mt"), "mlRatings": F.isnotnull("n_ml"), "label": F.col("split") == TRAIN}
     number_columns = {name: F.col(column) for name, column in NUMBER_FEATURES.items()}
-    text_columns = {name: F.col(column) for name, column in TEXT_FEATURES.items()}
+    texts = feature_values(names, ids, {}, {name: F.col(column) for name, column in TEXT_FEATURES.items()})
     return FeatureStore.build(
-        feature_values(numbers, ids, number_columns, {}, only_where).union(feature_values(names, ids, {}, text_columns)),
+        feature_values(numbers, ids, number_columns, {}, only_where).union(texts),
         f"{output_dir}/feature_store",
         key="tconst",
         text_features=TEXT_FEATURES,

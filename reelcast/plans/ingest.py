@@ -69,7 +69,8 @@ def write_json_tables(documents: DataFrame, layer_dir: str) -> dict[str, DataFra
     types, reserved = infer_member_types(named, rows, "table_name"), {QUARANTINE, *SCHEMAS} - CREDIT_FIELDS.keys()
 
     def write(name: str) -> DataFrame:
-        table = rows.where(F.col("table_name") == name).select("row_pos", *typed_members(types.get(name, {}), ["row_pos"]))
+        columns = typed_members(types.get(name, {}), taken=["row_pos"])
+        table = rows.where(F.col("table_name") == name).select("row_pos", *columns)
         return write_parquet(table, table_path(layer_dir, f"{name}-json" if name in reserved else name))
 
     return dict(zip(names, run_together(documents.sparkSession, (partial(write, name) for name in names))))
@@ -89,8 +90,8 @@ class Load:
         for table, key in _KEY_COLUMNS.items():
             keys.append(self.tables[table].select(F.lit(table), F.col(key).cast("string")))
         for table, rows in self.json_tables.items():
-            movies = (F.col(quoted(field.name)) for field in rows.schema if field.metadata.get(DELIVERED_NAME) == "movie")
-            keys.append(rows.select(F.lit(table), next(movies, F.lit(None)).cast("string")))
+            delivered = {field.metadata.get(DELIVERED_NAME): F.col(quoted(field.name)) for field in rows.schema}
+            keys.append(rows.select(F.lit(table), delivered.get("movie", F.lit(None)).cast("string")))
         rows = reduce(DataFrame.union, keys).groupBy("table_name")
         files = self.file_names.select(layouts.table_of_file().alias("table_name")).dropna().groupBy("table_name")
         bad_lines = self.tables[QUARANTINE].groupBy("table_name")
@@ -168,7 +169,9 @@ def _unpacked(spark: SparkSession, data_dir: str, *kinds: Layout) -> TextFolder:
     return TextFolder(spark, unpack_delivery(Catalog(spark, data_dir), patterns), LINE_FEED)
 
 
-def _load_tables(spark: SparkSession, data_dir: str, output_dir: str | None, name: str, *tables: str) -> list[DataFrame]:
+def _load_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, *tables: str
+) -> list[DataFrame]:
     """Load some kinds of file into a layer of their own, which :func:`raw_catalog` can open."""
     layers = VersionedFolder(spark, f"{output_folder(spark, output_dir)}/{name}")
     with scratch_scope(spark), layers.publish() as layer:

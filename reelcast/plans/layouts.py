@@ -65,7 +65,8 @@ class Layout:
     def from_lines(self, lines: DataFrame) -> DataFrame:
         """The parsed data lines of this kind in a table or stream of numbered lines."""
         # A byte order mark is no part of the first line; reading a file drops it too.
-        text = F.when(F.col("line_no") == 1, F.regexp_replace("line_text", "\\A\ufeff", "")).otherwise(F.col("line_text"))
+        unmarked = F.regexp_replace("line_text", r"\A\uFEFF", "")
+        text = F.when(F.col("line_no") == 1, unmarked).otherwise(F.col("line_text"))
         return self._data_lines(self.parse(lines.where(self.matches()).withColumn("line_text", text)))
 
     def load(self, folder: TextFolder, path: str) -> tuple[DataFrame, DataFrame]:

@@ -74,7 +74,8 @@ class Catalog:
         stored = self.table_names()
         known = [*(SPLITS if "titles" in stored else ()), *stored]
         chosen = {name.lower(): name for name in sorted(known, key=mentioned) if mentioned(name, re.IGNORECASE)}
-        return {name: self._whole(name) if name in stored else self.only_splits(name).titles for name in chosen.values()}
+        names = chosen.values()
+        return {name: self._whole(name) if name in stored else self.only_splits(name).titles for name in names}
 
     def _whole(self, name: str) -> DataFrame:
         rows = self.spark.read.parquet(table_path(self.folder, name))

@@ -134,10 +134,10 @@ class InferredShards:
 
     def rows(self, position: str) -> DataFrame:
         """The lines that fit, numbered in ``position``. Each column's metadata keeps its name from the header."""
-        good = number_rows(self.parsed.where("reason IS NULL"), position, by=[], order=["line_no"], blocks=[line_block()])
+        good = self.parsed.where("reason IS NULL")
         named = enumerate(zip(self.names, distinct_names(self.names, [position])))
         columns = (F.col(f"column_{at}").alias(stored, metadata={DELIVERED_NAME: name}) for at, (name, stored) in named)
-        return good.select(position, *columns)
+        return number_rows(good, position, by=[], order=["line_no"], blocks=[line_block()]).select(position, *columns)
 
     def rejected(self) -> DataFrame:
         """The lines with another field count, or with a value that does not fit its column."""

@@ -62,7 +62,8 @@ def check_documents(lines: DataFrame, tables_only: bool = False) -> DataFrame:
     # A filter cannot pass a generator. Pushed further down, it would parse the document again.
     return (
         lines.select("*", F.inline(F.array(parses)))
-        .select(*lines.columns, records.alias("records"), F.map_entries(columns).alias("columns"), reason.alias("reason"))
+        .withColumns({"records": records, "columns": F.map_entries(columns), "reason": reason})
+        .drop("_array", "_object", "_scalar")
         .withColumn("line_text", F.when(F.isnotnull("reason"), text))
     )
 
@@ -96,7 +97,8 @@ def infer_member_types(checked: DataFrame, rows: DataFrame, table: str) -> dict[
     value = F.col("value")
     named = checked.where("reason IS NULL").select(table, F.explode("columns.key").alias("key"))
     values = rows.select(table, F.inline("members")).unionByName(named, allowMissingColumns=True)
-    fitting = (F.when(F.every(F.nvl(value.try_cast(kind).cast("string"), F.lit("")) == value), kind) for kind in VALUE_TYPES)
+    read_back = {kind: F.coalesce(value.try_cast(kind).cast("string"), F.lit("")) for kind in VALUE_TYPES}
+    fitting = (F.when(F.every(text == value), kind) for kind, text in read_back.items())
     typed = values.groupBy(table, "key").agg(F.coalesce(*fitting, F.lit("string")))
     found = typed.orderBy(table, "key").limit(MAX_COLUMNS + 1).collect()
     if len(found) > MAX_COLUMNS:

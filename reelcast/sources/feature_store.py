@@ -170,7 +170,8 @@ class FeatureStore:
         schema, scans = StructType.fromJson(self.notes["schema"]), []
         for part in self.notes["parts"]:
             if own := [name for name in table_names if self.notes["tables"].get(name) == part]:
-                scans.append(read_parquet(self.spark, schema, f"{self.path}/{part}").where(F.col("table_name").isin(own)))
+                rows = read_parquet(self.spark, schema, f"{self.path}/{part}")
+                scans.append(rows.where(F.col("table_name").isin(own)))
         return reduce(DataFrame.union, scans) if scans else no_rows(self.spark, schema)
 
 

@@ -102,7 +102,7 @@ class TextFolder:
         rows stay where they land. Only if a header passes for a good row must they be written again without it.
         """
         with files.short_lived_folder(self.spark, path.rpartition("/")[0], "_landing") as landing:
-            counted = self._counted(patterns, parse).withColumn("outcome", F.nvl2("reason", F.lit("bad"), F.lit("good")))
+            counted = self._counted(patterns, parse).withColumn("outcome", F.expr("nvl2(reason, 'bad', 'good')"))
             lines = _numbered(write_parquet(counted, f"{landing}/lines", ["outcome"]))
             others = materialize(lines.where("outcome = 'bad'"), "bad-lines")
             good = lines.where("outcome = 'good'")
@@ -185,7 +185,8 @@ def write_lines(lines: DataFrame, folder: str, in_parts: bool = True) -> None:
     With ``in_parts``, long files are written in parallel. Ranging over a hash of the name keeps files
     with few but very long lines, such as JSON documents, from all falling to one task.
     """
-    dealt = partition_in_order(lines, F.xxhash64("file_name"), "line_no") if in_parts else lines.repartition("file_name")
+    by_name = F.xxhash64("file_name")
+    dealt = partition_in_order(lines, by_name, "line_no") if in_parts else lines.repartition(by_name)
     ordered = dealt.sortWithinPartitions("file_name", "line_no")
     ordered.select("file_name", "line_text").write.partitionBy("file_name").text(folder)
 

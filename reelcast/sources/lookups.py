@@ -37,7 +37,7 @@ class LookupTable:
         return self._bucketed.drop(_BUCKET)
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The rows that a join with the stored ``batch`` needs. Only their buckets are read, and nothing is shuffled."""
+        """The rows that a join with the stored ``batch`` needs, from their buckets alone and without a shuffle."""
         n_keys, buckets = batch.agg(F.count("*"), F.collect_set(_bucket(self.key, self._n_buckets))).first()
         wanted = batch.select(F.xxhash64(*self.key).alias("_wanted"))
         if n_keys <= MAX_BROADCAST_KEYS:

@@ -1,6 +1,6 @@
 """Parquet tables that can be replaced, appended to and merged into without a half-written state."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from reelcast.functions.names import quoted
 from reelcast.sources import files
-from reelcast.sources.scratch import output_folder, scratch_folder, shared_folder
+from reelcast.sources.scratch import output_folder, scratch_folder, scratch_scope, shared_folder
 from reelcast.sources.versions import Version, VersionedFolder
 
 # Once a table has more parts than this, its newer parts are rewritten as one.
@@ -40,6 +40,13 @@ def materialize(rows: DataFrame, purpose: str, **options: Any) -> DataFrame:
     return write_parquet(rows, f"{scratch_folder(rows.sparkSession, purpose)}/rows", **options)
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like :func:`materialize` for the rows that ``build`` gives. Whatever it stored on the way is freed."""
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    with scratch_scope(spark):
+        return write_parquet(build(), path)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but only for the length of a block, such as one batch of a stream.

@@ -38,7 +38,10 @@ def for_each_batch(stream: DataFrame, job_dir: str, apply: Callable[[DataFrame,
 
 
 def merge_into(
-    aggregates: DataFrame, job_dir: str, table: KeyedTable, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    aggregates: DataFrame,
+    job_dir: str,
+    table: KeyedTable,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a query that merges the changed keys of a streaming aggregate into a table, as ``prepare`` shapes them."""
 

@@ -41,7 +41,7 @@ def test_every_routed_file_is_loaded_and_can_be_queried_by_name(spark, tmp_path)
     )
     sql = "SELECT actor, place, won FROM acting JOIN _awards USING (movie) JOIN Train ON tconst = movie"
     assert_rows(discovery.query_layer(spark, raw_dir, sql), [("a1", 1, True), ("a2", None, True)])
-    sql = "SELECT title_no, count(actor) AS n FROM mt_genres JOIN acting ON endswith(movie, string(title_no)) GROUP BY 1"
+    sql = "SELECT title_no, count(actor) n FROM mt_genres JOIN acting ON endswith(movie, string(title_no)) GROUP BY 1"
     layer = ingest.raw_catalog(spark, raw_dir).folder
     assert_rows(ratings.sql_enrichment(spark, layer, sql=sql, feature="n"), [("tt0000001", "train", 2)])
 

@@ -19,7 +19,7 @@ FILES = {
     "train-2.csv": ["key", "tt0000009,C,,\\N,,92,1.5,", "cut"],
     "links.csv": ["m,t", "1,005", "1,005", "2,", "3,x"],
     "ratings.csv": ["u,m,r,t", "7,1,4.5,60", "7,2,NaN,", "7,9,1,1", ",1,1,1"],
-    "ratings.dat": ["﻿1::05::8::0", "", "2::9::::60", "2::5::6::", "3::5::ten::1"],
+    "ratings.dat": ["\ufeff1::05::8::0", "", "2::9::::60", "2::5::6::", "3::5::ten::1"],
     "movies.dat": ["5::A: b (1999)::War||Drama|War", "009::::War", "6::cut"],
     "directing.json": ['{"movie":{"1":"tt0000005","0":"tt0000009"},"director":{"0":"d","1":"d"}}'],
     "writing-1.json": ['[{"movie":NaN}]'],
@@ -69,7 +69,10 @@ EXPECTED = {
         ("notes.txt", None, None, None, 1),
     ],
     ingest.infer_csv_schemas: [
-        *(("train-10.csv", at, *column, 2 * (column[1] == "empty"), False) for at, column in enumerate(TRAIN_TYPES.items())),
+        *(
+            ("train-10.csv", place, name, kind, 2 if kind == "empty" else 0, False)
+            for place, (name, kind) in enumerate(TRAIN_TYPES.items())
+        ),
         ("train-2.csv", 0, "key", "text", 0, False),
         ("links.csv", 0, "m", "integer", 0, None),
         ("links.csv", 1, "t", "text", 1, None),

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from reelcast.models import shards as shards_module
 from reelcast.models.network import Network
@@ -132,14 +133,14 @@ def test_resumed_training_repeats_no_epoch_and_ends_in_the_same_weights(spark, t
     assert len(passes) == 1 and before.items() < snapshot(tmp_path).items()
     with pytest.raises(ValueError, match="another training run"):
         replace(trainer, seed=2).fit_by_epoch(vectors, "id", INPUTS, str(tmp_path))
-    for change in ("features, label != (id = 7) AS label", "if(id = 7, reverse(features), features) AS features, label"):
-        changed = spark.sql(f"SELECT model_name, id, {change} FROM {{vectors}}", vectors=vectors)
+    for column, change in {"label": "label != (id = 7)", "features": "if(id = 7, reverse(features), features)"}.items():
+        changed = vectors.withColumn(column, F.expr(change))
         with pytest.raises(ValueError, match="another training run"):
             trainer.fit_by_epoch(changed, "id", INPUTS, str(tmp_path))
 
 
 def test_averaging_over_many_shards_still_learns(spark):
-    planes, unseen = ([row for row in example_rows(n, seed) if row[0] == "plane"] for n, seed in ((42_000, 0), (500, 9)))
+    planes, unseen = example_rows(42_000)[42_000:], example_rows(500, seed=9)[500:]
     trainer = NetworkTrainer(epochs=2, shard_rows=640)
     scored = trainer.fit(frame(spark, planes, VECTORS), "id", INPUTS).score(frame(spark, unseen, VECTORS))
     assert scored.selectExpr("avg(int(label = (probability >= 0.5)))").first()[0] > 0.8

@@ -64,7 +64,8 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys_and_shuffles_nothing(spark,
     table = LookupTable.write(spark.range(100).selectExpr("nullif(id, 7) AS key", "id"), str(tmp_path), ["key"])
     found = table.rows_for(frame(spark, [(3,), (None,), (None,)], "key bigint"))
     plan = physical_plan(found)
-    assert "Exchange hashpartitioning" not in plan and re.search(r"PartitionFilters: \[key_bucket#\d+ IN \(\d,\d\)", plan)
+    assert "Exchange hashpartitioning" not in plan
+    assert re.search(r"PartitionFilters: \[key_bucket#\d+ IN \(\d,\d\)", plan)
     assert sorted(row.id for row in found.collect()) == [3, 7]
 
 
