@@ -154,7 +154,8 @@ def _mix_online(inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
         mixed = (np.repeat(weights[:, docs], n_bits, axis=1) * odds).sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
         side = np.sign(mixed)
-        cells = np.repeat(docs * N_CONFIDENCES, n_bits) + np.minimum(2 * side * mixed, N_CONFIDENCES - 1).astype(np.int8)
+        confidence = np.minimum(2 * side * mixed, N_CONFIDENCES - 1).astype(np.int8)
+        cells = np.repeat(docs * N_CONFIDENCES, n_bits) + confidence
         against = np.exp(-(mixed + side * corrections[cells]))
         total[docs] -= np.add.reduceat(np.log(1 + against), firsts)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.corpus import document_key, keyed_rows
 from reelcast.operators.joins import join_skewed
-from reelcast.sources.tables import materialize
+from reelcast.sources.tables import materialize, materialize_alone
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 # The Bloom filter of the benchmark's seeds has at most this many rows of two longs, whatever the benchmark's size.
@@ -68,9 +68,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), min_item_tokens: int = 8
 ) -> DataFrame:
     """The rows without any overlap, with all their columns. Each row is judged by its own text, whatever its id."""
-    contaminated = _overlaps(docs, benchmark, family, min_item_tokens).select("key").distinct()
+
+    def find() -> DataFrame:
+        return _overlaps(docs, benchmark, family, min_item_tokens).select("key").distinct()
+
     # Once stored, the keys have a known size, and Spark broadcasts few of them instead of shuffling the texts.
-    return keyed_rows(docs).join(materialize(contaminated, "contaminated"), "key", "left_anti").select("row.*")
+    contaminated = materialize_alone(docs.sparkSession, find, "contaminated")
+    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_item_tokens: int) -> DataFrame:
@@ -93,9 +97,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_ite
         _verified(hits, family)
         .groupBy("key", "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(F.min("start").alias("doc_start"), F.max("end").alias("doc_end"), F.max("n_equal").alias("n_equal"))
-        .selectExpr(
-            "key", "item_id", "doc_start", "doc_start - shift AS item_start", "doc_end - doc_start AS n_tokens", "n_equal"
-        )
+        .withColumns({"item_start": F.expr("doc_start - shift"), "n_tokens": F.expr("doc_end - doc_start")})
+        .select("key", "item_id", "doc_start", "item_start", "n_tokens", "n_equal")
     )
 
 

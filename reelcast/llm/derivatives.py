@@ -82,7 +82,7 @@ def derive(source: Record, file_name: str, number: int) -> tuple[Record, Record
             "block_digest_ok": matches_digest(source.block, fields.get("warc-block-digest")),
             "payload_digest_ok": matches_digest(response.payload, fields.get("warc-payload-digest")),
         },
-        "http": {"status_line": response.status_line, "headers": response.headers, "payload_bytes": len(response.payload)},
+        "http": {"status": response.status_line, "headers": response.headers, "payload_bytes": len(response.payload)},
         "page": page and {"title": page.title, "metas": page.metas, "links": page.links},
         "problem": problem,
     }

@@ -98,13 +98,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "bits_per_byte"
-    )
+    scores = ("base_score", "score", "bits_per_byte")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, whether it exceeds 1,024 tokens, and how many characters fit."""
     counts = count_prefixes(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
     fitting = longest_prefix_within("prefix_counts", TOKEN_LIMIT).alias("chars_within_limit")
-    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"), fitting)
+    over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, fitting)

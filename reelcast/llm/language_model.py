@@ -81,7 +81,8 @@ class LanguageModel:
         counts = frequent["n"].to_numpy()
         code = Code.huffman(np.append(counts + ADDED_COUNT, total - np.sum(counts + ADDED_COUNT)))
         alphabet = Alphabet(frequent["token"].combine_chunks(), counts, code)
-        return cls(vocabulary, n_tokens, total, alphabet, log_odds_tables(_context_counts(texts, alphabet, bucket_bits)))
+        tables = log_odds_tables(_context_counts(texts, alphabet, bucket_bits))
+        return cls(vocabulary, n_tokens, total, alphabet, tables)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``bits_per_byte``.

@@ -76,10 +76,10 @@ def _matches(kind: str | None, expression: str) -> Column:
             ),
         )
 
-    return let(
-        F.regexp_extract_all("text", F.lit(expression), 0),
-        lambda values: F.when(F.size(values) > 0, let(F.split("text", expression), lambda gaps: described(values, gaps))),
-    )
+    def if_any(values: Column) -> Column:
+        return F.when(F.size(values) > 0, let(F.split("text", expression), lambda gaps: described(values, gaps)))
+
+    return let(F.regexp_extract_all("text", F.lit(expression), 0), if_any)
 
 
 def _is_valid(kind: Column, value: Column) -> Column:

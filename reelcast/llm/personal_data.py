@@ -17,7 +17,7 @@ from reelcast.llm.corpus import document_key, keyed_rows
 from reelcast.llm.frames import let
 from reelcast.llm.mentions import FORMATS, find_mentions, instance_of
 from reelcast.operators.joins import join_skewed
-from reelcast.sources.tables import materialize
+from reelcast.sources.tables import materialize, materialize_alone
 
 # Secrets have no format that could seed them, so these patterns are trusted from the start.
 SECRET_PATTERNS = ("token: _", "password: _", "secret: _", "api key: _", "access key: _")
@@ -58,7 +58,8 @@ class PersonalData:
         if seeds is not None:
             known = known.union(seeds.select("value", "kind").dropna().select(instance_of("value"), "kind", F.lit(1.0)))
         occurrences = mentions.withColumn("pattern", F.explode("patterns"))
-        patterns = _trusted_patterns(occurrences.select("pattern", "instance").distinct(), known, settings)
+        edges = occurrences.select("pattern", "instance").distinct()
+        patterns = materialize_alone(docs.sparkSession, lambda: _trusted_patterns(edges, known, settings), "trusted")
 
         candidates = occurrences.where("kind IS NULL").select("key", "start", "end", "pattern")
         caught = join_skewed(candidates, patterns, ["pattern"], "inner", spread_by=["key", "start"])
@@ -113,8 +114,8 @@ def _trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -
     edges, seeds = materialize(edges, "pattern-graph"), materialize(_best_kind(seeds, "instance"), "seeds")
     given = F.create_map(*(F.lit(text) for pair in settings.seed_patterns.items() for text in pair))
     given_kind = F.try_element_at(given.cast("map<string, string>"), F.col("pattern"))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("n_rows"))
-    sizes = materialize(sizes.where((F.col("n_rows") >= settings.min_support) | given_kind.isNotNull()), "pattern-sizes")
+    can_be_trusted = (F.col("n_rows") >= settings.min_support) | given_kind.isNotNull()
+    sizes = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n_rows")).where(can_be_trusted), "sizes")
     from_start = sizes.select("pattern", given_kind.alias("kind"), F.lit(1.0).alias("score")).dropna()
 
     patterns, n_trusted = from_start, from_start.count()
@@ -138,4 +139,5 @@ def _trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -
 
 
 def _best_kind(scores: DataFrame, *key: str) -> DataFrame:
-    return scores.groupBy(*key).agg(F.max(F.struct("score", "kind")).alias("best")).select(*key, "best.kind", "best.score")
+    best = F.max(F.struct("score", "kind")).alias("best")
+    return scores.groupBy(*key).agg(best).select(*key, "best.kind", "best.score")

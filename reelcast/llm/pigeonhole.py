@@ -100,7 +100,8 @@ class ProbePlan:
         stretches = [stretch for partition in partitions for stretch in _stretches(partition)]
 
         def histograms(values: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(extract_bits(values, bits), minlength=2**HISTOGRAM_BITS) for bits in stretches])
+            extracted = (extract_bits(values, bits) for bits in stretches)
+            return np.array([np.bincount(own, minlength=2**HISTOGRAM_BITS) for own in extracted])
 
         counts = _summed(fingerprints, histograms, (len(stretches), 2**HISTOGRAM_BITS))
         shares = np.zeros((*counts.shape, max_distance + 1))
@@ -186,8 +187,8 @@ def extract_bits(values: np.ndarray, bits: list[int]) -> np.ndarray:
 @cache
 def flip_masks(n_bits: int, radius: int) -> np.ndarray:
     """Every mask with at most ``radius`` of the lowest ``n_bits`` bits set."""
-    masks = [sum(1 << bit for bit in bits) for count in range(radius + 1) for bits in combinations(range(n_bits), count)]
-    return np.array(masks, np.uint64).view(np.int64)
+    choices = (bits for count in range(radius + 1) for bits in combinations(range(n_bits), count))
+    return np.array([sum(1 << bit for bit in bits) for bits in choices], np.uint64).view(np.int64)
 
 
 def _ball_size(n_bits: int, radius: int) -> int:

@@ -15,7 +15,7 @@ from reelcast.llm.pigeonhole import hamming_links
 from reelcast.llm.tasks import Batches, map_batches, text_slices
 from reelcast.llm.words import bounds_of, split_words
 from reelcast.operators.joins import join_skewed
-from reelcast.sources.tables import materialize
+from reelcast.sources.tables import materialize, materialize_alone
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -67,6 +67,10 @@ def _fingerprints_and_groups(docs: DataFrame, shingle_words: int, max_distance:
 
     prints = map_batches(id_and_text(docs, text_hash()), fingerprint, "doc_id long, text_hash long, fingerprint long")
     prints = materialize(prints, "fingerprints")
+    return prints, materialize_alone(docs.sparkSession, lambda: _groups(prints, max_distance), "groups")
+
+
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
     distinct = prints.groupBy("fingerprint").agg(F.count("*").alias("n_rows"), F.min(rank).alias("rank"))
     distinct = materialize(distinct, "distinct-fingerprints")
@@ -75,8 +79,7 @@ def _fingerprints_and_groups(docs: DataFrame, shingle_words: int, max_distance:
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     members = materialize(members, "members")
     firsts = members.groupBy("root").agg(F.min("rank").alias("first"))
-    groups = join_skewed(members.drop("rank"), firsts, ["root"], "inner", spread_by=["fingerprint"])
-    return prints, materialize(groups, "groups")
+    return join_skewed(members.drop("rank"), firsts, ["root"], "inner", spread_by=["fingerprint"])
 
 
 def simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelcast.sources import files
-from reelcast.sources.scratch import scratch_folder
+from reelcast.sources.scratch import lasting_folder
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 SLICE_BYTES = 2 * 2**20
@@ -34,7 +34,7 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
+    path = f"{lasting_folder(spark, 'code')}/{_PACKAGE.name}-{uuid.uuid4().hex}.zip"
     files.write_bytes(spark, path, content.getvalue())
     spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)

@@ -22,6 +22,8 @@ from reelcast.sources.versions import VersionedFolder
 SHARD_TOKENS = 2**22
 SHARDS_PER_TASK = 8
 
+_ENTRIES = "task int, number int, file string, n_docs long, n_tokens long"
+
 
 class TokenStore:
     """The newest complete store in a folder. Positions count tokens from the start of the whole corpus."""
@@ -54,8 +56,7 @@ class TokenStore:
                     entry = (TaskContext.get().partitionId(), number, name, len(shard.doc_ids), shard.tokens.length)
                     yield [[value] for value in entry]
 
-            entries = map_batches(ordered, write_shards, "task int, number int, file string, n_docs long, n_tokens long")
-            with materialized(entries) as written:
+            with materialized(map_batches(ordered, write_shards, _ENTRIES)) as written:
                 manifest = with_total_before(written, "start", size="n_tokens", block="task", order="number")
                 manifest.write.parquet(f"{version.path}/manifest")
         return cls(spark, folder)
@@ -77,8 +78,8 @@ class TokenStore:
             inside = wanted[(start <= wanted) & (wanted < start + shard.tokens.length)]
             return [inside, shard.tokens.access(inside - start)]
 
-        last = F.col("start") + F.col("n_tokens") - 1
-        concerned = self.manifest.where(F.exists(F.lit(wanted), lambda position: position.between(F.col("start"), last)))
+        first, last = F.col("start"), F.col("start") + F.col("n_tokens") - 1
+        concerned = self.manifest.where(F.exists(F.lit(wanted), lambda position: position.between(first, last)))
         return self._map_shards(concerned, read, "position long, token long")
 
     def count(self, tokens: Iterable[int]) -> DataFrame:

@@ -36,8 +36,9 @@ class Record(NamedTuple):
         """The record as a gzip member, with its length and block digest worked out. Null fields are left out."""
         given = [(name, value) for name, value in self.headers if name and name.lower() not in _COMPUTED_HEADERS]
         fields = [*given, ("WARC-Block-Digest", digest(self.block)), ("Content-Length", str(len(self.block)))]
-        lines = (f"{name}: {value}".replace("\r", " ").replace("\n", " ") for name, value in fields if value is not None)
-        head = "\r\n".join(["WARC/1.1", *lines, "", ""]).encode()
+        lines = (f"{name}: {value}" for name, value in fields if value is not None)
+        unbroken = (line.replace("\r", " ").replace("\n", " ") for line in lines)
+        head = "\r\n".join(["WARC/1.1", *unbroken, "", ""]).encode()
         return gzip.compress(head + self.block + b"\r\n\r\n", compresslevel=1, mtime=0)
 
 

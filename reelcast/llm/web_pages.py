@@ -102,8 +102,8 @@ class Page:
         page.text = "\n".join(filter(None, map(_plain, filter(None, map("".join, lines)))))
         return page
 
-    def _note(self, element: str, attribute_text: str) -> None:
-        attributes = {name.lower(): html.unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(attribute_text)}
+    def _note(self, element: str, source: str) -> None:
+        attributes = {name.lower(): html.unescape("".join(values)) for name, *values in _ATTRIBUTE.findall(source)}
         if element == "meta":
             self.metas.append(attributes)
         elif LINK_ATTRIBUTES[element] in attributes:

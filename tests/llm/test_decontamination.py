@@ -17,7 +17,8 @@ def tokens_of(text):
 
 def plain_overlaps(doc, item):
     for shift in {at - place for at, token in enumerate(doc) for place, other in enumerate(item) if token == other}:
-        equal = [place for place, token in enumerate(item) if 0 <= place + shift < len(doc) and doc[place + shift] == token]
+        aligned = dict(enumerate(doc, -shift))
+        equal = [place for place, token in enumerate(item) if aligned.get(place) == token]
         windows = ([place for place in equal if start <= place < start + 13] for start in equal)
         if len(item) >= 8 and (passing := [window for window in windows if len(window) >= min(10, len(item))]):
             first, last = passing[0][0], passing[-1][-1]
@@ -35,8 +36,8 @@ def test_overlaps_equal_those_of_every_alignment(spark, like_a_cluster):
     for doc_id in range(400):
         rate = generator.choice([0, 0.1, 0.25, 0.4])
         passage = ["other" if generator.random() < rate else word for word in generator.choice(items)[1].split()]
-        passage = passage[generator.choice([0, 0, 3]) :]
-        docs.append((doc_id, f"{prose(doc_id, doc_id % 4)} {', '.join(passage).title()}\n{prose(-doc_id - 500, doc_id % 3)}"))
+        quoted = ", ".join(passage[generator.choice([0, 0, 3]) :]).title()
+        docs.append((doc_id, f"{prose(doc_id, doc_id % 4)} {quoted}\n{prose(-doc_id - 500, doc_id % 3)}"))
     expected = [
         (doc_id, item_id, *overlap)
         for doc_id, text in docs

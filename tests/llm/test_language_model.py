@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from itertools import product
 
 import duckdb
@@ -23,7 +24,8 @@ def chain(seed, length):
     """Symbols of which each mostly follows from the one before."""
     generator, symbols = random.Random(seed), [0]
     while len(symbols) < length:
-        symbols.append((7 * symbols[-1] + 1) % N_SYMBOLS if generator.random() < 0.8 else generator.randrange(N_SYMBOLS))
+        usual = (7 * symbols[-1] + 1) % N_SYMBOLS
+        symbols.append(usual if generator.random() < 0.8 else generator.randrange(N_SYMBOLS))
     return symbols
 
 
@@ -69,10 +71,10 @@ def test_job_equals_the_sql_and_beats_it_on_held_out_text(spark):
 
 def test_odd_rows_get_the_base_score_whichever_tokens_are_rare(spark, like_a_cluster):
     all_tokens = [[*(text or "").encode().lower().split(), b""] for _, text in ODD_DOCS]
-    counts = dict(zip(*np.unique(np.array(sum(all_tokens[:10], []), object), return_counts=True)))
+    counts = Counter(token for own in all_tokens[:10] for token in own)
     total = sum(counts.values()) + 0.5 * (len(counts) + 1)
     expected = [
-        (doc_id, len(own), sum(t in counts for t in own), sum(math.log10((counts.get(t, 0) + 0.5) / total) for t in own))
+        (doc_id, len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 0.5) / total) for t in own))
         for (doc_id, _), own in zip(ODD_DOCS, all_tokens)
     ]
     model = LanguageModel.fit(with_clashing_columns(documents(spark, ODD_DOCS[:10])), max_symbols=3, bucket_bits=6)

@@ -22,21 +22,25 @@ def is_valid(kind, value):
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_spans(text):
     matches = ((kind, match) for kind, pattern in PLAIN_FORMATS.items() for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = ((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0]))
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_recognised_spans_equal_those_of_the_plain_expressions(spark, tmp_path, mixed_rows):
     generator = random.Random(0)
-    fragments = [*"..  --@+()_%a1😀é\n", "x@y.org", "10.0.0.255", "256", "007", "4111 1111 1111 1111", "+1 (555) 010-0199"]
+    fragments = [*"..  --@+()_%a1😀é\n", "x@y.org", "10.0.0.255", "256", "007"]
+    fragments += ["4111 1111 1111 1111", "+1 (555) 010-0199"]
     texts = ["".join(generator.choices(fragments, k=12)) for _ in range(1_500)]
     texts += ["a@b.c_d@e.f", "1 " * 30_000, "a@b" + ".c" * 20_000, "me@example.org 😀 " * 3_000, "+1" + " " * 9_000]
-    rows = mixed_rows + list(enumerate(texts, 1_000)) + [(None, "a@b.c"), (None, " 1.2.3.4"), (5, "a@b.c"), (5, "a@b.c")]
+    rows = mixed_rows + list(enumerate(texts, 1_000))
+    rows += [(None, "a@b.c"), (None, " 1.2.3.4"), (5, "a@b.c"), (5, "a@b.c")]
     expected, lists = [], {}
     for doc_id, text in rows:
         spans = plain_spans(text or "")
@@ -58,7 +62,8 @@ def test_patterns_spread_from_seeds_to_unseen_formats(spark, like_a_cluster):
     texts += [f"Please ring {local(number)} soon" for number in range(20)]
     # This context never holds a seed, only numbers that the first one has discovered.
     texts += [f"Our fax {local(number)} works" for number in [*range(20), 99]]
-    texts += [f"See invoice 2024-{number:04d} below" for number in range(30)] + ["See invoice +44 555 0100 001 below"] * 99
+    texts += [f"See invoice 2024-{number:04d} below" for number in range(30)]
+    texts += ["See invoice +44 555 0100 001 below"] * 99
     docs = documents(spark, list(enumerate(texts)))
 
     def discovered(found):

@@ -97,7 +97,8 @@ def test_components_of_a_long_path_and_a_hub_need_little_memory(spark, like_a_cl
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     long = prose(1, 5_000)
-    near = next(text for n in range(1, 99) if plain_fingerprint(text := f"{long} {prose(n, n)}") != plain_fingerprint(long))
+    longer = (f"{long} {prose(n, n)}" for n in range(1, 99))
+    near = next(text for text in longer if plain_fingerprint(text) != plain_fingerprint(long))
     assert distance(plain_fingerprint(long), plain_fingerprint(near)) <= 2
     rows = [(5, long), (3, near), (None, long), (7, prose(2)), (7, prose(2)), (7, prose(3)), (None, prose(4))]
     docs = with_clashing_columns(documents(spark, [*rows, (9, None), (8, "")]))

@@ -19,7 +19,7 @@ from reelcast.llm.wavelet import Shard, WaveletMatrix
 from tests.llm.support import BYTE_FILE, ODD_DOCS, WORD_FILE, documents, library_ids, prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0᠎ 　'rvelsdtmA1.<|>é́ß日😀", "  ", "'re", "the", "<|endoftext|>", "---"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u180e\u2003\u3000'rvelsdtmA1.<|>é\u0301ß日😀", "  ", "'re", "the", "<|endoftext|>", "---"]
 
 
 def tricky_texts(count):
@@ -86,7 +86,8 @@ def test_store_answers_from_its_listed_files_alone(spark, like_a_cluster, tmp_pa
     store = TokenStore(spark, str(tmp_path))
     assert store.manifest.count() > 10 and store.manifest.where("n_tokens > 100 AND n_docs > 1").isEmpty()
 
-    flat = [(doc, at, token) for doc, ids in enumerate(library_ids(WORD_FILE, texts)) for at, token in enumerate(ids + [2])]
+    all_ids = library_ids(WORD_FILE, texts)
+    flat = [(doc, at, token) for doc, ids in enumerate(all_ids) for at, token in enumerate(ids + [2])]
     asked = [0, 17, 1_000, len(flat) - 1]
     assert_rows(store.tokens_at([-1, *asked, len(flat)]), [(at, flat[at][2]) for at in asked])
     token = flat[17][2]
@@ -116,6 +117,7 @@ def test_budget_questions_allow_for_counts_that_fall(spark):
     assert min(np.diff(counts)) < 0
     table = count_prefixes(with_clashing_columns(documents(spark, [(1, text)])), BYTE_FILE)
     asked = table.withColumn("amount", F.explode(F.lit([None, *range(45)])))
-    answers = asked.select("amount", *(ask("prefix_counts", asked.amount) for ask in (tokens_in_prefix, longest_prefix_within)))
+    questions = (tokens_in_prefix, longest_prefix_within)
+    answers = asked.select("amount", *(ask("prefix_counts", asked.amount) for ask in questions))
     expected = [(n, counts[: n + 1][-1], max(end for end, count in enumerate(counts) if count <= n)) for n in range(45)]
     assert_rows(answers, [(None, None, None), *expected])

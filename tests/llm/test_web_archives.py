@@ -2,9 +2,6 @@
 
 import gzip
 import json
-from pathlib import Path
-from urllib.parse import urlparse
-from urllib.request import url2pathname
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,11 +12,12 @@ from reelcast.llm.web_pages import Page, Response
 from tests.support import assert_rows, frame, tuples
 
 RECORDS = "headers array<struct<name: string, value: string>>, block binary"
+DATE = "2020-02-02T00:00:00Z"
 HTML = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n"
 
 
 def response(number, block, *more):
-    fields = [("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:test:{number}>"), ("WARC-Date", "2020-02-02T00:00:00Z")]
+    fields = [("WARC-Type", "response"), ("WARC-Record-ID", f"<urn:test:{number}>"), ("WARC-Date", DATE)]
     return Record([*fields, ("WARC-Target-URI", f"https://example.org/{number}"), *more], block)
 
 
@@ -31,13 +29,14 @@ def test_records_survive_a_round_trip_over_several_files(spark, tmp_path):
     assert 1 < archives.count() < len(blocks)
     found = read_records(archives).select(header("note"), header("Absent"), header("WARC-Block-Digest"), "block")
     assert_rows(found, [("two  lines é", None, digest(block or b""), block or b"") for block in blocks])
-    assert gzip.decompress(Path(url2pathname(urlparse(archives.first().path).path)).read_bytes()).startswith(b"WARC/1.1\r\n")
+    assert gzip.decompress(next(tmp_path.rglob("*.warc.gz")).read_bytes()).startswith(b"WARC/1.1\r\n")
 
 
 def test_derivatives_refer_to_their_responses(spark, tmp_path):
     body = b"<title>A &amp; B</title><p>First<p><a href='/next'>Second</a>"
     page = response(1, HTML + b"\r\n" + body, ("WARC-Payload-Digest", digest(body)), ("Crawl-Name", "spring"))
-    image = response(2, b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG", ("WARC-Payload-Digest", "sha1:WRONG"))
+    picture = b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG"
+    image = response(2, picture, ("WARC-Payload-Digest", "sha1:WRONG"))
     content = b"".join(record.to_bytes() for record in (Record([("WARC-Type", "request")], b"GET /"), page, image))
     (source := tmp_path / "in").mkdir()
     (source / "a b.warc.gz").write_bytes(content)
@@ -53,7 +52,7 @@ def test_derivatives_refer_to_their_responses(spark, tmp_path):
         inherited = {
             "WARC-Refers-To": "<urn:test:1>",
             "WARC-Target-URI": "https://example.org/1",
-            "WARC-Date": "2020-02-02T00:00:00Z",
+            "WARC-Date": DATE,
             "WARC-Block-Digest": digest(derived.block),
             "Source-Block-Digest": digest(page.block),
             "Source-Payload-Digest": digest(body),
