@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 the last return the columns of their input, further ones included, and an empty table passes through them all.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.llm.corpus import read_table
@@ -12,7 +14,7 @@ from reelcast.llm.jobs import packing_plan
 from reelcast.llm.personal_data import PersonalData
 from reelcast.llm.quality import Cascade
 from reelcast.llm.simhash import drop_near_duplicates
-from reelcast.sources.tables import materialize
+from reelcast.sources.tables import materialize_alone
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
