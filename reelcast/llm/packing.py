@@ -13,6 +13,7 @@ from reelcast.llm.corpus import id_and_text
 from reelcast.llm.tasks import Batches, map_batches, ship_package, text_slices
 from reelcast.llm.tokens import ids_as_binary, read_definition, worker_encoder
 from reelcast.llm.words import bounds_of
+from reelcast.operators.joins import GroupStatistics
 from reelcast.sources.tables import materialize
 
 GROUP_PIECES = 4_096
@@ -56,14 +57,12 @@ def pack_pieces(
     it keeps its best packing, which is never worse than best-fit decreasing. The emptiest sequences of all
     groups are then packed again together, so that grouping costs almost nothing.
 
-    Equal lengths are ordered by a hash of their pieces, so the result does not depend on the partitioning.
-    Repeated pieces are each placed, and no pieces give no rows.
+    Equal lengths are ordered by a hash of their pieces, so with distinct ids the result does not depend on the
+    partitioning. Pieces with null or repeated ids are each placed, and no pieces give no rows.
     """
     ship_package(pieces.sparkSession)
-    lot = F.xxhash64("doc_id", "piece", "length", F.when(F.isnull("doc_id"), F.monotonically_increasing_id()))
-    row_id = F.monotonically_increasing_id()
-    stored = pieces.select(row_id.alias("row_id"), lot.alias("lot"), "length", F.struct("*").alias("row"))
-    stored = materialize(stored, "pieces")
+    row_id, lot = F.monotonically_increasing_id().alias("row_id"), F.xxhash64("doc_id", "piece", "length").alias("lot")
+    stored = materialize(pieces.select(row_id, lot, "length", F.struct("*").alias("row")), "pieces")
     first = materialize(_pack_groups(stored, 0, capacity, group_pieces, max_steps), "places")
     again = _pack_groups(first.where("is_emptiest"), 1, capacity, group_pieces, max_steps)
     places = first.where("NOT is_emptiest").union(again).select("row_id", "sequence_id", "offset")
@@ -92,8 +91,12 @@ def _pack_groups(items: DataFrame, sweep: int, capacity: int, group_pieces: int,
         )
 
     group = F.pmod(F.xxhash64("lot", F.lit(sweep)), F.lit(n_groups)).alias("group")
-    grouped = items.select("row_id", "lot", F.col("length").cast("long"), group).groupBy("group")
-    return grouped.applyInArrow(pack, _PLACES)
+    grouped = items.select("row_id", "lot", F.col("length").cast("long"), group)
+    # Repeats of a piece share their hash. A group that they overfill is dealt out again, row by row.
+    overfull = grouped.groupBy("group").count().where(F.col("count") > 2 * group_pieces)
+    regrouped = F.nvl2("count", F.pmod(F.xxhash64("row_id"), F.lit(n_groups)), "group")
+    balanced = GroupStatistics(overfull, ["group"]).attach(grouped).withColumn("group", regrouped)
+    return balanced.drop("count").groupBy("group").applyInArrow(pack, _PLACES)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

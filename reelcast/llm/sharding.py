@@ -6,13 +6,15 @@ by a Fisher-Yates shuffle. Laid end to end, the buckets are a uniformly random p
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm.frames import let, with_total_before
-from reelcast.sources.tables import StoredTable, materialized
+from reelcast.operators.ordering import number_by_sequence
+from reelcast.sources.scratch import scratch_scope
+from reelcast.sources.tables import StoredTable, materialize
 
 BUCKETS_PER_BLOCK = 4_096
 # What a row takes besides its text. It also bounds the number of rows in a bucket.
@@ -20,29 +22,24 @@ ROW_BYTES = 128
 
 
 def shuffle_into_shards(
-    docs: DataFrame,
-    folder: str,
-    n_shards: int,
-    *,
-    seed: int = 0,
-    bucket_bytes: int = 2 * 2**20,
-    scatter_by: Sequence[str] = ("doc_id", "text"),
+    docs: DataFrame, folder: str, n_shards: int, *, seed: int = 0, bucket_bytes: int = 2 * 2**20
 ) -> DataFrame:
     """Write the rows in a random order to ``folder``, partitioned by shard, and return them as stored.
 
     Every row gains its ``shard`` and its ``slot`` there, gapless from 0; these replace input columns of
-    the same names. Shards differ by one row at most. The order depends on the rows and the arguments,
-    not on the partitioning. The texts cross the network once.
+    the same names. Shards differ by one row at most. The order depends on the ids, the texts and the
+    arguments, not on the partitioning. Unless rows repeat, the texts cross the network once.
 
     Null and empty texts, null ids and repeated rows are all kept. Equal texts scatter like any others, and
-    only rows that agree in all of ``scatter_by`` are sure to share a bucket: when repeating rows on purpose,
-    number the copies and name that column too. An empty table gives an empty one.
+    so do the repeats of a row, in an order among themselves that is left open. An empty table gives an empty one.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    scatter = F.xxhash64(F.lit(seed).cast("long"), *scatter_by).alias("scatter")
+    scatter = F.xxhash64(F.lit(seed).cast("long"), "doc_id", "text").alias("scatter")
     size = (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_BYTES).alias("size")
-    with materialized(docs.select(scatter, size)) as sizes:
+    with scratch_scope(docs.sparkSession):
+        rows = docs.select(scatter, size, F.struct("*").alias("row"))
+        rows, sizes = _with_repeats_apart(rows, materialize(rows.drop("row"), "sizes"))
         n_buckets = math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / bucket_bytes)
         bucket = F.pmod("scatter", F.lit(n_buckets)).alias("bucket")
         arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("scatter")) - 1
@@ -50,8 +47,7 @@ def shuffle_into_shards(
         shard = (position % n_shards).cast("int")
         slot = F.call_function("div", position, F.lit(n_shards))
         shuffled = (
-            docs.select(scatter, F.struct("*").alias("row"))
-            .withColumn("bucket", bucket)
+            rows.withColumn("bucket", bucket)
             .withColumn("arrival", arrival)
             .join(_bucket_orders(sizes.select(bucket), seed).hint("merge"), "bucket")
             .select(F.col("row").withField("shard", shard).withField("slot", slot).alias("row"))
@@ -61,6 +57,19 @@ def shuffle_into_shards(
         return StoredTable(docs.sparkSession, folder, partition_by=["shard"]).replace(shuffled)
 
 
+def _with_repeats_apart(rows: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """If rows share a hash, give them one each, so that the repeats of a row do not fill a single bucket.
+
+    Only their place tells repeats apart, so such a table must first be stored, for both passes to agree.
+    """
+    if sizes.groupBy("scatter").count().where("count > 1").count() == 0:
+        return rows, sizes
+    stored = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    numbered = number_by_sequence(stored.drop("row"), "repeat", by=["scatter"], sequence="row_id")
+    sizes = materialize(numbered.withColumn("scatter", F.xxhash64("scatter", "repeat")), "sizes")
+    return stored.select("row_id", "row").join(sizes, "row_id"), sizes
+
+
 def _bucket_orders(buckets: DataFrame, seed: int) -> DataFrame:
     """Per bucket: where it starts in the whole order, and the place in it of each arriving row."""
     counts = buckets.groupBy("bucket").agg(F.count("*").alias("n_rows"))

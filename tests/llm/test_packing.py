@@ -72,6 +72,13 @@ def test_many_small_groups_beat_one_global_best_fit_whatever_the_partitioning(sp
     assert_rows(pack_pieces(pieces.repartition(5), 100, group_pieces=200), tuples(packed))
 
 
+def test_repeats_of_one_piece_are_spread_over_all_groups(spark):
+    rows = [(None, 0, 60)] * 1_000 + [(at, 0, 20) for at in range(2_000)]
+    packed = pack_pieces(frame(spark, rows, "doc_id bigint, piece int, length bigint"), 100, group_pieces=300)
+    # In a group of their own, the large pieces would find few small ones, and over 1,300 sequences be needed.
+    assert packed.count() == 3_000 and count_valid_sequences(packed, 100) < 1_050
+
+
 def test_assembled_sequences_give_the_documents_back(spark):
     texts = [prose(at, at) for at in range(12)]
     pieces = cut_pieces(with_clashing_columns(documents(spark, list(enumerate(texts)))), WORD_FILE, 64, end_id=1)

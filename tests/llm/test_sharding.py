@@ -49,6 +49,14 @@ def test_order_is_random_and_depends_only_on_the_seed(spark, like_a_cluster, tmp
     assert sorted(order(docs, 1, bucket_bytes=50)) == list(range(6_000))
 
 
+def test_repeats_of_one_row_spread_over_the_whole_order(spark, like_a_cluster, tmp_path):
+    docs = documents(spark, [(at, "text") if at % 3 else (None, "again") for at in range(3_000)])
+    shuffled = shuffle_into_shards(docs, str(tmp_path), 1, bucket_bytes=20_000)
+    assert_rows(shuffled.select("slot"), list(zip(range(3_000))))
+    tenths = Counter(slot // 300 for (slot,) in tuples(shuffled.where("text = 'again'").select("slot")))
+    assert tenths.total() == 1_000 and max(tenths.values()) < 135
+
+
 def test_further_columns_are_stored_and_clashing_results_replaced(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (2, None)]))
     docs = docs.withColumn("odd.name", F.lit(1))
