@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from reelcast.llm.bin_completion import pack_items
 from reelcast.llm.corpus import id_and_text
-from reelcast.llm.tasks import Batches, map_batches, ship_package, text_slices
+from reelcast.llm.tasks import Batches, map_batches, ship_package, task_count, text_slices
 from reelcast.llm.tokens import ids_as_binary, read_definition, worker_encoder
 from reelcast.llm.words import bounds_of
 from reelcast.operators.joins import GroupStatistics
 from reelcast.sources.tables import materialize
 
 GROUP_PIECES = 4_096
+GROUPS_PER_TASK = 32
 MAX_SEARCH_STEPS = 200_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -96,7 +97,8 @@ def _pack_groups(items: DataFrame, sweep: int, capacity: int, group_pieces: int,
     overfull = grouped.groupBy("group").count().where(F.col("count") > 2 * group_pieces)
     regrouped = F.nvl2("count", F.pmod(F.xxhash64("row_id"), F.lit(n_groups)), "group")
     balanced = GroupStatistics(overfull, ["group"]).attach(grouped).withColumn("group", regrouped)
-    return balanced.drop("count").groupBy("group").applyInArrow(pack, _PLACES)
+    n_tasks = task_count(items.sparkSession, n_groups, GROUPS_PER_TASK)
+    return balanced.drop("count").repartition(n_tasks, "group").groupBy("group").applyInArrow(pack, _PLACES)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

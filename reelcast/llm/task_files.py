@@ -12,6 +12,8 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from reelcast.llm.tasks import task_count
+
 
 def attempt_file_name(number: int, suffix: str) -> str:
     """A name for this task's ``number``-th file that sorts by task and that no other attempt uses."""
@@ -33,6 +35,4 @@ def open_file(uri: str) -> pa.NativeFile:
 
 def spread_files(listing: DataFrame, files_per_task: int) -> DataFrame:
     """Deal a table with one row per file out to tasks. Its own size says nothing about their work."""
-    n_files = listing.count()
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(min(n_files, 2 * cores), n_files // files_per_task, 1))
+    return listing.repartition(task_count(listing.sparkSession, listing.count(), files_per_task))

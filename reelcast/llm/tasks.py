@@ -52,6 +52,11 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     return rows.mapInArrow(run, schema)
 
 
+def task_count(spark: SparkSession, n_items: int, items_per_task: int) -> int:
+    """Enough tasks to keep every core busy with items that are dear for their size, and none overloaded."""
+    return max(min(n_items, 2 * spark.sparkContext.defaultParallelism), n_items // items_per_task, 1)
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to ``limit`` at most. A larger item gets a range of its own."""
     totals = np.cumsum(sizes, dtype=np.int64)
