@@ -5,9 +5,11 @@ chunks, and its tokens are those of its chunks. Most chunks recur, and each work
 """
 
 import os
+import string
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +19,12 @@ from tokenizers import Tokenizer
 from reelcast.llm.words import Parts, bounds_of, byte_set, places_in, utf8_bytes
 
 CACHE_BYTES = 48 * 2**20
-CHUNKS_PER_CALL = 4_096
+CHUNKS_PER_CALL = 128
 
-_IS_SPACE = byte_set(b" \t\n\v\f\r")
+_IS_SPACE = byte_set(string.whitespace.encode())
 # The last two bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
-_PROBE = "It's  a\tprobe,\n\nwith 12 cafés  and  ́marks. "
+_PROBE = ("It's", "  a", "\tprobe,", "\n\nwith", " 12", " cafés\xa0 and", " \u0301marks.", " ")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,8 +35,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def read_definition(path: str) -> str:
     """The content of a ``tokenizers`` file, to be sent to the tasks. One that cannot work in chunks is refused."""
     definition = Path(path).read_text(encoding="utf-8")
-    encoder = Encoder(definition)
-    if encoder.encode(pa.array([_PROBE]))[0].tolist() != encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    tokenizer = load_tokenizer(definition)
+    whole, *chunks = tokenizer.encode_batch(["".join(_PROBE), *_PROBE], add_special_tokens=False)
+    if whole.ids != [token for chunk in chunks for token in chunk.ids]:
         raise ValueError(f"the tokenizer in {path} does not treat words independently of each other")
     return definition
 
@@ -86,7 +89,7 @@ class ChunkCache:
         return found.values.to_numpy(), found.offsets.to_numpy()[chunks.bounds]
 
     def _add(self, chunks: pa.Array) -> None:
-        values, lengths = self.compute(chunks.to_pylist())
+        values, lengths = self.compute(chunks.to_numpy(zero_copy_only=False).tolist())
         self.chunks = pa.concat_arrays([self.chunks, chunks])
         self.results = pa.concat_arrays([self.results, pa.LargeListArray.from_arrays(bounds_of(lengths), values)])
         self.uses = np.concatenate([self.uses, np.zeros(len(chunks), np.int32)])
@@ -114,9 +117,21 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        calls = (chunks[start : start + CHUNKS_PER_CALL] for start in range(0, len(chunks), CHUNKS_PER_CALL))
-        ids = [one.ids for call in calls for one in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), self.id_type), np.fromiter(map(len, ids), np.int64)
+        """Chunks that would be cut apart again share a call, which costs far less; offsets tell whose a token is."""
+        firsts = [
+            at
+            for at, chunk in enumerate(chunks)
+            if at % CHUNKS_PER_CALL == 0 or chunk[0] not in string.whitespace or chunks[at - 1][-1].isspace()
+        ]
+        ids, offsets, n_ids = [], [], []
+        for first, end in pairwise([*firsts, len(chunks)]):
+            encoding = self.tokenizer.encode("".join(chunks[first:end]), add_special_tokens=False)
+            ids += encoding.ids
+            offsets += map(itemgetter(0), encoding.offsets)
+            n_ids.append(len(encoding))
+        starts = bounds_of(np.fromiter(map(len, chunks), np.int64))
+        owners = np.searchsorted(starts, np.repeat(starts[firsts], n_ids) + offsets, "right") - 1
+        return np.array(ids, self.id_type), np.bincount(owners, minlength=len(chunks))
 
 
 @lru_cache(maxsize=1)

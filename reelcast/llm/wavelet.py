@@ -9,6 +9,7 @@ import struct
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,9 @@ import zstandard
 _MARK = b"WAVELET1"
 _HEADER = struct.Struct("<8sQQQ")
 
+# Tokens are sorted and unsorted in blocks whose working arrays stay in the processor's cache.
+_BLOCK = 2**15
+
 
 class BitPlane:
     """Bits in 64-bit words, lowest first, with at least one spare bit at the end."""
@@ -90,16 +94,19 @@ class WaveletMatrix:
         for shift in reversed(range(int(ids.max(initial=1)).bit_length())):
             bits = (ids & (1 << shift)) != 0
             planes.append(BitPlane.of(bits))
-            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
+            ids = np.concatenate([ids[block].compress(side[block]) for side in (~bits, bits) for block in _blocks(ids)])
         return cls(planes)
 
     def decode(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts."""
         ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, unsorted = plane.unpacked(), np.empty_like(ids)
-            unsorted[np.flatnonzero(~bits)] = ids[: plane.n_zeros]
-            unsorted[np.flatnonzero(bits)] = ids[plane.n_zeros :] | (1 << shift)
+            ids[plane.n_zeros :] |= 1 << shift
+            bits, unsorted, done = plane.unpacked(), np.empty_like(ids), 0
+            for side, block in product((~bits, bits), _blocks(ids)):
+                (places,) = side[block].nonzero()
+                unsorted[block][places] = ids[done : done + len(places)]
+                done += len(places)
             ids = unsorted
         return ids
 
@@ -133,6 +140,10 @@ class WaveletMatrix:
         return places
 
 
+def _blocks(ids: np.ndarray) -> list[slice]:
+    return [slice(start, start + _BLOCK) for start in range(0, len(ids), _BLOCK)]
+
+
 @dataclass(frozen=True)
 class Shard:
     """Whole documents: their ids, their bounds in the token sequence, and that sequence.
