@@ -57,7 +57,7 @@ def load_json_folder(spark: SparkSession, input_dir: str, layer_dir: str) -> dic
         check = partial(check_documents, tables_only=True)
         checked = folder.lines(DOCUMENTS.patterns, check).where(DOCUMENTS.matches())
         write_parquet(rejected(checked), table_path(layer.path, QUARANTINE))
-        return write_json_tables(checked, layer.path)
+        return write_json_tables(checked, layer.path, [QUARANTINE])
 
 
 def load_csv_folder(

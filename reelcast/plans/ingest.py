@@ -4,7 +4,7 @@ The ready-made jobs take their delivery from the archive table ``dump_lines``. T
 unpack it first; :func:`ingest` works on any folder.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -17,7 +17,7 @@ from reelcast.operators.joins import join_skewed
 from reelcast.operators.ordering import number_rows
 from reelcast.plans import layouts
 from reelcast.plans.layouts import CREDIT_FIELDS, DOCUMENTS, LAYOUTS, SINGLE_TABLES, TITLES, Layout, accepted, rejected
-from reelcast.sources.catalog import SCHEMAS, TRAIN, Catalog, table_path
+from reelcast.sources.catalog import TRAIN, Catalog, table_path
 from reelcast.sources.delimited import infer_column_types
 from reelcast.sources.documents import document_rows, infer_member_types, member, typed_members
 from reelcast.sources.lines import LINE_FEED, TextFolder, line_block, named_like, write_lines
@@ -56,17 +56,17 @@ def credit_rows(documents: DataFrame, table: str) -> DataFrame:
     return rows.select("credit_pos", "file_name", "line_no", "row_label", *map(member, CREDIT_FIELDS[table]))
 
 
-def write_json_tables(documents: DataFrame, layer_dir: str) -> dict[str, DataFrame]:
+def write_json_tables(documents: DataFrame, layer_dir: str, reserved: Collection[str]) -> dict[str, DataFrame]:
     """Write checked JSON documents as one table per name, with ``row_pos`` and a typed column per member.
 
-    A name that belongs to another kind of table, as that of ``titles.json`` does, is stored with ``-json`` added.
+    A name that is ``reserved`` for another table, as that of ``titles.json`` is, is stored with ``-json`` added.
     """
     named = documents.where("reason IS NULL").withColumn("table_name", layouts.json_table_of_file())
     names = [name for (name,) in named.select("table_name").distinct().collect()]
     if not names:
         return {}
     rows = materialize(document_rows(named, "row_pos", by=["table_name"]).sortWithinPartitions("table_name"), "records")
-    types, reserved = infer_member_types(named, rows, "table_name"), {QUARANTINE, *SCHEMAS} - CREDIT_FIELDS.keys()
+    types = infer_member_types(named, rows, "table_name")
 
     def write(name: str) -> DataFrame:
         columns = typed_members(types.get(name, {}), taken=["row_pos"])
@@ -141,7 +141,8 @@ def ingest(
                 write(table, credit_rows(checked.where(name == table), table))
 
             def write_others() -> None:
-                json_tables.update(write_json_tables(checked.where(~name.isin(*CREDIT_FIELDS)), layer.path))
+                others = checked.where(~name.isin(*CREDIT_FIELDS))
+                json_tables.update(write_json_tables(others, layer.path, [QUARANTINE, "titles", *SINGLE_TABLES]))
 
             run_together(spark, [write_others, *(partial(write_credits, table) for table in CREDIT_FIELDS)])
             return checked

@@ -19,7 +19,6 @@ SCHEMAS = {
     "ml_links": "movie_id bigint, title_no bigint",
     "ml_ratings": "user_id bigint, movie_id bigint, rating double, rated_at timestamp",
     "mt_ratings": "user_id bigint, title_no bigint, rating double, rated_at timestamp",
-    "mt_genres": "title_no bigint, title string, genres string",
     "dump_lines": "file_name string, line_no bigint, line_text string",
     "model_weights": "model_name string, layer_no int, unit_no int, input_no int, weight double",
 }
