@@ -197,11 +197,12 @@ def ingest_dump(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def route_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which raw table each delivered file feeds, in which format and in which order.
 
-    Only the names are ranked, and there are no more of them than one folder listing holds.
+    Only the names of routed files are ranked, and there are no more of them than one folder listing holds.
     """
     files = Catalog(spark, data_dir).dump_lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
     routed = files.withColumns({"table_name": layouts.table_of_file(), "file_format": layouts.format_of_file()})
-    place = F.row_number().over(Window.partitionBy("table_name").orderBy("file_name")).cast("long") - 1
+    own_table = Window.partitionBy("table_name", F.when(F.isnull("table_name"), F.col("file_name")))
+    place = F.row_number().over(own_table.orderBy("file_name")).cast("long") - 1
     file_pos = F.when(F.isnotnull("table_name"), place).alias("file_pos")
     return routed.select("file_name", "table_name", "file_format", file_pos, "n_lines")
 
