@@ -16,6 +16,7 @@ from reelcast.llm.token_counts import count_prefixes, longest_prefix_within
 from reelcast.llm.token_store import TokenStore
 from reelcast.llm.tokens import tokenizer_file
 from reelcast.sources.scratch import output_folder
+from reelcast.sources.tables import store
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -102,9 +103,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, *scores)
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's size in bytes and tokens, whether it exceeds 1,024 tokens, and how many characters fit."""
-    counts = count_prefixes(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
+def token_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every prefix's token count, and tell from that each document's size and how much fits 1,024 tokens."""
+    counted = count_prefixes(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    counts = store(counted, output_dir, "prefix_counts")
     fitting = longest_prefix_within("prefix_counts", TOKEN_LIMIT).alias("chars_within_limit")
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, fitting)
