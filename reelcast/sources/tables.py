@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from reelcast.functions.names import quoted
 from reelcast.sources import files
 from reelcast.sources.scratch import output_folder, scratch_folder, scratch_scope, shared_folder
-from reelcast.sources.versions import Version, VersionedFolder
+from reelcast.sources.versions import OwnedFolder, Version, VersionedFolder
 
 # Once a table has more parts than this, its newer parts are rewritten as one.
 MAX_PARTS = 16
@@ -143,6 +144,12 @@ class KeyedTable:
         self.key = list(key)
         self.versions = VersionedFolder(spark, path)
 
+    def owned(self) -> "KeyedTable":
+        """The table for a stream that alone writes to it, whose batches then cost no more as versions pile up."""
+        table = copy(self)
+        table.versions = OwnedFolder(self.spark, self.path)
+        return table
+
     def read(self) -> DataFrame:
         """The current row of every key; no rows before anything is stored."""
         paths = self._current_paths()
@@ -176,7 +183,7 @@ class KeyedTable:
         if batch:
             if _is_applied(batch, latest):
                 return False
-            applied[batch.feed] = batch.number
+            applied = applied | {batch.feed: batch.number}
         self._add_part(rows, parts, applied=applied, is_merge=True)
         if len(parts) >= MAX_PARTS:
             kept, newer_paths = _parts_to_compact(self.versions)

@@ -41,7 +41,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Yield a new version to write into; it becomes current if the block ends without error."""
-        number = max((number for number, _ in self._started()), default=0) + 1
+        number = self._next_number()
         name = f"v{number:09d}-{uuid.uuid4().hex[:8]}"
         version = Version(number, name, f"{self.path}/{name}", notes)
         yield version
@@ -78,6 +78,27 @@ class VersionedFolder:
         older = (name for number, name in self._started() if number < current.number)
         return [f"{self.path}/{name}" for name in older if name not in in_use]
 
+    def _next_number(self) -> int:
+        return max((number for number, _ in self._started()), default=0) + 1
+
     def _started(self) -> list[tuple[int, str]]:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
         return [(int(match[1]), match[0]) for match in matches if match]
+
+
+class OwnedFolder(VersionedFolder):
+    """A folder as its only writer sees it. That knows its own last version, and so need not list all earlier ones."""
+
+    _last: Version | None = None
+
+    @contextmanager
+    def publish(self, **notes: Any) -> Iterator[Version]:
+        with super().publish(**notes) as version:
+            yield version
+        self._last = version
+
+    def latest(self) -> Version | None:
+        return self._last or super().latest()
+
+    def _next_number(self) -> int:
+        return self._last.number + 1 if self._last else super()._next_number()

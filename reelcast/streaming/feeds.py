@@ -44,6 +44,7 @@ def merge_into(
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> StreamingQuery:
     """Start a query that merges the changed keys of a streaming aggregate into a table, as ``prepare`` shapes them."""
+    table = table.owned()
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         if table.has_applied(batch):

@@ -94,7 +94,7 @@ def monthly_totals_table(spark: SparkSession, job_dir: str) -> KeyedTable:
 
 def start_monthly_monitor(ml_ratings: DataFrame, ml_links: DataFrame, job_dir: str) -> StreamingQuery:
     """Count the star-rating feed by month of rating; a late row corrects its own month."""
-    table = monthly_totals_table(ml_links.sparkSession, job_dir)
+    table = monthly_totals_table(ml_links.sparkSession, job_dir).owned()
     linked = materialize(ml_links.dropna().select("movie_id", F.lit(True).alias("is_linked")).distinct(), "links")
 
     def apply(ratings: DataFrame, batch: Batch) -> None:

@@ -180,6 +180,17 @@ def test_compaction_keeps_rows_change_log_and_applied_batches(spark, tmp_path, m
     assert not table.merge(frame(spark, [(0, 0)], schema), Batch("feed", 2))
 
 
+def test_the_only_writer_of_a_table_lists_its_versions_only_at_first(spark, tmp_path, monkeypatch):
+    schema = "key int, value int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    owned = table.owned()
+    owned.merge(frame(spark, [(1, 1)], schema), Batch("feed", 0))
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "list_names", None)
+        assert owned.has_applied(Batch("feed", 0)) and owned.merge(frame(spark, [(1, 2)], schema), Batch("feed", 1))
+    assert_rows(table.read(), [(1, 2)])
+
+
 def test_csv_exports_keep_nulls_and_every_digit(spark, tmp_path):
     rows = [("train", "a", 1 / 3), ("train", ' "b", ', None), ("test", "NA", 1.2345678901234567e300)]
     table = frame(spark, rows, "split string, id string, score double").coalesce(1)
