@@ -1,8 +1,8 @@
 """Connected components of a graph that is too large for one machine.
 
-Rounds alternate two moves that keep the components as they are, after Kiveris et al., 2014: each task
+Passes alternate two moves that keep the components as they are, after Kiveris et al., 2014: each task
 replaces the links it holds by stars around their smallest nodes, and every link is then moved on to the
-smallest neighbour of its target. Each round is a stored table, so a lost executor costs one round's tasks.
+smallest neighbour of its target. Each pass is a stored table, so a lost executor costs only tasks of that pass.
 """
 
 from collections.abc import Iterator

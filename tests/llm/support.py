@@ -36,7 +36,11 @@ ODD_DOCS = [
     (3, " \t\r\n\v\f "),
     (4, "One"),
     (5, "  Two\tWORDS  "),
-    (6, "É é İ ΣΊΣΥΦΟΣ J\u030c e\u0301 \u0301x no\u00a0break\u00a0  \u2003 \u3000 x\x1c \x1f y\x00z 日本語 😀👍🏽 \ufeffend\u2028 "),
+    (
+        6,
+        "É é İ ΣΊΣΥΦΟΣ J\u030c e\u0301 \u0301x no\u00a0break\u00a0  \u2003 \u3000 "
+        "x\x1c \x1f y\x00z 日本語 😀👍🏽 \ufeffend\u2028 ",
+    ),
     (7, "it's we're  they'll\n\n've <|endoftext|>  <|endoftext|>x <|startoftext|> <|endoftext 12345\r\n"),
     (8, "a b c " * 40 + "\nsame line\n \nsame line\n \nsame line \n"),
     (9, prose(9)),

@@ -19,7 +19,8 @@ from reelcast.llm.wavelet import Shard, WaveletMatrix
 from tests.llm.support import BYTE_FILE, ODD_DOCS, WORD_FILE, documents, library_ids, prose, with_clashing_columns
 from tests.support import assert_rows, tuples
 
-FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u180e\u2003\u3000'rvelsdtmA1.<|>é\u0301ß日😀", "  ", "'re", "the", "<|endoftext|>", "---"]
+FRAGMENTS = [*" \n\t\r\x1c\x85\xa0\u180e\u2003\u3000'rvelsdtmA1.<|>é\u0301ß日😀"]
+FRAGMENTS += ["  ", "'re", "the", "<|endoftext|>", "---"]
 
 
 def tricky_texts(count):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelcast.llm.derivatives import build_derivatives, derive
 from reelcast.llm.warc import Record, digest, header, list_archives, read_records, stream_records, write_records
 from reelcast.llm.web_pages import Page, Response
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, frame
 
 RECORDS = "headers array<struct<name: string, value: string>>, block binary"
 DATE = "2020-02-02T00:00:00Z"
