@@ -1,10 +1,16 @@
 """The corpus tables, and how operators tell documents apart."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelcast.llm.bloom import MAX_USEFUL_KEYS, BloomFilter
 from reelcast.sources.catalog import table_path
 
+# With nullable fields, as it comes back from storage. A join would otherwise convert it, and shuffle once more.
+_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``documents``, ``benchmark`` or ``pages`` in a folder of Parquet tables."""
@@ -28,9 +34,22 @@ def text_hash() -> Column:
 
 def document_key() -> Column:
     """What results are joined back to their documents on. Only repeats of a row share a key."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()).alias("key")
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()).cast(_KEY_TYPE).alias("key")
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """Each document's ``key``, and all its columns packed away in ``row``, where no name can clash."""
     return docs.select(document_key(), F.struct("*").alias("row"))
+
+
+def revise_rows(docs: DataFrame, decisions: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents after ``revise`` has joined their :func:`keyed_rows` with stored ``decisions`` about some keys.
+
+    Most documents are not concerned, and a Bloom filter leads their texts past the shuffle. ``revise`` must
+    leave rows without a decision as they are; it gets them all if there are too many keys for a filter.
+    """
+    rows, n_keys = keyed_rows(docs), decisions.count()
+    if n_keys > MAX_USEFUL_KEYS:
+        return revise(rows).select("row.*")
+    concerned = BloomFilter(decisions, F.xxhash64("key"), n_keys)
+    return concerned.others(rows).select("row.*").union(revise(concerned.possible_members(rows)).select("row.*"))

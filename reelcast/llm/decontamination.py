@@ -13,13 +13,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.llm.corpus import document_key, keyed_rows
+from reelcast.llm.bloom import BloomFilter
+from reelcast.llm.corpus import document_key, revise_rows
 from reelcast.operators.joins import join_skewed
 from reelcast.sources.tables import materialize, materialize_alone
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
-# The Bloom filter of the benchmark's seeds has at most this many rows of two longs, whatever the benchmark's size.
-FILTER_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -72,9 +71,8 @@ def drop_contaminated(
     def find() -> DataFrame:
         return _overlaps(docs, benchmark, family, min_item_tokens).select("key").distinct()
 
-    # Once stored, the keys have a known size, and Spark broadcasts few of them instead of shuffling the texts.
     contaminated = materialize_alone(docs.sparkSession, find, "contaminated")
-    return keyed_rows(docs).join(contaminated, "key", "left_anti").select("row.*")
+    return revise_rows(docs, contaminated, lambda rows: rows.join(contaminated, "key", "left_anti"))
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_item_tokens: int) -> DataFrame:
@@ -90,7 +88,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_ite
     )
     item_seeds = materialize(item_seeds, "benchmark-seeds")
 
-    doc_seeds = _probably_among(_seeds(docs.select(document_key(), _tokens()), family), item_seeds)
+    # Nearly all of the documents' seeds end at this filter, before anything is stored or shuffled.
+    wanted = BloomFilter(item_seeds, F.col("seed"), item_seeds.count())
+    doc_seeds = wanted.possible_members(_seeds(docs.select(document_key(), _tokens()), family))
     doc_seeds = materialize(doc_seeds.select("seed", "key", "position", _context(family).alias("context")), "seed-hits")
     hits = join_skewed(doc_seeds, item_seeds, ["seed"], "inner", spread_by=["key", "position"])
     return (
@@ -129,15 +129,6 @@ def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
     return positions.withColumn("seed", F.explode(seeds)).where("seed IS NOT NULL")
 
 
-def _probably_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop nearly all seeds that are not wanted, and no other, before anything is stored or shuffled."""
-    word = F.pmod(F.shiftrightunsigned("seed", 24), F.lit(FILTER_WORDS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12, 18)))
-    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    is_set = (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)
-    return seeds.join(F.broadcast(words), is_set, "left_semi")
-
-
 def _verified(hits: DataFrame, family: SeedFamily) -> DataFrame:
     """The hits inside a window with enough equal tokens, with the ``start`` and ``end`` of these tokens."""
     places = range(family.reach + family.window)

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.llm.corpus import document_key, keyed_rows
+from reelcast.llm.corpus import document_key, revise_rows
 from reelcast.llm.frames import let
 from reelcast.llm.mentions import FORMATS, find_mentions, instance_of
 from reelcast.operators.joins import join_skewed
@@ -88,13 +88,17 @@ class PersonalData:
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(cut)).alias("cuts"), F.max("end").alias("last_end"))
         )
+        cuts = materialize(cuts, "cuts")
         masked = F.when(F.isnotnull("cuts"), let(F.split("row.text", ""), _masked))
-        rows = keyed_rows(docs).join(materialize(cuts, "cuts"), "key", "left").withColumn("masked", masked)
         row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
         if length_column:
             length = F.length("masked").cast(docs.schema[length_column].dataType)
             row = row.withField(length_column, F.coalesce(length, F.col("row")[length_column]))
-        return rows.select(row.alias("row")).select("row.*")
+
+        def revise(rows: DataFrame) -> DataFrame:
+            return rows.join(cuts, "key", "left").withColumn("masked", masked).select(row.alias("row"))
+
+        return revise_rows(docs, cuts, revise)
 
 
 def _masked(characters: Column) -> Column:

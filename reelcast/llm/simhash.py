@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from reelcast.llm.components import connected_components
-from reelcast.llm.corpus import id_and_text, keyed_rows, text_hash
+from reelcast.llm.corpus import id_and_text, revise_rows, text_hash
 from reelcast.llm.pigeonhole import hamming_links
 from reelcast.llm.tasks import Batches, map_batches, text_slices
 from reelcast.llm.words import bounds_of, split_words
@@ -46,15 +46,23 @@ def drop_near_duplicates(
 
     Ties, such as repeats of a row, are settled by hashes of the text and the other columns.
     """
-    _, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
-    firsts = groups.where("fingerprint = root").select(F.struct("first.doc_id", "first.text_hash").alias("key"))
-    repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    once = keyed_rows(docs).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return once.join(firsts, "key", "left_semi").select("row.*")
+    prints, groups = _fingerprints_and_groups(docs, shingle_words, max_distance)
+    copied = groups.where("group_rows > 1")
+    copies = join_skewed(prints, copied, ["fingerprint"], "inner", spread_by=["doc_id"], key_counts=copied)
+    is_first = F.equal_null("doc_id", "first.doc_id") & (F.col("text_hash") == F.col("first.text_hash"))
+    decisions = copies.select(F.struct("doc_id", "text_hash").alias("key"), is_first.alias("is_first")).distinct()
+    decisions = materialize(decisions, "copies")
+
+    def keep_firsts(rows: DataFrame) -> DataFrame:
+        repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
+        once = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+        return once.join(decisions.where("NOT is_first"), "key", "left_anti")
+
+    return revise_rows(docs, decisions, keep_firsts)
 
 
 def _fingerprints_and_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
-    """A row per document, and one per distinct fingerprint with ``n_rows``, its group's ``root`` and ``first`` row.
+    """A row per document, and one per distinct fingerprint with ``n_rows``, ``group_rows`` and the ``first`` row.
 
     Equal fingerprints are merged before any search, so a group of exact copies costs as much as one document.
     """
@@ -78,7 +86,7 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     members = materialize(members, "members")
-    firsts = members.groupBy("root").agg(F.min("rank").alias("first"))
+    firsts = members.groupBy("root").agg(F.min("rank").alias("first"), F.sum("n_rows").alias("group_rows"))
     return join_skewed(members.drop("rank"), firsts, ["root"], "inner", spread_by=["fingerprint"])
 
 

@@ -9,9 +9,9 @@ from pyspark.sql.udf import UserDefinedFunction
 
 import corpus_pipeline
 from reelcast.llm import jobs
-from reelcast.llm.corpus import read_table
+from reelcast.llm.corpus import document_key, read_table, revise_rows
 from reelcast.sources.tables import materialize
-from tests.llm.support import ODD_DOCS, WORD_FILE, library_ids, prose, with_clashing_columns, write_corpus
+from tests.llm.support import ODD_DOCS, WORD_FILE, documents, library_ids, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows, tuples
 
 ITEM = prose(100, 20)
@@ -58,6 +58,19 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, like_a_cluster,
     assert packed.where("piece = 0").count() == 23
 
 
+@pytest.mark.parametrize(("max_keys", "most_revised"), [(100, 12), (0, 1_000)], ids=["filtered", "too many keys"])
+def test_only_documents_with_a_decision_need_to_be_shuffled(spark, monkeypatch, max_keys, most_revised):
+    monkeypatch.setattr("reelcast.llm.corpus.MAX_USEFUL_KEYS", max_keys)
+    docs = documents(spark, [(at, "text") for at in range(1_000)])
+    decisions = docs.where("doc_id < 10").select(document_key())
+
+    def revise(rows):
+        assert 10 <= rows.count() <= most_revised
+        return rows.join(decisions, "key", "left_anti")
+
+    assert_rows(revise_rows(docs, decisions, revise), [(at, "text") for at in range(10, 1_000)])
+
+
 @pytest.mark.parametrize("job", OTHER_JOBS)
 def test_empty_corpus_gives_no_rows(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []
