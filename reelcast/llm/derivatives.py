@@ -1,6 +1,5 @@
 """Derivatives of web archives: for each WARC file, one of metadata records (WAT) and one of plain text (WET)."""
 
-import gzip
 import json
 import uuid
 import zlib
@@ -103,6 +102,6 @@ def _convert_file(source: str, metadata_path: str, text_path: str) -> tuple[int,
                     if conversion:
                         text_file.write(conversion.to_bytes())
                         n_texts += 1
-        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        except (ValueError, EOFError, zlib.error) as error:
             return n_responses, n_texts, str(error)
     return n_responses, n_texts, None

@@ -1,27 +1,36 @@
 """Web archives (WARC 1.1) as a Spark source and sink. Tasks stream whole files, one record at a time."""
 
-import base64
-import gzip
 import hashlib
-import io
+import re
+import string
+import zlib
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm import task_files
 from reelcast.llm.tasks import SLICE_BYTES, Batches, map_batches
+from reelcast.llm.words import Parts
 from reelcast.sources import files
 from reelcast.sources.tables import write_parquet
 from reelcast.sources.versions import VersionedFolder
 
 FILE_BYTES = 256 * 2**20
-MAX_HEADER_LINE = 2**20
+MAX_HEADER_BYTES = 16 * 2**20
+# What is left of a read after a gzip member ends is copied, so reads are about as large as a few members.
+READ_BYTES = 2**14
 
 _RECORDS = "path string, number long, headers array<struct<name: string, value: string>>, block binary"
 _COMPUTED_HEADERS = ("content-length", "warc-block-digest")
+_HEAD = re.compile(rb"\s*+WARC/[^\n]*+\n((?:[^\r\n][^\n]*+\n)*+)\r?\n")
+_GZIP = zlib.MAX_WBITS | 16
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE32_PAIRS = [first + second for first in _BASE32 for second in _BASE32]
 
 Headers = Sequence[tuple[str, str]]
 
@@ -34,17 +43,19 @@ class Record(NamedTuple):
 
     def to_bytes(self) -> bytes:
         """The record as a gzip member, with its length and block digest worked out. Null fields are left out."""
-        given = [(name, value) for name, value in self.headers if name and name.lower() not in _COMPUTED_HEADERS]
-        fields = [*given, ("WARC-Block-Digest", digest(self.block)), ("Content-Length", str(len(self.block)))]
-        lines = (f"{name}: {value}" for name, value in fields if value is not None)
-        unbroken = (line.replace("\r", " ").replace("\n", " ") for line in lines)
-        head = "\r\n".join(["WARC/1.1", *unbroken, "", ""]).encode()
-        return gzip.compress(head + self.block + b"\r\n\r\n", compresslevel=1, mtime=0)
+        lines = [
+            f"{name}: {value}".replace("\r", " ").replace("\n", " ")
+            for name, value in self.headers
+            if name and value is not None and name.lower() not in _COMPUTED_HEADERS
+        ]
+        computed = f"WARC-Block-Digest: {digest(self.block)}\r\nContent-Length: {len(self.block)}\r\n\r\n"
+        head = "\r\n".join(["WARC/1.1", *lines, computed]).encode()
+        return zlib.compress(head + self.block + b"\r\n\r\n", level=1, wbits=_GZIP)
 
 
 def digest(content: bytes) -> str:
-    """The SHA-1 of some bytes, written as archives usually do."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    """The SHA-1 of some bytes in base 32, as archives usually write it."""
+    return "sha1:" + _base32(hashlib.sha1(content).digest())
 
 
 def matches_digest(content: bytes, stated: str | None) -> bool | None:
@@ -52,8 +63,15 @@ def matches_digest(content: bytes, stated: str | None) -> bool | None:
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
-    actual = hashlib.new(algorithm, content).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    actual = getattr(hashlib, algorithm)(content).digest()
+    return value == actual.hex() or value.rstrip("=") == _base32(actual).lower()
+
+
+def _base32(content: bytes) -> str:
+    """Base 32 without padding. The standard library's takes longer than hashing a page."""
+    n_bits = 8 * len(content)
+    number = int.from_bytes(content) << 10
+    return "".join([_BASE32_PAIRS[number >> shift & 1023] for shift in range(n_bits, 0, -10)])[: (n_bits + 4) // 5]
 
 
 def first_value(headers: Headers, name: str) -> str | None:
@@ -62,37 +80,52 @@ def first_value(headers: Headers, name: str) -> str | None:
     return next((value for other, value in headers if other.lower() == name), None)
 
 
-def parse_headers(lines: Sequence[bytes]) -> Headers:
+def parse_headers(lines: bytes) -> Headers:
     """Lines of ``name: value``. An indented line continues the one before it."""
-    headers = []
-    for line in (line.decode(errors="replace") for line in lines):
-        if headers and line[:1] in (" ", "\t"):
-            headers[-1] = (headers[-1][0], f"{headers[-1][1]} {line.strip()}")
-        else:
-            name, _, value = line.partition(":")
-            headers.append((name.strip(), value.strip()))
-    return headers
+    text = lines.decode(errors="replace")
+    if "\n " in text or "\n\t" in text:
+        text = re.sub(r"\r?\n[ \t]+", " ", text)
+    fields = [line.partition(":") for line in text.split("\n") if line]
+    return [(name.strip(), value.strip()) for name, _, value in fields]
 
 
 def stream_records(uri: str) -> Iterator[Record]:
     """The records of one file, plain or gzipped. Damage raises an error after the records before it."""
+    pending, n_needed = bytearray(), 0
+    for content in _decompressed(uri):
+        pending += content
+        while len(pending) >= n_needed:
+            if not (head := _HEAD.match(pending)):
+                if len(pending) > MAX_HEADER_BYTES:
+                    raise ValueError(f"expected a record, not {bytes(pending[:40])}")
+                break
+            headers = parse_headers(head[1])
+            if not (length := first_value(headers, "Content-Length") or "").isdecimal():
+                raise ValueError("a record has no length")
+            n_needed = head.end() + int(length)
+            if len(pending) >= n_needed:
+                yield Record(headers, bytes(pending[head.end() : n_needed]))
+                del pending[:n_needed]
+                n_needed = 0
+    if pending.strip():
+        raise ValueError(f"the file ends in a cut-off record or other content: {bytes(pending[:40])}")
+
+
+def _decompressed(uri: str) -> Iterator[bytes]:
     with task_files.open_file(uri) as file:
-        stream = io.BufferedReader(file, 2**16)
-        if stream.peek(2)[:2] == b"\x1f\x8b":
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
-        while first_line := stream.readline(MAX_HEADER_LINE):
-            if not first_line.strip():
-                continue
-            if not first_line.startswith(b"WARC/"):
-                raise ValueError(f"expected a record, not {first_line[:40]!r}")
-            lines = []
-            while (line := stream.readline(MAX_HEADER_LINE)).strip(b"\r\n"):
-                lines.append(line)
-            headers = parse_headers(lines)
-            length = first_value(headers, "Content-Length") or ""
-            if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-                raise ValueError("a record is cut off or has no length")
-            yield Record(headers, block)
+        is_gzipped, member = file.read_at(2, 0) == b"\x1f\x8b", None
+        file.seek(0)
+        reads = iter(partial(pa.BufferedInputStream(file, 2**20).read, READ_BYTES), b"")
+        if not is_gzipped:
+            yield from reads
+            return
+        for content in reads:
+            while content:
+                member = member or zlib.decompressobj(_GZIP)
+                yield member.decompress(content)
+                content, member = member.unused_data, None if member.eof else member
+        if member:
+            raise EOFError("the file ends within a gzip member")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,11 +164,7 @@ def write_records(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
         uri = files.uri(spark, version.path)
 
         def write(batches: Batches) -> Iterator[list]:
-            members = (
-                Record([tuple(field.values()) for field in headers.as_py() or ()], block.as_py() or b"").to_bytes()
-                for batch in batches
-                for headers, block in zip(*batch.columns)
-            )
+            members = (record.to_bytes() for batch in batches for record in _records_of(batch))
             for number, first in enumerate(members):
                 path = f"{uri}/warc/{task_files.attempt_file_name(number, '.warc.gz')}"
                 with task_files.create(path) as file:
@@ -147,3 +176,10 @@ def write_records(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
         written = map_batches(records.select("headers", "block"), write, "path string")
         return write_parquet(written, f"{version.path}/manifest")
+
+
+def _records_of(batch: pa.RecordBatch) -> Iterator[Record]:
+    headers = Parts.of_lists(batch["headers"])
+    fields = zip(*(column.to_numpy(zero_copy_only=False) for column in headers.values.flatten()))
+    for n_fields, block in zip(headers.counts.tolist(), batch["block"]):
+        yield Record(list(islice(fields, n_fields)), block.as_py() or b"")

@@ -5,6 +5,7 @@ import html
 import re
 import zlib
 from dataclasses import dataclass, field
+from itertools import batched
 
 from reelcast.llm.warc import Headers, first_value, parse_headers
 
@@ -46,10 +47,11 @@ class Response:
         if not block.startswith(b"HTTP/"):
             return cls(None, [], block)
         head, body = (*_BLANK_LINE.split(block, 1), b"")[:2]
-        status_line, *lines = head.splitlines()
+        status_line, _, lines = head.partition(b"\n")
         headers = parse_headers(lines)
         is_chunked = "chunked" in (first_value(headers, "Transfer-Encoding") or "").lower()
-        return cls(status_line.decode(errors="replace"), headers, _without_chunking(body) if is_chunked else body)
+        payload = _without_chunking(body) if is_chunked else body
+        return cls(status_line.strip().decode(errors="replace"), headers, payload)
 
     def page(self) -> "Page":
         """The content of an HTML or plain-text response. Anything else raises an error that says why not."""
@@ -87,19 +89,21 @@ class Page:
     @classmethod
     def of_html(cls, source: str) -> "Page":
         """Read markup in one pass, however badly it is nested."""
-        page, lines, done = cls(), [[]], 0
-        for markup in _MARKUP.finditer(source):
-            lines[-1].append(source[done : markup.start()])
-            done = markup.end()
-            name = (markup[1] or markup[4] or "").lower()
+        page, parts = cls(), iter(_MARKUP.split(source))
+        lines, line = [], next(parts)
+        for hidden, hidden_attributes, content, shown, attributes, text in batched(parts, _MARKUP.groups + 1):
+            name = (shown or hidden or "").lower()
             if name in BLOCK_ELEMENTS:
-                lines.append([])
-            elif name == "title" and markup[1] and page.title is None:
-                page.title = _plain(markup[3])
-            elif (name == "meta" or name in LINK_ATTRIBUTES) and (attributes := markup[2] or markup[5]):
-                page._note(name, attributes)
-        lines[-1].append(source[done:])
-        page.text = "\n".join(filter(None, map(_plain, filter(None, map("".join, lines)))))
+                if line:
+                    lines.append(_plain(line))
+                line = text
+                continue
+            line += text
+            if name == "title" and hidden and page.title is None:
+                page.title = _plain(content)
+            elif (attributes or hidden_attributes) and (name in LINK_ATTRIBUTES or name == "meta"):
+                page._note(name, attributes or hidden_attributes)
+        page.text = "\n".join(filter(None, [*lines, _plain(line)]))
         return page
 
     def _note(self, element: str, source: str) -> None:
@@ -111,7 +115,8 @@ class Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    text = html.unescape(text)
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
 
 
 def _without_chunking(body: bytes) -> bytes:

@@ -1,13 +1,24 @@
 """Reading and writing archives, and the links and digests of their derivatives. All records are made up."""
 
+import base64
 import gzip
+import hashlib
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelcast.llm.derivatives import build_derivatives, derive
-from reelcast.llm.warc import Record, digest, header, list_archives, read_records, stream_records, write_records
+from reelcast.llm.warc import (
+    Record,
+    digest,
+    header,
+    list_archives,
+    matches_digest,
+    read_records,
+    stream_records,
+    write_records,
+)
 from reelcast.llm.web_pages import Page, Response
 from tests.support import assert_rows, frame
 
@@ -72,6 +83,14 @@ def test_no_records_and_null_paths_give_no_files(spark, tmp_path):
     assert build_derivatives(archives.union(frame(spark, [(None,)], "path string")), str(tmp_path / "out")).isEmpty()
 
 
+@pytest.mark.parametrize("algorithm", ["md5", "sha1", "sha256", "sha512"])
+def test_digests_are_checked_in_either_base(algorithm):
+    value = hashlib.new(algorithm, b"content").digest()
+    for written in (value.hex(), base64.b32encode(value).decode()):
+        assert matches_digest(b"content", f"{algorithm}:{written}")
+        assert matches_digest(b"other", f"{algorithm}:{written}") is False
+
+
 def test_response_without_headers_is_referred_to_by_its_digest():
     metadata, conversion = derive(Record([], b""), "file", 0)
     assert conversion is None and dict(metadata.headers)["WARC-Refers-To"] == f"<urn:{digest(b'')}>"
