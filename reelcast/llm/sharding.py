@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.llm.bloom import BloomFilter
 from reelcast.llm.frames import let, with_total_before
 from reelcast.operators.ordering import number_by_sequence
 from reelcast.sources.scratch import scratch_scope
@@ -28,7 +29,7 @@ def shuffle_into_shards(
 
     Every row gains its ``shard`` and its ``slot`` there, gapless from 0; these replace input columns of
     the same names. Shards differ by one row at most. The order depends on the ids, the texts and the
-    arguments, not on the partitioning. Unless rows repeat, the texts cross the network once.
+    arguments, not on the partitioning. Texts cross the network once, and those of repeated rows twice.
 
     Null and empty texts, null ids and repeated rows are all kept. Equal texts scatter like any others, and
     so do the repeats of a row, in an order among themselves that is left open. An empty table gives an empty one.
@@ -60,14 +61,21 @@ def shuffle_into_shards(
 def _with_repeats_apart(rows: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """If rows share a hash, give them one each, so that the repeats of a row do not fill a single bucket.
 
-    Only their place tells repeats apart, so such a table must first be stored, for both passes to agree.
+    Only their place tells repeats apart, so they must first be stored, for both passes to agree. A Bloom filter
+    spares the other rows that detour. The first row with a hash keeps it, so the filter's errors move nothing.
     """
-    if sizes.groupBy("scatter").count().where("count > 1").count() == 0:
+    shared = materialize(sizes.groupBy("scatter").count().where("count > 1"), "shared-hashes")
+    if (n_shared := shared.count()) == 0:
         return rows, sizes
-    stored = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    repeated = BloomFilter(shared, F.col("scatter"), n_shared)
+    stored = materialize(repeated.possible_members(rows).withColumn("row_id", F.monotonically_increasing_id()), "rows")
     numbered = number_by_sequence(stored.drop("row"), "repeat", by=["scatter"], sequence="row_id")
-    sizes = materialize(numbered.withColumn("scatter", F.xxhash64("scatter", "repeat")), "sizes")
-    return stored.select("row_id", "row").join(sizes, "row_id"), sizes
+    scatter = F.expr("if(repeat = 0, scatter, xxhash64(scatter, repeat))").alias("scatter")
+    apart = materialize(numbered.select("row_id", scatter, "size"), "sizes")
+    return (
+        repeated.others(rows).unionByName(stored.select("row_id", "row").join(apart, "row_id").drop("row_id")),
+        repeated.others(sizes).unionByName(apart.drop("row_id")),
+    )
 
 
 def _bucket_orders(buckets: DataFrame, seed: int) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcast.llm import jobs
 from reelcast.llm.sharding import fisher_yates_places, shuffle_into_shards
+from reelcast.sources.tables import materialize
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -57,6 +58,24 @@ def test_repeats_of_one_row_spread_over_the_whole_order(spark, like_a_cluster, t
     assert tenths.total() == 1_000 and max(tenths.values()) < 135
 
 
+def test_only_repeated_rows_are_stored_on_the_way(spark, tmp_path, monkeypatch):
+    n_texts_stored = []
+
+    def counting(rows, purpose):
+        stored = materialize(rows, purpose)
+        if "row" in stored.columns:
+            n_texts_stored.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("reelcast.llm.sharding.materialize", counting)
+    rows = [(at, f"text {at}") for at in [*range(2_000), 7, 7, 8]]
+    docs = documents(spark, rows)
+    shuffled = shuffle_into_shards(docs, str(tmp_path), 3, bucket_bytes=20_000)
+    assert n_texts_stored == [5]
+    assert_rows(shuffled.select("doc_id", "text"), rows)
+    assert_rows(shuffle_into_shards(docs.repartition(5), str(tmp_path), 3, bucket_bytes=20_000), tuples(shuffled))
+
+
 def test_further_columns_are_stored_and_clashing_results_replaced(spark, tmp_path):
     docs = with_clashing_columns(documents(spark, [(1, "a"), (2, None)]))
     docs = docs.withColumn("odd.name", F.lit(1))
