@@ -40,11 +40,13 @@ class TokenStore:
 
         A shard holds whole documents with up to ``shard_tokens`` tokens, or one longer document. A null
         or empty text is stored as the end id. Null ids come first, rows with the same id are all kept
-        and ordered by their text, and an empty table gives a store without shards.
+        and ordered by a hash of their text, and an empty table gives a store without shards.
         """
         spark, definition = docs.sparkSession, read_definition(tokenizer_path)
-        order = ["doc_id", F.xxhash64("text")]
-        ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+        # The repeats of a row are interchangeable. Ordered by where they come from, they can span several tasks.
+        texts = id_and_text(docs, F.spark_partition_id().alias("origin"))
+        order = ["doc_id", F.xxhash64("text"), "origin"]
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
         with VersionedFolder(spark, folder).publish(end_id=end_id) as version:
             uri = files.uri(spark, version.path)
 

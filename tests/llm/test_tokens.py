@@ -122,3 +122,11 @@ def test_budget_questions_allow_for_counts_that_fall(spark):
     answers = asked.select("amount", *(ask("prefix_counts", asked.amount) for ask in questions))
     expected = [(n, counts[: n + 1][-1], max(end for end, count in enumerate(counts) if count <= n)) for n in range(45)]
     assert_rows(answers, [(None, None, None), *expected])
+
+
+def test_repeats_of_one_row_are_stored_by_several_tasks(spark, like_a_cluster, tmp_path):
+    docs = spark.range(0, 1_200, 1, 12).selectExpr("if(id % 2 = 0, 600, id) AS doc_id", "'the same text' AS text")
+    store = TokenStore.write(docs, str(tmp_path), WORD_FILE, end_id=2)
+    assert max(n_docs for _, n_docs in tuples(store.manifest.groupBy("task").sum("n_docs"))) < 300
+    in_order = enumerate(sorted(tuples(docs.select("doc_id"))))
+    assert_rows(store.documents().select("doc_id", "start"), [(doc_id, 4 * at) for at, (doc_id,) in in_order])
