@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm.bloom import BloomFilter
@@ -19,6 +19,8 @@ from reelcast.operators.joins import join_skewed
 from reelcast.sources.tables import materialize, materialize_alone
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
+# A seed that the benchmark has more often than this is a stock phrase, and is joined on one more token.
+MAX_PLAIN_PARTNERS = 32
 
 
 @dataclass(frozen=True)
@@ -92,6 +94,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_ite
     wanted = BloomFilter(item_seeds, F.col("seed"), item_seeds.count())
     doc_seeds = wanted.possible_members(_seeds(docs.select(document_key(), _tokens()), family))
     doc_seeds = materialize(doc_seeds.select("seed", "key", "position", _context(family).alias("context")), "seed-hits")
+    doc_seeds, item_seeds = _with_stock_phrases_split(doc_seeds, item_seeds)
     hits = join_skewed(doc_seeds, item_seeds, ["seed"], "inner", spread_by=["key", "position"])
     return (
         _verified(hits, family)
@@ -102,6 +105,36 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_ite
     )
 
 
+def _with_stock_phrases_split(doc_seeds: DataFrame, item_seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace the seeds that many items share, as in "which of the following is", by longer ones on both sides.
+
+    Otherwise every document with such a phrase would meet every item with it. An overlap has ``n_needed`` equal
+    tokens around its seed, so at least one of them is not among the item's ``n_needed - 1`` most usual ones there
+    (Chaudhuri, Ganti and Kaushik, 2006). Items extend the seed by each of their other tokens, and documents by each
+    of theirs, so no overlap is lost.
+    """
+    stock = materialize(item_seeds.groupBy("seed").count().where(F.col("count") > MAX_PLAIN_PARTNERS), "stock-phrases")
+    if stock.isEmpty():
+        return doc_seeds, item_seeds
+    extended = F.transform("context", lambda token, place: F.when(token.isNotNull(), F.xxhash64("seed", place, token)))
+    longer_seeds = F.array_compact(extended)
+
+    marked = join_skewed(doc_seeds, stock, ["seed"], "left", spread_by=["key", "position"])
+    probes = marked.withColumn("seed", F.explode(F.nvl2("count", longer_seeds, F.array("seed")))).drop("count")
+
+    in_stock = item_seeds.join(stock, "seed", "left_semi").distinct().withColumn("context", F.col("item_context"))
+    options = in_stock.withColumn("longer", F.explode(longer_seeds)).drop("context")
+    usual_first = Window.partitionBy(item_seeds.columns).orderBy(F.desc("count"), "longer")
+    telling = (
+        options.join(options.groupBy("longer").count(), "longer")
+        .withColumn("rank", F.row_number().over(usual_first))
+        .where("rank >= n_needed")
+        .withColumn("seed", F.col("longer"))
+    )
+    entries = item_seeds.join(stock, "seed", "left_anti").unionByName(telling.select(item_seeds.columns))
+    return probes, materialize(entries, "benchmark-seeds")
+
+
 def _tokens() -> Column:
     """The 64-bit hashes of a text's tokens."""
     tokens = F.regexp_extract_all(F.lower("text"), F.lit(TOKEN), 0)

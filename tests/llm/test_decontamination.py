@@ -5,7 +5,7 @@ import random
 import pytest
 import regex
 
-from reelcast.llm import jobs
+from reelcast.llm import decontamination, jobs
 from reelcast.llm.decontamination import TOKEN, SeedFamily, drop_contaminated, find_overlaps
 from tests.llm.support import documents, prose, supplied_rows, with_clashing_columns
 from tests.support import assert_rows, frame, tuples
@@ -29,7 +29,18 @@ def benchmark_of(spark, rows):
     return frame(spark, rows, "item_id bigint, text string")
 
 
-def test_overlaps_equal_those_of_every_alignment(spark, like_a_cluster):
+def all_overlaps(docs, items):
+    return [
+        (doc_id, item_id, *overlap)
+        for doc_id, text in docs
+        for item_id, item in items
+        for overlap in plain_overlaps(tokens_of(text), tokens_of(item))
+    ]
+
+
+@pytest.mark.parametrize("max_partners", [decontamination.MAX_PLAIN_PARTNERS, 0], ids=["plain seeds", "longer seeds"])
+def test_overlaps_equal_those_of_every_alignment(spark, like_a_cluster, monkeypatch, max_partners):
+    monkeypatch.setattr(decontamination, "MAX_PLAIN_PARTNERS", max_partners)
     generator = random.Random(0)
     items = [(at, prose(1_000 + at, 6 + at)) for at in range(25)]
     docs = []
@@ -38,16 +49,29 @@ def test_overlaps_equal_those_of_every_alignment(spark, like_a_cluster):
         passage = ["other" if generator.random() < rate else word for word in generator.choice(items)[1].split()]
         quoted = ", ".join(passage[generator.choice([0, 0, 3]) :]).title()
         docs.append((doc_id, f"{prose(doc_id, doc_id % 4)} {quoted}\n{prose(-doc_id - 500, doc_id % 3)}"))
-    expected = [
-        (doc_id, item_id, *overlap)
-        for doc_id, text in docs
-        for item_id, item in items
-        for overlap in plain_overlaps(tokens_of(text), tokens_of(item))
-    ]
+    expected = all_overlaps(docs, items)
     assert {row[-1] for row in expected} == {8, 9, 10, 11, 12, 13}
     assert_rows(find_overlaps(documents(spark, docs), benchmark_of(spark, items)), expected)
 
 
+def test_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
+    verified, n_hits = decontamination._verified, []
+
+    def counting(hits, family):
+        n_hits.append(hits.count())
+        return verified(hits, family)
+
+    monkeypatch.setattr(decontamination, "_verified", counting)
+    phrase = "which of the following statements is true"
+    items = [(at, f"{prose(at, 3)} {phrase} {prose(1_000 + at, 9)}") for at in range(100)]
+    docs = [(at, f"{prose(2_000 + at, 9)} {phrase} {prose(3_000 + at, 9)}") for at in range(100)]
+    docs += [(100, items[5][1]), (101, items[6][1].replace(items[6][1].split()[11], "other"))]
+    expected = all_overlaps(docs, items)
+    assert_rows(find_overlaps(documents(spark, docs), benchmark_of(spark, items)), expected)
+    assert [row[:2] for row in expected] == [(100, 5), (101, 6)]
+    assert n_hits[0] < len(docs) * len(items) / 5
+
+
 def test_job_finds_the_documents_that_quote_an_item(spark, mixed_corpus, mixed_rows):
     items = [(item_id, " ".join(tokens_of(text))) for item_id, text in supplied_rows("benchmark", ["item_id", "text"])]
     texts = [(doc_id, " ".join(tokens_of(text))) for doc_id, text in mixed_rows]
