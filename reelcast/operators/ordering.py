@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.sources.tables import materialize
+
 # A block spans at least 2**10 sequence values, and at most 2**20 values or blocks of the next level.
 MIN_BLOCK_BITS = 10
 MAX_BLOCK_BITS = 20
@@ -73,6 +75,29 @@ def number_by_sequence(rows: DataFrame, name: str, *, by: Sequence[str], sequenc
     return number_rows(rows, name, by=by, order=[sequence], blocks=sequence_blocks(rows, sequence), start=start)
 
 
+def quantiles(rows: DataFrame, value: str, *, by: Sequence[str], percentages: Sequence[int]) -> DataFrame:
+    """Per group and percentage ``pct``: ``n_values``, and the least ``value`` that has this share at or below it.
+
+    Equal values are counted before the shuffle. The distinct ones are cut into ranges and summed up within these,
+    so only one total per range meets in a group's task. Null values are left out, and null keys form a group.
+    """
+    present = rows.select(F.struct(*by).alias("_group"), value).where(F.isnotnull(value))
+    counted = present.groupBy("_group", value).agg(F.count("*").alias("_size"))
+    ranged = counted.repartitionByRange("_group", value).withColumn("_range", F.spark_partition_id())
+    counts, range_key = materialize(ranged, "value-counts"), ["_group", "_range"]
+
+    size, group = F.sum("_size"), Window.partitionBy("_group")
+    totals = {"_before": size.over(group.orderBy("_range")) - F.col("_size"), "n_values": size.over(group)}
+    ranges = counts.groupBy(range_key).agg(size.alias("_size")).withColumns(totals).drop("_size")
+    return (
+        counts.join(ranges, range_key)
+        .withColumn("_last", F.col("_before") + size.over(Window.partitionBy(range_key).orderBy(value)))
+        .withColumn("pct", F.explode(F.lit(list(percentages))))
+        .where("greatest((n_values * pct + 99) div 100, 1) BETWEEN _last - _size + 1 AND _last")
+        .select("_group.*", "pct", "n_values", value)
+    )
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """Each key's first row in ``order``, optionally with the key's number of rows.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcast.functions.keys import is_title_key, title_key
 from reelcast.functions.numbers import INTEGER_TEXT, MISSING_MARKER
+from reelcast.operators.ordering import quantiles
 from reelcast.operators.profiling import audit_foreign_key, frequent_keys
 from reelcast.plans.ratings import title_bridge
 from reelcast.plans.titles import INTEGER_TEXT_COLUMNS, parsed_numbers
@@ -15,12 +16,6 @@ from reelcast.sources.tables import store
 
 PERCENTAGES = (1, 25, 50, 75, 99)
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the values.
-QUANTILE_ACCURACY = 4_000
-
-# One task merges a split's quantile summaries, so no more than this many are made.
-MAX_SUMMARIES = 4_096
-
 # 2**12 registers count distinct values with a standard error of 1.6%.
 SKETCH_BITS = 12
 
@@ -102,21 +97,16 @@ def _by_source_column(reports: dict[str, DataFrame]) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of the numeric title columns per split, to spot outliers and splits that differ."""
-    fractions = F.lit([percentage / 100 for percentage in PERCENTAGES])
-    summaries = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count(number).alias("n_values"),
-            F.percentile_approx(number, fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
+    """Give quantiles of the numeric title columns per split, to spot outliers and splits that differ.
+
+    Years, minutes and votes repeat so much that they can simply be counted, which makes the estimates exact.
+    """
+    numbers = [
+        F.struct(F.lit(column).alias("column_name"), number.cast("double").alias("estimate"))
         for column, number in parsed_numbers().items()
     ]
-    titles = Catalog(spark, data_dir).titles.coalesce(MAX_SUMMARIES)
-    per_split = titles.groupBy("split").agg(F.array(summaries).alias("summaries"))
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(PERCENTAGES)), "estimates")).alias("pct", "estimate")
-    per_column = per_split.select("split", F.inline("summaries"))
-    return per_column.select("*", quantiles).select("split", "column_name", "pct", "n_values", "estimate")
+    values = Catalog(spark, data_dir).titles.select("split", F.inline(F.array(numbers)))
+    return quantiles(values, "estimate", by=["split", "column_name"], percentages=PERCENTAGES)
 
 
 def approx_raters_per_title(spark: SparkSession, data_dir: str) -> DataFrame:

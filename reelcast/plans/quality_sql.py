@@ -24,6 +24,14 @@ FROM ({NUMERIC_VALUES})
 GROUP BY ALL
 """
 
+FEATURE_QUANTILES = f"""
+SELECT split, column_name, pct, len(numbers) AS n_values, numbers[(len(numbers) * pct + 99) // 100]::DOUBLE AS estimate
+FROM (
+    SELECT split, column_name, list(number ORDER BY number) AS numbers
+    FROM ({NUMERIC_VALUES}) WHERE number IS NOT NULL GROUP BY ALL
+), unnest([1, 25, 50, 75, 99]) AS percentages(pct)
+"""
+
 TITLE_PROBLEMS = rf"""
 SELECT tconst, column_name, split, if(raw_value IS NULL, 'null_value', 'not_integer') AS problem, raw_value
 FROM ({_INTEGER_TEXTS})

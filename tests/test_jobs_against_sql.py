@@ -56,6 +56,7 @@ SPECIFICATIONS = {
     quality.missing_value_profile: quality_sql.MISSING_VALUE_PROFILE,
     quality.audit_join_keys: quality_sql.JOIN_KEY_AUDIT,
     quality.approx_hot_join_keys: quality_sql.KEYS_WITH_ONE_PERCENT,
+    quality.approx_feature_quantiles: quality_sql.FEATURE_QUANTILES,
     titles.impute_years_runtime: titles_sql.FILLED_YEARS_AND_RUNTIME,
     titles.impute_votes: titles_sql.FILLED_VOTES,
     titles.fold_titles_ascii: titles_sql.FOLDED_NAMES,

@@ -213,3 +213,16 @@ def test_frequent_keys_are_found_wherever_they_lie(spark):
     key = "CASE WHEN id % 100 = 0 THEN -1 WHEN id >= 98990 THEN -2 WHEN id < 900 THEN -3 ELSE id END AS key"
     rows = spark.range(0, 100_000, numPartitions=7).selectExpr(key).union(spark.range(500).selectExpr("NULL"))
     assert_rows(profiling.frequent_keys(rows, "key", 0.01), [(-1, 1000, 100_000), (-2, 1000, 100_000)])
+
+
+def test_quantiles_are_exact_across_ranges_and_with_a_frequent_value(spark, like_a_cluster):
+    groups = {"large": [at * at % 1_009 if at % 3 else 500 for at in range(3_001)], None: [4, -2], "single": [7]}
+    rows = [(group, value) for group, values in groups.items() for value in [*values, None]] + [("no values", None)]
+    percentages = [0, 1, 33, 50, 99, 100]
+    expected = [
+        (group, pct, len(values), sorted(values)[max(-(-len(values) * pct // 100), 1) - 1])
+        for group, values in groups.items()
+        for pct in percentages
+    ]
+    table = frame(spark, rows, "name string, value bigint")
+    assert_rows(ordering.quantiles(table, "value", by=["name"], percentages=percentages), expected)
