@@ -109,7 +109,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     if options.command == "job":
-        return _run_job(spark, options.name, options.tables, options.output)
+        return run_job(spark, ready_made_jobs()[options.name], options.tables, options.output)
     run = runs.Run(spark, options.output)
     match options.command:
         case "run":
@@ -133,8 +133,8 @@ def _reading(options: argparse.Namespace) -> dict[str, bool]:
     return {"by_header": options.by_header, "multiline_json": options.multiline_json}
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    job = ready_made_jobs()[name]
+def run_job(spark: SparkSession, job: Callable[..., DataFrame], data_dir: str, output_dir: str | None) -> DataFrame:
+    """Run a ready-made job. With ``output_dir``, what it stores stays there, and so does its result."""
     stores = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir=output_dir) if stores else job(spark, data_dir)
     return StoredTable(spark, f"{output_dir}/result").replace(result) if output_dir else result
