@@ -4,7 +4,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 the last return the columns of their input, further ones included, and an empty table passes through them all.
 """
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,8 @@ from reelcast.llm.jobs import packing_plan
 from reelcast.llm.personal_data import PersonalData
 from reelcast.llm.quality import Cascade
 from reelcast.llm.simhash import drop_near_duplicates
-from reelcast.sources.tables import materialize_alone
+from reelcast.llm.stages import run_stages
+from reelcast.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +52,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    With ``output_dir`` the results stay there under the stages' names; that of ``pii`` is the cleaned corpus.
+    ``resume`` goes on after the last complete stage of an earlier run, unless the tables have changed since.
+    """
+    return run_stages(spark, STAGES, sf_dir, output_dir, reads=("documents", "benchmark"), resume=resume)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and show the first rows of the packing."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="the folder in which the stages store their results")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that a stopped run has completed")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output, resume=options.resume).show()
+
+
+if __name__ == "__main__":
+    main()
