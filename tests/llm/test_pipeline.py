@@ -10,7 +10,7 @@ from pyspark.sql.udf import UserDefinedFunction
 import corpus_pipeline
 from reelcast.llm import jobs
 from reelcast.llm.corpus import document_key, read_table, revise_rows
-from reelcast.sources.tables import materialize
+from reelcast.sources.tables import StoredTable, materialize
 from tests.llm.support import ODD_DOCS, WORD_FILE, documents, library_ids, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows, tuples
 
@@ -44,8 +44,9 @@ def test_run_packs_exactly_the_clean_masked_documents(spark, tmp_path):
         for (doc_id, _), ids in zip(SURVIVORS, library_ids(WORD_FILE, [text for _, text in SURVIVORS]))
         for start in range(0, len(ids) + 1, 4096)
     ]
-    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, PLANTED, [(0, ITEM)]))
+    packed = corpus_pipeline.run(spark, write_corpus(tmp_path, PLANTED, [(0, ITEM)]), f"{tmp_path}/out")
     assert_rows(packed.select("doc_id", "ids_crc32"), expected)
+    assert_rows(StoredTable(spark, f"{tmp_path}/out/pii").read().select("doc_id", "text"), SURVIVORS)
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, like_a_cluster, tmp_path):
