@@ -2,13 +2,13 @@
 
 Each symbol has a Huffman code of whole nibbles, and the model predicts the code bit by bit:
 
-1. Several predictors each hash some earlier symbols and the code so far into a table of counts.
+1. Several predictors each count what has followed some earlier words and the code so far.
 2. A mixer adds up their log-odds. A gate, the depth in the code, selects its set of weights.
 3. A second stage corrects the mixed log-odds by what has followed such a confidence so far.
 
 Weights and corrections are learned online. They start afresh in every document and are updated after blocks
-of doubling length, so a bit is predicted only from the tables and from what precedes it in its own document.
-The four bits of a nibble share one table bucket, so a nibble takes one lookup per predictor.
+of doubling length, so a bit is predicted only from the counts and from what precedes it in its own document.
+Counts are kept per pair of a context and a target. Targets sort by code, so a prefix's count is the sum of a run.
 """
 
 import heapq
@@ -16,14 +16,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow.compute as pc
 
 from reelcast.llm.words import bounds_of
 
 # Each predictor's context, as distances to earlier symbols, and its weight at the start of a document.
 CONTEXTS = ((), (1,), (2,), (1, 2))
 START_WEIGHTS = (1.0, 0.6, 0.4, 0.1)
-# Tables have a region for each of the first depths; deeper nibbles share the last.
-N_REGIONS = 4
 SMOOTHING = 16.0
 STEPS_PER_NAT = 16
 
@@ -33,6 +32,7 @@ CORRECTION_INERTIA = 100.0
 N_CONFIDENCES = 8
 MAX_LOG_ODDS = 12.0
 
+_PATH_BITS = 60
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,75 +61,117 @@ class Code:
         return cls(nibbles[: len(weights)], lengths[: len(weights)])
 
 
-def table_shape(bucket_bits: int) -> tuple[int, int, int]:
-    """Predictors, regions and cells; a bucket has a cell for each of the 16 nibbles."""
-    return len(CONTEXTS), N_REGIONS, 16 << bucket_bits
+@dataclass(frozen=True)
+class Predictors:
+    """The code as a tree. ``ranks`` orders the symbols by their codes, and all other arrays go by rank.
+
+    ``priors`` has, by depth and bit, the shares of the bit's own and other value in its nibble without any context.
+    """
 
+    ranks: np.ndarray
+    paths: np.ndarray
+    lengths: np.ndarray
+    priors: np.ndarray
+    plain_odds: np.ndarray
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> "Predictors":
+        """The predictors for symbols of these smoothed counts."""
+        code = Code.huffman(weights)
+        n_depths = int(code.lengths.max())
+        paths = sum((code.nibbles >> 4 * depth & 15) << _PATH_BITS - 4 - 4 * depth for depth in range(n_depths))
+        order = np.argsort(paths)
+        paths, lengths = paths[order], code.lengths[order]
+        priors = np.ones((n_depths, 4, 2, len(order)), np.float32)
+        steps = np.zeros((n_depths, len(order), 4), np.int8)
+        for depth, places, sums in _prefix_sums(np.zeros(len(order)), paths, lengths, weights[order]):
+            for bit in range(4):
+                # A code that no symbol has is all but impossible.
+                own, other = sums[bit + 1] / sums[0], np.maximum((sums[bit] - sums[bit + 1]) / sums[0], 1e-12)
+                priors[depth, bit][:, places] = own, other
+                steps[depth, places, bit] = _log_steps(own / other)
+        return cls(np.argsort(order), paths, lengths, priors, steps.view(np.uint32)[..., 0])
+
+    @property
+    def _rank_shift(self) -> int:
+        return 64 - len(self.ranks).bit_length()
+
+    def pairs(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """A row of contexts and a row of targets: all the symbols, once for each predictor that has a context."""
+        words = symbols.astype(np.uint64) + 2
+        in_document = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
+        pairs = np.empty((2, len(CONTEXTS) - 1, len(symbols)), np.uint64)
+        pairs[1] = self.ranks[symbols].astype(np.uint64) << self._rank_shift
+        for predictor, distances in enumerate(CONTEXTS[1:]):
+            context = np.full(len(symbols), predictor + 1, np.uint64) * _ODD
+            for distance in distances:
+                context = (context + np.where(in_document >= distance, np.roll(words, distance), 1)) * _ODD
+                context ^= context >> 29
+            pairs[0, predictor] = context
+        return pairs.reshape(2, -1)
+
+    def evidence(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """By depth, what each of the sorted pairs' context adds to the log-odds of its target's four bits there.
+
+        These are four signed bytes in a word, and nothing where the context never came with the code so far.
+        """
+        ranks = (pairs[1] >> self._rank_shift).astype(np.intp)
+        steps = np.zeros((len(self.priors), len(ranks), 4), np.int8)
+        for depth, places, sums in _prefix_sums(pairs[0], self.paths[ranks], self.lengths[ranks], counts / SMOOTHING):
+            for bit, (own, other) in enumerate(self.priors[depth].take(ranks[places], axis=2)):
+                ratio = (1 + sums[bit + 1] / own) / (1 + (sums[bit] - sums[bit + 1]) / other)
+                steps[depth, :, bit][places] = _log_steps(ratio)
+        return steps.view(np.uint32)[..., 0]
+
+    def log_probabilities(
+        self, evidence: np.ndarray, pair_places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
+    ) -> np.ndarray:
+        """The natural logarithm of the probability of each document's symbols.
+
+        ``pair_places`` tells where each of the documents' :meth:`pairs` stands in ``evidence``.
+        """
+        ranks, by_predictor = self.ranks[symbols], pair_places.reshape(-1, len(symbols))
+        total, places, lengths = np.zeros(len(bounds) - 1), np.arange(len(symbols)), self.lengths[ranks]
+        for depth in range(lengths.max()):
+            places = places[lengths[places] > depth]
+            inputs = np.vstack([self.plain_odds[depth][ranks[places]], evidence[depth][by_predictor.take(places, 1)]])
+            total += _mix_online(inputs, np.searchsorted(places, bounds))
+        return total
+
+
+def distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted by context and then target, and the place of every pair among them."""
+    contexts, context_places = np.unique(pairs[0], return_inverse=True)
+    encoded = pc.dictionary_encode(pairs[1])
+    targets, target_places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    bits = len(targets).bit_length()
+    keys, places = np.unique(context_places << bits | target_places[encoded.indices.to_numpy()], return_inverse=True)
+    return np.array([contexts[keys >> bits], targets[keys & 2**bits - 1]]), places
+
+
+def _prefix_sums(
+    contexts: np.ndarray, paths: np.ndarray, lengths: np.ndarray, counts: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
+    """For each depth: the sorted entries with a nibble there, and the counts that agree up to 0 to 4 of its bits."""
+    changes = paths ^ np.roll(paths, 1) | _starts_run(contexts).astype(np.uint64) << _PATH_BITS
+    places = np.arange(len(paths))
+    for depth in range(lengths.max()):
+        places = places[lengths[places] > depth]
+        own_counts, own_changes, top = counts[places], changes[places], _PATH_BITS - 4 * depth
+        yield depth, places, [_run_sums(own_counts, own_changes >= 1 << top - n_bits) for n_bits in range(5)]
 
-def count_contexts(counts: np.ndarray, code: Code, symbols: np.ndarray, bounds: np.ndarray) -> None:
-    """Add the documents' nibbles to the predictors' tables. Tables of different tasks simply add up."""
-    for region, _, cells in _lookups(code, symbols, bounds, counts.shape[-1]):
-        for predictor, own_cells in enumerate(cells):
-            np.add.at(counts[predictor, region], own_cells, counts.dtype.type(1))
 
+def _starts_run(values: np.ndarray) -> np.ndarray:
+    return values != np.roll(values, 1)
 
-def log_odds_tables(counts: np.ndarray) -> np.ndarray:
-    """For each cell, the log-odds in favour of each of its nibble's four bits, as four signed bytes in a word.
 
-    The first predictor has no context and gives plain log-odds. The others give what their context adds to the
-    region's average, which is nothing for an empty bucket and for one that many unrelated contexts share.
-    """
-    tables = np.empty(counts.shape, np.uint32)
-    for predictor, region in np.ndindex(counts.shape[:2]):
-        buckets = counts[predictor, region].reshape(-1, 16)
-        totals = buckets.sum(axis=0, keepdims=True) + 0.5
-        average = totals / totals.sum()
-        odds = _bit_log_odds(buckets + SMOOTHING * average) - (_bit_log_odds(average) if CONTEXTS[predictor] else 0)
-        steps = np.clip(np.rint(STEPS_PER_NAT * odds), -127, 127).astype(np.int8)
-        tables[predictor, region] = steps.ravel().view(np.uint32)
-    return tables
-
-
-def log_probabilities(tables: np.ndarray, code: Code, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each document's symbols."""
-    total = np.zeros(len(bounds) - 1)
-    for region, places, cells in _lookups(code, symbols, bounds, tables.shape[-1]):
-        inputs = np.array([tables[predictor, region][own_cells] for predictor, own_cells in enumerate(cells)])
-        total += _mix_online(inputs, np.searchsorted(places, bounds))
-    return total
+def _run_sums(values: np.ndarray, starts_run: np.ndarray) -> np.ndarray:
+    runs = np.cumsum(starts_run)
+    return np.bincount(runs, values)[runs]
 
 
-def _lookups(
-    code: Code, symbols: np.ndarray, bounds: np.ndarray, n_cells: int
-) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """For each depth: its region, the places of the symbols that have a nibble there, and each predictor's cells."""
-    nibbles, lengths = code.nibbles[symbols], code.lengths[symbols]
-    places = np.arange(len(symbols))
-    in_document = places - np.repeat(bounds[:-1], np.diff(bounds))
-    contexts = []
-    for distances in CONTEXTS:
-        context = np.zeros(len(symbols), np.uint64)
-        for distance in distances:
-            earlier = np.where(in_document >= distance, np.roll(symbols, distance) + 2, 1)
-            context = (context + earlier.astype(np.uint64)) * _ODD
-            context ^= context >> 29
-        contexts.append(context)
-    for depth in range(lengths.max(initial=0)):
-        places = places[lengths[places] > depth]
-        own = nibbles[places]
-        so_far, nibble = own & (16**depth - 1) | 16**depth, own >> 4 * depth & 15
-        buckets = ((context[places] + so_far) * _ODD >> 64 - (n_cells // 16 - 1).bit_length() for context in contexts)
-        yield min(depth, N_REGIONS - 1), places, [(bucket << 4 | nibble).view(np.int64) for bucket in buckets]
-
-
-def _bit_log_odds(buckets: np.ndarray) -> np.ndarray:
-    """By bucket, nibble and bit: the mass of the nibbles that agree up to this bit, against that of its other value."""
-    odds = np.empty((len(buckets), 16, 4))
-    for bit in range(4):
-        masses = np.log(buckets.reshape(len(buckets), 2 << bit, -1).sum(axis=2))
-        branch = np.arange(16) >> 3 - bit
-        odds[:, :, bit] = masses[:, branch] - masses[:, branch ^ 1]
-    return odds
+def _log_steps(odds: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(STEPS_PER_NAT * np.log(odds, dtype=np.float32)), -127, 127).astype(np.int8)
 
 
 def _mix_online(inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:

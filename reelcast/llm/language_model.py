@@ -2,24 +2,23 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per document.
 Frequent tokens are symbols that :mod:`reelcast.llm.context_mixing` predicts. All others share an escape
-symbol, within which they are as likely as their smoothed counts say. Only the frequent tokens and tables of
-a fixed size are broadcast. The whole vocabulary stays a Spark table, which the rare tokens are joined with.
+symbol, within which they are as likely as their smoothed counts say. Only the frequent tokens are broadcast.
+The whole vocabulary and the counts of all contexts stay Spark tables, which the documents are joined with.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.llm.context_mixing import Code, count_contexts, log_odds_tables, log_probabilities, table_shape
+from reelcast.llm.context_counts import ContextCounts
+from reelcast.llm.context_mixing import CONTEXTS, Predictors, distinct_pairs
 from reelcast.llm.corpus import id_and_text, valid_text
 from reelcast.llm.tasks import Batches, map_batches, text_slices
 from reelcast.llm.words import places_in, split_words
@@ -32,10 +31,8 @@ ADDED_COUNT = 0.5
 
 MAX_SYMBOLS = 2**18
 MAX_SYMBOL_BYTES = 64
-BUCKET_BITS = 15
 
 COUNTS_IN_MEMORY = 1_000_000
-CELLS_PER_SEGMENT = 2**13
 # The share of the documents from which hot keys among the rare tokens are estimated.
 HOT_KEY_SAMPLE = 0.01
 
@@ -46,30 +43,34 @@ class Alphabet:
 
     tokens: pa.Array
     counts: np.ndarray
-    code: Code
+    predictors: Predictors
 
     def symbols_of(self, distinct_tokens: pa.Array) -> np.ndarray:
         """The symbol of each token."""
         places = places_in(distinct_tokens, self.tokens)
         return np.where(places < 0, len(self.tokens), places)
 
+    def pairs_of(self, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The contexts and targets of tokenized texts."""
+        return self.predictors.pairs(self.symbols_of(distinct)[numbers], bounds)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What was learned: the ``vocabulary`` (token, n), its totals, and the predictors' tables."""
+    """What was learned: the ``vocabulary`` (token, n), its totals, and the counts of all contexts."""
 
     vocabulary: DataFrame
     n_tokens: int
     smoothed_total: float
-    alphabet: Alphabet
-    tables: np.ndarray
+    alphabet: Broadcast[Alphabet]
+    contexts: ContextCounts
 
     @classmethod
-    def fit(cls, docs: DataFrame, max_symbols: int = MAX_SYMBOLS, bucket_bits: int = BUCKET_BITS) -> "LanguageModel":
+    def fit(cls, docs: DataFrame, max_symbols: int = MAX_SYMBOLS) -> "LanguageModel":
         """Count the tokens, and then their contexts, over all documents.
 
         A null text is an end token alone, and repeated rows count each time. Without any document, every
-        token is unknown. The tables take ``2**bucket_bits`` KiB; a larger corpus gains from larger ones.
+        token is unknown. Every context keeps counts of its own, however large the corpus.
         """
         texts = docs.select(valid_text().alias("text"))
         counted = map_batches(texts, _count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
@@ -79,10 +80,12 @@ class LanguageModel:
 
         frequent = _most_frequent(vocabulary, max_symbols)
         counts = frequent["n"].to_numpy()
-        code = Code.huffman(np.append(counts + ADDED_COUNT, total - np.sum(counts + ADDED_COUNT)))
-        alphabet = Alphabet(frequent["token"].combine_chunks(), counts, code)
-        tables = log_odds_tables(_context_counts(texts, alphabet, bucket_bits))
-        return cls(vocabulary, n_tokens, total, alphabet, tables)
+        predictors = Predictors.of(np.append(counts + ADDED_COUNT, total - np.sum(counts + ADDED_COUNT)))
+        alphabet = Alphabet(frequent["token"].combine_chunks(), counts, predictors)
+        shared = docs.sparkSession.sparkContext.broadcast(alphabet)
+        n_pairs = n_tokens * (len(CONTEXTS) - 1)
+        contexts = ContextCounts.count(texts, lambda batch: shared.value.pairs_of(*_tokens(batch["text"])), n_pairs)
+        return cls(vocabulary, n_tokens, total, shared, contexts)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``bits_per_byte``.
@@ -106,7 +109,7 @@ class LanguageModel:
                 F.sum(F.when(F.isnull("n"), F.octet_length("token") + 1)).alias("spelled_bytes"),
             )
         )
-        escape_total = self.smoothed_total - float(np.sum(self.alphabet.counts + ADDED_COUNT))
+        escape_total = self.smoothed_total - float(np.sum(self.alphabet.value.counts + ADDED_COUNT))
         base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * math.log10(self.smoothed_total)
         score = F.col("log_symbols") + F.col("rare_log_counts") - F.col("n_rare") * math.log10(escape_total)
         bits = 8 * F.col("spelled_bytes") - score * math.log2(10)
@@ -125,26 +128,32 @@ class LanguageModel:
 
     def _mix(self, docs: DataFrame) -> DataFrame:
         """Per document, all that can be known without the vocabulary, and the tokens that need it."""
-        shared = docs.sparkSession.sparkContext.broadcast((self.alphabet, self.tables))
+        shared = self.alphabet
 
-        def mix(batches: Batches) -> Iterator[list]:
-            alphabet, tables = shared.value
+        def mix(batch: pa.RecordBatch, evidence: np.ndarray) -> list:
+            alphabet = shared.value
             log_counts = np.append(np.log10(alphabet.counts + ADDED_COUNT), 0)
-            for batch in text_slices(batches):
-                distinct, numbers, bounds = _tokens(batch["text"])
-                symbols = alphabet.symbols_of(distinct)[numbers]
-                escapes = np.flatnonzero(symbols == len(alphabet.tokens))
-                yield [
-                    batch["doc_id"],
-                    pc.binary_length(batch["text"]),
-                    np.diff(bounds),
-                    np.add.reduceat(log_counts[symbols], bounds[:-1]),
-                    log_probabilities(tables, alphabet.code, symbols, bounds) / math.log(10),
-                    pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), distinct.take(numbers[escapes])),
-                ]
+            distinct, numbers, bounds = _tokens(batch["text"])
+            _, places = distinct_pairs(alphabet.pairs_of(distinct, numbers, bounds))
+            symbols = alphabet.symbols_of(distinct)[numbers]
+            escapes = np.flatnonzero(symbols == len(alphabet.tokens))
+            return [
+                batch["doc_id"],
+                pc.binary_length(batch["text"]),
+                np.diff(bounds),
+                np.add.reduceat(log_counts[symbols], bounds[:-1]),
+                alphabet.predictors.log_probabilities(evidence, places, symbols, bounds) / math.log(10),
+                pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), distinct.take(numbers[escapes])),
+            ]
 
         sums = "n_bytes long, n_tokens long, log_counts double, log_symbols double"
-        return map_batches(id_and_text(docs), mix, f"doc_id long, {sums}, rare_tokens array<string>")
+        return self.contexts.consult(
+            id_and_text(docs),
+            lambda batch: shared.value.pairs_of(*_tokens(batch["text"])),
+            lambda pairs, counts: shared.value.predictors.evidence(pairs, counts),
+            mix,
+            f"doc_id long, {sums}, rare_tokens array<string>",
+        )
 
 
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -180,31 +189,3 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     levels = eligible.groupBy("n").count().withColumn("at_least", at_least)
     lowest = levels.where(F.col("at_least") <= limit).agg(F.min("n")).first()[0]
     return eligible.where(F.col("n") >= F.lit(lowest)).toArrow().sort_by("token")
-
-
-def _context_counts(texts: DataFrame, alphabet: Alphabet, bucket_bits: int) -> np.ndarray:
-    """Each task fills its own tables. They are cut into segments, and Spark adds up each segment."""
-    shared, shape = texts.sparkSession.sparkContext.broadcast(alphabet), table_shape(bucket_bits)
-    n_segments = max(math.prod(shape) // CELLS_PER_SEGMENT, 1)
-
-    def count(batches: Batches) -> Iterator[list]:
-        counts = np.zeros(shape, np.uint32)
-        for batch in text_slices(batches):
-            distinct, numbers, bounds = _tokens(batch["text"])
-            count_contexts(counts, shared.value.code, shared.value.symbols_of(distinct)[numbers], bounds)
-        segments = counts.reshape(n_segments, -1)
-        used = np.flatnonzero(segments.any(axis=1))
-        yield [used, [zstandard.compress(segments[segment], 1) for segment in used]]
-
-    def add_up(batches: Batches) -> Iterator[list]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        for segment, parts in groupby(rows, itemgetter("segment")):
-            total = sum((np.frombuffer(zstandard.decompress(part["counts"]), np.uint32) for part in parts), np.int64(0))
-            yield [[segment], [zstandard.compress(total, 1)]]
-
-    schema = "segment int, counts binary"
-    by_segment = map_batches(texts, count, schema).repartition("segment").sortWithinPartitions("segment")
-    totals = np.zeros(shape, np.int64)
-    for segment, counts in map_batches(by_segment, add_up, schema).collect():
-        totals.reshape(n_segments, -1)[segment] = np.frombuffer(zstandard.decompress(counts), np.int64)
-    return totals

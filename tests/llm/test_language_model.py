@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from reelcast.llm import jobs, jobs_sql
-from reelcast.llm.context_mixing import Code, count_contexts, log_odds_tables, log_probabilities, table_shape
+from reelcast.llm.context_mixing import Code, Predictors, distinct_pairs
 from reelcast.llm.language_model import LanguageModel
 from tests.llm.support import ODD_DOCS, documents, with_clashing_columns
 from tests.support import assert_rows, supplied_tables, tuples
@@ -31,10 +31,17 @@ def chain(seed, length):
 
 @pytest.fixture(scope="module")
 def log_probability():
-    code, counts = Code.huffman(1 / np.arange(1, N_SYMBOLS + 1)), np.zeros(table_shape(10), np.uint32)
-    count_contexts(counts, code, np.array(chain(0, 20_000)), np.array([0, 20_000]))
-    tables = log_odds_tables(counts)
-    return lambda docs: log_probabilities(tables, code, np.concatenate(docs), np.cumsum([0, *map(len, docs)]))
+    predictors = Predictors.of(np.bincount(chain(0, 20_000)) + 0.5)
+    seen = predictors.pairs(np.array(chain(0, 20_000)), np.array([0, 20_000]))
+
+    def of(docs):
+        symbols, bounds = np.concatenate(docs), np.cumsum([0, *map(len, docs)])
+        pairs, places = distinct_pairs(np.hstack([seen, predictors.pairs(symbols, bounds)]))
+        counted, asked = np.split(places, [seen.shape[1]])
+        evidence = predictors.evidence(pairs, np.bincount(counted, minlength=pairs.shape[1]))
+        return predictors.log_probabilities(evidence, asked, symbols, bounds)
+
+    return of
 
 
 @pytest.mark.parametrize("length", [1, 7, 100])
@@ -77,7 +84,7 @@ def test_odd_rows_get_the_base_score_whichever_tokens_are_rare(spark, like_a_clu
         (doc_id, len(own), sum(t in counts for t in own), sum(math.log10((counts[t] + 0.5) / total) for t in own))
         for (doc_id, _), own in zip(ODD_DOCS, all_tokens)
     ]
-    model = LanguageModel.fit(with_clashing_columns(documents(spark, ODD_DOCS[:10])), max_symbols=3, bucket_bits=6)
+    model = LanguageModel.fit(with_clashing_columns(documents(spark, ODD_DOCS[:10])), max_symbols=3)
     scores = model.score(with_clashing_columns(documents(spark, ODD_DOCS)))
     assert_rows(scores.select("doc_id", "n_tokens", "n_known", "base_score"), expected)
     assert all(score < 0 < bits < math.inf for score, bits in tuples(scores.select("score", "bits_per_byte")))
@@ -91,6 +98,22 @@ def test_word_order_and_gibberish_cost_bits_whatever_the_partitioning(spark):
     fluent = chain(-999, 200)
     texts = [text(fluent), text(random.Random(0).sample(fluent, 200)), text(range(100, 300))]
     asked = documents(spark, list(enumerate(texts)))
-    scores = sorted(tuples(LanguageModel.fit(training, bucket_bits=10).score(asked)))
+    scores = sorted(tuples(LanguageModel.fit(training).score(asked)))
     assert 2 * scores[0][-1] < scores[1][-1] < 8 < scores[2][-1]
-    assert_rows(LanguageModel.fit(training.repartition(7), bucket_bits=10).score(asked.repartition(3)), scores)
+    assert_rows(LanguageModel.fit(training.repartition(7)).score(asked.repartition(3)), scores)
+
+
+def test_held_out_gain_holds_when_unrelated_text_is_added(spark):
+    generator = random.Random(0)
+    phrases = [f"left{at} right{at}" for at in range(2_000)]
+    related = [" ".join(generator.sample(phrases, len(phrases))) for _ in range(5)]
+    unrelated = [" ".join(f"n{generator.randrange(20_000)}" for _ in range(5_000)) for _ in range(400)]
+    asked = documents(spark, list(enumerate(phrases)))
+
+    def gain(texts):
+        scores = LanguageModel.fit(documents(spark, list(enumerate(texts)))).score(asked.union(crossed))
+        by_id = dict(tuples(scores.select("doc_id", "score")))
+        return np.mean([by_id[at] - by_id[-1 - at] for at in range(2_000)])
+
+    crossed = documents(spark, [(-1 - at, f"left{at} right{(at + 1_000) % 2_000}") for at in range(2_000)])
+    assert gain(related + unrelated) > 0.9 * gain(related) > 0.5
