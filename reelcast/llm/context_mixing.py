@@ -9,6 +9,7 @@ Each symbol has a Huffman code of whole nibbles, and the model predicts the code
 Weights and corrections are learned online. They start afresh in every document and are updated after blocks
 of doubling length, so a bit is predicted only from the counts and from what precedes it in its own document.
 Counts are kept per pair of a context and a target. Targets sort by code, so a prefix's count is the sum of a run.
+Several words may share the last symbol. Contexts and targets still tell them apart, by their hashes.
 """
 
 import heapq
@@ -24,6 +25,8 @@ from reelcast.llm.words import bounds_of
 CONTEXTS = ((), (1,), (2,), (1, 2))
 START_WEIGHTS = (1.0, 0.6, 0.4, 0.1)
 SMOOTHING = 16.0
+# Taken from the count of each word within a shared symbol: one that came once hardly predicts itself.
+DISCOUNT = 0.9
 STEPS_PER_NAT = 16
 
 FIRST_BLOCK = 8
@@ -96,12 +99,15 @@ class Predictors:
     def _rank_shift(self) -> int:
         return 64 - len(self.ranks).bit_length()
 
-    def pairs(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """A row of contexts and a row of targets: all the symbols, once for each predictor that has a context."""
-        words = symbols.astype(np.uint64) + 2
+    def pairs(self, symbols: np.ndarray, bounds: np.ndarray, words: np.ndarray | None = None) -> np.ndarray:
+        """A row of contexts and a row of targets: all the symbols, once for each predictor that has a context.
+
+        ``words`` has a 64-bit hash for each place; without it, every symbol is one word.
+        """
+        words = symbols.astype(np.uint64) + 2 if words is None else words
         in_document = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
         pairs = np.empty((2, len(CONTEXTS) - 1, len(symbols)), np.uint64)
-        pairs[1] = self.ranks[symbols].astype(np.uint64) << self._rank_shift
+        pairs[1] = self.ranks[symbols].astype(np.uint64) << self._rank_shift | words >> 64 - self._rank_shift
         for predictor, distances in enumerate(CONTEXTS[1:]):
             context = np.full(len(symbols), predictor + 1, np.uint64) * _ODD
             for distance in distances:
@@ -114,6 +120,7 @@ class Predictors:
         """By depth, what each of the sorted pairs' context adds to the log-odds of its target's four bits there.
 
         These are four signed bytes in a word, and nothing where the context never came with the code so far.
+        Two more rows are for :func:`shares_within_symbol`.
         """
         ranks = (pairs[1] >> self._rank_shift).astype(np.intp)
         steps = np.zeros((len(self.priors), len(ranks), 4), np.int8)
@@ -121,7 +128,12 @@ class Predictors:
             for bit, (own, other) in enumerate(self.priors[depth].take(ranks[places], axis=2)):
                 ratio = (1 + sums[bit + 1] / own) / (1 + (sums[bit] - sums[bit + 1]) / other)
                 steps[depth, :, bit][places] = _log_steps(ratio)
-        return steps.view(np.uint32)[..., 0]
+        new_symbol = _starts_run(pairs[0]) | _starts_run(ranks)
+        own_shares = np.maximum(counts - DISCOUNT, 0) / (_run_sums(counts, new_symbol) + SMOOTHING)
+        shares = np.array([own_shares, 1 - _run_sums(own_shares, new_symbol)], np.float32)
+        # Only the last symbol stands for several words, and zeros cost next to nothing in a shuffle.
+        shares *= ranks == self.ranks[-1]
+        return np.vstack([steps.view(np.uint32)[..., 0], shares.view(np.uint32)])
 
     def log_probabilities(
         self, evidence: np.ndarray, pair_places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
@@ -139,6 +151,19 @@ class Predictors:
         return total
 
 
+def shares_within_symbol(evidence: np.ndarray, pair_places: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+    """``own`` and ``rest`` for the ``chosen`` places of the last symbol, given their contexts.
+
+    A word that has the share ``p`` of that symbol without context has ``own + rest * p`` with it. Each predictor
+    backs off to the ones before it by absolute discounting (Ney, Essen and Kneser, 1994), so shares add up to one.
+    """
+    own, rest = np.zeros(len(chosen)), np.ones(len(chosen))
+    for places in pair_places.reshape(len(CONTEXTS) - 1, -1):
+        counted, left = evidence[-2:].take(places[chosen], axis=1).view(np.float32)
+        own, rest = counted + left * own, left * rest
+    return [own, rest]
+
+
 def distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, sorted by context and then target, and the place of every pair among them."""
     contexts, context_places = np.unique(pairs[0], return_inverse=True)

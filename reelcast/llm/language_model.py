@@ -2,8 +2,9 @@
 
 Tokens are the words between ASCII white space, with A to Z in lower case, and one end token per document.
 Frequent tokens are symbols that :mod:`reelcast.llm.context_mixing` predicts. All others share an escape
-symbol, within which they are as likely as their smoothed counts say. Only the frequent tokens are broadcast.
-The whole vocabulary and the counts of all contexts stay Spark tables, which the documents are joined with.
+symbol, within which they are predicted from the same contexts and, failing these, from their smoothed counts.
+As a context, every token is itself. Only the frequent tokens are broadcast. The whole vocabulary and the counts
+of all contexts stay Spark tables, which the documents are joined with.
 """
 
 import math
@@ -13,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm.context_counts import ContextCounts
-from reelcast.llm.context_mixing import CONTEXTS, Predictors, distinct_pairs
+from reelcast.llm.context_mixing import CONTEXTS, Predictors, distinct_pairs, shares_within_symbol
 from reelcast.llm.corpus import id_and_text, valid_text
 from reelcast.llm.tasks import Batches, map_batches, text_slices
 from reelcast.llm.words import places_in, split_words
@@ -52,7 +54,9 @@ class Alphabet:
 
     def pairs_of(self, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The contexts and targets of tokenized texts."""
-        return self.predictors.pairs(self.symbols_of(distinct)[numbers], bounds)
+        spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        return self.predictors.pairs(self.symbols_of(distinct)[numbers], bounds, hashes[numbers])
 
 
 @dataclass(frozen=True)
@@ -96,22 +100,23 @@ class LanguageModel:
         document's score depends on no other scored row, whatever their ids.
         """
         mixed = materialize(self._mix(docs).withColumn("row_id", F.monotonically_increasing_id()), "mixed")
-        rare = mixed.select("row_id", F.explode("rare_tokens").alias("token"))
-        sampled = mixed.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode("rare_tokens").alias("token"))
+        rare = mixed.select("row_id", F.inline("rare_tokens"))
+        sampled = mixed.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode("rare_tokens.token").alias("token"))
         frequencies = sampled.groupBy("token").agg((F.count("*") / HOT_KEY_SAMPLE).alias("n_rows"))
+        escape_total = self.smoothed_total - float(np.sum(self.alphabet.value.counts + ADDED_COUNT))
+        smoothed = F.coalesce("n", F.lit(0)) + ADDED_COUNT
         rare_sums = (
             join_skewed(rare, self.vocabulary, ["token"], "left", spread_by=["row_id"], key_counts=frequencies)
             .groupBy("row_id")
             .agg(
-                F.count("*").alias("n_rare"),
                 F.count_if(F.isnull("n")).alias("n_unknown"),
-                F.sum(F.log10(F.coalesce("n", F.lit(0)) + ADDED_COUNT)).alias("rare_log_counts"),
+                F.sum(F.log10(smoothed)).alias("rare_log_counts"),
+                F.sum(F.log10(F.col("own") + F.col("rest") * smoothed / escape_total)).alias("rare_log_shares"),
                 F.sum(F.when(F.isnull("n"), F.octet_length("token") + 1)).alias("spelled_bytes"),
             )
         )
-        escape_total = self.smoothed_total - float(np.sum(self.alphabet.value.counts + ADDED_COUNT))
         base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * math.log10(self.smoothed_total)
-        score = F.col("log_symbols") + F.col("rare_log_counts") - F.col("n_rare") * math.log10(escape_total)
+        score = F.col("log_symbols") + F.col("rare_log_shares")
         bits = 8 * F.col("spelled_bytes") - score * math.log2(10)
         return (
             mixed.join(rare_sums, "row_id", "left")
@@ -137,13 +142,15 @@ class LanguageModel:
             _, places = distinct_pairs(alphabet.pairs_of(distinct, numbers, bounds))
             symbols = alphabet.symbols_of(distinct)[numbers]
             escapes = np.flatnonzero(symbols == len(alphabet.tokens))
+            rare = [distinct.take(numbers[escapes]), *shares_within_symbol(evidence, places, escapes)]
+            rare = pa.StructArray.from_arrays(rare, ["token", "own", "rest"])
             return [
                 batch["doc_id"],
                 pc.binary_length(batch["text"]),
                 np.diff(bounds),
                 np.add.reduceat(log_counts[symbols], bounds[:-1]),
                 alphabet.predictors.log_probabilities(evidence, places, symbols, bounds) / math.log(10),
-                pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), distinct.take(numbers[escapes])),
+                pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), rare),
             ]
 
         sums = "n_bytes long, n_tokens long, log_counts double, log_symbols double"
@@ -152,7 +159,7 @@ class LanguageModel:
             lambda batch: shared.value.pairs_of(*_tokens(batch["text"])),
             lambda pairs, counts: shared.value.predictors.evidence(pairs, counts),
             mix,
-            f"doc_id long, {sums}, rare_tokens array<string>",
+            f"doc_id long, {sums}, rare_tokens array<struct<token string, own double, rest double>>",
         )
 
 

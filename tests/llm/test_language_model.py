@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from reelcast.llm import jobs, jobs_sql
-from reelcast.llm.context_mixing import Code, Predictors, distinct_pairs
+from reelcast.llm.context_mixing import Code, Predictors, distinct_pairs, shares_within_symbol
 from reelcast.llm.language_model import LanguageModel
 from tests.llm.support import ODD_DOCS, documents, with_clashing_columns
 from tests.support import assert_rows, supplied_tables, tuples
@@ -117,3 +117,27 @@ def test_held_out_gain_holds_when_unrelated_text_is_added(spark):
 
     crossed = documents(spark, [(-1 - at, f"left{at} right{(at + 1_000) % 2_000}") for at in range(2_000)])
     assert gain(related + unrelated) > 0.9 * gain(related) > 0.5
+
+
+def test_words_beyond_the_alphabet_predict_and_are_predicted(spark):
+    training = documents(spark, [(at, f"left{at % 20} right{at % 20}") for at in range(1_000)])
+    asked = documents(spark, [(0, "left3 right3"), (1, "left3 right4")])
+    scores = dict(tuples(LanguageModel.fit(training, max_symbols=1).score(asked).select("doc_id", "score")))
+    assert scores[0] > scores[1] + 1
+
+
+def test_shares_of_the_words_within_the_escape_add_up_to_one():
+    predictors, hashes = Predictors.of(np.ones(2)), np.random.default_rng(0).integers(2**64, size=61, dtype=np.uint64)
+    words = np.array(chain(0, 3_000) + [word for last in range(N_SYMBOLS) for word in (0, 1, last)])
+    every = predictors.pairs(np.ones(len(words), int), np.r_[0, 3_000 : len(words) + 1 : 3], hashes[words])
+    pairs, places = distinct_pairs(every)
+    counts = np.bincount(places.reshape(3, -1)[:, :3_000].ravel(), minlength=pairs.shape[1])
+    own, rest = shares_within_symbol(predictors.evidence(pairs, counts), places, np.arange(3_002, len(words), 3))
+    assert (own + rest / N_SYMBOLS).sum() == pytest.approx(1) and own.argmax() == 8
+
+
+def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
+    docs = documents(spark, [(at, " ".join(map(str, chain(at, 100)))) for at in range(30)])
+    expected = tuples(LanguageModel.fit(docs.where("doc_id < 20"), max_symbols=30).score(docs))
+    monkeypatch.setattr("reelcast.llm.context_counts.PAIRS_PER_SHARD", 16)
+    assert_rows(LanguageModel.fit(docs.where("doc_id < 20"), max_symbols=30).score(docs), expected)
