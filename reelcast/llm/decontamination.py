@@ -6,7 +6,7 @@ each hit are then compared. The masks form a lossless family (Kucherov, Noé and
 substitutions fall in a window, one of the masks fits between them, so no overlap is missed.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import combinations
 
@@ -25,11 +25,15 @@ MAX_PLAIN_PARTNERS = 32
 
 @dataclass(frozen=True)
 class SeedFamily:
-    """An overlap is ``window`` aligned tokens with at most ``max_substitutions`` differences; the masks find it."""
+    """An overlap is ``window`` aligned tokens with at most ``max_substitutions`` differences; the masks find it.
+
+    A shorter item may differ in the same share of its tokens, and one below ``min_tolerant_tokens`` in none.
+    """
 
     masks: tuple[str, ...] = ("111011", "110111", "1100001011")
     window: int = 13
     max_substitutions: int = 3
+    min_tolerant_tokens: int = 8
 
     def __post_init__(self):
         if not 0 <= self.max_substitutions < self.window <= 31:
@@ -37,11 +41,29 @@ class SeedFamily:
         for mask in self.masks:
             if not set(mask) <= {"0", "1"} or mask.strip("0") != mask or not 1 <= len(mask) <= self.window:
                 raise ValueError(f"a mask consists of 0 and 1, starts and ends with 1 and fits the window: {mask!r}")
-        placed = [int(mask, 2) << shift for mask in self.masks for shift in range(self.window - len(mask) + 1)]
-        for places in combinations(range(self.window), self.max_substitutions):
-            substituted = sum(1 << (self.window - 1 - place) for place in places)
+        if (places := self._missed(self.window, self.max_substitutions)) is not None:
+            raise ValueError(f"the masks miss a window with substitutions at {places}")
+
+    def _missed(self, length: int, n_substitutions: int) -> tuple[int, ...] | None:
+        """Places of substitutions among ``length`` tokens between which no mask fits, if there are any."""
+        placed = [int(mask, 2) << shift for mask in self.masks for shift in range(length - len(mask) + 1)]
+        for places in combinations(range(length), n_substitutions):
+            substituted = sum(1 << (length - 1 - place) for place in places)
             if all(mask & substituted for mask in placed):
-                raise ValueError(f"the masks miss a window with substitutions at {places}")
+                return places
+        return None
+
+    def substitutions_in(self, length: int) -> int:
+        """How many of ``length`` tokens, a window at most, may differ."""
+        is_tolerant = length >= min(self.min_tolerant_tokens, self.window)
+        return length * self.max_substitutions // self.window if is_tolerant else 0
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks that miss no overlap of ``length`` tokens: these, or else the longest run that must stay intact."""
+        n_substitutions = self.substitutions_in(length)
+        if self._missed(length, n_substitutions) is None:
+            return self.masks
+        return ("1" * (length // (n_substitutions + 1)),)
 
     @property
     def reach(self) -> int:
@@ -50,14 +72,14 @@ class SeedFamily:
 
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), min_item_tokens: int = 8
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), min_item_tokens: int = 1
 ) -> DataFrame:
     """One row for each place where a document overlaps an item of ``benchmark`` (``item_id``, ``text``).
 
     Tokens are runs of letters and digits in lower case, so spacing and punctuation do not matter. A row has
     ``doc_id``, ``item_id``, the overlap's ``doc_start``, ``item_start`` and length ``n_tokens``, and in
-    ``n_equal`` the equal tokens of its best window. An item too short to fill a window's share of equal
-    tokens must occur whole, and one below ``min_item_tokens`` is no evidence and never matches.
+    ``n_equal`` the equal tokens of its best window. An item shorter than a window is compared as a whole.
+    Items of every length are checked, unless ``min_item_tokens`` is raised to leave out such ones as "yes".
 
     Null and empty texts, on either side, overlap nothing. Null ids are reported as such, repeats of a row
     are reported once, and if either table is empty so is the result.
@@ -66,7 +88,7 @@ def find_overlaps(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), min_item_tokens: int = 8
+    docs: DataFrame, benchmark: DataFrame, family: SeedFamily = SeedFamily(), min_item_tokens: int = 1
 ) -> DataFrame:
     """The rows without any overlap, with all their columns. Each row is judged by its own text, whatever its id."""
 
@@ -78,15 +100,20 @@ def drop_contaminated(
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, family: SeedFamily, min_item_tokens: int) -> DataFrame:
-    if min_item_tokens < min(map(len, family.masks)):
-        raise ValueError("no mask fits into the shortest items")
-    items = benchmark.select("item_id", _tokens()).distinct().where(F.size("tokens") >= min_item_tokens)
-    item_seeds = _seeds(items, family).select(
+    items = benchmark.select("item_id", _tokens()).distinct().where(F.size("tokens") >= max(min_item_tokens, 1))
+    length = F.least(F.size("tokens"), F.lit(family.window))
+    lengths = sorted({family.window, *(row[0] for row in items.select(length).distinct().collect())})
+    # Lighter masks seed only the items that need them, and the documents only if there are such items.
+    masks = tuple(dict.fromkeys(mask for own in lengths for mask in family.masks_for(own)))
+    used_if = {mask: length.isin([own for own in lengths if mask in family.masks_for(own)]) for mask in masks}
+    n_needed = F.lit([own - family.substitutions_in(own) for own in range(family.window + 1)])[length]
+    family = replace(family, masks=masks)
+    item_seeds = _seeds(items, family, used_if).select(
         "seed",
         "item_id",
         F.col("position").alias("item_position"),
         _context(family).alias("item_context"),
-        F.least(F.size("tokens"), F.lit(family.window - family.max_substitutions)).alias("n_needed"),
+        n_needed.alias("n_needed"),
     )
     item_seeds = materialize(item_seeds, "benchmark-seeds")
 
@@ -150,12 +177,13 @@ def _context(family: SeedFamily) -> Column:
     return F.array([_token_at(distance) for distance in range(-family.reach, family.window)])
 
 
-def _seeds(texts: DataFrame, family: SeedFamily) -> DataFrame:
-    """A row for every ``position`` and every mask that fits there, with the hash in ``seed``."""
+def _seeds(texts: DataFrame, family: SeedFamily, used_if: dict[str, Column] | None = None) -> DataFrame:
+    """A row for every ``position`` and every mask that fits and is used there, with the hash in ``seed``."""
 
     def seed(number: int, mask: str) -> Column:
         chosen = [_token_at(distance) for distance, bit in enumerate(mask) if bit == "1"]
-        return F.when(chosen[-1].isNotNull(), F.xxhash64(F.lit(number), *chosen))
+        fits = chosen[-1].isNotNull()
+        return F.when(fits & used_if[mask] if used_if else fits, F.xxhash64(F.lit(number), *chosen))
 
     positions = texts.select("*", F.posexplode_outer("tokens").alias("position", "token"))
     seeds = F.array([seed(number, mask) for number, mask in enumerate(family.masks)])

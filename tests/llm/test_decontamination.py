@@ -1,6 +1,7 @@
 """Spaced seeds find exactly the overlaps that comparing every alignment finds."""
 
 import random
+from itertools import combinations
 
 import pytest
 import regex
@@ -20,7 +21,8 @@ def plain_overlaps(doc, item):
         aligned = dict(enumerate(doc, -shift))
         equal = [place for place, token in enumerate(item) if aligned.get(place) == token]
         windows = ([place for place in equal if start <= place < start + 13] for start in equal)
-        if len(item) >= 8 and (passing := [window for window in windows if len(window) >= min(10, len(item))]):
+        n_needed = {8: 7, 9: 7, 10: 8, 11: 9}.get(len(item), min(10, len(item)))
+        if passing := [window for window in windows if len(window) >= n_needed]:
             first, last = passing[0][0], passing[-1][-1]
             yield first + shift, first, last + 1 - first, max(map(len, passing))
 
@@ -50,10 +52,25 @@ def test_overlaps_equal_those_of_every_alignment(spark, like_a_cluster, monkeypa
         quoted = ", ".join(passage[generator.choice([0, 0, 3]) :]).title()
         docs.append((doc_id, f"{prose(doc_id, doc_id % 4)} {quoted}\n{prose(-doc_id - 500, doc_id % 3)}"))
     expected = all_overlaps(docs, items)
-    assert {row[-1] for row in expected} == {8, 9, 10, 11, 12, 13}
+    assert {row[-1] for row in expected} == {6, 7, 8, 9, 10, 11, 12, 13}
     assert_rows(find_overlaps(documents(spark, docs), benchmark_of(spark, items)), expected)
 
 
+@pytest.mark.parametrize("max_partners", [decontamination.MAX_PLAIN_PARTNERS, 0], ids=["plain seeds", "longer seeds"])
+def test_short_items_are_found_whole_or_with_their_share_of_substitutions(spark, monkeypatch, max_partners):
+    monkeypatch.setattr(decontamination, "MAX_PLAIN_PARTNERS", max_partners)
+    items = [(length, " ".join(f"w{length}x{at}" for at in range(length))) for length in range(1, 13)]
+    docs, clean = [], []
+    for length, item in items:
+        tolerated = {8: 1, 9: 2, 10: 2, 11: 2, 12: 2}.get(length, 0)
+        for changed in (places for count in range(tolerated + 2) for places in combinations(range(length), count)):
+            words = ["other" if at in changed else word for at, word in enumerate(item.split())]
+            docs.append((len(docs), " ".join(["before"] * (len(docs) % 2) + words)))
+            if len(changed) > tolerated:
+                clean.append(docs[-1])
+    assert_rows(drop_contaminated(documents(spark, docs), benchmark_of(spark, items)), clean)
+
+
 def test_stock_phrase_does_not_pair_every_document_with_every_item(spark, monkeypatch):
     verified, n_hits = decontamination._verified, []
 
