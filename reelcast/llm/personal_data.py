@@ -7,8 +7,10 @@ an identifier becomes known through a trusted pattern. So ``call me on _`` comes
 that no expression here describes.
 """
 
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +31,13 @@ class Bootstrap:
 
     Its confidence is the summed score of its identifiers of one kind, divided by the number of all its
     identifiers plus ``doubt``. Identifiers count once, so copies of a document add no evidence.
+    Scoring goes on until nothing changes. If ``max_iterations`` ends it earlier, a warning says so.
     """
 
     min_confidence: float = 0.6
     min_support: int = 5
     doubt: float = 2.0
-    max_iterations: int = 4
+    max_iterations: int | None = None
     seed_patterns: Mapping[str, str] = field(default_factory=lambda: dict.fromkeys(SECRET_PATTERNS, "secret"))
 
 
@@ -114,7 +117,10 @@ def _masked(characters: Column) -> Column:
 
 
 def _trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
-    """Score patterns and identifiers in turn, until no further pattern is trusted."""
+    """Score patterns and identifiers in turn, until no pattern changes its kind or score.
+
+    Scores are rounded, so some table must come again. If tables then take turns, the patterns of all are trusted.
+    """
     edges, seeds = materialize(edges, "pattern-graph"), materialize(_best_kind(seeds, "instance"), "seeds")
     given = F.create_map(*(F.lit(text) for pair in settings.seed_patterns.items() for text in pair))
     given_kind = F.try_element_at(given.cast("map<string, string>"), F.col("pattern"))
@@ -122,8 +128,8 @@ def _trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -
     sizes = materialize(edges.groupBy("pattern").agg(F.count("*").alias("n_rows")).where(can_be_trusted), "sizes")
     from_start = sizes.select("pattern", given_kind.alias("kind"), F.lit(1.0).alias("score")).dropna()
 
-    patterns, n_trusted = from_start, from_start.count()
-    for _ in range(settings.max_iterations):
+    patterns, earlier = from_start, {_digest(from_start): from_start}
+    while settings.max_iterations is None or len(earlier) <= settings.max_iterations:
         reached = join_skewed(edges, patterns, ["pattern"], "inner", spread_by=["instance"], key_counts=sizes)
         instances = _best_kind(seeds.unionByName(reached.drop("pattern")), "instance")
         scored = (
@@ -136,12 +142,19 @@ def _trusted_patterns(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -
             .withColumn("score", F.round("score", 9))
             .where(F.col("score") >= settings.min_confidence)
         )
-        patterns, n_before = materialize(_best_kind(from_start.union(scored), "pattern"), "patterns"), n_trusted
-        if (n_trusted := patterns.count()) == n_before:
-            break
+        patterns = materialize(_best_kind(from_start.union(scored), "pattern"), "patterns")
+        if (digest := _digest(patterns)) in earlier:
+            in_turn = list(earlier.values())[list(earlier).index(digest) + 1 :]
+            return _best_kind(reduce(DataFrame.union, in_turn, patterns), "pattern")
+        earlier[digest] = patterns
+    warnings.warn(f"the patterns had not settled after {settings.max_iterations} iterations", stacklevel=2)
     return patterns
 
 
+def _digest(patterns: DataFrame) -> tuple:
+    return tuple(patterns.agg(F.count("*"), F.bit_xor(F.xxhash64("pattern", "kind", "score"))).first())
+
+
 def _best_kind(scores: DataFrame, *key: str) -> DataFrame:
     best = F.max(F.struct("score", "kind")).alias("best")
     return scores.groupBy(*key).agg(best).select(*key, "best.kind", "best.score")

@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from reelcast.llm import jobs
 from reelcast.llm.personal_data import Bootstrap, PersonalData
 from tests.llm.support import documents, with_clashing_columns, write_corpus
@@ -77,6 +79,17 @@ def test_patterns_spread_from_seeds_to_unseen_formats(spark, like_a_cluster):
     assert ("phone", local(99)) not in discovered(PersonalData.find(docs, settings=Bootstrap(max_iterations=1)))
 
 
+def test_long_chain_of_patterns_is_followed_to_its_end(spark):
+    cues = ["alpha", "bravo", "charlie", "delta", "echo", "foxtrot"]
+    texts = [f"{cue}: EMP-{at:04d}" for hop, cue in enumerate(cues) for at in range(100 + 10 * hop, 210 + 10 * hop)]
+    docs = documents(spark, list(enumerate(texts)))
+    seeds = frame(spark, [("staff", f"emp-{at:04d}") for at in range(100, 200)], "kind string, value string")
+    found = PersonalData.find(docs, seeds, Bootstrap(min_confidence=0.83))
+    assert tuples(found.mask(docs).select("text").where("text LIKE '%EMP%'")) == []
+    with pytest.warns(UserWarning, match="not settled"):
+        PersonalData.find(docs, seeds, Bootstrap(min_confidence=0.83, max_iterations=1))
+
+
 def test_callers_seeds_start_a_new_kind(spark):
     docs = documents(spark, [(at, f"badge: EMP-{at:04d}") for at in range(10)])
     seeds = frame(spark, [("staff", f"emp-{at:04d}") for at in range(8)] + [(None, None)], "kind string, value string")
