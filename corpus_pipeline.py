@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelcast.llm.corpus import read_table
 from reelcast.llm.decontamination import drop_contaminated
-from reelcast.llm.jobs import packing_plan
+from reelcast.llm.jobs import packed_tokens
 from reelcast.llm.personal_data import PersonalData
 from reelcast.llm.quality import Cascade
 from reelcast.llm.simhash import drop_near_duplicates
@@ -39,8 +39,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row, a null text being an empty one, in sequences of 4,096 tokens."""
-    return packing_plan(docs)
+    """Place the token ids of every row, a null text being an empty one, in sequences of 4,096 tokens."""
+    return packed_tokens(docs)
 
 
 STAGES = [

@@ -55,10 +55,19 @@ def stored_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _checksummed_pieces(docs: DataFrame) -> DataFrame:
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS, end_id=1)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of the documents goes in the training sequences, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS, end_id=1)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_checksummed_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The same plan with each piece's ``ids``, ready for :func:`reelcast.llm.packing.assemble_sequences`."""
+    return pack_pieces(_checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.udf import UserDefinedFunction
 import corpus_pipeline
 from reelcast.llm import jobs
 from reelcast.llm.corpus import document_key, read_table, revise_rows
+from reelcast.llm.packing import assemble_sequences
 from reelcast.sources.tables import StoredTable, materialize
 from tests.llm.support import ODD_DOCS, WORD_FILE, documents, library_ids, prose, with_clashing_columns, write_corpus
 from tests.support import assert_rows, tuples
@@ -49,6 +50,15 @@ def test_run_packs_exactly_the_clean_masked_documents(spark, tmp_path):
     assert_rows(StoredTable(spark, f"{tmp_path}/out/pii").read().select("doc_id", "text"), SURVIVORS)
 
 
+def test_last_stage_holds_the_tokens_of_its_sequences(spark):
+    packed = corpus_pipeline.pack_into_sequences(spark, documents(spark, SURVIVORS[:2]), "")
+    ids = dict(zip([1, 5], library_ids(WORD_FILE, [text for _, text in SURVIVORS[:2]])))
+    sequences = assemble_sequences(packed).collect()
+    assert sorted(doc_id for row in sequences for doc_id in row.doc_ids) == [1, 5]
+    for row in sequences:
+        assert np.frombuffer(row.ids, "<u4").tolist() == [token for own in row.doc_ids for token in [*ids[own], 1]]
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, like_a_cluster, tmp_path):
     folder = write_corpus(tmp_path, ODD_DOCS + [(doc_id + 100, text) for doc_id, text in PLANTED], [(0, ITEM)])
     docs = with_clashing_columns(read_table(spark, folder, "documents")).drop("odd.name")
