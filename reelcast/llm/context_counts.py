@@ -1,42 +1,56 @@
-"""How often each word has followed each context, as a Spark table that grows with the corpus.
+"""How often each word has followed each context, as a sharded table that grows with the corpus.
 
 A pair is a 64-bit context hash and a target. Pairs are dealt into shards by their context, and travel in packets:
 one Spark row holds all the distinct pairs that a block of text has for a shard. So a hot pair costs one entry per
 block, and a task holds one shard at a time. No pair is dropped, and no count is collected or broadcast.
+
+The pairs of a text and the answers to them are several times its size. They therefore travel in a few waves, and
+each wave's shuffle files are freed before the next. The counts are written once and never shuffled again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, closing
 from dataclasses import dataclass
-from itertools import groupby
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelcast.llm import task_files
 from reelcast.llm.context_mixing import distinct_pairs
+from reelcast.llm.pair_packets import pack_pairs, pair_count, unpack_pairs
 from reelcast.llm.tasks import Batches, map_batches, task_count, text_slices
 from reelcast.llm.words import bounds_of
-from reelcast.sources.tables import materialize
+from reelcast.sources import files
+from reelcast.sources.scratch import scratch_folder, scratch_scope, shared_folder, short_lived_shuffles
+from reelcast.sources.tables import materialize, read_parquet, write_parquet
 
-# These steer memory and balance, never the result.
-PAIRS_PER_SHARD = 2**19
+# These steer memory, disk and balance, never the result.
+PAIRS_PER_SHARD = 2**20
 GROUPS_PER_TASK = 16
+# Each counting wave reads all texts and each asking wave all counts, so their number does not grow with the corpus.
+# The counting waves end at these shares of the shards. The later one is smaller, because the counts take room by then.
+COUNTING_WAVES = (0.6, 1.0)
+ASKING_WAVES = 10
+MIN_WAVE_BYTES = 4 * 2**20
 
 _PACKETS = "shard long, block long, packet binary"
 # Stands for the shard of a block's text and for the block of a shard's counts, so that these sort first.
 _FIRST = -1
-# Packets are large and compressed already.
-_STORAGE = {"compression": "none", "parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 PairsOf = Callable[[pa.RecordBatch], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """One row per shard, with its sorted pairs and their counts."""
+    """One row per shard, with the path of the file that holds its sorted pairs and their counts."""
 
     table: DataFrame
     n_shards: int
@@ -44,106 +58,175 @@ class ContextCounts:
     @classmethod
     def count(cls, texts: DataFrame, pairs_of: PairsOf, n_pairs: int) -> "ContextCounts":
         """Count the pairs that ``pairs_of`` finds in slices of the texts, about ``n_pairs`` with all repeats."""
-        n_shards = task_count(texts.sparkSession, n_pairs, PAIRS_PER_SHARD)
+        spark = texts.sparkSession
+        n_shards = task_count(spark, n_pairs, PAIRS_PER_SHARD)
+        folder = scratch_folder(spark, "context-counts")
+        uri = files.uri(spark, folder)
 
-        def count(batches: Batches) -> Iterator[list]:
+        def count(first: int, end: int, batches: Batches) -> Iterator[list]:
             for batch in text_slices(batches):
-                pairs, places = distinct_pairs(pairs_of(batch))
-                yield _dealt(np.vstack([pairs, np.bincount(places).astype(np.uint64)]), n_shards, _FIRST)
+                shards = _shards_of(pairs := pairs_of(batch), n_shards)
+                pairs, places = distinct_pairs(pairs.compress((first <= shards) & (shards < end), axis=1))
+                if len(places):
+                    yield _dealt(pairs, np.bincount(places), n_shards, _FIRST)
 
         def add_up(batches: Batches) -> Iterator[list]:
             for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-                total = np.empty((3, 0), np.uint64)
-                for _, parts in _bundles(rows):
-                    entries = np.hstack([total, *parts])
-                    pairs, places = distinct_pairs(entries[:2])
-                    total = np.vstack([pairs, np.bincount(places, entries[2]).astype(np.uint64)])
-                yield [[shard], [_FIRST], [_packed(total)]]
-
-        by_shard = _grouped(map_batches(texts, count, _PACKETS), n_shards, "shard", "block")
-        return cls(materialize(map_batches(by_shard, add_up, _PACKETS), "context-counts", **_STORAGE), n_shards)
-
-    def consult(self, docs: DataFrame, pairs_of: PairsOf, answer: Callable, finish: Callable, schema: str) -> DataFrame:
+                pairs, counts = unpack_pairs([])
+                for _, packets in _bundles(rows):
+                    more_pairs, more_counts = unpack_pairs(packets)
+                    pairs, places = distinct_pairs(np.hstack([pairs, more_pairs]))
+                    counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+                path = f"{uri}/shards/{task_files.attempt_file_name(shard, '.counts')}"
+                with task_files.create(path) as file:
+                    file.write(*pack_pairs(pairs, counts))
+                yield [[shard], [_FIRST], [path.encode()]]
+
+        def counted(first: int, end: int) -> DataFrame:
+            packets = map_batches(texts, partial(count, first, end), _PACKETS)
+            return map_batches(_grouped(packets, end - first, "shard", "block"), add_up, _PACKETS)
+
+        ends = sorted({0, *(round(share * n_shards) for share in COUNTING_WAVES)})
+        return cls(_stored_in_turn(spark, (counted(*wave) for wave in pairwise(ends)), folder), n_shards)
+
+    def consult(
+        self, docs: DataFrame, encode: Callable, pairs_of: PairsOf, answer: Callable, finish: Callable, schema: str
+    ) -> DataFrame:
         """Join the pairs of ``docs`` with the counts, and bring the answers back to the documents.
 
-        ``answer(pairs, counts)`` gets sorted pairs, among them all those of their contexts, and gives a column of
-        32-bit words for each. ``finish(batch, answers)`` gets a slice of ``docs`` with the answers to its sorted,
-        distinct pairs, and gives the columns of ``schema``.
+        ``encode`` turns a slice of ``docs`` into a block, the batch that ``pairs_of`` and ``finish`` get.
+        ``answer(pairs, counts, asked)`` gets the sorted pairs of a shard and gives a column of 32-bit words for each
+        asked pair. ``finish(block, answers)`` gets the answers to a block's sorted, distinct pairs, and gives the
+        columns of ``schema``. The rows come back stored, each with a ``row_id`` of its own.
         """
-        n_shards = self.n_shards
-
-        def cut(batches: Batches) -> Iterator[list]:
-            for batch in text_slices(batches):
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, batch.schema) as writer:
-                    writer.write_batch(batch)
-                yield [[_FIRST], [_FIRST], [zstandard.compress(sink.getvalue().to_pybytes())]]
+        spark, n_shards = docs.sparkSession, self.n_shards
 
         def ask(batches: Batches) -> Iterator[list]:
             for row in _rows(batches):
-                yield _dealt(distinct_pairs(pairs_of(_slice_of(row)))[0], n_shards, row["block"])
+                pairs, _ = distinct_pairs(pairs_of(_block_of(row)))
+                yield _dealt(pairs, np.zeros(pairs.shape[1], np.uint8), n_shards, row["block"])
 
         def reply(batches: Batches) -> Iterator[list]:
+            compress = zstandard.ZstdCompressor(1).compress
             for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-                known = np.empty((3, 0), np.uint64)
-                for holds_counts, packets in groupby(rows, lambda row: row["block"] == _FIRST):
+                known = unpack_pairs([])
+                for holds_counts, own_rows in groupby(rows, lambda row: row["block"] == _FIRST):
                     if holds_counts:
-                        known = _unpacked(next(packets), np.uint64)
+                        with task_files.open_file(next(own_rows)["packet"].decode()) as file:
+                            known = unpack_pairs([file.read()])
                         continue
-                    for blocks, parts in _bundles(packets):
-                        pairs, places = distinct_pairs(np.hstack([*parts, known[:2]]))
-                        *asked, counted = np.split(places, bounds_of([part.shape[1] for part in parts])[1:])
-                        answers = answer(pairs, np.bincount(counted, known[2], pairs.shape[1]))
-                        yield [[shard] * len(blocks), blocks, [_packed(answers.take(own, axis=1)) for own in asked]]
+                    for blocks, packets in _bundles(own_rows):
+                        asked, places = distinct_pairs(unpack_pairs(packets)[0])
+                        answers = answer(*known, asked).take(places, axis=1)
+                        parts = np.split(answers, bounds_of(list(map(pair_count, packets)))[1:-1], axis=1)
+                        replies = [bytes([len(part)]) + compress(part.tobytes()) for part in parts]
+                        yield [[shard] * len(blocks), blocks, replies]
 
         def gather(batches: Batches) -> Iterator[list]:
             for _, (text, *replies) in groupby(_rows(batches), itemgetter("block")):
-                yield finish(_slice_of(text), np.hstack([_unpacked(row, np.uint32) for row in replies]))
-
-        # Stored, so that a repeated task finds the same documents under a block's number.
-        blocks = map_batches(docs, cut, _PACKETS).withColumn("block", F.monotonically_increasing_id())
-        blocks = materialize(blocks, "text-blocks", **_STORAGE)
-        by_shard = _grouped(self.table.unionByName(map_batches(blocks, ask, _PACKETS)), n_shards, "shard", "block")
-        answered = blocks.unionByName(map_batches(by_shard, reply, _PACKETS))
-        return map_batches(_grouped(answered, blocks.count(), "block", "shard"), gather, schema)
+                yield finish(_block_of(text), _answers_of(replies))
+
+        def answered(wave: int, blocks: DataFrame, n_blocks: int) -> DataFrame:
+            packets = map_batches(_grouped(blocks, n_blocks, "block", "shard"), ask, _PACKETS)
+            by_shard = _grouped(self.table.unionByName(packets), n_shards, "shard", "block")
+            replies = blocks.unionByName(map_batches(by_shard, reply, _PACKETS))
+            rows = map_batches(_grouped(replies, n_blocks, "block", "shard"), gather, schema)
+            return rows.withColumn("row_id", F.monotonically_increasing_id() * ASKING_WAVES + wave)
+
+        folder = scratch_folder(spark, "answered")
+        with scratch_scope(spark), closing(_waves_of_blocks(docs, encode)) as waves:
+            return _stored_in_turn(spark, (answered(number, *wave) for number, wave in enumerate(waves)), folder)
+
+
+def _waves_of_blocks(docs: DataFrame, encode: Callable) -> Iterator[tuple[DataFrame, int]]:
+    """For each wave, at least one, the paths of its blocks and their number. They are freed when the next is taken.
+
+    Blocks are stored, so that a repeated task finds the same documents under a block's number. They are dealt into
+    ``ASKING_WAVES`` piles, and a wave takes as many piles as make it worth its jobs.
+    """
+    spark = docs.sparkSession
+
+    def cut(batches: Batches) -> Iterator[list]:
+        for number, batch in enumerate(text_slices(batches)):
+            pile = (TaskContext.get().partitionId() + number) % len(uris)
+            path = f"{uris[pile]}/{task_files.attempt_file_name(number, '.parquet')}"
+            with task_files.create(path) as file:
+                size = file.write(_packed_block(encode(batch)))
+            yield [[pile], [path.encode()], [size]]
+
+    with ExitStack() as stack:
+        piles = [stack.enter_context(ExitStack()) for _ in range(ASKING_WAVES)]
+        new_folder = partial(files.short_lived_folder, spark, shared_folder(spark), "reelcast-blocks")
+        uris = [files.uri(spark, pile.enter_context(new_folder())) for pile in piles]
+        listing = materialize(map_batches(docs, cut, "pile long, packet binary, size long"), "blocks")
+        totals = listing.groupBy("pile").agg(F.count("*"), F.sum("size")).collect()
+        n_waves = min(max(sum(size for *_, size in totals) // MIN_WAVE_BYTES, 1), len(piles))
+        for wave in range(n_waves):
+            # This window sees one row per block. Numbers without gaps spread the blocks evenly over the tasks.
+            number = F.row_number().over(Window.partitionBy(F.col("pile") % n_waves).orderBy("packet"))
+            columns = F.lit(_FIRST).cast("long").alias("shard"), number.cast("long").alias("block"), "packet"
+            n_blocks = sum(n for pile, n, _ in totals if pile % n_waves == wave)
+            yield listing.where(F.col("pile") % n_waves == wave).select(*columns), n_blocks
+            for pile in piles[wave::n_waves]:
+                pile.close()
+
+
+def _stored_in_turn(spark: SparkSession, waves: Iterable[DataFrame], folder: str) -> DataFrame:
+    """The rows of all waves, of which only one at a time has shuffle files."""
+    paths = []
+    with short_lived_shuffles(spark):
+        for number, rows in enumerate(waves):
+            paths.append(f"{folder}/wave-{number}")
+            schema = write_parquet(rows, paths[-1], compression="zstd").schema
+    return read_parquet(spark, schema, *paths)
 
 
 def _grouped(packets: DataFrame, n_groups: int, key: str, order: str) -> DataFrame:
     n_tasks = task_count(packets.sparkSession, n_groups, GROUPS_PER_TASK)
-    return packets.repartition(n_tasks, key).sortWithinPartitions(key, order)
+    return packets.repartitionById(n_tasks, (F.col(key) % n_tasks).cast("int")).sortWithinPartitions(key, order)
+
+
+def _shards_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
+    return ((pairs[0] >> 32) * n_shards >> 32).astype(np.uint32)
 
 
-def _dealt(entries: np.ndarray, n_shards: int, block: int) -> list:
-    """Sorted entries as packets. A shard is a range of contexts, so the packets in order give the entries back."""
-    shards, starts = np.unique((entries[0] >> 32) * n_shards >> 32, return_index=True)
-    packets = [_packed(part) for part in np.split(entries, starts[1:], axis=1)]
-    return [shards.astype(np.int64), [block] * len(shards), packets]
+def _dealt(pairs: np.ndarray, counts: np.ndarray, n_shards: int, block: int) -> list:
+    """Sorted pairs as packets. A shard is a range of contexts, so the packets in order give the pairs back."""
+    sizes = np.bincount(_shards_of(pairs, n_shards))
+    shards = np.flatnonzero(sizes)
+    return [shards, [block] * len(shards), pack_pairs(pairs, counts, bounds_of(sizes)[shards])]
 
 
-def _bundles(rows: Iterable[dict]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """The blocks and entries of the packets, about ``PAIRS_PER_SHARD`` entries at a time."""
-    blocks, parts, size = [], [], 0
+def _bundles(rows: Iterable[dict]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """The blocks and packets of the rows, about ``PAIRS_PER_SHARD`` pairs at a time."""
+    blocks, packets, size = [], [], 0
     for row in rows:
         blocks.append(row["block"])
-        parts.append(_unpacked(row, np.uint64))
-        if (size := size + parts[-1].shape[1]) >= PAIRS_PER_SHARD:
-            yield blocks, parts
-            blocks, parts, size = [], [], 0
-    if parts:
-        yield blocks, parts
+        packets.append(row["packet"])
+        if (size := size + pair_count(packets[-1])) >= PAIRS_PER_SHARD:
+            yield blocks, packets
+            blocks, packets, size = [], [], 0
+    if packets:
+        yield blocks, packets
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
     return (row for batch in batches for at in range(0, len(batch), 16) for row in batch[at : at + 16].to_pylist())
 
 
-def _slice_of(row: dict) -> pa.RecordBatch:
-    return pa.ipc.open_stream(zstandard.decompress(row["packet"])).read_next_batch()
+def _packed_block(block: pa.RecordBatch) -> pa.Buffer:
+    """A Parquet file in which lists of numbers are stored byte by byte, as they compress best."""
+    numbers = [f"{field.name}.list.element" for field in block.schema if field.type == pa.list_(pa.int32())]
+    sink = pa.BufferOutputStream()
+    pq.write_table(pa.table(block), sink, compression="zstd", use_dictionary=False, use_byte_stream_split=numbers)
+    return sink.getvalue()
 
 
-def _packed(entries: np.ndarray) -> bytes:
-    return bytes([len(entries)]) + zstandard.compress(entries.tobytes(), 1)
+def _block_of(row: dict) -> pa.RecordBatch:
+    with task_files.open_file(row["packet"].decode()) as file:
+        return pq.ParquetFile(file).read(use_threads=False).combine_chunks().to_batches()[0]
 
 
-def _unpacked(row: dict, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(row["packet"][1:]), kind).reshape(row["packet"][0], -1)
+def _answers_of(replies: list[dict]) -> np.ndarray:
+    decompress, packets = zstandard.ZstdDecompressor().decompress, map(itemgetter("packet"), replies)
+    return np.hstack([np.frombuffer(decompress(packet[1:]), np.uint32).reshape(packet[0], -1) for packet in packets])

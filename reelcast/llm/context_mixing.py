@@ -8,16 +8,16 @@ Each symbol has a Huffman code of whole nibbles, and the model predicts the code
 
 Weights and corrections are learned online. They start afresh in every document and are updated after blocks
 of doubling length, so a bit is predicted only from the counts and from what precedes it in its own document.
-Counts are kept per pair of a context and a target. Targets sort by code, so a prefix's count is the sum of a run.
+Counts are kept per pair of a context and a target. A prefix's count is the sum over the targets that have it.
 Several words may share the last symbol. Contexts and targets still tell them apart, by their hashes.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pyarrow.compute as pc
 
 from reelcast.llm.words import bounds_of
 
@@ -36,6 +36,9 @@ N_CONFIDENCES = 8
 MAX_LOG_ODDS = 12.0
 
 _PATH_BITS = 60
+# These two only steer speed: the pairs whose working arrays fit a cache, and the bits that tell most targets apart.
+_ASKED_AT_ONCE = 2**14
+_LEADING_TARGET_BITS = 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,17 +68,39 @@ class Code:
 
 
 @dataclass(frozen=True)
-class Predictors:
-    """The code as a tree. ``ranks`` orders the symbols by their codes, and all other arrays go by rank.
+class _Priors:
+    """What holds without any context, by depth and rank.
 
-    ``priors`` has, by depth and bit, the shares of the bit's own and other value in its nibble without any context.
+    ``shares`` has, by bit, the shares of its own and other value in its nibble, and ``plain_odds`` their log-odds.
+    ``lone_odds`` is the evidence of a context that came with the code so far only once, and then with this symbol.
     """
 
+    shares: np.ndarray
+    plain_odds: np.ndarray
+    lone_odds: np.ndarray
+
+    @classmethod
+    def of(cls, paths: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> "_Priors":
+        shares = np.ones((lengths.max(), len(paths), 4, 2), np.float32)
+        steps = np.zeros((2, lengths.max(), len(paths), 4), np.int8)
+        for depth, places, sums in _prefix_sums(paths, lengths, weights):
+            for bit in range(4):
+                # A code that no symbol has is all but impossible.
+                own, other = sums[bit + 1] / sums[0], np.maximum((sums[bit] - sums[bit + 1]) / sums[0], 1e-12)
+                shares[depth, :, bit, 0][places], shares[depth, :, bit, 1][places] = own, other
+                steps[0, depth, :, bit][places] = _log_steps(own / other)
+                steps[1, depth, :, bit][places] = _log_steps(1 + 1 / SMOOTHING / own.astype(np.float32).astype(float))
+        return cls(shares, *steps.view(np.uint32)[..., 0])
+
+
+@dataclass(frozen=True)
+class Predictors:
+    """The code as a tree. ``ranks`` orders the symbols by their codes, and all other arrays go by rank."""
+
     ranks: np.ndarray
     paths: np.ndarray
     lengths: np.ndarray
-    priors: np.ndarray
-    plain_odds: np.ndarray
+    weights: np.ndarray
 
     @classmethod
     def of(cls, weights: np.ndarray) -> "Predictors":
@@ -84,16 +109,12 @@ class Predictors:
         n_depths = int(code.lengths.max())
         paths = sum((code.nibbles >> 4 * depth & 15) << _PATH_BITS - 4 - 4 * depth for depth in range(n_depths))
         order = np.argsort(paths)
-        paths, lengths = paths[order], code.lengths[order]
-        priors = np.ones((n_depths, 4, 2, len(order)), np.float32)
-        steps = np.zeros((n_depths, len(order), 4), np.int8)
-        for depth, places, sums in _prefix_sums(np.zeros(len(order)), paths, lengths, weights[order]):
-            for bit in range(4):
-                # A code that no symbol has is all but impossible.
-                own, other = sums[bit + 1] / sums[0], np.maximum((sums[bit] - sums[bit + 1]) / sums[0], 1e-12)
-                priors[depth, bit][:, places] = own, other
-                steps[depth, places, bit] = _log_steps(own / other)
-        return cls(np.argsort(order), paths, lengths, priors, steps.view(np.uint32)[..., 0])
+        return cls(np.argsort(order), paths[order].view(np.int64), code.lengths[order], weights[order])
+
+    @cached_property
+    def _priors(self) -> _Priors:
+        """Derived in each worker, being many times the size of the code."""
+        return _Priors.of(self.paths, self.lengths, self.weights)
 
     @property
     def _rank_shift(self) -> int:
@@ -107,7 +128,9 @@ class Predictors:
         words = symbols.astype(np.uint64) + 2 if words is None else words
         in_document = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
         pairs = np.empty((2, len(CONTEXTS) - 1, len(symbols)), np.uint64)
-        pairs[1] = self.ranks[symbols].astype(np.uint64) << self._rank_shift | words >> 64 - self._rank_shift
+        # The rank tells all words apart but those of the last symbol, and hashes do not compress.
+        within_symbol = (words >> 64 - self._rank_shift) * (symbols == len(self.ranks) - 1)
+        pairs[1] = self.ranks[symbols].astype(np.uint64) << self._rank_shift | within_symbol
         for predictor, distances in enumerate(CONTEXTS[1:]):
             context = np.full(len(symbols), predictor + 1, np.uint64) * _ODD
             for distance in distances:
@@ -116,24 +139,65 @@ class Predictors:
             pairs[0, predictor] = context
         return pairs.reshape(2, -1)
 
-    def evidence(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """By depth, what each of the sorted pairs' context adds to the log-odds of its target's four bits there.
+    def evidence(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray | None = None) -> np.ndarray:
+        """By depth, what each ``asked`` pair's context adds to the log-odds of its target's four bits there.
 
         These are four signed bytes in a word, and nothing where the context never came with the code so far.
-        Two more rows are for :func:`shares_within_symbol`.
+        Two more rows are for :func:`shares_within_symbol`. All pairs are sorted; by default the counted are asked.
         """
-        ranks = (pairs[1] >> self._rank_shift).astype(np.intp)
-        steps = np.zeros((len(self.priors), len(ranks), 4), np.int8)
-        for depth, places, sums in _prefix_sums(pairs[0], self.paths[ranks], self.lengths[ranks], counts / SMOOTHING):
-            for bit, (own, other) in enumerate(self.priors[depth].take(ranks[places], axis=2)):
-                ratio = (1 + sums[bit + 1] / own) / (1 + (sums[bit] - sums[bit + 1]) / other)
-                steps[depth, :, bit][places] = _log_steps(ratio)
-        new_symbol = _starts_run(pairs[0]) | _starts_run(ranks)
-        own_shares = np.maximum(counts - DISCOUNT, 0) / (_run_sums(counts, new_symbol) + SMOOTHING)
-        shares = np.array([own_shares, 1 - _run_sums(own_shares, new_symbol)], np.float32)
+        asked = pairs if asked is None else asked
+        starts = np.unique(np.searchsorted(asked[0], asked[0, ::_ASKED_AT_ONCE]))
+        return np.hstack([self._evidence(pairs, counts, part) for part in np.split(asked, starts[1:], axis=1)])
+
+    def _evidence(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        is_new = _starts_run(asked[0])
+        low, high = (np.searchsorted(pairs[0], asked[0].compress(is_new), side) for side in ("left", "right"))
+        contexts, known_contexts = np.cumsum(is_new) - 1, np.repeat(np.arange(len(low)), high - low)
+        chosen = np.arange(len(known_contexts)) + (high - np.cumsum(high - low))[known_contexts]
+        targets, counts = pairs[1][chosen], counts[chosen].astype(float)
+        ranks, known_ranks = ((own >> self._rank_shift).view(np.int64) for own in (asked[1], targets))
+
         # Only the last symbol stands for several words, and zeros cost next to nothing in a shuffle.
-        shares *= ranks == self.ranks[-1]
-        return np.vstack([steps.view(np.uint32)[..., 0], shares.view(np.uint32)])
+        places, known = (np.flatnonzero(own == self.ranks[-1]) for own in (ranks, known_ranks))
+        shares = np.zeros((2, len(ranks)), np.float32)
+        words = known_contexts[known], targets[known], counts[known]
+        shares[:, places] = _word_shares(contexts[places], asked[1, places], *words)
+        steps = self._bit_evidence(contexts, ranks, known_contexts, known_ranks, counts)
+        return np.vstack([steps, shares.view(np.uint32)])
+
+    def _bit_evidence(
+        self, nodes: np.ndarray, ranks: np.ndarray, known_nodes: np.ndarray, known_ranks: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
+        """Walk down the code, nibble by nibble. A node is a context with a prefix, and only asked ones are kept."""
+        steps = np.zeros((len(self._priors.shares), len(ranks)), np.uint32)
+        paths, lengths, known_paths = self.paths[ranks], self.lengths[ranks], self.paths[known_ranks]
+        places, totals = np.arange(len(ranks)), np.bincount(known_nodes, counts, len(ranks))
+        for depth in range(len(steps)):
+            going = np.flatnonzero((totals[nodes] > 0) & (lengths[places] > depth))
+            if not len(going):
+                break
+            places, nodes = places[going], nodes[going]
+            numbers = np.zeros(len(totals), np.int32)
+            numbers[nodes] = own_numbers = np.cumsum(_starts_run(nodes))
+            known_numbers = numbers[known_nodes]
+            kept = np.flatnonzero((known_numbers > 0) & (counts > 0))
+            known_numbers, known_paths, counts = known_numbers[kept].astype(np.intp), known_paths[kept], counts[kept]
+
+            some_path = np.empty(own_numbers[-1] + 1, np.int64)
+            some_path[known_numbers] = known_paths
+            is_lone = (totals[nodes] == 1) & (some_path[own_numbers] == paths[places])
+            lone = places.compress(is_lone)
+            for row, lone_odds in zip(steps[depth:], self._priors.lone_odds[depth:]):
+                row[lone] = lone_odds[ranks[lone]]
+
+            places, shift = places.compress(~is_lone), _PATH_BITS - 4 - 4 * depth
+            nodes = own_numbers.compress(~is_lone) << 4 | paths[places] >> shift & 15
+            known_nodes = known_numbers << 4 | known_paths >> shift & 15
+            totals = np.bincount(known_nodes, counts, 16 * len(some_path))
+            is_new = _starts_run(nodes)
+            priors = self._priors.shares[depth].take(ranks[places.compress(is_new)], axis=0)
+            steps[depth][places] = _nibble_steps(totals, nodes.compress(is_new), priors)[np.cumsum(is_new) - 1]
+        return steps
 
     def log_probabilities(
         self, evidence: np.ndarray, pair_places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
@@ -146,7 +210,8 @@ class Predictors:
         total, places, lengths = np.zeros(len(bounds) - 1), np.arange(len(symbols)), self.lengths[ranks]
         for depth in range(lengths.max()):
             places = places[lengths[places] > depth]
-            inputs = np.vstack([self.plain_odds[depth][ranks[places]], evidence[depth][by_predictor.take(places, 1)]])
+            plain_odds = self._priors.plain_odds[depth][ranks[places]]
+            inputs = np.vstack([plain_odds, evidence[depth].take(by_predictor.take(places, 1))])
             total += _mix_online(inputs, np.searchsorted(places, bounds))
         return total
 
@@ -166,19 +231,74 @@ def shares_within_symbol(evidence: np.ndarray, pair_places: np.ndarray, chosen:
 
 def distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, sorted by context and then target, and the place of every pair among them."""
-    contexts, context_places = np.unique(pairs[0], return_inverse=True)
-    encoded = pc.dictionary_encode(pairs[1])
-    targets, target_places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    bits = len(targets).bit_length()
-    keys, places = np.unique(context_places << bits | target_places[encoded.indices.to_numpy()], return_inverse=True)
-    return np.array([contexts[keys >> bits], targets[keys & 2**bits - 1]]), places
+    if not pairs.size:
+        return pairs, np.empty(0, np.intp)
+    # Sorting plain words is much the fastest, so each has the leading bits of a context and a target, and the place.
+    place_bits, offsets = pairs.shape[1].bit_length(), pairs[0] - pairs[0].min()
+    lower_bits = place_bits + _LEADING_TARGET_BITS
+    keys = offsets << 64 - int(offsets.max() | 1).bit_length() & 2**64 - 2**lower_bits
+    keys |= pairs[1] >> 64 - _LEADING_TARGET_BITS << place_bits | np.arange(len(keys), dtype=np.uint64)
+    keys.sort()
+    order = (keys & 2**place_bits - 1).view(np.int64)
+    contexts, targets = ordered = pairs.take(order, axis=1)
+
+    # Where the leading bits tie and the order came out wrong, the whole tie is sorted in full.
+    same_context = contexts[1:] == contexts[:-1]
+    wrong = {lower_bits: contexts[1:] < contexts[:-1], place_bits: same_context & (targets[1:] < targets[:-1])}
+    is_tied = np.zeros(len(keys), bool)
+    for n_bits, falls in wrong.items():
+        leads = keys[1:].compress(falls) >> n_bits << n_bits
+        leads = leads[_starts_run(leads)]
+        low, high = np.searchsorted(keys, leads), np.searchsorted(keys, leads | 2**n_bits - 1, "right")
+        is_tied[np.arange(np.sum(high - low)) + np.repeat(high - np.cumsum(high - low), high - low)] = True
+    tied = np.flatnonzero(is_tied)
+    settled = tied[np.argsort(targets[tied])]
+    settled = settled[np.argsort(contexts[settled], kind="stable")]
+    order[tied], ordered[:, tied] = order[settled], ordered.take(settled, axis=1)
+
+    is_new = _starts_run(contexts) | _starts_run(targets)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new, axis=1), places
+
+
+def _nibble_steps(totals: np.ndarray, nodes: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """The evidence for the last four bits of each node's number, from the counts of all nodes."""
+    steps, expected = np.empty((len(nodes), 4), np.int8), priors.T.astype(float, order="C") * SMOOTHING
+    for bit in reversed(range(4)):
+        steps[:, bit] = _log_steps((1 + totals[nodes] / expected[0, bit]) / (1 + totals[nodes ^ 1] / expected[1, bit]))
+        totals, nodes = totals[::2] + totals[1::2], nodes >> 1
+    return steps.view(np.uint32)[:, 0]
+
+
+def _word_shares(
+    contexts: np.ndarray, words: np.ndarray, known_contexts: np.ndarray, known_words: np.ndarray, counts: np.ndarray
+) -> list[np.ndarray]:
+    """Each word's discounted share among the sorted, known words of its context, and what all of those leave."""
+    n_contexts = contexts.max(initial=0) + 1
+    totals = np.bincount(known_contexts, counts, n_contexts) + SMOOTHING
+    shares = np.maximum(counts - DISCOUNT, 0) / totals[known_contexts]
+    bounds = bounds_of(np.bincount(known_contexts, minlength=n_contexts))
+    places = _search_between(known_words, words, bounds[contexts], bounds[contexts + 1])
+    is_known = (places < bounds[contexts + 1]) & (np.append(known_words, np.uint64(0))[places] == words)
+    return [np.append(shares, 0)[places] * is_known, 1 - np.bincount(known_contexts, shares, n_contexts)[contexts]]
+
+
+def _search_between(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Where each wanted value belongs in its own sorted run of the values."""
+    low, high, places = low.copy(), high.copy(), np.arange(len(wanted))
+    while len(places := places[low[places] < high[places]]):
+        middle = (low[places] + high[places]) // 2
+        is_later = values[middle] < wanted[places]
+        low[places[is_later]], high[places[~is_later]] = middle[is_later] + 1, middle[~is_later]
+    return low
 
 
 def _prefix_sums(
-    contexts: np.ndarray, paths: np.ndarray, lengths: np.ndarray, counts: np.ndarray
+    paths: np.ndarray, lengths: np.ndarray, counts: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
     """For each depth: the sorted entries with a nibble there, and the counts that agree up to 0 to 4 of its bits."""
-    changes = paths ^ np.roll(paths, 1) | _starts_run(contexts).astype(np.uint64) << _PATH_BITS
+    changes = paths ^ np.roll(paths, 1)
     places = np.arange(len(paths))
     for depth in range(lengths.max()):
         places = places[lengths[places] > depth]
@@ -187,7 +307,9 @@ def _prefix_sums(
 
 
 def _starts_run(values: np.ndarray) -> np.ndarray:
-    return values != np.roll(values, 1)
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
 
 
 def _run_sums(values: np.ndarray, starts_run: np.ndarray) -> np.ndarray:

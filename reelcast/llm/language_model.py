@@ -10,6 +10,7 @@ of all contexts stay Spark tables, which the documents are joined with.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,9 @@ from reelcast.llm.context_counts import ContextCounts
 from reelcast.llm.context_mixing import CONTEXTS, Predictors, distinct_pairs, shares_within_symbol
 from reelcast.llm.corpus import id_and_text, valid_text
 from reelcast.llm.tasks import Batches, map_batches, text_slices
-from reelcast.llm.words import places_in, split_words
+from reelcast.llm.words import Parts, places_in, split_words
 from reelcast.operators.joins import join_skewed
+from reelcast.sources.scratch import short_lived_shuffles
 from reelcast.sources.tables import materialize
 
 # No word is empty, so this spelling is free for the end token.
@@ -52,11 +54,30 @@ class Alphabet:
         places = places_in(distinct_tokens, self.tokens)
         return np.where(places < 0, len(self.tokens), places)
 
-    def pairs_of(self, distinct: pa.Array, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The contexts and targets of tokenized texts."""
-        spellings = distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        return self.predictors.pairs(self.symbols_of(distinct)[numbers], bounds, hashes[numbers])
+    def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """Replace each ``text`` by its ``n_bytes``, its ``symbols`` and the ``rare`` tokens behind their escapes."""
+        distinct, numbers, bounds = _tokens(batch["text"])
+        symbols = self.symbols_of(distinct).astype(np.int32)[numbers]
+        escapes = np.flatnonzero(symbols == len(self.tokens))
+        rare = pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), distinct.take(numbers[escapes]))
+        return (
+            batch.drop_columns("text")
+            .append_column("n_bytes", pc.binary_length(batch["text"]))
+            .append_column("symbols", pa.ListArray.from_arrays(bounds, symbols))
+            .append_column("rare", rare)
+        )
+
+    def pairs_of(self, encoded: pa.RecordBatch) -> np.ndarray:
+        """The contexts and targets of encoded texts."""
+        texts = Parts.of_lists(encoded["symbols"])
+        symbols = texts.values.to_numpy()
+        words = self._hashes[symbols]
+        words[symbols == len(self.tokens)] = _hashes_of(encoded["rare"].flatten())
+        return self.predictors.pairs(symbols, texts.bounds, words)
+
+    @cached_property
+    def _hashes(self) -> np.ndarray:
+        return np.append(_hashes_of(self.tokens), np.uint64(0))
 
 
 @dataclass(frozen=True)
@@ -78,7 +99,8 @@ class LanguageModel:
         """
         texts = docs.select(valid_text().alias("text"))
         counted = map_batches(texts, _count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
-        vocabulary = materialize(counted, "vocabulary")
+        with short_lived_shuffles(docs.sparkSession):
+            vocabulary = materialize(counted, "vocabulary", compression="zstd")
         n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         total = n_tokens + ADDED_COUNT * (n_distinct + 1)
 
@@ -88,7 +110,7 @@ class LanguageModel:
         alphabet = Alphabet(frequent["token"].combine_chunks(), counts, predictors)
         shared = docs.sparkSession.sparkContext.broadcast(alphabet)
         n_pairs = n_tokens * (len(CONTEXTS) - 1)
-        contexts = ContextCounts.count(texts, lambda batch: shared.value.pairs_of(*_tokens(batch["text"])), n_pairs)
+        contexts = ContextCounts.count(texts, lambda batch: shared.value.pairs_of(shared.value.encode(batch)), n_pairs)
         return cls(vocabulary, n_tokens, total, shared, contexts)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -99,7 +121,7 @@ class LanguageModel:
         of such a word and for its end, and counts the end token as a byte. A null text is an empty one, and a
         document's score depends on no other scored row, whatever their ids.
         """
-        mixed = materialize(self._mix(docs).withColumn("row_id", F.monotonically_increasing_id()), "mixed")
+        mixed = self._mix(docs)
         rare = mixed.select("row_id", F.inline("rare_tokens"))
         sampled = mixed.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode("rare_tokens.token").alias("token"))
         frequencies = sampled.groupBy("token").agg((F.count("*") / HOT_KEY_SAMPLE).alias("n_rows"))
@@ -132,21 +154,21 @@ class LanguageModel:
         )
 
     def _mix(self, docs: DataFrame) -> DataFrame:
-        """Per document, all that can be known without the vocabulary, and the tokens that need it."""
+        """Per document, stored: a ``row_id``, all that can be known without the vocabulary, and the tokens that need it."""
         shared = self.alphabet
 
         def mix(batch: pa.RecordBatch, evidence: np.ndarray) -> list:
             alphabet = shared.value
             log_counts = np.append(np.log10(alphabet.counts + ADDED_COUNT), 0)
-            distinct, numbers, bounds = _tokens(batch["text"])
-            _, places = distinct_pairs(alphabet.pairs_of(distinct, numbers, bounds))
-            symbols = alphabet.symbols_of(distinct)[numbers]
+            texts, spelled = Parts.of_lists(batch["symbols"]), batch["rare"].flatten()
+            symbols, bounds = texts.values.to_numpy(), texts.bounds
+            _, places = distinct_pairs(alphabet.pairs_of(batch))
             escapes = np.flatnonzero(symbols == len(alphabet.tokens))
-            rare = [distinct.take(numbers[escapes]), *shares_within_symbol(evidence, places, escapes)]
+            rare = [spelled, *shares_within_symbol(evidence, places, escapes)]
             rare = pa.StructArray.from_arrays(rare, ["token", "own", "rest"])
             return [
                 batch["doc_id"],
-                pc.binary_length(batch["text"]),
+                batch["n_bytes"],
                 np.diff(bounds),
                 np.add.reduceat(log_counts[symbols], bounds[:-1]),
                 alphabet.predictors.log_probabilities(evidence, places, symbols, bounds) / math.log(10),
@@ -156,8 +178,9 @@ class LanguageModel:
         sums = "n_bytes long, n_tokens long, log_counts double, log_symbols double"
         return self.contexts.consult(
             id_and_text(docs),
-            lambda batch: shared.value.pairs_of(*_tokens(batch["text"])),
-            lambda pairs, counts: shared.value.predictors.evidence(pairs, counts),
+            lambda batch: shared.value.encode(batch),
+            lambda batch: shared.value.pairs_of(batch),
+            lambda pairs, counts, asked: shared.value.predictors.evidence(pairs, counts, asked),
             mix,
             f"doc_id long, {sums}, rare_tokens array<struct<token string, own double, rest double>>",
         )
@@ -171,6 +194,11 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return with_end, np.insert(numbers, words.bounds[1:], len(distinct)), words.bounds + np.arange(len(words.bounds))
 
 
+def _hashes_of(tokens: pa.Array) -> np.ndarray:
+    spellings = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def _count_tokens(batches: Batches) -> Iterator[list]:
     def merged(parts: list[tuple[pa.Array, np.ndarray]]) -> list:
         tokens, counts = zip(*parts)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from reelcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -37,6 +38,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within a block, Spark frees an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared one. It lasts as long as the :func:`scratch_scope`, or the application."""
     if scope := _scope.get():

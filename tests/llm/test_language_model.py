@@ -1,9 +1,12 @@
 """The model is a proper distribution, learns online, and predicts held-out text better than token counts."""
 
 import math
+import os
 import random
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from itertools import product
 
 import duckdb
@@ -14,6 +17,8 @@ import pytest
 from reelcast.llm import jobs, jobs_sql
 from reelcast.llm.context_mixing import Code, Predictors, distinct_pairs, shares_within_symbol
 from reelcast.llm.language_model import LanguageModel
+from reelcast.llm.pair_packets import pack_pairs, unpack_pairs
+from reelcast.sources.scratch import SHUFFLE_CLEANUP_SETTING
 from tests.llm.support import ODD_DOCS, documents, with_clashing_columns
 from tests.support import assert_rows, supplied_tables, tuples
 
@@ -141,3 +146,49 @@ def test_scores_do_not_depend_on_the_number_of_shards(spark, monkeypatch):
     expected = tuples(LanguageModel.fit(docs.where("doc_id < 20"), max_symbols=30).score(docs))
     monkeypatch.setattr("reelcast.llm.context_counts.PAIRS_PER_SHARD", 16)
     assert_rows(LanguageModel.fit(docs.where("doc_id < 20"), max_symbols=30).score(docs), expected)
+
+
+def test_scores_do_not_depend_on_the_number_of_waves(spark, monkeypatch):
+    docs = documents(spark, [(at, " ".join(map(str, chain(at, 100)))) for at in range(30)]).repartition(5)
+    model, setting = LanguageModel.fit(docs.where("doc_id < 20"), 30), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    expected = tuples(model.score(docs))
+    monkeypatch.setattr("reelcast.llm.context_counts.MIN_WAVE_BYTES", 1)
+    assert_rows(model.score(docs), expected)
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
+def test_working_files_stay_within_a_few_times_the_text(spark, tmp_path, monkeypatch):
+    # Made-up words, a few of them frequent and most rare.
+    numbers = (30_000 ** np.random.default_rng(0).random((2_000, 500))).astype(int).tolist()
+    texts = [" ".join(f"word{number}" for number in own) for own in numbers]
+    documents(spark, list(enumerate(texts))).repartition(8).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr("reelcast.llm.context_counts.MIN_WAVE_BYTES", 1, raising=False)
+    folders = [tmp_path, *spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()]
+
+    def sizes():
+        for parent, _, names in (entry for folder in folders for entry in os.walk(folder)):
+            for name in names:
+                with suppress(FileNotFoundError):
+                    yield (parent, name), os.path.getsize(f"{parent}/{name}")
+
+    older, peak = dict(sizes()), 0
+    with ThreadPoolExecutor() as pool:
+        scoring = pool.submit(lambda: tuples(LanguageModel.fit(docs).score(docs)))
+        while wait([scoring], timeout=0.1).not_done:
+            peak = max(peak, sum(size for path, size in sizes() if path not in older))
+    assert len(scoring.result()) == len(texts) and 0 < peak < 4 * sum(map(len, texts))
+
+
+def test_pairs_that_tie_in_their_leading_bits_are_sorted_and_packed_exactly():
+    generator = np.random.default_rng(0)
+    values = generator.integers(2**64, size=6, dtype=np.uint64)
+    values = np.concatenate([values, values ^ 1, values ^ 2**39, np.array([0, 1, 2**64 - 1], np.uint64)])
+    every = generator.choice(values, (2, 1_000))
+    pairs, places = distinct_pairs(every)
+    assert np.array_equal(pairs, np.unique(every, axis=1)) and np.array_equal(pairs[:, places], every)
+
+    counts = generator.choice([0, 1, 62, 63, 64, 2**40], pairs.shape[1])
+    read_pairs, read_counts = unpack_pairs(pack_pairs(pairs, counts, [0, 1, 7, 200]))
+    assert np.array_equal(read_pairs, pairs) and np.array_equal(read_counts, counts)
