@@ -23,6 +23,8 @@ class Network:
 
     ``parameters`` holds the layers one after another, each as a matrix with one column per unit. Row 0
     of a matrix is the bias, and row ``i`` weighs input ``i``.
+
+    With one row of ``parameters`` for each, it is a stack of networks, and each has its own features and targets.
     """
 
     inputs: tuple[str, ...]
@@ -45,7 +47,7 @@ class Network:
         layers, start = [], 0
         for fan_in, fan_out in zip((len(self.inputs), *self.units), self.units):
             end = start + (fan_in + 1) * fan_out
-            layers.append(self.parameters[start:end].reshape(fan_in + 1, fan_out))
+            layers.append(self.parameters[..., start:end].reshape(*self.parameters.shape[:-1], fan_in + 1, fan_out))
             start = end
         return layers
 
@@ -60,24 +62,26 @@ class Network:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The output for each row of a feature matrix."""
-        return self._activations(features)[-1][:, 0]
+        return self._activations(features)[-1][..., 0]
 
     def gradient_sum(self, features: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the binary cross-entropy, summed over the rows. ReLU has slope 0 at 0."""
         *layer_inputs, output = self._activations(features)
-        error = output - targets[:, None]
-        pieces = []
-        for layer, values in zip(reversed(self.layers), reversed(layer_inputs)):
-            pieces += [(values.T @ error).ravel(), error.sum(axis=0)]
-            error = (error @ layer[1:].T) * (values > 0)
-        return np.concatenate(pieces[::-1])
+        error = output - targets[..., None]
+        gradient = self.with_parameters(np.empty_like(self.parameters))
+        for place, values in reversed(list(enumerate(layer_inputs))):
+            np.matmul(values.swapaxes(-1, -2), error, out=gradient.layers[place][..., 1:, :])
+            gradient.layers[place][..., 0, :] = error.sum(axis=-2)
+            if place:
+                error = (error @ self.layers[place][..., 1:, :].swapaxes(-1, -2)) * (values > 0)
+        return gradient.parameters
 
     def _activations(self, features: np.ndarray) -> list[np.ndarray]:
         values = [features]
         *hidden, last = self.layers
         for layer in hidden:
-            values.append(np.maximum(values[-1] @ layer[1:] + layer[0], 0))
-        logits = values[-1] @ last[1:] + last[0]
+            values.append(np.maximum(values[-1] @ layer[..., 1:, :] + layer[..., :1, :], 0))
+        logits = values[-1] @ last[..., 1:, :] + last[..., :1, :]
         return [*values, np.exp(-np.logaddexp(0, -logits))]
 
 
@@ -105,6 +109,17 @@ class Learner:
         """The whole state as one vector, which can be averaged and stored."""
         return np.concatenate([self.network.parameters, self.gradient_mean, self.gradient_square, [self.steps]])
 
+    def stacked(self, n_copies: int) -> "Learner":
+        """A stack of copies, which take their steps together, each on a gradient of its own."""
+        state = (self.network.parameters, self.gradient_mean, self.gradient_square)
+        parameters, mean, square = (np.tile(part, (n_copies, 1)) for part in state)
+        return Learner(self.network.with_parameters(parameters), mean, square, self.steps)
+
+    def unstacked(self) -> list["Learner"]:
+        """The learners of a stack."""
+        states = zip(self.network.parameters, self.gradient_mean, self.gradient_square)
+        return [Learner(self.network.with_parameters(own), mean, square, self.steps) for own, mean, square in states]
+
     def step(self, gradient: np.ndarray, learning_rate: float = LEARNING_RATE) -> "Learner":
         """The state after one Adam update."""
         steps = self.steps + 1

@@ -1,7 +1,8 @@
 """Training rows cut into cached blocks of bounded size, for jobs that pass over them many times."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -16,7 +17,11 @@ SHARD_ROWS = 8_192
 # No task, and no caller, adds up more than this many vectors of one model.
 FAN_IN = 64
 
-_PACKED = "model_name string, shard long, width int, numbers binary"
+# A task takes a group of one model's shards. Groups grow to this size once there are enough to share out.
+SHARDS_PER_GROUP = 16
+MIN_GROUPS = 8
+
+_PACKED = "model_name string, width int, shards array<long>, numbers array<binary>"
 _PARTIAL_SUM = "model_name string, shard long, numbers binary"
 
 
@@ -30,6 +35,13 @@ class Shard:
     targets: np.ndarray
 
 
+@dataclass(frozen=True)
+class PerGroup:
+    """A computation that takes several shards of one model at once, and gives a result for each."""
+
+    compute: Callable[[list[Shard]], Iterable[np.ndarray]]
+
+
 class Shards:
     """The vectors of one or more models, shuffled once into shards of about ``shard_rows``; a context manager.
 
@@ -45,9 +57,10 @@ class Shards:
         shard, partition, n_partitions = F.lit(0), F.lit(0), 0
         for name, n_shards in sorted(self._n_shards.items()):
             is_model = F.col("model_name") == name
+            n_groups = max(min(n_shards, MIN_GROUPS), ceil(n_shards / SHARDS_PER_GROUP))
             shard = F.when(is_model, F.pmod(F.xxhash64(key), F.lit(n_shards))).otherwise(shard)
-            partition = F.when(is_model, F.col("shard") + n_partitions).otherwise(partition)
-            n_partitions += n_shards
+            partition = F.when(is_model, F.col("shard") % n_groups + n_partitions).otherwise(partition)
+            n_partitions += n_groups
         self._packed = (
             vectors.withColumn("shard", shard.cast("long"))
             .select("model_name", "shard", F.col(key).alias("key"), "features", "label")
@@ -64,15 +77,15 @@ class Shards:
     def __exit__(self, *_) -> None:
         self._packed.unpersist()
 
-    def sum(self, compute: Callable[[Shard], np.ndarray]) -> dict[str, np.ndarray]:
+    def sum(self, compute: Callable[[Shard], np.ndarray] | PerGroup) -> dict[str, np.ndarray]:
         """Run ``compute`` on every shard and add the results per model, as a tree and in a fixed order."""
+        compute_group = compute.compute if isinstance(compute, PerGroup) else partial(map, compute)
 
         def compute_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for packed in batch.to_pylist():
-                    matrix = np.frombuffer(packed["numbers"]).reshape(-1, packed["width"] + 1)
-                    shard = Shard(packed["model_name"], packed["shard"], matrix[:, :-1], matrix[:, -1])
-                    yield _partial_sum(shard.model_name, shard.number, compute(shard))
+                for shards in map(_unpack, batch.to_pylist()):
+                    for shard, result in zip(shards, compute_group(shards), strict=True):
+                        yield _partial_sum(shard.model_name, shard.number, result)
 
         partial_sums = self._packed.mapInArrow(compute_all, _PARTIAL_SUM)
         remaining = max(self._n_shards.values(), default=0)
@@ -85,17 +98,24 @@ class Shards:
 
 
 def _pack(rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("key")
+    rows = rows.combine_chunks().sort_by([("shard", "ascending"), ("key", "ascending")])
     width = len(rows["features"][0])
     matrix = np.column_stack([feature_matrix(rows["features"], width), rows["label"].to_numpy().astype(float)])
+    shards, starts = np.unique(rows["shard"].to_numpy(), return_index=True)
     return (
-        rows.select(["model_name", "shard"])
+        rows.select(["model_name"])
         .slice(0, 1)
         .append_column("width", pa.array([width], pa.int32()))
-        .append_column("numbers", pa.array([matrix.tobytes()]))
+        .append_column("shards", pa.array([shards.tolist()]))
+        .append_column("numbers", pa.array([[block.tobytes() for block in np.split(matrix, starts[1:])]]))
     )
 
 
+def _unpack(group: dict) -> list[Shard]:
+    blocks = (np.frombuffer(numbers).reshape(-1, group["width"] + 1) for numbers in group["numbers"])
+    return [Shard(group["model_name"], shard, own[:, :-1], own[:, -1]) for shard, own in zip(group["shards"], blocks)]
+
+
 def _partial_sum(model_name: str, shard: int, vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"model_name": [model_name], "shard": [shard], "numbers": [vector.tobytes()]})
 

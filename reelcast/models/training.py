@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.labels import PROBABILITY_MARGIN
 from reelcast.models.network import LEARNING_RATE, Learner, Network
 from reelcast.models.networks import Networks
-from reelcast.models.shards import SHARD_ROWS, Shard, Shards
+from reelcast.models.shards import SHARD_ROWS, PerGroup, Shard, Shards
 from reelcast.sources import files
 
 
@@ -57,24 +57,40 @@ class NetworkTrainer:
         return [_networks(learners) for learners in history]
 
     def _run_epoch(self, shards: Shards, learners: dict[str, Learner], epoch: int) -> dict[str, Learner]:
-        train = partial(_train_shard, learners, (self.seed, epoch), self.batch_rows, self.learning_rate)
-        totals = shards.sum(train)
+        train = partial(_train_shards, learners, (self.seed, epoch), self.batch_rows, self.learning_rate)
+        totals = shards.sum(PerGroup(train))
         return learners | {
             name: Learner.from_vector(learners[name].network, total / shards.n_rows[name])
             for name, total in totals.items()
         }
 
 
-def _train_shard(
-    learners: dict[str, Learner], seed: tuple[int, int], batch_rows: int, learning_rate: float, shard: Shard
-) -> np.ndarray:
-    """The state after one pass over the shard in random order, weighted by its number of rows."""
-    learner, n_rows = learners[shard.model_name], len(shard.targets)
-    order = np.random.default_rng([*seed, shard.number]).permutation(n_rows)
-    for batch in np.split(order, range(batch_rows, n_rows, batch_rows)):
-        gradient = learner.network.gradient_sum(shard.features[batch], shard.targets[batch]) / len(batch)
-        learner = learner.step(gradient, learning_rate)
-    return learner.to_vector() * n_rows
+def _train_shards(
+    learners: dict[str, Learner], seed: tuple[int, int], batch_rows: int, learning_rate: float, shards: Sequence[Shard]
+) -> list[np.ndarray]:
+    """For each shard of one model, the state after one pass over it in random order, weighted by its number of rows.
+
+    A small batch costs more in calls than in arithmetic, so the shards step as one stack while all have full batches.
+    """
+
+    def after_pass(learner: Learner, features: np.ndarray, targets: np.ndarray) -> Learner:
+        for start in range(0, targets.shape[-1], batch_rows):
+            batch = slice(start, start + batch_rows)
+            gradient = learner.network.gradient_sum(features[..., batch, :], targets[..., batch])
+            learner = learner.step(gradient / targets[..., batch].shape[-1], learning_rate)
+        return learner
+
+    orders = [np.random.default_rng([*seed, shard.number]).permutation(len(shard.targets)) for shard in shards]
+    n_common = min(map(len, orders)) // batch_rows * batch_rows
+    stack = after_pass(
+        learners[shards[0].model_name].stacked(len(shards)),
+        np.stack([shard.features[order[:n_common]] for shard, order in zip(shards, orders)]),
+        np.stack([shard.targets[order[:n_common]] for shard, order in zip(shards, orders)]),
+    )
+    return [
+        after_pass(learner, shard.features[order[n_common:]], shard.targets[order[n_common:]]).to_vector() * len(order)
+        for learner, shard, order in zip(stack.unstacked(), shards, orders)
+    ]
 
 
 @dataclass(frozen=True)

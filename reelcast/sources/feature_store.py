@@ -135,21 +135,25 @@ class FeatureStore:
             n_required = F.when(F.col("split") == split, len(required)).otherwise(n_required)
 
         def of(feature: str, value: Column, name: str) -> Column:
-            return F.max(F.when(F.col("feature") == feature, value)).alias(name)
+            return F.max(F.when(F.col("_place") == places[feature], value)).alias(name)
 
+        places = {feature: place for place, feature in enumerate(sorted({anchor, *self.types}), 1)}
+        place = F.array_position(F.lit(list(places)), F.col("feature"))
         is_required = (F.col("feature") == anchor) | ~F.col("feature").endswith(OPTIONAL_SUFFIX)
         return (
             self._scan([f"{split}_{feature}" for split, features in found.items() for feature in features])
+            .withColumns({"_place": place, "_is_required": is_required})
             # A task holds one table at a time, so aggregating before the shuffle would only widen its rows.
             .repartition(self.key, "split")
-            .groupBy(self.key, "split")
+            # Spark sorts to aggregate texts. Keys mostly begin alike, so their hashes compare much faster.
+            .groupBy(F.xxhash64(self.key).alias("_hash"), self.key, "split")
             .agg(
-                F.count_if(is_required).alias("_n_required"),
+                F.count_if("_is_required").alias("_n_required"),
                 *(of(anchor, F.col(column), column) for column in anchor_columns),
                 *(of(feature, self._value(feature), feature) for feature in sorted(self.types)),
             )
             .where(F.col("_n_required") == n_required)
-            .drop("_n_required")
+            .drop("_hash", "_n_required")
         )
 
     def _check_addition(self, feature: str, kind: str, splits: Sequence[str]) -> None:

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -80,6 +81,19 @@ def test_shards_hold_every_row_once_and_sum_as_a_tree(spark, monkeypatch):
         assert sums[name] == pytest.approx(expected)
 
 
+def test_many_shards_share_a_task(spark):
+    with Shards(frame(spark, example_rows(800), VECTORS), "id", shard_rows=5) as shards:
+        shards_by_task = shards.sum(lambda _: np.eye(320)[TaskContext.get().partitionId()])
+    assert [(np.count_nonzero(own), own.max()) for own in shards_by_task.values()] == [(10, 16), (10, 16)]
+
+
+def test_shards_learn_the_same_weights_in_a_group_as_alone(spark, monkeypatch):
+    vectors, trainer = frame(spark, example_rows(500), VECTORS), NetworkTrainer(epochs=2, shard_rows=100)
+    alone = weights(trainer.fit(vectors, "id", INPUTS))
+    monkeypatch.setattr(shards_module, "MIN_GROUPS", 1)
+    assert weights(trainer.fit(vectors, "id", INPUTS)) == alone
+
+
 def test_full_batch_descent_equals_adam_on_numeric_gradients(spark):
     rows = [row for row in example_rows(60) if row[0] == "ring"]
     features, targets = np.array([row[2] for row in rows]), np.array([row[3] for row in rows])
