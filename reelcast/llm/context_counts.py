@@ -5,9 +5,11 @@ one Spark row holds all the distinct pairs that a block of text has for a shard.
 block, and a task holds one shard at a time. No pair is dropped, and no count is collected or broadcast.
 
 The pairs of a text and the answers to them are several times its size. They therefore travel in a few waves, and
-each wave's shuffle files are freed before the next. The counts are written once and never shuffled again.
+each wave's shuffle files are freed before the next. The counts are summarized and written once, and never shuffled
+again.
 """
 
+import posixpath
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
@@ -18,16 +20,15 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm import task_files
-from reelcast.llm.context_mixing import distinct_pairs
-from reelcast.llm.pair_packets import pack_pairs, pair_count, unpack_pairs
+from reelcast.llm.context_mixing import counted_pairs, distinct_pairs
+from reelcast.llm.pair_packets import Answers, pack_arrays, pack_pairs, pair_count, unpack_arrays, unpack_pairs
 from reelcast.llm.tasks import Batches, map_batches, task_count, text_slices
-from reelcast.llm.words import bounds_of
+from reelcast.llm.words import bounds_of, pick
 from reelcast.sources import files
 from reelcast.sources.scratch import scratch_folder, scratch_scope, shared_folder, short_lived_shuffles
 from reelcast.sources.tables import materialize, read_parquet, write_parquet
@@ -35,7 +36,7 @@ from reelcast.sources.tables import materialize, read_parquet, write_parquet
 # These steer memory, disk and balance, never the result.
 PAIRS_PER_SHARD = 2**20
 GROUPS_PER_TASK = 16
-# Each counting wave reads all texts and each asking wave all counts, so their number does not grow with the corpus.
+# Each counting wave reads all blocks and each asking wave all counts, so their number does not grow with the corpus.
 # The counting waves end at these shares of the shards. The later one is smaller, because the counts take room by then.
 COUNTING_WAVES = (0.6, 1.0)
 ASKING_WAVES = 10
@@ -50,81 +51,90 @@ PairsOf = Callable[[pa.RecordBatch], np.ndarray]
 
 @dataclass(frozen=True)
 class ContextCounts:
-    """One row per shard, with the path of the file that holds its sorted pairs and their counts."""
+    """One row per shard, with the path of the file that holds the summary of its counts."""
 
     table: DataFrame
     n_shards: int
 
     @classmethod
-    def count(cls, texts: DataFrame, pairs_of: PairsOf, n_pairs: int) -> "ContextCounts":
-        """Count the pairs that ``pairs_of`` finds in slices of the texts, about ``n_pairs`` with all repeats."""
+    def count(
+        cls, texts: DataFrame, encode: Callable, pairs_of: PairsOf, summarize: Callable, n_pairs: int
+    ) -> "ContextCounts":
+        """Count the pairs of the texts, about ``n_pairs`` with all repeats.
+
+        ``encode`` turns a slice of the texts into a block, the batch in which ``pairs_of`` finds the pairs.
+        ``summarize(pairs, counts)`` gets the sorted pairs of a shard and gives the flat arrays to keep of them.
+        """
         spark = texts.sparkSession
         n_shards = task_count(spark, n_pairs, PAIRS_PER_SHARD)
         folder = scratch_folder(spark, "context-counts")
         uri = files.uri(spark, folder)
 
         def count(first: int, end: int, batches: Batches) -> Iterator[list]:
-            for batch in text_slices(batches):
-                shards = _shards_of(pairs := pairs_of(batch), n_shards)
-                pairs, places = distinct_pairs(pairs.compress((first <= shards) & (shards < end), axis=1))
-                if len(places):
-                    yield _dealt(pairs, np.bincount(places), n_shards, _FIRST)
+            low, high = _shard_bounds(n_shards)[[first, end]]
+            for row in _rows(batches):
+                pairs, counts = counted_pairs(_within(pairs_of(_block_of(row)), low, high))
+                if len(counts):
+                    yield _dealt(pairs, counts, n_shards, _FIRST)
 
         def add_up(batches: Batches) -> Iterator[list]:
             for shard, rows in groupby(_rows(batches), itemgetter("shard")):
                 pairs, counts = unpack_pairs([])
                 for _, packets in _bundles(rows):
                     more_pairs, more_counts = unpack_pairs(packets)
-                    pairs, places = distinct_pairs(np.hstack([pairs, more_pairs]))
-                    counts = np.bincount(places, np.append(counts, more_counts)).astype(np.int64)
+                    pairs, counts = counted_pairs(np.hstack([pairs, more_pairs]), np.append(counts, more_counts))
                 path = f"{uri}/shards/{task_files.attempt_file_name(shard, '.counts')}"
                 with task_files.create(path) as file:
-                    file.write(*pack_pairs(pairs, counts))
+                    file.write(*pack_arrays([summarize(pairs, counts)]))
                 yield [[shard], [_FIRST], [path.encode()]]
 
-        def counted(first: int, end: int) -> DataFrame:
-            packets = map_batches(texts, partial(count, first, end), _PACKETS)
+        def counted(blocks: DataFrame, n_blocks: int, first: int, end: int) -> DataFrame:
+            packets = map_batches(_grouped(blocks, n_blocks, "block", "shard"), partial(count, first, end), _PACKETS)
             return map_batches(_grouped(packets, end - first, "shard", "block"), add_up, _PACKETS)
 
         ends = sorted({0, *(round(share * n_shards) for share in COUNTING_WAVES)})
-        return cls(_stored_in_turn(spark, (counted(*wave) for wave in pairwise(ends)), folder), n_shards)
+        with scratch_scope(spark), closing(_waves_of_blocks(texts, encode, n_piles=1)) as stored:
+            blocks = next(stored)
+            return cls(_stored_in_turn(spark, (counted(*blocks, *wave) for wave in pairwise(ends)), folder), n_shards)
 
     def consult(
-        self, docs: DataFrame, encode: Callable, pairs_of: PairsOf, answer: Callable, finish: Callable, schema: str
+        self, docs: DataFrame, encode: Callable, pairs_of: PairsOf, answerer: Callable, finish: Callable, schema: str
     ) -> DataFrame:
         """Join the pairs of ``docs`` with the counts, and bring the answers back to the documents.
 
         ``encode`` turns a slice of ``docs`` into a block, the batch that ``pairs_of`` and ``finish`` get.
-        ``answer(pairs, counts, asked)`` gets the sorted pairs of a shard and gives a column of 32-bit words for each
-        asked pair. ``finish(block, answers)`` gets the answers to a block's sorted, distinct pairs, and gives the
-        columns of ``schema``. The rows come back stored, each with a ``row_id`` of its own.
+        ``answerer(summary)`` gets what was kept of a shard, or ``None`` if it has no counts, and gives a function from
+        sorted pairs to their ``Answers``. ``finish(block, answers, places)`` gets the answers to a block's distinct
+        pairs and the place of every pair among them, and gives the columns of ``schema``. The rows come back stored,
+        each with a ``row_id`` of its own.
         """
         spark, n_shards = docs.sparkSession, self.n_shards
 
         def ask(batches: Batches) -> Iterator[list]:
             for row in _rows(batches):
-                pairs, _ = distinct_pairs(pairs_of(_block_of(row)))
+                pairs, places = distinct_pairs(pairs_of(_block_of(row)))
                 yield _dealt(pairs, np.zeros(pairs.shape[1], np.uint8), n_shards, row["block"])
+                # The path of the places travels along under a negative shard, which sorts before the block's text.
+                yield [[_FIRST - row["block"]], [row["block"]], [_stored_places(places, row).encode()]]
 
         def reply(batches: Batches) -> Iterator[list]:
-            compress = zstandard.ZstdCompressor(1).compress
             for shard, rows in groupby(_rows(batches), itemgetter("shard")):
-                known = unpack_pairs([])
+                summary = None
                 for holds_counts, own_rows in groupby(rows, lambda row: row["block"] == _FIRST):
-                    if holds_counts:
-                        with task_files.open_file(next(own_rows)["packet"].decode()) as file:
-                            known = unpack_pairs([file.read()])
-                        continue
-                    for blocks, packets in _bundles(own_rows):
-                        asked, places = distinct_pairs(unpack_pairs(packets)[0])
-                        answers = answer(*known, asked).take(places, axis=1)
-                        parts = np.split(answers, bounds_of(list(map(pair_count, packets)))[1:-1], axis=1)
-                        replies = [bytes([len(part)]) + compress(part.tobytes()) for part in parts]
-                        yield [[shard] * len(blocks), blocks, replies]
+                    if shard < 0:
+                        yield from ([[shard], [row["block"]], [row["packet"]]] for row in own_rows)
+                    elif holds_counts:
+                        summary = _arrays_of(next(own_rows))
+                    else:
+                        answer = answerer(summary)
+                        for blocks, packets in _bundles(own_rows):
+                            asked, places = distinct_pairs(unpack_pairs(packets)[0])
+                            replies = answer(asked).pack(places, list(map(pair_count, packets)))
+                            yield [[shard] * len(blocks), blocks, replies]
 
         def gather(batches: Batches) -> Iterator[list]:
-            for _, (text, *replies) in groupby(_rows(batches), itemgetter("block")):
-                yield finish(_block_of(text), _answers_of(replies))
+            for _, (places, text, *replies) in groupby(_rows(batches), itemgetter("block")):
+                yield finish(_block_of(text), Answers.unpack(map(itemgetter("packet"), replies)), _places_of(places))
 
         def answered(wave: int, blocks: DataFrame, n_blocks: int) -> DataFrame:
             packets = map_batches(_grouped(blocks, n_blocks, "block", "shard"), ask, _PACKETS)
@@ -134,15 +144,15 @@ class ContextCounts:
             return rows.withColumn("row_id", F.monotonically_increasing_id() * ASKING_WAVES + wave)
 
         folder = scratch_folder(spark, "answered")
-        with scratch_scope(spark), closing(_waves_of_blocks(docs, encode)) as waves:
+        with scratch_scope(spark), closing(_waves_of_blocks(docs, encode, ASKING_WAVES)) as waves:
             return _stored_in_turn(spark, (answered(number, *wave) for number, wave in enumerate(waves)), folder)
 
 
-def _waves_of_blocks(docs: DataFrame, encode: Callable) -> Iterator[tuple[DataFrame, int]]:
+def _waves_of_blocks(docs: DataFrame, encode: Callable, n_piles: int) -> Iterator[tuple[DataFrame, int]]:
     """For each wave, at least one, the paths of its blocks and their number. They are freed when the next is taken.
 
     Blocks are stored, so that a repeated task finds the same documents under a block's number. They are dealt into
-    ``ASKING_WAVES`` piles, and a wave takes as many piles as make it worth its jobs.
+    ``n_piles`` piles, and a wave takes as many piles as make it worth its jobs.
     """
     spark = docs.sparkSession
 
@@ -155,7 +165,7 @@ def _waves_of_blocks(docs: DataFrame, encode: Callable) -> Iterator[tuple[DataFr
             yield [[pile], [path.encode()], [size]]
 
     with ExitStack() as stack:
-        piles = [stack.enter_context(ExitStack()) for _ in range(ASKING_WAVES)]
+        piles = [stack.enter_context(ExitStack()) for _ in range(n_piles)]
         new_folder = partial(files.short_lived_folder, spark, shared_folder(spark), "reelcast-blocks")
         uris = [files.uri(spark, pile.enter_context(new_folder())) for pile in piles]
         listing = materialize(map_batches(docs, cut, "pile long, packet binary, size long"), "blocks")
@@ -186,15 +196,20 @@ def _grouped(packets: DataFrame, n_groups: int, key: str, order: str) -> DataFra
     return packets.repartitionById(n_tasks, (F.col(key) % n_tasks).cast("int")).sortWithinPartitions(key, order)
 
 
-def _shards_of(pairs: np.ndarray, n_shards: int) -> np.ndarray:
-    return ((pairs[0] >> 32) * n_shards >> 32).astype(np.uint32)
+def _shard_bounds(n_shards: int) -> np.ndarray:
+    """The upper 32 bits of the contexts at which each shard starts, and the last one ends."""
+    return (np.arange(n_shards + 1, dtype=np.uint64) << 32) // n_shards
+
+
+def _within(pairs: np.ndarray, low: np.uint64, high: np.uint64) -> np.ndarray:
+    return pick(pairs, (pairs[0] >= int(low) << 32) & (pairs[0] <= (int(high) << 32) - 1))
 
 
 def _dealt(pairs: np.ndarray, counts: np.ndarray, n_shards: int, block: int) -> list:
     """Sorted pairs as packets. A shard is a range of contexts, so the packets in order give the pairs back."""
-    sizes = np.bincount(_shards_of(pairs, n_shards))
-    shards = np.flatnonzero(sizes)
-    return [shards, [block] * len(shards), pack_pairs(pairs, counts, bounds_of(sizes)[shards])]
+    starts = np.searchsorted(pairs[0], _shard_bounds(n_shards)[:-1] << 32)
+    shards = np.flatnonzero(np.diff(starts, append=len(counts)))
+    return [shards, [block] * len(shards), pack_pairs(pairs, counts, starts[shards])]
 
 
 def _bundles(rows: Iterable[dict]) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -227,6 +242,20 @@ def _block_of(row: dict) -> pa.RecordBatch:
         return pq.ParquetFile(file).read(use_threads=False).combine_chunks().to_batches()[0]
 
 
-def _answers_of(replies: list[dict]) -> np.ndarray:
-    decompress, packets = zstandard.ZstdDecompressor().decompress, map(itemgetter("packet"), replies)
-    return np.hstack([np.frombuffer(decompress(packet[1:]), np.uint32).reshape(packet[0], -1) for packet in packets])
+def _arrays_of(row: dict) -> list[np.ndarray]:
+    with task_files.open_file(row["packet"].decode()) as file:
+        return next(unpack_arrays([file.read()]))
+
+
+def _stored_places(places: np.ndarray, block: dict) -> str:
+    """The path of a new file beside the block's, freed with it. Only the upper halves of the places compress."""
+    path = f"{posixpath.dirname(block['packet'].decode())}/{task_files.attempt_file_name(block['block'], '.places')}"
+    upper = (places >> 16).astype(np.min_scalar_type(len(places) >> 16))
+    with task_files.create(path) as file:
+        file.write(*pack_arrays([[upper, places.astype(np.uint16)]]))
+    return path
+
+
+def _places_of(row: dict) -> np.ndarray:
+    upper, lower = _arrays_of(row)
+    return upper.astype(np.intp) << 16 | lower

@@ -13,13 +13,17 @@ Several words may share the last symbol. Contexts and targets still tell them ap
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import pairwise
 
 import numpy as np
 
-from reelcast.llm.words import bounds_of
+from reelcast.llm.count_trees import PATH_BITS, CountTrees, grow_trees
+from reelcast.llm.pair_packets import Answers
+from reelcast.llm.tasks import bounded_ranges
+from reelcast.llm.words import bounds_of, pick, starts_run
 
 # Each predictor's context, as distances to earlier symbols, and its weight at the start of a document.
 CONTEXTS = ((), (1,), (2,), (1, 2))
@@ -35,9 +39,8 @@ CORRECTION_INERTIA = 100.0
 N_CONFIDENCES = 8
 MAX_LOG_ODDS = 12.0
 
-_PATH_BITS = 60
-# These two only steer speed: the pairs whose working arrays fit a cache, and the bits that tell most targets apart.
-_ASKED_AT_ONCE = 2**14
+# These two only steer speed: the items whose working arrays fit a cache, and the bits that tell most targets apart.
+_AT_ONCE = 2**14
 _LEADING_TARGET_BITS = 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,28 +72,36 @@ class Code:
 
 @dataclass(frozen=True)
 class _Priors:
-    """What holds without any context, by depth and rank.
+    """What holds without any context. A branch of the code is 16 times the number of a prefix plus the next nibble.
 
-    ``shares`` has, by bit, the shares of its own and other value in its nibble, and ``plain_odds`` their log-odds.
-    ``lone_odds`` is the evidence of a context that came with the code so far only once, and then with this symbol.
+    ``expected`` has, by branch, the smoothing counts of the own and the other value of each bit, and ``below`` the
+    first branch that follows, or zero where a code ends. By rank and depth, ``odds`` has the log-odds of the bits,
+    and then the evidence of a context that came with the code so far only once, and then with this symbol.
     """
 
-    shares: np.ndarray
-    plain_odds: np.ndarray
-    lone_odds: np.ndarray
+    expected: np.ndarray
+    below: np.ndarray
+    odds: np.ndarray
 
     @classmethod
     def of(cls, paths: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> "_Priors":
-        shares = np.ones((lengths.max(), len(paths), 4, 2), np.float32)
-        steps = np.zeros((2, lengths.max(), len(paths), 4), np.int8)
-        for depth, places, sums in _prefix_sums(paths, lengths, weights):
-            for bit in range(4):
-                # A code that no symbol has is all but impossible.
-                own, other = sums[bit + 1] / sums[0], np.maximum((sums[bit] - sums[bit + 1]) / sums[0], 1e-12)
-                shares[depth, :, bit, 0][places], shares[depth, :, bit, 1][places] = own, other
-                steps[0, depth, :, bit][places] = _log_steps(own / other)
-                steps[1, depth, :, bit][places] = _log_steps(1 + 1 / SMOOTHING / own.astype(np.float32).astype(float))
-        return cls(shares, *steps.view(np.uint32)[..., 0])
+        odds = np.zeros((len(paths), lengths.max(), 2), np.uint32)
+        places, expected, below, n_branches = np.arange(len(paths)), [], [], 0
+        for depth in range(lengths.max()):
+            places = places[lengths[places] > depth]
+            prefixes = paths[places] >> PATH_BITS - 4 - 4 * depth
+            branches = np.cumsum(starts_run(prefixes >> 4)) - 1 << 4 | prefixes & 15
+            every = np.arange((branches[-1] | 15) + 1)
+            sums = np.array([np.bincount(branches >> n, weights[places], len(every))[every >> n] for n in range(5)])
+            # A code that no symbol has is all but impossible.
+            shares = np.maximum(np.array([sums[:-1], np.diff(sums, axis=0)])[:, ::-1] / sums[-1], 1e-12)
+            expected.append(shares.reshape(8, -1).T.astype(np.float32, order="C") * SMOOTHING)
+            odds[places, depth, 0] = _log_steps(shares[0] / shares[1])[branches]
+            odds[places, depth, 1] = _log_steps(1 + 1 / expected[-1].T[:4].astype(float))[branches]
+            goes_on = np.bincount(branches, lengths[places] > depth + 1, len(every)) > 0
+            n_branches += len(every)
+            below.append((n_branches + 16 * (np.cumsum(goes_on) - 1)) * goes_on)
+        return cls(np.concatenate(expected), np.concatenate(below, dtype=np.int32), odds)
 
 
 @dataclass(frozen=True)
@@ -107,7 +118,7 @@ class Predictors:
         """The predictors for symbols of these smoothed counts."""
         code = Code.huffman(weights)
         n_depths = int(code.lengths.max())
-        paths = sum((code.nibbles >> 4 * depth & 15) << _PATH_BITS - 4 - 4 * depth for depth in range(n_depths))
+        paths = sum((code.nibbles >> 4 * depth & 15) << PATH_BITS - 4 - 4 * depth for depth in range(n_depths))
         order = np.argsort(paths)
         return cls(np.argsort(order), paths[order].view(np.int64), code.lengths[order], weights[order])
 
@@ -126,97 +137,115 @@ class Predictors:
         ``words`` has a 64-bit hash for each place; without it, every symbol is one word.
         """
         words = symbols.astype(np.uint64) + 2 if words is None else words
-        in_document = np.arange(len(symbols)) - np.repeat(bounds[:-1], np.diff(bounds))
         pairs = np.empty((2, len(CONTEXTS) - 1, len(symbols)), np.uint64)
+        targets = pick(self.ranks, symbols).view(np.uint64) << self._rank_shift
         # The rank tells all words apart but those of the last symbol, and hashes do not compress.
-        within_symbol = (words >> 64 - self._rank_shift) * (symbols == len(self.ranks) - 1)
-        pairs[1] = self.ranks[symbols].astype(np.uint64) << self._rank_shift | within_symbol
-        for predictor, distances in enumerate(CONTEXTS[1:]):
-            context = np.full(len(symbols), predictor + 1, np.uint64) * _ODD
+        sharing = np.flatnonzero(symbols == len(self.ranks) - 1)
+        targets[sharing] |= words[sharing] >> 64 - self._rank_shift
+        pairs[1] = targets
+        earlier, firsts = [words], bounds[bounds < len(symbols)]
+        for _ in range(max(map(max, CONTEXTS[1:]))):
+            earlier.append(np.roll(earlier[-1], 1))
+            earlier[-1][firsts] = 1
+        for predictor, (context, distances) in enumerate(zip(pairs[0], CONTEXTS[1:]), 1):
+            context[:] = predictor * int(_ODD) % 2**64
             for distance in distances:
-                context = (context + np.where(in_document >= distance, np.roll(words, distance), 1)) * _ODD
+                context += earlier[distance]
+                context *= _ODD
                 context ^= context >> 29
-            pairs[0, predictor] = context
         return pairs.reshape(2, -1)
 
-    def evidence(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray | None = None) -> np.ndarray:
+    def summarize(self, pairs: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        """Sorted, counted pairs as columns for :meth:`answerer`: their trees, and the words of the last symbol."""
+        if not counts.all():
+            pairs, counts = pairs[:, counts > 0], counts[counts > 0]
+        ranks = (pairs[1] >> self._rank_shift).view(np.int64)
+        trees = grow_trees(pairs[0], pick(self.paths, ranks), pick(self.lengths, ranks), counts)
+        sharing = np.flatnonzero(ranks == self.ranks[-1])
+        root_steps = np.diff(np.searchsorted(np.flatnonzero(starts_run(pairs[0])), sharing, "right"), prepend=1)
+        narrow = (own.astype(np.min_scalar_type(own.max(initial=0))) for own in (root_steps, counts[sharing]))
+        return [*trees, *narrow, pairs[1, sharing] << 64 - self._rank_shift]
+
+    def answerer(self, summary: Sequence[np.ndarray] | None) -> Callable[[np.ndarray], Answers]:
+        """A function from sorted pairs to their :meth:`evidence`, given the summary of the counted ones, if any."""
+        *trees, root_steps, counts, words = summary or self.summarize(np.empty((2, 0), np.uint64), np.empty(0, int))
+        word_shares = _word_shares(np.cumsum(root_steps, dtype=np.intp), words, counts.astype(float))
+        return partial(self._evidence, CountTrees.of(trees), word_shares)
+
+    def evidence(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray | None = None) -> Answers:
         """By depth, what each ``asked`` pair's context adds to the log-odds of its target's four bits there.
 
-        These are four signed bytes in a word, and nothing where the context never came with the code so far.
-        Two more rows are for :func:`shares_within_symbol`. All pairs are sorted; by default the counted are asked.
+        These are four signed bytes in a value. The values end where the context never came with the code so far, or
+        only once. The flag tells whether that was with this symbol, as the priors then have the further values.
+        The last symbol has two more, for :func:`shares_within_symbol`. All pairs are sorted; by default the counted
+        are asked.
         """
-        asked = pairs if asked is None else asked
-        starts = np.unique(np.searchsorted(asked[0], asked[0, ::_ASKED_AT_ONCE]))
-        return np.hstack([self._evidence(pairs, counts, part) for part in np.split(asked, starts[1:], axis=1)])
-
-    def _evidence(self, pairs: np.ndarray, counts: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        is_new = _starts_run(asked[0])
-        low, high = (np.searchsorted(pairs[0], asked[0].compress(is_new), side) for side in ("left", "right"))
-        contexts, known_contexts = np.cumsum(is_new) - 1, np.repeat(np.arange(len(low)), high - low)
-        chosen = np.arange(len(known_contexts)) + (high - np.cumsum(high - low))[known_contexts]
-        targets, counts = pairs[1][chosen], counts[chosen].astype(float)
-        ranks, known_ranks = ((own >> self._rank_shift).view(np.int64) for own in (asked[1], targets))
-
-        # Only the last symbol stands for several words, and zeros cost next to nothing in a shuffle.
-        places, known = (np.flatnonzero(own == self.ranks[-1]) for own in (ranks, known_ranks))
-        shares = np.zeros((2, len(ranks)), np.float32)
-        words = known_contexts[known], targets[known], counts[known]
-        shares[:, places] = _word_shares(contexts[places], asked[1, places], *words)
-        steps = self._bit_evidence(contexts, ranks, known_contexts, known_ranks, counts)
-        return np.vstack([steps, shares.view(np.uint32)])
-
-    def _bit_evidence(
-        self, nodes: np.ndarray, ranks: np.ndarray, known_nodes: np.ndarray, known_ranks: np.ndarray, counts: np.ndarray
-    ) -> np.ndarray:
-        """Walk down the code, nibble by nibble. A node is a context with a prefix, and only asked ones are kept."""
-        steps = np.zeros((len(self._priors.shares), len(ranks)), np.uint32)
-        paths, lengths, known_paths = self.paths[ranks], self.lengths[ranks], self.paths[known_ranks]
-        places, totals = np.arange(len(ranks)), np.bincount(known_nodes, counts, len(ranks))
-        for depth in range(len(steps)):
-            going = np.flatnonzero((totals[nodes] > 0) & (lengths[places] > depth))
-            if not len(going):
-                break
-            places, nodes = places[going], nodes[going]
-            numbers = np.zeros(len(totals), np.int32)
-            numbers[nodes] = own_numbers = np.cumsum(_starts_run(nodes))
-            known_numbers = numbers[known_nodes]
-            kept = np.flatnonzero((known_numbers > 0) & (counts > 0))
-            known_numbers, known_paths, counts = known_numbers[kept].astype(np.intp), known_paths[kept], counts[kept]
-
-            some_path = np.empty(own_numbers[-1] + 1, np.int64)
-            some_path[known_numbers] = known_paths
-            is_lone = (totals[nodes] == 1) & (some_path[own_numbers] == paths[places])
-            lone = places.compress(is_lone)
-            for row, lone_odds in zip(steps[depth:], self._priors.lone_odds[depth:]):
-                row[lone] = lone_odds[ranks[lone]]
-
-            places, shift = places.compress(~is_lone), _PATH_BITS - 4 - 4 * depth
-            nodes = own_numbers.compress(~is_lone) << 4 | paths[places] >> shift & 15
-            known_nodes = known_numbers << 4 | known_paths >> shift & 15
-            totals = np.bincount(known_nodes, counts, 16 * len(some_path))
-            is_new = _starts_run(nodes)
-            priors = self._priors.shares[depth].take(ranks[places.compress(is_new)], axis=0)
-            steps[depth][places] = _nibble_steps(totals, nodes.compress(is_new), priors)[np.cumsum(is_new) - 1]
-        return steps
+        return self.answerer(self.summarize(pairs, counts))(pairs if asked is None else asked)
+
+    def _evidence(self, trees: CountTrees, word_shares: Callable, asked: np.ndarray) -> Answers:
+        ranks, roots = (asked[1] >> self._rank_shift).view(np.int64), trees.roots(asked[0])
+        heads, known, found = np.zeros(len(ranks), np.uint8), np.flatnonzero(roots >= 0), []
+        for part in _parts(len(known)):
+            places = known[part]
+            for depth, (lone, going, steps) in enumerate(self._bit_evidence(trees, roots[places], ranks[places])):
+                heads[places[lone]], heads[listed := pick(places, going)] = 2 * depth + 1, 2 * depth + 2
+                found.append((depth, listed, steps))
+        sharing = np.flatnonzero(ranks == self.ranks[-1])
+        heads[sharing] += 4
+        bounds = bounds_of(heads >> 1)
+        values = np.empty(bounds[-1], np.uint32)
+        for depth, places, steps in found:
+            values[depth:][pick(bounds, places)] = steps
+        shares = word_shares(roots[sharing], asked[1, sharing] << 64 - self._rank_shift)
+        values.view(np.float32)[bounds[sharing + 1] - [[2], [1]]] = shares
+        return Answers(heads, values)
+
+    def _bit_evidence(self, trees: CountTrees, roots: np.ndarray, ranks: np.ndarray) -> Iterator[tuple]:
+        """By depth: the places of the ranks that a lone node holds, those of the ranks that go on, and their values."""
+        paths, lengths, below = pick(self.paths, ranks), pick(self.lengths, ranks), np.zeros(len(ranks), np.int32)
+        for depth, (lone, going, firsts, runs, counts) in enumerate(trees.walk(roots, paths, lengths)):
+            places = pick(going, firsts)
+            branches = pick(below, places) + (pick(paths, places) >> PATH_BITS - 4 - 4 * depth & 15)
+            below[going] = pick(pick(self._priors.below, branches), runs)
+            expected, odds = pick(self._priors.expected, branches, axis=0).T, np.empty((4, len(places)), np.float32)
+            for bit, (both, own) in enumerate(pairwise(counts.astype(float))):
+                odds[bit] = (1 + own / expected[bit]) / (1 + (both - own) / expected[4 + bit])
+            yield lone, going, pick(_log_steps(odds), runs)
 
     def log_probabilities(
-        self, evidence: np.ndarray, pair_places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
+        self, evidence: Answers, pair_places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of the probability of each document's symbols.
 
         ``pair_places`` tells where each of the documents' :meth:`pairs` stands in ``evidence``.
         """
-        ranks, by_predictor = self.ranks[symbols], pair_places.reshape(-1, len(symbols))
-        total, places, lengths = np.zeros(len(bounds) - 1), np.arange(len(symbols)), self.lengths[ranks]
-        for depth in range(lengths.max()):
-            places = places[lengths[places] > depth]
-            plain_odds = self._priors.plain_odds[depth][ranks[places]]
-            inputs = np.vstack([plain_odds, evidence[depth].take(by_predictor.take(places, 1))])
-            total += _mix_online(inputs, np.searchsorted(places, bounds))
+        ranks, by_predictor = pick(self.ranks, symbols), pair_places.reshape(-1, len(symbols))
+        total, lengths = np.zeros(len(bounds) - 1), pick(self.lengths, ranks)
+        gates = [[] for _ in range(lengths.max())]
+        for part in _parts(len(symbols)):
+            inputs = self._inputs(evidence, by_predictor[:, part], ranks[part])
+            for depth, gate in enumerate(gates):
+                gate.append(pick(inputs[depth], lengths[part] > depth))
+        for depth, gate in enumerate(gates):
+            total += _mix_online(np.hstack(gate), np.searchsorted(np.flatnonzero(lengths > depth), bounds))
         return total
 
-
-def shares_within_symbol(evidence: np.ndarray, pair_places: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
+    def _inputs(self, evidence: Answers, by_predictor: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """The log-odds by depth, predictor and symbol."""
+        inputs = np.empty((self._priors.odds.shape[1], len(CONTEXTS), len(ranks)), np.uint32)
+        inputs[:, 0], lone_odds = pick(self._priors.odds, ranks, axis=0).T.copy()
+        n_shares = 2 * (ranks == self.ranks[-1]).view(np.uint8)
+        for predictor, pairs in enumerate(by_predictor, 1):
+            heads, starts = pick(evidence.heads, pairs), pick(evidence.bounds, pairs)
+            np.multiply(lone_odds, (heads & 1).astype(np.uint32), out=inputs[:, predictor])
+            sizes = (heads >> 1) - n_shares
+            for depth in range(sizes.max()):
+                listed = np.flatnonzero(sizes > depth)
+                inputs[depth, predictor][listed] = pick(evidence.values[depth:], pick(starts, listed))
+        return inputs
+
+
+def shares_within_symbol(evidence: Answers, pair_places: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
     """``own`` and ``rest`` for the ``chosen`` places of the last symbol, given their contexts.
 
     A word that has the share ``p`` of that symbol without context has ``own + rest * p`` with it. Each predictor
@@ -224,64 +253,79 @@ def shares_within_symbol(evidence: np.ndarray, pair_places: np.ndarray, chosen:
     """
     own, rest = np.zeros(len(chosen)), np.ones(len(chosen))
     for places in pair_places.reshape(len(CONTEXTS) - 1, -1):
-        counted, left = evidence[-2:].take(places[chosen], axis=1).view(np.float32)
+        counted, left = evidence.values[evidence.bounds[places[chosen] + 1] - [[2], [1]]].view(np.float32)
         own, rest = counted + left * own, left * rest
     return [own, rest]
 
 
 def distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, sorted by context and then target, and the place of every pair among them."""
+    distinct, order, is_new = _sorted_pairs(pairs)
+    places = np.empty(len(order), np.int32 if len(order) < 2**31 else np.intp)
+    places[order] = np.cumsum(is_new, dtype=places.dtype) - 1
+    return distinct, places
+
+
+def counted_pairs(pairs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs, sorted likewise, and the sum of the counts of each. By default every pair counts once."""
+    distinct, order, is_new = _sorted_pairs(pairs)
+    bounds = np.flatnonzero(np.append(is_new, True))
+    return distinct, np.diff(bounds if counts is None else pick(bounds_of(pick(counts, order)), bounds))
+
+
+def _sorted_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs, the order that sorts all pairs, and whether each in that order is a new one."""
     if not pairs.size:
-        return pairs, np.empty(0, np.intp)
+        return pairs, np.empty(0, np.intp), np.empty(0, bool)
     # Sorting plain words is much the fastest, so each has the leading bits of a context and a target, and the place.
-    place_bits, offsets = pairs.shape[1].bit_length(), pairs[0] - pairs[0].min()
-    lower_bits = place_bits + _LEADING_TARGET_BITS
-    keys = offsets << 64 - int(offsets.max() | 1).bit_length() & 2**64 - 2**lower_bits
-    keys |= pairs[1] >> 64 - _LEADING_TARGET_BITS << place_bits | np.arange(len(keys), dtype=np.uint64)
+    place_bits, lowest = pairs.shape[1].bit_length(), pairs[0].min()
+    lower_bits, shift = place_bits + _LEADING_TARGET_BITS, 64 - int(pairs[0].max() - lowest | 1).bit_length()
+    keys = np.arange(pairs.shape[1], dtype=np.uint64)
+    for part in _parts(len(keys)):
+        keys[part] |= pairs[0, part] - lowest << shift & 2**64 - 2**lower_bits
+        keys[part] |= pairs[1, part] >> 64 - _LEADING_TARGET_BITS << place_bits
     keys.sort()
     order = (keys & 2**place_bits - 1).view(np.int64)
-    contexts, targets = ordered = pairs.take(order, axis=1)
+    contexts, targets = ordered = pick(pairs, order)
 
     # Where the leading bits tie and the order came out wrong, the whole tie is sorted in full.
     same_context = contexts[1:] == contexts[:-1]
     wrong = {lower_bits: contexts[1:] < contexts[:-1], place_bits: same_context & (targets[1:] < targets[:-1])}
     is_tied = np.zeros(len(keys), bool)
     for n_bits, falls in wrong.items():
-        leads = keys[1:].compress(falls) >> n_bits << n_bits
-        leads = leads[_starts_run(leads)]
+        leads = pick(keys[1:], falls) >> n_bits << n_bits
+        leads = leads[starts_run(leads)]
         low, high = np.searchsorted(keys, leads), np.searchsorted(keys, leads | 2**n_bits - 1, "right")
         is_tied[np.arange(np.sum(high - low)) + np.repeat(high - np.cumsum(high - low), high - low)] = True
     tied = np.flatnonzero(is_tied)
     settled = tied[np.argsort(targets[tied])]
     settled = settled[np.argsort(contexts[settled], kind="stable")]
-    order[tied], ordered[:, tied] = order[settled], ordered.take(settled, axis=1)
+    order[tied], ordered[:, tied] = order[settled], pick(ordered, settled)
 
-    is_new = _starts_run(contexts) | _starts_run(targets)
-    places = np.empty_like(order)
-    places[order] = np.cumsum(is_new) - 1
-    return ordered.compress(is_new, axis=1), places
+    is_new = starts_run(contexts) | starts_run(targets)
+    return pick(ordered, is_new), order, is_new
 
 
-def _nibble_steps(totals: np.ndarray, nodes: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """The evidence for the last four bits of each node's number, from the counts of all nodes."""
-    steps, expected = np.empty((len(nodes), 4), np.int8), priors.T.astype(float, order="C") * SMOOTHING
-    for bit in reversed(range(4)):
-        steps[:, bit] = _log_steps((1 + totals[nodes] / expected[0, bit]) / (1 + totals[nodes ^ 1] / expected[1, bit]))
-        totals, nodes = totals[::2] + totals[1::2], nodes >> 1
-    return steps.view(np.uint32)[:, 0]
+def _parts(length: int) -> Iterator[slice]:
+    return (slice(start, start + _AT_ONCE) for start in range(0, length, _AT_ONCE))
 
 
-def _word_shares(
-    contexts: np.ndarray, words: np.ndarray, known_contexts: np.ndarray, known_words: np.ndarray, counts: np.ndarray
-) -> list[np.ndarray]:
-    """Each word's discounted share among the sorted, known words of its context, and what all of those leave."""
-    n_contexts = contexts.max(initial=0) + 1
-    totals = np.bincount(known_contexts, counts, n_contexts) + SMOOTHING
-    shares = np.maximum(counts - DISCOUNT, 0) / totals[known_contexts]
-    bounds = bounds_of(np.bincount(known_contexts, minlength=n_contexts))
-    places = _search_between(known_words, words, bounds[contexts], bounds[contexts + 1])
-    is_known = (places < bounds[contexts + 1]) & (np.append(known_words, np.uint64(0))[places] == words)
-    return [np.append(shares, 0)[places] * is_known, 1 - np.bincount(known_contexts, shares, n_contexts)[contexts]]
+def _word_shares(known_roots: np.ndarray, known_words: np.ndarray, counts: np.ndarray) -> Callable:
+    """A function for each word's discounted share among the sorted, known words of its root, and what those leave."""
+    shares = np.maximum(counts - DISCOUNT, 0) / (np.bincount(known_roots, counts)[known_roots] + SMOOTHING)
+    known_leads = known_roots << 32 | (known_words >> 32).view(np.int64)
+    # The added last entries stand for roots and words that are not known.
+    left = np.append(1 - np.bincount(known_roots, shares), 1)
+    shares, known_words = np.append(shares, 0), np.append(known_words, np.uint64(0))
+
+    def shares_of(roots: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
+        leads = roots << 32 | (words >> 32).view(np.int64)
+        low, high = (np.searchsorted(known_leads, leads, side) for side in ("left", "right"))
+        places = _search_between(known_words, words, low, high)
+        is_known = (places < high) & (known_words[places] == words)
+        return [shares[places] * is_known, left[np.minimum(roots, len(left) - 1)]]
+
+    return shares_of
 
 
 def _search_between(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -294,31 +338,12 @@ def _search_between(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, hig
     return low
 
 
-def _prefix_sums(
-    paths: np.ndarray, lengths: np.ndarray, counts: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
-    """For each depth: the sorted entries with a nibble there, and the counts that agree up to 0 to 4 of its bits."""
-    changes = paths ^ np.roll(paths, 1)
-    places = np.arange(len(paths))
-    for depth in range(lengths.max()):
-        places = places[lengths[places] > depth]
-        own_counts, own_changes, top = counts[places], changes[places], _PATH_BITS - 4 * depth
-        yield depth, places, [_run_sums(own_counts, own_changes >= 1 << top - n_bits) for n_bits in range(5)]
-
-
-def _starts_run(values: np.ndarray) -> np.ndarray:
-    starts = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=starts[1:])
-    return starts
-
-
-def _run_sums(values: np.ndarray, starts_run: np.ndarray) -> np.ndarray:
-    runs = np.cumsum(starts_run)
-    return np.bincount(runs, values)[runs]
-
-
 def _log_steps(odds: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(STEPS_PER_NAT * np.log(odds, dtype=np.float32)), -127, 127).astype(np.int8)
+    """The logarithms of four rows of odds, as one value of four signed bytes per column."""
+    steps = np.log(odds, dtype=np.float32)
+    steps *= STEPS_PER_NAT
+    steps = np.rint(steps, out=steps).clip(-127, 127, out=steps).astype(np.int32).view(np.uint32)
+    return steps[0] & 255 | (steps[1] & 255) << 8 | (steps[2] & 255) << 16 | steps[3] << 24
 
 
 def _mix_online(inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -330,28 +355,45 @@ def _mix_online(inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     n_docs, lengths = len(bounds) - 1, np.diff(bounds)
     weights = np.tile(np.array(START_WEIGHTS, np.float32)[:, None], n_docs)
     inertia = np.full_like(weights, MIXER_INERTIA)
-    corrections = np.zeros(n_docs * N_CONFIDENCES, np.float32)
+    corrections = np.zeros((n_docs, N_CONFIDENCES), np.float32)
     correction_inertia = np.full_like(corrections, CORRECTION_INERTIA)
-    total, done = np.zeros(n_docs), 0
-    while len(docs := np.flatnonzero(lengths > done)):
-        block = max(done, FIRST_BLOCK)
-        sizes = np.minimum(lengths[docs] - done, block)
+    total = np.zeros(n_docs)
+    for docs, done, sizes, are_last in _blocks(lengths):
         starts = bounds_of(sizes)
         places = np.arange(starts[-1]) + np.repeat(bounds[docs] + done - starts[:-1], sizes)
-        odds = inputs.take(places, axis=1).view(np.int8) * np.float32(1 / STEPS_PER_NAT)
+        odds = pick(inputs, places).view(np.int8).astype(np.float32)
+        odds *= 1 / STEPS_PER_NAT
         n_bits, firsts = 4 * sizes, 4 * starts[:-1]
 
-        mixed = (np.repeat(weights[:, docs], n_bits, axis=1) * odds).sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-        side = np.sign(mixed)
-        confidence = np.minimum(2 * side * mixed, N_CONFIDENCES - 1).astype(np.int8)
-        cells = np.repeat(docs * N_CONFIDENCES, n_bits) + confidence
-        against = np.exp(-(mixed + side * corrections[cells]))
+        terms = np.repeat(weights[:, docs], n_bits, axis=1)
+        mixed = np.multiply(terms, odds, out=terms).sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        side = ((mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)).astype(np.float32)
+        n_cells = len(docs) * N_CONFIDENCES
+        cells = np.repeat(np.arange(0, n_cells, N_CONFIDENCES), n_bits)
+        cells += (2 * np.abs(mixed)).clip(0, N_CONFIDENCES - 1).astype(np.int32)
+        against = np.exp(-(mixed + side * pick(corrections[docs].ravel(), cells)))
         total[docs] -= np.add.reduceat(np.log(1 + against), firsts)
+        if are_last:
+            continue
 
         # Both updates are gradient steps on the log loss, scaled by a bound on its curvature so far.
-        inertia[:, docs] += np.add.reduceat(odds * odds, firsts, axis=1) / 4
-        weights[:, docs] += np.add.reduceat(odds / (1 + np.exp(mixed)), firsts, axis=1) / inertia[:, docs]
-        correction_inertia += np.bincount(cells, minlength=len(corrections)) / 4
-        corrections += np.bincount(cells, side * against / (1 + against), len(corrections)) / correction_inertia
-        done += block
+        inertia[:, docs] += np.add.reduceat(np.square(odds, out=terms), firsts, axis=1) / 4
+        odds /= 1 + np.exp(mixed)
+        weights[:, docs] += np.add.reduceat(odds, firsts, axis=1) / inertia[:, docs]
+        correction_inertia[docs] += np.bincount(cells, minlength=n_cells).reshape(len(docs), -1) / 4
+        errors = np.bincount(cells, side * against / (1 + against), n_cells).reshape(len(docs), -1)
+        corrections[docs] += errors / correction_inertia[docs]
     return total
+
+
+def _blocks(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, bool]]:
+    """Some documents at a time: the nibbles they have done, their next blocks' sizes, and whether those end them."""
+    done = 0
+    while len(docs := np.flatnonzero(lengths > done)):
+        block = max(done, FIRST_BLOCK)
+        for are_last in (False, True):
+            own = docs[(lengths[docs] <= done + block) == are_last]
+            sizes = np.minimum(lengths[own] - done, block)
+            for part in bounded_ranges(sizes, _AT_ONCE):
+                yield own[part], done, sizes[part], are_last
+        done += block

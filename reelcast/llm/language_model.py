@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm.context_counts import ContextCounts
-from reelcast.llm.context_mixing import CONTEXTS, Predictors, distinct_pairs, shares_within_symbol
+from reelcast.llm.context_mixing import CONTEXTS, Predictors, shares_within_symbol
 from reelcast.llm.corpus import id_and_text, valid_text
+from reelcast.llm.pair_packets import Answers
 from reelcast.llm.tasks import Batches, map_batches, text_slices
 from reelcast.llm.words import Parts, places_in, split_words
 from reelcast.operators.joins import join_skewed
@@ -109,8 +110,13 @@ class LanguageModel:
         predictors = Predictors.of(np.append(counts + ADDED_COUNT, total - np.sum(counts + ADDED_COUNT)))
         alphabet = Alphabet(frequent["token"].combine_chunks(), counts, predictors)
         shared = docs.sparkSession.sparkContext.broadcast(alphabet)
-        n_pairs = n_tokens * (len(CONTEXTS) - 1)
-        contexts = ContextCounts.count(texts, lambda batch: shared.value.pairs_of(shared.value.encode(batch)), n_pairs)
+        contexts = ContextCounts.count(
+            texts,
+            lambda batch: shared.value.encode(batch),
+            lambda batch: shared.value.pairs_of(batch),
+            lambda pairs, counts: shared.value.predictors.summarize(pairs, counts),
+            n_tokens * (len(CONTEXTS) - 1),
+        )
         return cls(vocabulary, n_tokens, total, shared, contexts)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -157,12 +163,11 @@ class LanguageModel:
         """Per document, stored: a ``row_id``, all that can be known without the vocabulary, and the tokens that need it."""
         shared = self.alphabet
 
-        def mix(batch: pa.RecordBatch, evidence: np.ndarray) -> list:
+        def mix(batch: pa.RecordBatch, evidence: Answers, places: np.ndarray) -> list:
             alphabet = shared.value
             log_counts = np.append(np.log10(alphabet.counts + ADDED_COUNT), 0)
             texts, spelled = Parts.of_lists(batch["symbols"]), batch["rare"].flatten()
             symbols, bounds = texts.values.to_numpy(), texts.bounds
-            _, places = distinct_pairs(alphabet.pairs_of(batch))
             escapes = np.flatnonzero(symbols == len(alphabet.tokens))
             rare = [spelled, *shares_within_symbol(evidence, places, escapes)]
             rare = pa.StructArray.from_arrays(rare, ["token", "own", "rest"])
@@ -180,7 +185,7 @@ class LanguageModel:
             id_and_text(docs),
             lambda batch: shared.value.encode(batch),
             lambda batch: shared.value.pairs_of(batch),
-            lambda pairs, counts, asked: shared.value.predictors.evidence(pairs, counts, asked),
+            lambda summary: shared.value.predictors.answerer(summary),
             mix,
             f"doc_id long, {sums}, rare_tokens array<struct<token string, own double, rest double>>",
         )

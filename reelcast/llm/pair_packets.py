@@ -1,42 +1,77 @@
-"""Sorted pairs of a context and a target, with their counts, as compact binary values.
+"""Sorted pairs of a context and a target, their counts and the answers to them, as compact binary values.
 
 Every pair takes one 32-bit head: the top three bytes of its target, two flags and a small count. Only what the
 head cannot tell follows in further columns: the step to a new context, the tail of a target, a large count.
 """
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import zstandard
 
-from reelcast.llm.words import bounds_of
+from reelcast.llm.words import bounds_of, pick, starts_run
 
 _TAIL_BITS = 40
 _NEW_CONTEXT, _HAS_TAIL, _LARGE_COUNT = 128, 64, 63
 _WIDTHS = (4, 8, 8, 8)
 _SIZES = struct.Struct("<4I")
+_ARRAY_HEAD = struct.Struct("<cI")
+# Hashes and log-odds hardly repeat, so the search for repeats is kept short. The gain is in the bytes' frequencies.
+_FEW_REPEATS = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
+
+
+@dataclass(frozen=True)
+class Answers:
+    """A flag and a few 32-bit values for each pair. A head is twice the number of values, plus the flag."""
+
+    heads: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def unpack(cls, packets: Iterable[bytes]) -> "Answers":
+        """The answers of one or more packets, one after another."""
+        return cls(*map(np.concatenate, zip(*unpack_arrays(packets))))
+
+    @cached_property
+    def bounds(self) -> np.ndarray:
+        """Where each pair's values start, and where the last end."""
+        return bounds_of(self.heads >> 1)
+
+    def pack(self, places: np.ndarray, packet_sizes: Sequence[int]) -> list[bytes]:
+        """The answers at these places, in packets of these many."""
+        heads = pick(self.heads, places)
+        bounds = bounds_of(heads >> 1)
+        shifts = np.repeat(pick(self.bounds, places) - bounds[:-1], heads >> 1)
+        values = pick(self.values, np.arange(bounds[-1]) + shifts)
+        ranges = pairwise(bounds_of(packet_sizes).tolist())
+        return list(pack_arrays((heads[at:end], values[bounds[at] : bounds[end]]) for at, end in ranges))
 
 
 def pack_pairs(pairs: np.ndarray, counts: np.ndarray, starts: Sequence[int] = (0,)) -> list[bytes]:
     """One packet for the pairs from each of ``starts`` up to the next."""
     contexts, targets = pairs
-    starts, tails = np.asarray(starts), targets & 2**_TAIL_BITS - 1
-    steps = contexts - np.roll(contexts, 1)
-    steps[starts] = contexts[starts]
-    heads = (targets >> _TAIL_BITS).astype(np.uint32) << 8 | np.minimum(counts, _LARGE_COUNT).astype(np.uint32)
-    new, long, large = (np.flatnonzero(mask) for mask in (steps != 0, tails != 0, counts >= _LARGE_COUNT))
-    heads[new] |= _NEW_CONTEXT
-    heads[long] |= _HAS_TAIL
-
-    # Bytes of the same significance compress better side by side.
-    columns = (heads, steps[new], tails[long], counts[large].astype(np.uint64))
-    planes = [column.view(np.uint8).reshape(-1, width).T.copy() for column, width in zip(columns, _WIDTHS)]
+    starts, is_new = np.asarray(starts), starts_run(contexts)
+    is_new[starts] = True
+    has_tail = targets << 64 - _TAIL_BITS != 0
+    heads = (targets >> _TAIL_BITS).astype(np.uint32) << 8
+    flags = is_new.view(np.uint8) * _NEW_CONTEXT | has_tail.view(np.uint8) * _HAS_TAIL
+    heads |= flags | counts.clip(0, _LARGE_COUNT).astype(np.uint8)
+    new, long, large = (np.flatnonzero(mask) for mask in (is_new, has_tail, counts >= _LARGE_COUNT))
     bounds = np.append(starts, len(heads))
     cuts = np.column_stack([bounds, *(np.searchsorted(places, bounds) for places in (new, long, large))])
-    compress = zstandard.ZstdCompressor(1).compress
+    steps = np.diff(pick(contexts, new), prepend=np.uint64(0))
+    steps[cuts[:-1, 1]] = contexts[starts]
+
+    # Bytes of the same significance compress better side by side.
+    columns = (heads, steps, targets[long] & 2**_TAIL_BITS - 1, counts[large].astype(np.uint64))
+    planes = [column.view(np.uint8).reshape(-1, width).T for column, width in zip(columns, _WIDTHS)]
+    compress = _compressor().compress
     return [
-        _SIZES.pack(*sizes) + compress(b"".join([own[:, at:end].tobytes() for own, at, end in zip(planes, *ends)]))
+        _SIZES.pack(*sizes) + compress(b"".join([own[:, at:end].copy() for own, at, end in zip(planes, *ends)]))
         for sizes, *ends in zip(np.diff(cuts, axis=0).tolist(), cuts.tolist(), cuts[1:].tolist())
     ]
 
@@ -68,3 +103,27 @@ def unpack_pairs(packets: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     counts = (heads & _LARGE_COUNT).astype(np.int64)
     counts[counts == _LARGE_COUNT] = large
     return pairs, counts
+
+
+def pack_arrays(groups: Iterable[Sequence[np.ndarray]]) -> Iterator[bytes]:
+    """One packet for each group of flat arrays of numbers."""
+    compress = _compressor().compress
+    for arrays in groups:
+        parts = ((array.dtype.char.encode(), compress(array.data)) for array in arrays)
+        yield b"".join(_ARRAY_HEAD.pack(kind, len(content)) + content for kind, content in parts)
+
+
+def unpack_arrays(packets: Iterable[bytes]) -> Iterator[list[np.ndarray]]:
+    """The arrays of each packet."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for packet in map(memoryview, packets):
+        arrays = []
+        while packet:
+            (kind, size), packet = _ARRAY_HEAD.unpack_from(packet), packet[_ARRAY_HEAD.size :]
+            arrays.append(np.frombuffer(decompress(packet[:size]), kind))
+            packet = packet[size:]
+        yield arrays
+
+
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_FEW_REPEATS))

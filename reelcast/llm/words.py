@@ -46,6 +46,18 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int = -1) -> np.ndarray:
+    """The values at these places, or where a mask is set. Places wrap around, which is faster than checking them."""
+    return values.take(np.flatnonzero(places) if places.dtype == bool else places, axis, mode="wrap")
+
+
+def starts_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first or differs from the one before."""
+    starts = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=starts[1:])
+    return starts
+
+
 def count_between(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The number of true values between each two neighbouring bounds."""
     return np.diff(np.searchsorted(np.flatnonzero(mask), bounds))

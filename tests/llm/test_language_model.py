@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
@@ -15,7 +16,8 @@ import pyarrow as pa
 import pytest
 
 from reelcast.llm import jobs, jobs_sql
-from reelcast.llm.context_mixing import Code, Predictors, distinct_pairs, shares_within_symbol
+from reelcast.llm.context_mixing import Code, Predictors, counted_pairs, distinct_pairs, shares_within_symbol
+from reelcast.llm.count_trees import PATH_BITS, CountTrees, grow_trees
 from reelcast.llm.language_model import LanguageModel
 from reelcast.llm.pair_packets import pack_pairs, unpack_pairs
 from reelcast.sources.scratch import SHUFFLE_CLEANUP_SETTING
@@ -192,3 +194,52 @@ def test_pairs_that_tie_in_their_leading_bits_are_sorted_and_packed_exactly():
     counts = generator.choice([0, 1, 62, 63, 64, 2**40], pairs.shape[1])
     read_pairs, read_counts = unpack_pairs(pack_pairs(pairs, counts, [0, 1, 7, 200]))
     assert np.array_equal(read_pairs, pairs) and np.array_equal(read_counts, counts)
+
+
+def test_learning_reads_the_texts_once_for_the_tokens_and_once_for_the_contexts(spark):
+    docs = documents(spark, [(at, " ".join(map(str, chain(at, 100)))) for at in range(30)])
+    n_read = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    LanguageModel.fit(docs.mapInArrow(noted, docs.schema))
+    assert n_read.value == 2 * 30
+
+
+def test_a_look_up_does_not_go_through_all_the_words_of_its_context():
+    predictors, symbols = Predictors.of(np.ones(100_000)), np.arange(200_000) // 2 * (np.arange(200_000) % 2)
+    counted = counted_pairs(predictors.pairs(symbols, np.array([0, len(symbols)])))
+    answer = predictors.answerer(predictors.summarize(*counted))
+    asked, _ = distinct_pairs(predictors.pairs(np.array([0, 7]), np.array([0, 2])))
+    expected = answer(asked).values
+    tracemalloc.start()
+    try:
+        values, (_, peak) = answer(asked).values, tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(values) and np.array_equal(values, expected) and peak < 100_000
+
+
+@pytest.mark.parametrize("largest", [1, 255, 2**40])
+def test_count_trees_equal_counting_every_prefix(largest):
+    generator, code = np.random.default_rng(0), Predictors.of(1.1 ** -np.arange(300))
+    sizes = [1] * 20 + [2, 3, 10, 200]
+    ranks = np.concatenate([np.sort(generator.choice(300, size, replace=False)) for size in sizes])
+    contexts = np.repeat(np.arange(len(sizes), dtype=np.uint64) * 2 + 1, sizes)
+    counts = generator.choice([1, min(254, largest), largest], len(ranks))
+    trees = CountTrees.of(grow_trees(contexts, code.paths[ranks], code.lengths[ranks], counts))
+    assert (trees.roots(np.arange(len(sizes) + 1, dtype=np.uint64) * 2) == -1).all()
+
+    for context in np.unique(contexts):
+        own_ranks, own_counts = ranks[contexts == context], counts[contexts == context]
+        differences, due = code.paths[:, None] ^ code.paths[own_ranks], np.arange(300)
+        steps = trees.walk(trees.roots(np.full(300, context)), code.paths, code.lengths)
+        for depth, (lone, going, _, runs, found) in enumerate(steps):
+            expected = np.array([(differences >> PATH_BITS - 4 * depth - bits == 0) @ own_counts for bits in range(5)])
+            assert sorted([*lone, *going]) == list(due) and np.array_equal(found[:, runs], expected[:, going])
+            assert (expected[:, lone] == 1).all() and np.isin(lone, own_ranks).all()
+            due = going[(expected[4, going] > 0) & (code.lengths[going] > depth + 1)]
+        assert not len(due)
