@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, closing
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from reelcast.llm import task_files
 from reelcast.llm.context_mixing import counted_pairs, distinct_pairs
 from reelcast.llm.pair_packets import Answers, pack_arrays, pack_pairs, pair_count, unpack_arrays, unpack_pairs
-from reelcast.llm.tasks import Batches, map_batches, task_count, text_slices
-from reelcast.llm.words import bounds_of, pick
+from reelcast.llm.tasks import Batches, freeze_loaded_modules, map_batches, session_setting, task_count, text_slices
+from reelcast.llm.words import Parts, bounds_of, pick
 from reelcast.sources import files
 from reelcast.sources.scratch import scratch_folder, scratch_scope, shared_folder, short_lived_shuffles
 from reelcast.sources.tables import materialize, read_parquet, write_parquet
@@ -41,10 +41,14 @@ GROUPS_PER_TASK = 16
 COUNTING_WAVES = (0.6, 1.0)
 ASKING_WAVES = 10
 MIN_WAVE_BYTES = 4 * 2**20
+# Spark would hand over 64 MB of packets at once, and on both sides take fresh memory for them.
+BATCH_BYTES = 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKETS = "shard long, block long, packet binary"
 # Stands for the shard of a block's text and for the block of a shard's counts, so that these sort first.
 _FIRST = -1
+_NUMBERS = pa.list_(pa.int32())
 
 PairsOf = Callable[[pa.RecordBatch], np.ndarray]
 
@@ -82,7 +86,9 @@ class ContextCounts:
                 pairs, counts = unpack_pairs([])
                 for _, packets in _bundles(rows):
                     more_pairs, more_counts = unpack_pairs(packets)
-                    pairs, counts = counted_pairs(np.hstack([pairs, more_pairs]), np.append(counts, more_counts))
+                    if len(counts):
+                        more_pairs, more_counts = np.hstack([pairs, more_pairs]), np.append(counts, more_counts)
+                    pairs, counts = counted_pairs(more_pairs, more_counts)
                 path = f"{uri}/shards/{task_files.attempt_file_name(shard, '.counts')}"
                 with task_files.create(path) as file:
                     file.write(*pack_arrays([summarize(pairs, counts)]))
@@ -159,7 +165,7 @@ def _waves_of_blocks(docs: DataFrame, encode: Callable, n_piles: int) -> Iterato
     def cut(batches: Batches) -> Iterator[list]:
         for number, batch in enumerate(text_slices(batches)):
             pile = (TaskContext.get().partitionId() + number) % len(uris)
-            path = f"{uris[pile]}/{task_files.attempt_file_name(number, '.parquet')}"
+            path = f"{uris[pile]}/{task_files.attempt_file_name(number, '.block')}"
             with task_files.create(path) as file:
                 size = file.write(_packed_block(encode(batch)))
             yield [[pile], [path.encode()], [size]]
@@ -184,7 +190,7 @@ def _waves_of_blocks(docs: DataFrame, encode: Callable, n_piles: int) -> Iterato
 def _stored_in_turn(spark: SparkSession, waves: Iterable[DataFrame], folder: str) -> DataFrame:
     """The rows of all waves, of which only one at a time has shuffle files."""
     paths = []
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), session_setting(spark, _BATCH_SETTING, str(BATCH_BYTES)):
         for number, rows in enumerate(waves):
             paths.append(f"{folder}/wave-{number}")
             schema = write_parquet(rows, paths[-1], compression="zstd").schema
@@ -226,20 +232,31 @@ def _bundles(rows: Iterable[dict]) -> Iterator[tuple[list[int], list[bytes]]]:
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
+    """The rows of one of the many short tasks that the waves have."""
+    freeze_loaded_modules()
     return (row for batch in batches for at in range(0, len(batch), 16) for row in batch[at : at + 16].to_pylist())
 
 
-def _packed_block(block: pa.RecordBatch) -> pa.Buffer:
-    """A Parquet file in which lists of numbers are stored byte by byte, as they compress best."""
-    numbers = [f"{field.name}.list.element" for field in block.schema if field.type == pa.list_(pa.int32())]
+def _packed_block(block: pa.RecordBatch) -> bytes:
+    """Lists of numbers are stored as their sizes and :func:`_halves`, the other columns as Parquet."""
+    arrays = []
+    for at, column in enumerate(block.columns):
+        if column.type == _NUMBERS and not column.null_count + column.values.null_count:
+            lists = Parts.of_lists(column)
+            arrays += [np.array([at]), lists.counts, *_halves(lists.values.to_numpy().view(np.uint32))]
+            block = block.set_column(at, block.schema.names[at], pa.nulls(len(block)))
     sink = pa.BufferOutputStream()
-    pq.write_table(pa.table(block), sink, compression="zstd", use_dictionary=False, use_byte_stream_split=numbers)
-    return sink.getvalue()
+    pq.write_table(pa.table(block), sink, compression=None, use_dictionary=False, write_statistics=False)
+    return next(pack_arrays([[np.frombuffer(sink.getvalue(), np.uint8), *arrays]]))
 
 
 def _block_of(row: dict) -> pa.RecordBatch:
-    with task_files.open_file(row["packet"].decode()) as file:
-        return pq.ParquetFile(file).read(use_threads=False).combine_chunks().to_batches()[0]
+    others, *arrays = _arrays_of(row)
+    block = pq.ParquetFile(pa.py_buffer(others)).read(use_threads=False).combine_chunks().to_batches()[0]
+    for (at,), sizes, *halves in batched(arrays, 4):
+        lists = pa.ListArray.from_arrays(bounds_of(sizes), _from_halves(*halves, np.int32))
+        block = block.set_column(at, block.schema.names[at], lists)
+    return block
 
 
 def _arrays_of(row: dict) -> list[np.ndarray]:
@@ -248,14 +265,24 @@ def _arrays_of(row: dict) -> list[np.ndarray]:
 
 
 def _stored_places(places: np.ndarray, block: dict) -> str:
-    """The path of a new file beside the block's, freed with it. Only the upper halves of the places compress."""
+    """The path of a new file beside the block's, freed with it."""
     path = f"{posixpath.dirname(block['packet'].decode())}/{task_files.attempt_file_name(block['block'], '.places')}"
-    upper = (places >> 16).astype(np.min_scalar_type(len(places) >> 16))
     with task_files.create(path) as file:
-        file.write(*pack_arrays([[upper, places.astype(np.uint16)]]))
+        file.write(*pack_arrays([_halves(places)]))
     return path
 
 
 def _places_of(row: dict) -> np.ndarray:
-    upper, lower = _arrays_of(row)
-    return upper.astype(np.intp) << 16 | lower
+    return _from_halves(*_arrays_of(row), np.intp)
+
+
+def _halves(numbers: np.ndarray) -> list[np.ndarray]:
+    """The upper bits, which compress, and the lower 16, which hardly do."""
+    upper = numbers >> 16
+    return [upper.astype(np.min_scalar_type(upper.max(initial=0))), numbers.astype(np.uint16)]
+
+
+def _from_halves(upper: np.ndarray, lower: np.ndarray, kind: type) -> np.ndarray:
+    numbers = np.left_shift(upper, 16, dtype=kind)
+    numbers |= lower
+    return numbers

@@ -16,14 +16,12 @@ import heapq
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
 
 import numpy as np
 
 from reelcast.llm.count_trees import PATH_BITS, CountTrees, grow_trees
 from reelcast.llm.pair_packets import Answers
-from reelcast.llm.tasks import bounded_ranges
-from reelcast.llm.words import bounds_of, pick, starts_run
+from reelcast.llm.words import AT_ONCE, bounds_of, cache_parts, pick, run_numbers, starts_run
 
 # Each predictor's context, as distances to earlier symbols, and its weight at the start of a document.
 CONTEXTS = ((), (1,), (2,), (1, 2))
@@ -39,8 +37,7 @@ CORRECTION_INERTIA = 100.0
 N_CONFIDENCES = 8
 MAX_LOG_ODDS = 12.0
 
-# These two only steer speed: the items whose working arrays fit a cache, and the bits that tell most targets apart.
-_AT_ONCE = 2**14
+# This only steers speed: the bits that tell most targets apart.
 _LEADING_TARGET_BITS = 18
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -74,34 +71,32 @@ class Code:
 class _Priors:
     """What holds without any context. A branch of the code is 16 times the number of a prefix plus the next nibble.
 
-    ``expected`` has, by branch, the smoothing counts of the own and the other value of each bit, and ``below`` the
-    first branch that follows, or zero where a code ends. By rank and depth, ``odds`` has the log-odds of the bits,
-    and then the evidence of a context that came with the code so far only once, and then with this symbol.
+    ``expected`` has, by branch, the smoothing counts of the own and the other value of each bit. By depth and rank,
+    ``branches`` has the branch that the code takes, and ``odds`` the log-odds of the bits, and then the evidence of
+    a context that came with the code so far only once, and then with this symbol.
     """
 
     expected: np.ndarray
-    below: np.ndarray
+    branches: np.ndarray
     odds: np.ndarray
 
     @classmethod
     def of(cls, paths: np.ndarray, lengths: np.ndarray, weights: np.ndarray) -> "_Priors":
-        odds = np.zeros((len(paths), lengths.max(), 2), np.uint32)
-        places, expected, below, n_branches = np.arange(len(paths)), [], [], 0
+        odds = np.zeros((lengths.max(), len(paths), 2), np.uint32)
+        places, expected, taken = np.arange(len(paths)), [], np.zeros(odds.shape[:2], np.int32)
         for depth in range(lengths.max()):
             places = places[lengths[places] > depth]
             prefixes = paths[places] >> PATH_BITS - 4 - 4 * depth
             branches = np.cumsum(starts_run(prefixes >> 4)) - 1 << 4 | prefixes & 15
+            taken[depth, places] = sum(map(len, expected)) + branches
             every = np.arange((branches[-1] | 15) + 1)
             sums = np.array([np.bincount(branches >> n, weights[places], len(every))[every >> n] for n in range(5)])
             # A code that no symbol has is all but impossible.
             shares = np.maximum(np.array([sums[:-1], np.diff(sums, axis=0)])[:, ::-1] / sums[-1], 1e-12)
             expected.append(shares.reshape(8, -1).T.astype(np.float32, order="C") * SMOOTHING)
-            odds[places, depth, 0] = _log_steps(shares[0] / shares[1])[branches]
-            odds[places, depth, 1] = _log_steps(1 + 1 / expected[-1].T[:4].astype(float))[branches]
-            goes_on = np.bincount(branches, lengths[places] > depth + 1, len(every)) > 0
-            n_branches += len(every)
-            below.append((n_branches + 16 * (np.cumsum(goes_on) - 1)) * goes_on)
-        return cls(np.concatenate(expected), np.concatenate(below, dtype=np.int32), odds)
+            odds[depth, places, 0] = _log_steps(shares[0] / shares[1])[branches]
+            odds[depth, places, 1] = _log_steps(1 + 1 / expected[-1].T[:4].astype(float))[branches]
+        return cls(np.concatenate(expected), taken, odds)
 
 
 @dataclass(frozen=True)
@@ -138,21 +133,22 @@ class Predictors:
         """
         words = symbols.astype(np.uint64) + 2 if words is None else words
         pairs = np.empty((2, len(CONTEXTS) - 1, len(symbols)), np.uint64)
-        targets = pick(self.ranks, symbols).view(np.uint64) << self._rank_shift
-        # The rank tells all words apart but those of the last symbol, and hashes do not compress.
-        sharing = np.flatnonzero(symbols == len(self.ranks) - 1)
-        targets[sharing] |= words[sharing] >> 64 - self._rank_shift
-        pairs[1] = targets
         earlier, firsts = [words], bounds[bounds < len(symbols)]
         for _ in range(max(map(max, CONTEXTS[1:]))):
             earlier.append(np.roll(earlier[-1], 1))
             earlier[-1][firsts] = 1
-        for predictor, (context, distances) in enumerate(zip(pairs[0], CONTEXTS[1:]), 1):
-            context[:] = predictor * int(_ODD) % 2**64
-            for distance in distances:
-                context += earlier[distance]
+        for part in cache_parts(len(symbols)):
+            pairs[1, :, part] = pick(self.ranks, symbols[part]).view(np.uint64) << self._rank_shift
+            for predictor, (context, distances) in enumerate(zip(pairs[0, :, part], CONTEXTS[1:]), 1):
+                np.add(earlier[distances[0]][part], predictor * int(_ODD) % 2**64, out=context)
                 context *= _ODD
-                context ^= context >> 29
+                for distance in distances[1:]:
+                    context ^= context >> 29
+                    context += earlier[distance][part]
+                    context *= _ODD
+        # The rank tells all words apart but those of the last symbol, and hashes do not compress.
+        sharing = np.flatnonzero(symbols == len(self.ranks) - 1)
+        pairs[1][:, sharing] = int(self.ranks[-1]) << self._rank_shift | words[sharing] >> 64 - self._rank_shift
         return pairs.reshape(2, -1)
 
     def summarize(self, pairs: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -185,7 +181,8 @@ class Predictors:
     def _evidence(self, trees: CountTrees, word_shares: Callable, asked: np.ndarray) -> Answers:
         ranks, roots = (asked[1] >> self._rank_shift).view(np.int64), trees.roots(asked[0])
         heads, known, found = np.zeros(len(ranks), np.uint8), np.flatnonzero(roots >= 0), []
-        for part in _parts(len(known)):
+        # Codes share their first steps and most end early, so a walk works on a fraction of those that it starts with.
+        for part in cache_parts(len(known), 3 * AT_ONCE):
             places = known[part]
             for depth, (lone, going, steps) in enumerate(self._bit_evidence(trees, roots[places], ranks[places])):
                 heads[places[lone]], heads[listed := pick(places, going)] = 2 * depth + 1, 2 * depth + 2
@@ -202,15 +199,10 @@ class Predictors:
 
     def _bit_evidence(self, trees: CountTrees, roots: np.ndarray, ranks: np.ndarray) -> Iterator[tuple]:
         """By depth: the places of the ranks that a lone node holds, those of the ranks that go on, and their values."""
-        paths, lengths, below = pick(self.paths, ranks), pick(self.lengths, ranks), np.zeros(len(ranks), np.int32)
+        paths, lengths = pick(self.paths, ranks), pick(self.lengths, ranks)
         for depth, (lone, going, firsts, runs, counts) in enumerate(trees.walk(roots, paths, lengths)):
-            places = pick(going, firsts)
-            branches = pick(below, places) + (pick(paths, places) >> PATH_BITS - 4 - 4 * depth & 15)
-            below[going] = pick(pick(self._priors.below, branches), runs)
-            expected, odds = pick(self._priors.expected, branches, axis=0).T, np.empty((4, len(places)), np.float32)
-            for bit, (both, own) in enumerate(pairwise(counts.astype(float))):
-                odds[bit] = (1 + own / expected[bit]) / (1 + (both - own) / expected[4 + bit])
-            yield lone, going, pick(_log_steps(odds), runs)
+            branches = pick(self._priors.branches[depth], pick(ranks, pick(going, firsts)))
+            yield lone, going, pick(_count_steps(counts, pick(self._priors.expected, branches, axis=0).T), runs)
 
     def log_probabilities(
         self, evidence: Answers, pair_places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray
@@ -221,28 +213,38 @@ class Predictors:
         """
         ranks, by_predictor = pick(self.ranks, symbols), pair_places.reshape(-1, len(symbols))
         total, lengths = np.zeros(len(bounds) - 1), pick(self.lengths, ranks)
+        entries = evidence.bounds[:-1].astype(np.min_scalar_type(len(evidence.values) << 8 | 2**16 - 1)) << 8
+        entries |= evidence.heads
         gates = [[] for _ in range(lengths.max())]
-        for part in _parts(len(symbols)):
-            inputs = self._inputs(evidence, by_predictor[:, part], ranks[part])
-            for depth, gate in enumerate(gates):
-                gate.append(pick(inputs[depth], lengths[part] > depth))
-        for depth, gate in enumerate(gates):
-            total += _mix_online(np.hstack(gate), np.searchsorted(np.flatnonzero(lengths > depth), bounds))
+        for part in cache_parts(len(symbols)):
+            inputs = self._inputs(evidence.values, pick(entries, by_predictor[:, part]), ranks[part], lengths[part])
+            for gate, own in zip(gates, inputs):
+                gate.append(own)
+        for depth, gate in enumerate(gates, 1):
+            total += _mix_online(gate, bounds)
+            deeper = np.flatnonzero(lengths > depth)
+            lengths, bounds = pick(lengths, deeper), np.searchsorted(deeper, bounds)
         return total
 
-    def _inputs(self, evidence: Answers, by_predictor: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """The log-odds by depth, predictor and symbol."""
-        inputs = np.empty((self._priors.odds.shape[1], len(CONTEXTS), len(ranks)), np.uint32)
-        inputs[:, 0], lone_odds = pick(self._priors.odds, ranks, axis=0).T.copy()
-        n_shares = 2 * (ranks == self.ranks[-1]).view(np.uint8)
-        for predictor, pairs in enumerate(by_predictor, 1):
-            heads, starts = pick(evidence.heads, pairs), pick(evidence.bounds, pairs)
-            np.multiply(lone_odds, (heads & 1).astype(np.uint32), out=inputs[:, predictor])
-            sizes = (heads >> 1) - n_shares
-            for depth in range(sizes.max()):
-                listed = np.flatnonzero(sizes > depth)
-                inputs[depth, predictor][listed] = pick(evidence.values[depth:], pick(starts, listed))
-        return inputs
+    def _inputs(
+        self, values: np.ndarray, entries: np.ndarray, ranks: np.ndarray, lengths: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """For each depth, the log-odds by predictor and by symbol whose code is so long.
+
+        An entry tells where a pair's values start, and has the pair's head in its lowest byte.
+        """
+        # The two shares of the last symbol are no log-odds.
+        entries -= 4 * (ranks == self.ranks[-1]).astype(entries.dtype)
+        for depth, odds in enumerate(self._priors.odds[: lengths.max()]):
+            inputs, heads = np.empty((len(CONTEXTS), len(ranks)), np.uint32), entries.astype(np.uint32, copy=False)
+            inputs[0] = both = pick(odds.view("<u8").ravel(), ranks)
+            np.multiply(heads & 1, (both >> 32).astype(np.uint32), out=inputs[1:])
+            if depth < len(values):
+                is_listed = heads & 255 > 2 * depth + 1
+                inputs[1:] ^= (inputs[1:] ^ pick(values[depth:], (entries >> 8).astype(np.intp))) * is_listed
+            yield inputs
+            deeper = np.flatnonzero(lengths > depth + 1)
+            entries, ranks, lengths = (pick(column, deeper) for column in (entries, ranks, lengths))
 
 
 def shares_within_symbol(evidence: Answers, pair_places: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
@@ -262,7 +264,7 @@ def distinct_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, sorted by context and then target, and the place of every pair among them."""
     distinct, order, is_new = _sorted_pairs(pairs)
     places = np.empty(len(order), np.int32 if len(order) < 2**31 else np.intp)
-    places[order] = np.cumsum(is_new, dtype=places.dtype) - 1
+    places[order] = run_numbers(is_new, places.dtype)
     return distinct, places
 
 
@@ -281,33 +283,46 @@ def _sorted_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     place_bits, lowest = pairs.shape[1].bit_length(), pairs[0].min()
     lower_bits, shift = place_bits + _LEADING_TARGET_BITS, 64 - int(pairs[0].max() - lowest | 1).bit_length()
     keys = np.arange(pairs.shape[1], dtype=np.uint64)
-    for part in _parts(len(keys)):
+    for part in cache_parts(len(keys)):
         keys[part] |= pairs[0, part] - lowest << shift & 2**64 - 2**lower_bits
         keys[part] |= pairs[1, part] >> 64 - _LEADING_TARGET_BITS << place_bits
     keys.sort()
-    order = (keys & 2**place_bits - 1).view(np.int64)
-    contexts, targets = ordered = pick(pairs, order)
+    contexts, targets = ordered = np.empty(pairs.shape, np.uint64)
+    for source, row in zip(map(np.ascontiguousarray, pairs), ordered):
+        for part in cache_parts(len(keys)):
+            source.take((keys[part] & 2**place_bits - 1).view(np.int64), out=row[part], mode="wrap")
 
     # Where the leading bits tie and the order came out wrong, the whole tie is sorted in full.
     same_context = contexts[1:] == contexts[:-1]
-    wrong = {lower_bits: contexts[1:] < contexts[:-1], place_bits: same_context & (targets[1:] < targets[:-1])}
+    falls = np.flatnonzero((contexts[1:] < contexts[:-1]) | same_context & (targets[1:] < targets[:-1]))
     is_tied = np.zeros(len(keys), bool)
-    for n_bits, falls in wrong.items():
-        leads = pick(keys[1:], falls) >> n_bits << n_bits
+    for n_bits, is_own in ((lower_bits, ~same_context[falls]), (place_bits, same_context[falls])):
+        leads = keys[falls[is_own]] >> n_bits << n_bits
         leads = leads[starts_run(leads)]
         low, high = np.searchsorted(keys, leads), np.searchsorted(keys, leads | 2**n_bits - 1, "right")
         is_tied[np.arange(np.sum(high - low)) + np.repeat(high - np.cumsum(high - low), high - low)] = True
     tied = np.flatnonzero(is_tied)
-    settled = tied[np.argsort(targets[tied])]
-    settled = settled[np.argsort(contexts[settled], kind="stable")]
-    order[tied], ordered[:, tied] = order[settled], pick(ordered, settled)
+    settled = tied[_full_order(contexts[tied], targets[tied])]
+    order = np.bitwise_and(keys, 2**place_bits - 1, out=keys).view(np.int64)
+    for column in (order, contexts, targets):
+        column[tied] = pick(column, settled)
 
-    is_new = starts_run(contexts) | starts_run(targets)
-    return pick(ordered, is_new), order, is_new
+    # Repeats are dropped in place, as fresh memory of this size costs more than the work.
+    is_new, n_distinct = starts_run(contexts) | starts_run(targets), 0
+    for part in cache_parts(len(order)):
+        new = np.flatnonzero(is_new[part])
+        for row in ordered:
+            row[n_distinct : n_distinct + len(new)] = pick(row[part], new)
+        n_distinct += len(new)
+    return ordered[:, :n_distinct], order, is_new
 
 
-def _parts(length: int) -> Iterator[slice]:
-    return (slice(start, start + _AT_ONCE) for start in range(0, length, _AT_ONCE))
+def _full_order(contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The order by context and then target, for contexts that are nearly in order."""
+    by_context, by_target = np.argsort(contexts, kind="stable"), np.argsort(targets)
+    ranks, n_bits = np.empty(len(contexts), np.intp), len(contexts).bit_length()
+    ranks[by_context] = run_numbers(starts_run(pick(contexts, by_context)))
+    return pick(by_target, np.sort(pick(ranks, by_target) << n_bits | np.arange(len(ranks))) & 2**n_bits - 1)
 
 
 def _word_shares(known_roots: np.ndarray, known_words: np.ndarray, counts: np.ndarray) -> Callable:
@@ -338,62 +353,110 @@ def _search_between(values: np.ndarray, wanted: np.ndarray, low: np.ndarray, hig
     return low
 
 
+def _count_steps(counts: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The :func:`_log_steps` of four bits, from the counts that agree with none to all of them."""
+
+    def odds(counts: np.ndarray, expected: np.ndarray, kind: type) -> np.ndarray:
+        ratios = np.empty(expected.shape, kind)
+        ratios[:4], ratios[4:] = counts[1:], counts[:-1] - counts[1:]
+        ratios /= np.ascontiguousarray(expected)
+        ratios += 1
+        return ratios[:4] / ratios[4:]
+
+    # Single precision is off by less than a ten-thousandth of a step, so it decides all but the near ties.
+    steps = np.log(odds(counts, expected, np.float32))
+    steps *= STEPS_PER_NAT
+    rounded = np.rint(steps)
+    steps -= rounded
+    values, close = _signed_bytes(rounded), np.flatnonzero(np.abs(steps, out=steps).max(axis=0) > 0.499)
+    values[close] = _log_steps(odds(counts[:, close], expected[:, close], np.float64))
+    return values
+
+
 def _log_steps(odds: np.ndarray) -> np.ndarray:
     """The logarithms of four rows of odds, as one value of four signed bytes per column."""
-    steps = np.log(odds, dtype=np.float32)
-    steps *= STEPS_PER_NAT
-    steps = np.rint(steps, out=steps).clip(-127, 127, out=steps).astype(np.int32).view(np.uint32)
-    return steps[0] & 255 | (steps[1] & 255) << 8 | (steps[2] & 255) << 16 | steps[3] << 24
+    return _signed_bytes(np.rint(np.log(odds, dtype=np.float32) * STEPS_PER_NAT))
+
 
+def _signed_bytes(steps: np.ndarray) -> np.ndarray:
+    steps = steps.clip(-127, 127, out=steps).astype(np.int8).view(np.uint8).astype(np.uint32)
+    return steps[0] | steps[1] << 8 | steps[2] << 16 | steps[3] << 24
 
-def _mix_online(inputs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+
+def _mix_online(gate: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
     """Mix and correct the bits of one gate, the documents advancing side by side, and sum their logarithms.
 
     All log-odds are those in favour of the bit that came. Every step is symmetric in the bit's value, so the
     probabilities of the two values add up to one.
     """
     n_docs, lengths = len(bounds) - 1, np.diff(bounds)
+    inputs = np.hstack([*gate, np.zeros((len(CONTEXTS), AT_ONCE), np.uint32)])
     weights = np.tile(np.array(START_WEIGHTS, np.float32)[:, None], n_docs)
     inertia = np.full_like(weights, MIXER_INERTIA)
     corrections = np.zeros((n_docs, N_CONFIDENCES), np.float32)
     correction_inertia = np.full_like(corrections, CORRECTION_INERTIA)
     total = np.zeros(n_docs)
     for docs, done, sizes, are_last in _blocks(lengths):
-        starts = bounds_of(sizes)
-        places = np.arange(starts[-1]) + np.repeat(bounds[docs] + done - starts[:-1], sizes)
-        odds = pick(inputs, places).view(np.int8).astype(np.float32)
-        odds *= 1 / STEPS_PER_NAT
-        n_bits, firsts = 4 * sizes, 4 * starts[:-1]
-
-        terms = np.repeat(weights[:, docs], n_bits, axis=1)
-        mixed = np.multiply(terms, odds, out=terms).sum(axis=0).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        # By predictor, document and bit. Blocks shorter than the others are filled up with bits that do not count.
+        steps = _windows(inputs, bounds[docs] + done, sizes[-1]).view(np.int8).astype(np.float32)
+        mixed = np.einsum("pd,pdb->db", weights[:, docs] / STEPS_PER_NAT, steps)
+        mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS, out=mixed)
         side = ((mixed > 0).view(np.int8) - (mixed < 0).view(np.int8)).astype(np.float32)
         n_cells = len(docs) * N_CONFIDENCES
-        cells = np.repeat(np.arange(0, n_cells, N_CONFIDENCES), n_bits)
-        cells += (2 * np.abs(mixed)).clip(0, N_CONFIDENCES - 1).astype(np.int32)
-        against = np.exp(-(mixed + side * pick(corrections[docs].ravel(), cells)))
-        total[docs] -= np.add.reduceat(np.log(1 + against), firsts)
+        cells = (2 * np.abs(mixed)).clip(0, N_CONFIDENCES - 1).astype(np.int32)
+        cells += np.arange(0, n_cells, N_CONFIDENCES, np.int32)[:, None]
+        cells = cells.astype(np.intp)
+        against = pick(corrections[docs].ravel(), cells)
+        against *= side
+        against += mixed
+        np.exp(np.negative(against, out=against), out=against)
+        inverse_chances = 1 + against
+        ranges = np.arange(0, mixed.size, mixed.shape[1]).repeat(2)
+        ranges[1::2] += 4 * sizes
+        total[docs] -= np.add.reduceat(np.log(inverse_chances).ravel(), ranges[:-1])[::2]
         if are_last:
             continue
 
         # Both updates are gradient steps on the log loss, scaled by a bound on its curvature so far.
-        inertia[:, docs] += np.add.reduceat(np.square(odds, out=terms), firsts, axis=1) / 4
-        odds /= 1 + np.exp(mixed)
-        weights[:, docs] += np.add.reduceat(odds, firsts, axis=1) / inertia[:, docs]
-        correction_inertia[docs] += np.bincount(cells, minlength=n_cells).reshape(len(docs), -1) / 4
-        errors = np.bincount(cells, side * against / (1 + against), n_cells).reshape(len(docs), -1)
+        inertia[:, docs] += _sums_of_squares(steps) / STEPS_PER_NAT**2 / 4
+        steps /= np.add(np.exp(mixed, out=mixed), 1, out=mixed)
+        weights[:, docs] += _row_sums(steps) / STEPS_PER_NAT / inertia[:, docs]
+        correction_inertia[docs] += np.bincount(cells.ravel(), minlength=n_cells).reshape(len(docs), -1) / 4
+        against *= side
+        against /= inverse_chances
+        errors = np.bincount(cells.ravel(), against.ravel(), n_cells).reshape(len(docs), -1)
         corrections[docs] += errors / correction_inertia[docs]
     return total
 
 
+def _windows(rows: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """By row and start, so many values from there on. They are copied as one item."""
+    every = np.ndarray(rows.size - width + 1, f"V{width * rows.itemsize}", rows, strides=rows.itemsize)
+    return every[np.arange(0, rows.size, rows.shape[1])[:, None] + starts][..., None].view(rows.dtype)
+
+
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, [0], axis=-1)[..., 0]
+
+
+def _sums_of_squares(steps: np.ndarray) -> np.ndarray:
+    """By row. Small sums of whole numbers are exact in any order; the others must not depend on the BLAS library."""
+    sums = np.vecdot(steps, steps)
+    if (is_large := sums >= 2**24).any():
+        sums[is_large] = _row_sums(np.square(steps[is_large]))
+    return sums
+
+
 def _blocks(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, bool]]:
-    """Some documents at a time: the nibbles they have done, their next blocks' sizes, and whether those end them."""
-    done = 0
-    while len(docs := np.flatnonzero(lengths > done)):
+    """Some documents at a time: the nibbles they have done, their next blocks' rising sizes, whether those end them."""
+    done, docs = 0, np.argsort(lengths)
+    while len(docs := docs[lengths[docs] > done]):
         block = max(done, FIRST_BLOCK)
         for are_last in (False, True):
             own = docs[(lengths[docs] <= done + block) == are_last]
-            sizes = np.minimum(lengths[own] - done, block)
-            for part in bounded_ranges(sizes, _AT_ONCE):
-                yield own[part], done, sizes[part], are_last
+            sizes, end = np.minimum(lengths[own] - done, block), len(own)
+            while end:
+                start = max(end - max(AT_ONCE // sizes[end - 1], 1), 0)
+                yield own[start:end], done, sizes[start:end], are_last
+                end = start
         done += block

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from reelcast.llm.words import pick, starts_run
+from reelcast.llm.words import bounds_of, pick, run_numbers, starts_run
 
 PATH_BITS = 60
 
@@ -23,34 +23,42 @@ _AGREEING_BELOW = 2**16 >> np.arange(5)[:, None]
 
 @dataclass(frozen=True)
 class CountTrees:
-    """The sorted contexts and, by node: whether it is lone, its branches, its first child, the counts before it."""
+    """The sorted contexts and, by node: whether it is lone, its branches, its children, the counts before it.
+
+    A node's first child is that of its group of eight nodes, plus the children before it within the group.
+    """
 
     contexts: np.ndarray
     is_lone: np.ndarray
     branches: np.ndarray
+    n_children: np.ndarray
     first_children: np.ndarray
+    children_before: np.ndarray
     counted_before: np.ndarray
 
     @classmethod
     def of(cls, columns: Sequence[np.ndarray]) -> "CountTrees":
         """From the columns of :func:`grow_trees`."""
-        context_steps, branches, counts, large_counts = columns
-        is_lone = counts == _LONE
-        first_children, before = (np.empty(len(counts) + 1, kind) for kind in (np.uint32, large_counts.dtype))
-        first_children[0], first_children[1:] = len(context_steps), np.bitwise_count(branches) * ~is_lone
-        before[0], before[1:] = 0, counts + is_lone
-        before[1:][np.flatnonzero(counts == _LARGE_COUNT)] = large_counts
-        sums = (np.cumsum(column, dtype=column.dtype, out=column) for column in (first_children, before))
-        return cls(np.cumsum(context_steps), is_lone, branches, *sums)
+        upper_steps, lower_steps, branches, counts, large_nodes, large_counts = columns
+        contexts, is_lone = upper_steps.astype(np.uint64) << 32 | lower_steps, counts == _LONE
+        n_children = _bit_counts(branches).astype(np.uint8) * (~is_lone).view(np.uint8)
+        before_eights, children_before = _sums_by_eights(n_children)
+        first_children = (before_eights + len(contexts)).astype(np.uint32)
+        before = np.empty(len(counts) + 1, large_counts.dtype)
+        before[0], before[1:] = 0, counts + is_lone.view(np.uint8)
+        before[1:][large_nodes] = large_counts
+        for column in (contexts, before):
+            np.cumsum(column, dtype=column.dtype, out=column)
+        return cls(contexts, is_lone, branches, n_children, first_children, children_before, before)
 
     def roots(self, contexts: np.ndarray) -> np.ndarray:
         """The node of each of some sorted contexts, or -1."""
         if not len(self.contexts):
             return np.full(len(contexts), -1)
-        starts = np.flatnonzero(starts_run(contexts))
+        starts = starts_run(contexts)
         places = np.searchsorted(self.contexts, distinct := pick(contexts, starts))
         places[pick(self.contexts, places) != distinct] = -1
-        return np.repeat(places, np.diff(starts, append=len(contexts)))
+        return pick(places, run_numbers(starts))
 
     def walk(self, nodes: np.ndarray, paths: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
         """Follow codes down from these roots, until each ends, leaves its tree, or is the code of a lone node.
@@ -74,15 +82,16 @@ class CountTrees:
             # Any other code stays at a lone node, and agrees with it once up to their first differing bit.
             staying = np.flatnonzero(own_differences != 0)
             counts[:, staying], children[staying] = own_differences[staying] < _AGREEING_BELOW, own_nodes[staying]
-            runs = np.cumsum(is_new) - 1
+            runs = run_numbers(is_new)
             yield held, places, firsts, runs, counts
             depth += 1
             nodes, goes_on = pick(children, runs), pick(counts[4] > 0, runs) & (pick(lengths, places) > depth)
 
     def _step(self, nodes: np.ndarray, nibbles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The counts below each node that agree with 0 to 4 bits of its nibble, and its child if any agrees in all."""
-        first, end = pick(self.first_children, nodes), pick(self.first_children[1:], nodes)
-        splits = first + np.bitwise_count(pick(_BEFORE_SPLIT, nibbles) & pick(self.branches, nodes))
+        first = pick(self.first_children, (nodes.view(np.uintp) >> 3).view(np.intp)) + pick(self.children_before, nodes)
+        end = first + pick(self.n_children, nodes)
+        splits = first + _bit_counts(pick(_BEFORE_SPLIT, nibbles) & pick(self.branches, nodes))
         low, high = pick(self.counted_before, first), pick(self.counted_before, end)
         counts, nibbles = np.empty((5, len(nodes)), low.dtype), nibbles.astype(low.dtype)
         np.subtract(high, low, out=counts[0])
@@ -108,7 +117,26 @@ def grow_trees(contexts: np.ndarray, paths: np.ndarray, lengths: np.ndarray, cou
         kept = np.flatnonzero(goes_on)
         is_new, paths, lengths, counts = (pick(column, kept) for column in (is_new, paths, lengths, counts))
     branches, totals = np.concatenate(branches), np.concatenate(totals)
-    return [context_steps, branches, np.minimum(totals, _LARGE_COUNT).astype(np.uint8), totals[totals >= _LARGE_COUNT]]
+    # Only the upper halves of the steps compress. Kept apart, the lower ones are read back without decoding.
+    steps = (context_steps >> 32).astype(np.uint32), context_steps.astype(np.uint32)
+    large = np.flatnonzero(totals >= _LARGE_COUNT)
+    return [*steps, branches, np.minimum(totals, _LARGE_COUNT).astype(np.uint8), large, totals[large]]
+
+
+def _sums_by_eights(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sizes below 32, ``bounds_of(sizes)[i]`` in two parts: ``before_eights[i // 8] + within[i]``.
+
+    One multiplication gives the running sums of the eight bytes of a word, many times faster than ``cumsum``.
+    """
+    eights = np.zeros(len(sizes) // 8 + 1, "<u8")
+    eights.view(np.uint8)[: len(sizes)] = sizes
+    eights *= 0x0101010101010101
+    return bounds_of(eights[:-1] >> 56), (eights << 8).view(np.uint8)
+
+
+def _bit_counts(masks: np.ndarray) -> np.ndarray:
+    """The set bits of each 16-bit mask. NumPy counts those of single bytes much faster."""
+    return np.bitwise_count(masks.view(np.uint8)).view(np.uint16) * 0x0101 >> 8
 
 
 def _four_nibbles(paths: np.ndarray, depth: int) -> np.ndarray:

@@ -15,7 +15,6 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,9 +23,11 @@ from reelcast.llm.context_counts import ContextCounts
 from reelcast.llm.context_mixing import CONTEXTS, Predictors, shares_within_symbol
 from reelcast.llm.corpus import id_and_text, valid_text
 from reelcast.llm.pair_packets import Answers
-from reelcast.llm.tasks import Batches, map_batches, text_slices
-from reelcast.llm.words import Parts, places_in, split_words
+from reelcast.llm.tasks import Batches, map_batches, session_setting, text_ranges, text_slices
+from reelcast.llm.word_index import WordIndex, word_hashes
+from reelcast.llm.words import Parts, bounds_of, pick, split_words, words_and_gaps
 from reelcast.operators.joins import join_skewed
+from reelcast.session import RECOMMENDED_SETTINGS
 from reelcast.sources.scratch import short_lived_shuffles
 from reelcast.sources.tables import materialize
 
@@ -41,6 +42,8 @@ COUNTS_IN_MEMORY = 1_000_000
 # The share of the documents from which hot keys among the rare tokens are estimated.
 HOT_KEY_SAMPLE = 0.01
 
+_HASH_JOIN_SETTING = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 
 @dataclass(frozen=True)
 class Alphabet:
@@ -50,35 +53,42 @@ class Alphabet:
     counts: np.ndarray
     predictors: Predictors
 
-    def symbols_of(self, distinct_tokens: pa.Array) -> np.ndarray:
+    def symbols_of(self, tokens: pa.Array) -> np.ndarray:
         """The symbol of each token."""
-        places = places_in(distinct_tokens, self.tokens)
-        return np.where(places < 0, len(self.tokens), places)
+        return self._index.places_of(tokens)
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """Replace each ``text`` by its ``n_bytes``, its ``symbols`` and the ``rare`` tokens behind their escapes."""
-        distinct, numbers, bounds = _tokens(batch["text"])
-        symbols = self.symbols_of(distinct).astype(np.int32)[numbers]
-        escapes = np.flatnonzero(symbols == len(self.tokens))
-        rare = pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), distinct.take(numbers[escapes]))
+        parts = words_and_gaps(pc.ascii_lower(batch["text"]))
+        symbols, bounds = self._index.places_of(parts.values, step=2), parts.bounds // 2
+        escapes, (end,) = np.flatnonzero(symbols == len(self.tokens)), self.symbols_of(pa.array([END]))
+        rare, rare_bounds = parts.values.take(2 * escapes), np.searchsorted(escapes, bounds)
+        if end == len(self.tokens):
+            numbers, rare_bounds = _each_ended(np.arange(len(rare)), rare_bounds, len(rare))
+            rare = _with_end(rare).take(numbers)
+        symbols, bounds = _each_ended(symbols, bounds, end)
         return (
             batch.drop_columns("text")
             .append_column("n_bytes", pc.binary_length(batch["text"]))
             .append_column("symbols", pa.ListArray.from_arrays(bounds, symbols))
-            .append_column("rare", rare)
+            .append_column("rare", pa.ListArray.from_arrays(rare_bounds, rare.cast(pa.string())))
         )
 
     def pairs_of(self, encoded: pa.RecordBatch) -> np.ndarray:
         """The contexts and targets of encoded texts."""
         texts = Parts.of_lists(encoded["symbols"])
         symbols = texts.values.to_numpy()
-        words = self._hashes[symbols]
-        words[symbols == len(self.tokens)] = _hashes_of(encoded["rare"].flatten())
+        words = pick(self._hashes, symbols)
+        words[np.flatnonzero(symbols == len(self.tokens))] = word_hashes(encoded["rare"].flatten())
         return self.predictors.pairs(symbols, texts.bounds, words)
 
+    @cached_property
+    def _index(self) -> WordIndex:
+        return WordIndex.of(self.tokens)
+
     @cached_property
     def _hashes(self) -> np.ndarray:
-        return np.append(_hashes_of(self.tokens), np.uint64(0))
+        return np.append(word_hashes(self.tokens), np.uint64(0))
 
 
 @dataclass(frozen=True)
@@ -99,7 +109,9 @@ class LanguageModel:
         token is unknown. Every context keeps counts of its own, however large the corpus.
         """
         texts = docs.select(valid_text().alias("text"))
-        counted = map_batches(texts, _count_tokens, "token string, n long").groupBy("token").agg(F.sum("n").alias("n"))
+        # Each task has counted its tokens already, so Spark would gain nothing by grouping them before the shuffle.
+        by_task = map_batches(texts, _count_tokens, "token string, n long")
+        counted = by_task.repartition("token").groupBy("token").agg(F.sum("n").alias("n"))
         with short_lived_shuffles(docs.sparkSession):
             vocabulary = materialize(counted, "vocabulary", compression="zstd")
         n_tokens, n_distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -128,8 +140,9 @@ class LanguageModel:
         document's score depends on no other scored row, whatever their ids.
         """
         mixed = self._mix(docs)
-        rare = mixed.select("row_id", F.inline("rare_tokens"))
-        sampled = mixed.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode("rare_tokens.token").alias("token"))
+        listed = mixed.where(F.isnotnull("rare_tokens")).select("row_id", "rare_tokens", "rare_shares")
+        rare = map_batches(listed, _rare_rows, "row_id long, token string, own double, rest double")
+        sampled = mixed.sample(HOT_KEY_SAMPLE, seed=0).select(F.explode(F.split("rare_tokens", " ")).alias("token"))
         frequencies = sampled.groupBy("token").agg((F.count("*") / HOT_KEY_SAMPLE).alias("n_rows"))
         escape_total = self.smoothed_total - float(np.sum(self.alphabet.value.counts + ADDED_COUNT))
         smoothed = F.coalesce("n", F.lit(0)) + ADDED_COUNT
@@ -143,6 +156,9 @@ class LanguageModel:
                 F.sum(F.when(F.isnull("n"), F.octet_length("token") + 1)).alias("spelled_bytes"),
             )
         )
+        # Partitions of the vocabulary that are measured to be small are hashed, so that no tokens need sorting.
+        with session_setting(docs.sparkSession, _HASH_JOIN_SETTING, RECOMMENDED_SETTINGS[_HASH_JOIN_SETTING]):
+            rare_sums = materialize(rare_sums, "rare-sums")
         base = F.col("log_counts") + F.col("rare_log_counts") - F.col("n_tokens") * math.log10(self.smoothed_total)
         score = F.col("log_symbols") + F.col("rare_log_shares")
         bits = 8 * F.col("spelled_bytes") - score * math.log2(10)
@@ -166,18 +182,16 @@ class LanguageModel:
         def mix(batch: pa.RecordBatch, evidence: Answers, places: np.ndarray) -> list:
             alphabet = shared.value
             log_counts = np.append(np.log10(alphabet.counts + ADDED_COUNT), 0)
-            texts, spelled = Parts.of_lists(batch["symbols"]), batch["rare"].flatten()
+            texts = Parts.of_lists(batch["symbols"])
             symbols, bounds = texts.values.to_numpy(), texts.bounds
             escapes = np.flatnonzero(symbols == len(alphabet.tokens))
-            rare = [spelled, *shares_within_symbol(evidence, places, escapes)]
-            rare = pa.StructArray.from_arrays(rare, ["token", "own", "rest"])
             return [
                 batch["doc_id"],
                 batch["n_bytes"],
                 np.diff(bounds),
-                np.add.reduceat(log_counts[symbols], bounds[:-1]),
+                np.add.reduceat(pick(log_counts, symbols), bounds[:-1]),
                 alphabet.predictors.log_probabilities(evidence, places, symbols, bounds) / math.log(10),
-                pa.ListArray.from_arrays(np.searchsorted(escapes, bounds), rare),
+                *_rare_columns(batch["rare"], shares_within_symbol(evidence, places, escapes)),
             ]
 
         sums = "n_bytes long, n_tokens long, log_counts double, log_symbols double"
@@ -187,21 +201,37 @@ class LanguageModel:
             lambda batch: shared.value.pairs_of(batch),
             lambda summary: shared.value.predictors.answerer(summary),
             mix,
-            f"doc_id long, {sums}, rare_tokens array<struct<token string, own double, rest double>>",
+            f"doc_id long, {sums}, rare_tokens string, rare_shares binary",
         )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct tokens, the place of every token among them, and the bounds of each text."""
-    words = split_words(pc.ascii_lower(texts))
-    distinct, numbers = words.numbered()
-    with_end = pa.concat_arrays([distinct, pa.array([END], distinct.type)])
-    return with_end, np.insert(numbers, words.bounds[1:], len(distinct)), words.bounds + np.arange(len(words.bounds))
+def _with_end(words: pa.Array) -> pa.Array:
+    return pa.concat_arrays([words, pa.array([END], words.type)])
+
+
+def _each_ended(values: np.ndarray, bounds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values and the bounds of some texts, with ``end`` after each text."""
+    return np.insert(values, bounds[1:], end), bounds + np.arange(len(bounds))
+
+
+def _rare_columns(tokens: pa.Array, shares: list[np.ndarray]) -> list[pa.Array]:
+    """Per document, its rare tokens with spaces between them, or null, and their two shares each as bytes.
+
+    Spark stores these two values much faster than a list of structs.
+    """
+    sizes = pc.list_value_length(tokens).to_numpy()
+    buffers = [None, pa.py_buffer(bounds_of(sizes) * 16), pa.py_buffer(np.column_stack(shares).tobytes())]
+    joined = pc.if_else(sizes > 0, pc.binary_join(tokens, " "), None)
+    return [joined, pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers)]
 
 
-def _hashes_of(tokens: pa.Array) -> np.ndarray:
-    spellings = tokens.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+def _rare_rows(batches: Batches) -> Iterator[list]:
+    """One row for each token in :func:`_rare_columns`."""
+    for batch in batches:
+        for docs in (batch[rows] for rows in text_ranges(batch["rare_shares"])):
+            tokens = Parts.of_lists(pc.split_pattern(docs["rare_tokens"], " "))
+            own, rest = np.frombuffer(b"".join(docs["rare_shares"].to_pylist())).reshape(-1, 2).T
+            yield [docs["row_id"].take(tokens.owners), tokens.values, own, rest]
 
 
 def _count_tokens(batches: Batches) -> Iterator[list]:
@@ -212,8 +242,8 @@ def _count_tokens(batches: Batches) -> Iterator[list]:
 
     held = []
     for batch in text_slices(batches):
-        distinct, numbers, _ = _tokens(batch["text"])
-        held.append((distinct, np.bincount(numbers)))
+        distinct, numbers = split_words(pc.ascii_lower(batch["text"])).numbered()
+        held.append((_with_end(distinct), np.append(np.bincount(numbers), len(batch))))
         if sum(max(len(tokens), tokens.nbytes // 16) for tokens, _ in held) > COUNTS_IN_MEMORY:
             yield merged(held)
             held = []

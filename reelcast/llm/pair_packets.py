@@ -1,7 +1,8 @@
 """Sorted pairs of a context and a target, their counts and the answers to them, as compact binary values.
 
-Every pair takes one 32-bit head: the top three bytes of its target, two flags and a small count. Only what the
+Every pair takes one 24-bit head: the top 19 bits of its target, two flags and a small count. Only what the
 head cannot tell follows in further columns: the step to a new context, the tail of a target, a large count.
+These are mostly hashes, which do not compress, so they are only cut to the bytes that they need.
 """
 
 import struct
@@ -13,12 +14,15 @@ from itertools import pairwise
 import numpy as np
 import zstandard
 
-from reelcast.llm.words import bounds_of, pick, starts_run
+from reelcast.llm.words import bounds_of, cache_parts, pick, run_numbers, starts_run
 
-_TAIL_BITS = 40
-_NEW_CONTEXT, _HAS_TAIL, _LARGE_COUNT = 128, 64, 63
-_WIDTHS = (4, 8, 8, 8)
-_SIZES = struct.Struct("<4I")
+_TAIL_BITS = 45
+_FLAG_BITS, _NEW_CONTEXT, _HAS_TAIL, _LARGE_COUNT = 5, 16, 8, 7
+_LARGE_STEP = 2**48 - 1
+# The bytes of a head's three parts, a step, a tail, a large step and a large count. Whole heads would often repeat,
+# which costs Spark's shuffle compression much time for little gain.
+_WIDTHS = (1, 1, 1, 6, 6, 8, 8)
+_SIZES = struct.Struct(f"<{len(_WIDTHS)}I")
 _ARRAY_HEAD = struct.Struct("<cI")
 # Hashes and log-odds hardly repeat, so the search for repeats is kept short. The gain is in the bytes' frequencies.
 _FEW_REPEATS = {"strategy": zstandard.STRATEGY_FAST, "hash_log": 6, "min_match": 7}
@@ -56,23 +60,27 @@ def pack_pairs(pairs: np.ndarray, counts: np.ndarray, starts: Sequence[int] = (0
     contexts, targets = pairs
     starts, is_new = np.asarray(starts), starts_run(contexts)
     is_new[starts] = True
-    has_tail = targets << 64 - _TAIL_BITS != 0
-    heads = (targets >> _TAIL_BITS).astype(np.uint32) << 8
-    flags = is_new.view(np.uint8) * _NEW_CONTEXT | has_tail.view(np.uint8) * _HAS_TAIL
-    heads |= flags | counts.clip(0, _LARGE_COUNT).astype(np.uint8)
+    heads, has_tail = np.empty((3, len(targets)), np.uint8), np.empty(len(targets), bool)
+    for part in cache_parts(len(targets)):
+        has_tail[part] = targets[part] << 64 - _TAIL_BITS != 0
+        flags = is_new[part].view(np.uint8) * _NEW_CONTEXT | has_tail[part].view(np.uint8) * _HAS_TAIL
+        flags |= counts[part].clip(0, _LARGE_COUNT).astype(np.uint8)
+        whole = (targets[part] >> _TAIL_BITS).astype(np.uint32) << _FLAG_BITS | flags
+        heads[0, part], heads[1, part], heads[2, part] = whole, whole >> 8, whole >> 16
     new, long, large = (np.flatnonzero(mask) for mask in (is_new, has_tail, counts >= _LARGE_COUNT))
-    bounds = np.append(starts, len(heads))
-    cuts = np.column_stack([bounds, *(np.searchsorted(places, bounds) for places in (new, long, large))])
-    steps = np.diff(pick(contexts, new), prepend=np.uint64(0))
-    steps[cuts[:-1, 1]] = contexts[starts]
-
-    # Bytes of the same significance compress better side by side.
-    columns = (heads, steps, targets[long] & 2**_TAIL_BITS - 1, counts[large].astype(np.uint64))
-    planes = [column.view(np.uint8).reshape(-1, width).T for column, width in zip(columns, _WIDTHS)]
-    compress = _compressor().compress
+    bounds = np.append(starts, len(targets))
+    steps = pick(contexts, new)
+    steps[1:] = steps[1:] - steps[:-1]
+    steps[np.searchsorted(new, starts)] = contexts[starts]
+    far = np.flatnonzero(steps >= _LARGE_STEP)
+    far_steps, steps[far] = steps[far], _LARGE_STEP
+
+    columns = *heads, _narrowed(steps), _narrowed(targets[long] & 2**_TAIL_BITS - 1), far_steps
+    columns = [column.view(np.uint8).data for column in (*columns, counts[large].astype(np.uint64))]
+    cuts = np.column_stack([bounds] * 3 + [np.searchsorted(places, bounds) for places in (new, long, new[far], large)])
     return [
-        _SIZES.pack(*sizes) + compress(b"".join([own[:, at:end].copy() for own, at, end in zip(planes, *ends)]))
-        for sizes, *ends in zip(np.diff(cuts, axis=0).tolist(), cuts.tolist(), cuts[1:].tolist())
+        b"".join([_SIZES.pack(*sizes), *(column[at:end] for column, at, end in zip(columns, *ends))])
+        for sizes, ends in zip(np.diff(cuts, axis=0).tolist(), pairwise((cuts * _WIDTHS).tolist()))
     ]
 
 
@@ -83,25 +91,27 @@ def pair_count(packet: bytes) -> int:
 
 def unpack_pairs(packets: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The pairs and the counts of any number of packets, one after another."""
-    planes = [[np.empty((width, 0), np.uint8)] for width in _WIDTHS]
-    decompress = zstandard.ZstdDecompressor().decompress
-    for packet in packets:
-        content, start = decompress(packet[_SIZES.size :]), 0
-        for column, width, size in zip(planes, _WIDTHS, _SIZES.unpack_from(packet)):
-            column.append(np.ndarray((width, size), np.uint8, content, start))
+    columns = [[] for _ in _WIDTHS]
+    for packet in map(memoryview, packets):
+        start = _SIZES.size
+        for column, width, size in zip(columns, _WIDTHS, _SIZES.unpack_from(packet)):
+            column.append(packet[start : start + width * size])
             start += width * size
-    heads, steps, tails, large = (np.column_stack(np.hstack(own)).view(f"u{len(own[0])}")[:, 0] for own in planes)
-
-    # Each packet's steps start from zero. The sums wrap around, and their differences are right all the same.
-    contexts, sizes = np.zeros(len(heads) + 1, np.uint64), np.array([part.shape[1] for part in planes[0]])
-    contexts[1:][np.flatnonzero(heads & _NEW_CONTEXT != 0)] = steps
-    np.cumsum(contexts, out=contexts)
+    *heads, steps, tails, far_steps, large = map(b"".join, columns)
+    flags, middles, tops = (np.frombuffer(part, np.uint8) for part in heads)
+    heads = (tops.astype(np.uint32) << 8 | middles) << 8 | flags
+    steps, tails = _widened(steps), _widened(tails)
+    steps[np.flatnonzero(steps == _LARGE_STEP)] = np.frombuffer(far_steps, np.uint64)
+
+    # Each packet's steps start from zero, so its first one takes back those of the packet before. Sums wrap around.
+    firsts = bounds_of([len(part) // _WIDTHS[3] for part in columns[3] if part])[:-1]
+    steps[firsts[1:]] -= np.add.reduceat(steps, firsts)[:-1]
     pairs = np.empty((2, len(heads)), np.uint64)
-    np.subtract(contexts[1:], np.repeat(contexts[bounds_of(sizes)[:-1]], sizes), out=pairs[0])
-    np.left_shift(heads >> 8, np.uint64(_TAIL_BITS), out=pairs[1])
-    pairs[1][np.flatnonzero(heads & _HAS_TAIL != 0)] |= tails
-    counts = (heads & _LARGE_COUNT).astype(np.int64)
-    counts[counts == _LARGE_COUNT] = large
+    steps.cumsum(out=steps).take(run_numbers(flags & _NEW_CONTEXT != 0), out=pairs[0], mode="wrap")
+    np.left_shift(heads >> _FLAG_BITS, np.uint64(_TAIL_BITS), out=pairs[1])
+    pairs[1][np.flatnonzero(flags & _HAS_TAIL != 0)] |= tails
+    counts = (flags & _LARGE_COUNT).astype(np.int64)
+    counts[np.flatnonzero(flags & _LARGE_COUNT == _LARGE_COUNT)] = np.frombuffer(large, np.uint64)
     return pairs, counts
 
 
@@ -125,5 +135,17 @@ def unpack_arrays(packets: Iterable[bytes]) -> Iterator[list[np.ndarray]]:
         yield arrays
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """The six lower bytes of each 64-bit value."""
+    kept = np.empty(3 * len(values), "<u2")
+    for quarter in range(3):
+        kept[quarter::3] = values.view("<u2")[quarter::4]
+    return kept
+
+
+def _widened(content: bytes) -> np.ndarray:
+    return np.ndarray(len(content) // 6, "<u8", content + bytes(8), strides=6) & 2**48 - 1
+
+
 def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_FEW_REPEATS))

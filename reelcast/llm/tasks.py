@@ -1,10 +1,13 @@
 """Running NumPy and Arrow code in Spark tasks, on slices of bounded size."""
 
+import gc
 import io
 import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -52,6 +55,23 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Sequence
     return rows.mapInArrow(run, schema)
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value for the actions within a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+@cache
+def freeze_loaded_modules() -> None:
+    """Once per worker, spare what it has loaded so far the full garbage collection that follows every task."""
+    gc.freeze()
+
+
 def task_count(spark: SparkSession, n_items: int, items_per_task: int) -> int:
     """Enough tasks to keep every core busy with items that are dear for their size, and none overloaded."""
     return max(min(n_items, 2 * spark.sparkContext.defaultParallelism), n_items // items_per_task, 1)

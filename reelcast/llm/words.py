@@ -1,11 +1,15 @@
 """The words of many texts at once, as flat arrays."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# This only steers speed: the items whose working arrays fit a cache.
+AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class Parts:
@@ -41,9 +45,25 @@ def split_words(texts: pa.Array) -> Parts:
     return Parts.of_lists(pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed)))
 
 
+def words_and_gaps(texts: pa.Array) -> Parts:
+    """The words of :func:`split_words`, each followed by the white space after it. No word is copied on its own."""
+    content, bounds = utf8_bytes(pc.binary_join_element_wise(texts, *pa.array(["", " "], texts.type)))
+    in_word = (content != ord(" ")) & (content - ord("\t") > ord("\r") - ord("\t"))
+    edges = np.append(np.flatnonzero(np.diff(in_word, prepend=False)), len(content))
+    parts = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content))
+    return Parts(parts, np.searchsorted(edges, bounds))
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    bounds = np.empty(len(lengths) + 1, np.int64)
+    bounds[0], bounds[1:] = 0, lengths
+    return bounds.cumsum(out=bounds)
+
+
+def cache_parts(length: int, size: int = AT_ONCE) -> Iterator[slice]:
+    """Consecutive ranges of so many items."""
+    return (slice(start, start + size) for start in range(0, length, size))
 
 
 def pick(values: np.ndarray, places: np.ndarray, axis: int = -1) -> np.ndarray:
@@ -58,6 +78,13 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def run_numbers(starts: np.ndarray, kind: type = np.intp) -> np.ndarray:
+    """The run of each item, from zero, given whether each starts one."""
+    numbers = starts.astype(kind)
+    numbers[:1] = 0
+    return numbers.cumsum(dtype=kind, out=numbers)
+
+
 def count_between(mask: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The number of true values between each two neighbouring bounds."""
     return np.diff(np.searchsorted(np.flatnonzero(mask), bounds))

@@ -15,10 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelcast.llm import jobs, jobs_sql
+from reelcast.llm import context_mixing, jobs, jobs_sql
 from reelcast.llm.context_mixing import Code, Predictors, counted_pairs, distinct_pairs, shares_within_symbol
 from reelcast.llm.count_trees import PATH_BITS, CountTrees, grow_trees
-from reelcast.llm.language_model import LanguageModel
+from reelcast.llm.language_model import END, Alphabet, LanguageModel
 from reelcast.llm.pair_packets import pack_pairs, unpack_pairs
 from reelcast.sources.scratch import SHUFFLE_CLEANUP_SETTING
 from tests.llm.support import ODD_DOCS, documents, with_clashing_columns
@@ -243,3 +243,61 @@ def test_count_trees_equal_counting_every_prefix(largest):
             assert (expected[:, lone] == 1).all() and np.isin(lone, own_ranks).all()
             due = going[(expected[4, going] > 0) & (code.lengths[going] > depth + 1)]
         assert not len(due)
+
+
+def alphabet_of(tokens):
+    return Alphabet(pa.array(tokens, pa.string()), np.ones(len(tokens)), Predictors.of(np.ones(len(tokens) + 1)))
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_encoding_a_text_does_not_go_through_the_whole_alphabet():
+    alphabet, batch = alphabet_of([END, *map(str, range(1, 100_000))]), pa.record_batch({"text": ["7 new 99999"]})
+    assert alphabet.encode(batch)["symbols"].to_pylist() == [[7, 100_000, 99_999, 0]]
+    assert peak_bytes(lambda: alphabet.encode(batch)) < 50_000
+
+
+def test_sorting_pairs_makes_only_one_copy_of_them():
+    pairs = np.random.default_rng(0).integers(2**64, size=(2, 500_000), dtype=np.uint64)
+    assert peak_bytes(lambda: distinct_pairs(pairs)) < 2.5 * pairs.nbytes
+
+
+@pytest.mark.parametrize("known", [slice(0), slice(0, None, 2), slice(1, None, 2)])
+def test_encoding_equals_looking_up_word_by_word(known):
+    # Made-up words that differ only in their length or their last bytes.
+    words = [END, *("a" * n + last for n in range(20) for last in ("a", "b", "\0", "\x08", "\x0e", "é", "\xa0"))]
+    tokens, generator = words[known], random.Random(0)
+    texts = ["".join(word + generator.choice(" \t\n\v\f\r") for word in words), "", "  AB\r\n\nb", " ", "a", ""]
+    for own in (texts, texts[1:], texts[1:2], texts[3:4]):
+        encoded = alphabet_of(tokens).encode(pa.record_batch({"text": ["left out", *own]})[1:])
+        for text, row in zip(own, encoded.to_pylist(), strict=True):
+            spelled = [*map(bytes.decode, text.encode().lower().split()), END]
+            assert row["symbols"] == [[*tokens, word].index(word) for word in spelled]
+            assert row["rare"] == [word for word in spelled if word not in tokens]
+
+
+def test_log_odds_are_rounded_as_in_double_precision():
+    generator = np.random.default_rng(0)
+    counts = np.sort(generator.integers(1_000, size=(5, 1_000_000)), axis=0)[::-1]
+    expected = generator.uniform(0.01, 16, (8, 1_000_000)).astype(np.float32)
+    odds = (1 + counts[1:] / expected[:4]) / (1 - np.diff(counts, axis=0) / expected[4:])
+    steps = np.rint(np.log(odds.astype(np.float32)) * context_mixing.STEPS_PER_NAT).clip(-127, 127)
+    assert np.array_equal(context_mixing._count_steps(counts, expected).view(np.int8), steps.T.ravel())
+
+
+def test_a_document_is_mixed_alike_beside_longer_and_shorter_ones(log_probability):
+    docs = [chain(length, length) for length in (40_000, 1, 9, 16, 17, 130, 255, 10)]
+    assert log_probability(docs).tolist() == [log_probability([doc])[0] for doc in docs]
+
+
+def test_learning_and_scoring_leave_the_size_of_arrow_batches_as_it_was(spark):
+    docs, setting = documents(spark, [(0, "a b a")]), "spark.sql.execution.arrow.maxBytesPerBatch"
+    LanguageModel.fit(docs).score(docs)
+    assert spark.conf.get(setting) == spark.newSession().conf.get(setting)
